@@ -1,0 +1,93 @@
+"""Merging rows into stored tables. Repeating a merge changes nothing, so a stopped job can simply be run again."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courtmart.operators.columns import conform
+from courtmart.operators.constraints import Rule, Unique, enforce
+from courtmart.operators.ids import keyed_ids
+from courtmart.operators.joins import join_null_safe
+from courtmart.sources.scratch import Scratch
+from courtmart.sources.store import Check, Table
+
+# Decides from an offered row and the stored row of its key, both given as structs, whether to overwrite.
+Precedence = Callable[[Column, Column], Column]
+
+
+def always(offered: Column, stored: Column) -> Column:
+    """The offered row wins, nulls included. An equal one is no change and causes no write."""
+    return ~offered.eqNullSafe(stored)
+
+
+def later(*version: str) -> Precedence:
+    """The row with the greater `version` columns wins, so the order of arrival does not matter."""
+
+    def version_of(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in version))
+
+    return lambda offered, stored: version_of(offered) > version_of(stored)
+
+
+def earlier(*version: str) -> Precedence:
+    """The row with the lesser `version` columns wins."""
+    return lambda offered, stored: later(*version)(stored, offered)
+
+
+def insert_if_absent(table: Table, rows: DataFrame, rules: Sequence[Rule] | None = None) -> int:
+    """Add the rows whose key is not stored yet, null keys being equal, and return their number.
+
+    `rows` holds one row per key. `rules` must hold before anything is published; the default is the unique key.
+    """
+    if not table.is_empty:
+        stored_keys = table.read(table.periods_of(rows)).select(*table.spec.key)
+        rows = join_null_safe(rows, stored_keys, table.spec.key, "left_anti")
+    return table.append(_with_ids(table, rows), check=_check(table, rules))
+
+
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    wins: Precedence = always,
+    *,
+    keep: Sequence[str] = (),
+    rules: Sequence[Rule] | None = None,
+) -> int:
+    """Insert new keys, overwrite the stored rows that lose to `wins`, and return the number inserted.
+
+    An overwritten row keeps its id and its `keep` columns, and nothing is deleted. Only periods with an overwritten
+    row are written again. `rows` and `rules` are as for `insert_if_absent`.
+    """
+    if table.is_empty:
+        return insert_if_absent(table, rows, rules)
+    key, id_column = table.spec.key, table.spec.id_column
+    known = F.col("_stored").isNotNull()
+    retained = {name: F.when(known, F.col("_stored")[name]).otherwise(F.col(name)) for name in (id_column, *keep) if name}
+    with Scratch(table.spark) as scratch:
+        offered = scratch.save(conform(_with_ids(table, rows), table.schema))
+        _check(table, rules)(offered)
+        stored = table.read(table.periods_of(offered)).select(*key, F.struct("*").alias("_stored"))
+        paired = join_null_safe(offered, stored, key, "left").withColumns(retained)
+        winners = paired.where(~known | wins(F.struct(*offered.columns), F.col("_stored")))
+        changes = scratch.save(winners.select(*offered.columns, known.alias("_known")))
+        changed, updated = changes.agg(F.count("*"), F.count_if("_known")).first()
+        if changed:
+            rewritten = table.periods_of(changes.where("_known")) if updated else set()
+            untouched = join_null_safe(table.read(rewritten), changes.select(*key), key, "left_anti")
+            table.append(untouched.unionByName(changes.drop("_known")), replacing=rewritten)
+    return changed - updated
+
+
+def _with_ids(table: Table, rows: DataFrame) -> DataFrame:
+    id_column = table.spec.id_column
+    if id_column is None or id_column in rows.columns:
+        return rows
+    return keyed_ids(rows, id_column, table.spec.key, after=table.last_id)
+
+
+def _check(table: Table, rules: Sequence[Rule] | None) -> Check:
+    return partial(enforce, rules=[Unique(f"{table.spec.name}_unique", table.spec.key)] if rules is None else rules)

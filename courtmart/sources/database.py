@@ -1,0 +1,114 @@
+"""Publishing tables to a relational database over JDBC, and reading tables and queries from it."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
+from dataclasses import dataclass, field
+from functools import partial
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from courtmart.session import runs_in_one_process, side_by_side
+
+URL_SETTING = "spark.courtmart.jdbc.url"
+_SLOT_VIEW = "courtmart_slot"
+
+
+@dataclass(frozen=True)
+class Database:
+    """A database at a JDBC `url`. `properties` holds credentials and the like; `connections` is the most per table."""
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query that the database runs, read through one connection."""
+        return self._reader().option("query", sql).load()
+
+    def read(self, table: str, id_column: str) -> DataFrame:
+        """A whole table, read in parallel by ranges of a numeric column."""
+        low, high = self.query(f'SELECT MIN("{id_column}") AS low, MAX("{id_column}") AS high FROM {table}').first()
+        ranges = {"partitionColumn": id_column, "lowerBound": low or 0, "upperBound": (high or 0) + self.connections}
+        return self._reader().options(dbtable=table, numPartitions=self.connections, **ranges).load()
+
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the published tables, so that reporting tools see either all the old ones or all the new ones.
+
+        Each name is a view of one of two slots, `<name>_a` and `<name>_b`. The idle slot is filled and counted, and
+        one transaction then turns all views to it. Always publish the same set of names together.
+        """
+        slot = "b" if self._live_slot() == "a" else "a"
+        side_by_side(self.spark, *(partial(self._fill, f"{name}_{slot}", rows) for name, rows in tables.items()))
+        views = {name: f"AS SELECT * FROM {name}_{slot}" for name in tables}
+        views[_SLOT_VIEW] = f"(slot) AS VALUES ('{slot}')"
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            for name, definition in views.items():
+                if _has_view(connection, name):
+                    statement.execute(f"DROP VIEW {name}")
+                statement.execute(f"CREATE VIEW {name} {definition}")
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
+        # A task that is lost just after its commit inserts its rows again, and such a slot must not go live.
+        expected, stored = rows.count(), self.query(f"SELECT COUNT(*) AS total FROM {table}").first()[0]
+        if stored != expected:
+            raise RuntimeError(f"{table} holds {stored} rows instead of {expected}; nothing was published, try again")
+
+    def _live_slot(self) -> str | None:
+        with self._transaction() as connection:
+            published = _has_view(connection, _SLOT_VIEW)
+        return self.query(f"SELECT slot FROM {_SLOT_VIEW}").first()[0] if published else None
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
+
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+
+def _has_view(connection, name: str) -> bool:
+    metadata = connection.getMetaData()
+    stored_name = name.upper() if metadata.storesUpperCaseIdentifiers() else name
+    with closing(metadata.getTables(None, connection.getSchema(), stored_name, None)) as found:
+        return found.next()
+
+
+@contextmanager
+def configured_database(spark: SparkSession) -> Iterator[Database]:
+    """The database named by `spark.courtmart.jdbc.url`.
+
+    A single-process session may leave that unset to try an export out. It then gets an in-memory Derby database,
+    which only its own process sees and which is gone after the `with` block.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(spark, url)
+        return
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    jvm = spark._jvm
+    jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:courtmart_{uuid.uuid4().hex}"
+    jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    try:
+        yield Database(spark, url)
+    finally:
+        # Derby reports a successful drop by throwing.
+        with suppress(Py4JJavaError):
+            jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -1,0 +1,56 @@
+"""Small-file access through Hadoop, so that any path Spark can read (HDFS, object stores, local) works."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears whole or not at all. Raises FileExistsError rather than replace one."""
+    filesystem, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        filesystem.delete(draft, False)
+        raise FileExistsError(path)
+
+
+class OwnFolder:
+    """A folder under a name nobody else has, which is why it is the only kind that may be removed again."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def remove(self) -> None:
+        filesystem, location = _locate(self._spark, self.path)
+        filesystem.delete(location, True)

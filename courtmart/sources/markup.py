@@ -1,0 +1,256 @@
+"""The one step that Spark's expressions cannot do: following the nesting of tags in untidy HTML.
+
+The two readers here turn one page into plain arrays. Choosing, typing and joining is left to Spark. Markup inside
+comments counts, because statistics sites hide tables there; script and style text does not.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Iterator
+from html import unescape
+
+_TOKEN = re.compile(
+    r"""<(?:
+          (/?(?!(?:script|style)[\s/>])[a-z][^\s/>]*+)              # tag name
+          ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?           # attributes, whose quotes may hold brackets
+        | !--(.*?)(?:-->|\Z)                                        # comment
+        | (script|style).*?(?:</\4\s*>|\Z)
+        | [!?/][^>]*+>?
+        )((?:[^<]++|<(?![a-z!?/]))*+)                               # text up to the next tag
+        (?:</(?=t[dh]>)\1>(?=<t[dh][\s>]))?                         # an end tag that the next cell implies anyway
+    """,
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# In an attribute a name needs its semicolon to be an entity, or `?a=1&copy=2` would gain a copyright sign.
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+
+_SECTIONS = {"thead", "tbody", "tfoot", "caption", "/thead", "/tbody", "/tfoot"}
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Start tags, and the open elements that each of them ends.
+_ENDS = {
+    **dict.fromkeys(("div", "h1", "h2", "p", "table", "ul"), {"p"}),
+    **dict.fromkeys(("td", "th"), {"a", "td", "th"}),
+    "tr": {"a", "td", "th", "tr"},
+    "li": {"a", "p", "li"},
+    "a": {"a"},
+}
+# The largest spans that the HTML standard allows.
+_MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
+
+
+def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
+    """Yield each tag's lower-case name (`/x` for an end tag), its raw attributes and the text that follows it."""
+    for token in _TOKEN.finditer(html):
+        tag, attributes, comment, _, text = token.groups("")
+        if comment:
+            yield from _tokens(comment.replace("<!--", ""))
+        yield tag.lower(), attributes, text
+
+
+def _attributes(raw: str) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(raw):
+        value = double_quoted or single_quoted or bare
+        if "&" in value:
+            value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
+        found.setdefault(name.lower(), value)
+    return found
+
+
+def _text(pieces: Iterable[str]) -> str | None:
+    text = "".join(pieces)
+    return text if text.isalnum() else " ".join(unescape(text).split()) or None
+
+
+def _span(attributes: dict[str, str], name: str) -> int:
+    digits = re.match(r"\s*0*([1-9][0-9]{0,5})", attributes.get(name, ""))
+    return min(int(digits[1]), _MAX_SPAN[name]) if digits else 1
+
+
+def _unique_headers(labels: list[str | None]) -> list[str]:
+    headers: dict[str, int] = {}
+    for position, label in enumerate(labels):
+        header = name = label or f"Unnamed: {position}"
+        while header in headers:
+            headers[name] += 1
+            header = f"{name}.{headers[name]}"
+        headers[header] = 0
+    return list(headers)
+
+
+class _OpenTable:
+    """The rows of one table while its tags go by. A cell is its raw attributes followed by its pieces of text."""
+
+    def __init__(self, number: int, table_id: str | None) -> None:
+        self.number = number
+        self.table_id = table_id
+        self.rows: list[tuple[bool, list[list[str]]]] = []
+        self.row: list[list[str]] | None = None
+        self.cell: list[str] | None = None
+        self.in_head = False
+
+    def see(self, tag: str, attributes: str) -> None:
+        if tag == "td" or tag == "th":
+            if self.row is None:
+                self.see("tr", "")
+            self.cell = [attributes]
+            self.row.append(self.cell)
+        elif tag == "/td" or tag == "/th":
+            self.cell = None
+        elif tag == "tr":
+            self.row, self.cell = [], None
+            self.rows.append((self.in_head, self.row))
+        elif tag == "/tr":
+            self.row = self.cell = None
+        elif tag in _SECTIONS:
+            self.row = self.cell = None
+            self.in_head = tag == "thead"
+
+    def _grid(self) -> list[list[str | None]]:
+        grid: list[dict[int, str | None]] = [{} for _ in self.rows]
+        for row_index, (_, cells) in enumerate(self.rows):
+            filled, column = grid[row_index], 0
+            for raw, *pieces in cells:
+                while column in filled:
+                    column += 1
+                filled[column] = text = _text(pieces)
+                if "span" in raw.lower():
+                    attributes = _attributes(raw)
+                    covered = dict.fromkeys(range(column, column + _span(attributes, "colspan")), text)
+                    for spanned in grid[row_index : row_index + _span(attributes, "rowspan")]:
+                        spanned.update(covered)
+        positions = range(max((max(filled) + 1 for filled in grid if filled), default=0))
+        return [list(map(filled.get, positions)) for filled in grid]
+
+    def finished(self) -> dict:
+        grid = self._grid()
+        head = [cells for cells, (in_head, _) in zip(grid, self.rows) if in_head]
+        body = [cells for cells, (in_head, _) in zip(grid, self.rows) if not in_head]
+        labels = head[-1] if head else [None] * len(grid[0] if grid else ())
+        return {
+            "table_no": self.number,
+            "table_id": self.table_id,
+            "header_groups": head[0] if len(head) > 1 else None,
+            "labels": labels,
+            "headers": _unique_headers(labels),
+            "rows": body,
+        }
+
+
+class Tables:
+    """Reads a page's tables as rectangles of cell texts, in which a spanning cell fills each of its positions.
+
+    `labels` is the last header row as written; `headers` is the same made unique and non-blank. With `ids`, a
+    regular expression, only the first table of each matching id is read. With `first`, only that many are.
+    """
+
+    data_type = (
+        "array<struct<table_no: int, table_id: string, header_groups: array<string>, labels: array<string>, "
+        "headers: array<string>, rows: array<array<string>>>>"
+    )
+
+    def __init__(self, ids: str | None = None, first: int | None = None) -> None:
+        self._ids = re.compile(ids) if ids else None
+        self._first = first
+
+    def __call__(self, html: str) -> list[dict]:
+        chosen: list[_OpenTable] = []
+        nested: list[_OpenTable | None] = []
+        number = 0
+        for tag, attributes, text in _tokens(html):
+            if tag == "table":
+                number += 1
+                if nested and nested[-1] and nested[-1].cell is None:
+                    nested.pop()
+                table = _OpenTable(number, _attributes(attributes).get("id"))
+                nested.append(table if self._wants(table.table_id, chosen) else None)
+                if nested[-1]:
+                    chosen.append(table)
+            elif not nested:
+                continue
+            elif tag == "/table":
+                nested.pop()
+                if len(chosen) == self._first and not any(nested):
+                    break
+            elif nested[-1]:
+                nested[-1].see(tag, attributes)
+            if text:
+                for table in nested:
+                    if table and table.cell:
+                        table.cell.append(text)
+        return [table.finished() for table in chosen]
+
+    def _wants(self, table_id: str | None, chosen: list[_OpenTable]) -> bool:
+        if len(chosen) == self._first:
+            return False
+        if self._ids is None:
+            return True
+        return bool(self._ids.fullmatch(table_id or "")) and all(table.table_id != table_id for table in chosen)
+
+
+class Elements:
+    """Lists a page's elements of some tags, in document order. `div[style][tip]` asks for divs with both attributes.
+
+    Every start tag of the page has a `node_no`, and an element encloses the nodes up to its `last_node_no`. Only the
+    elements named in `with_text` are given their text. Reading ends once the first `until` element has closed.
+    """
+
+    data_type = (
+        "array<struct<node_no: int, last_node_no: int, parent_no: int, tag: string, id: string, class: string, "
+        "href: string, style: string, tip: string, text: string>>"
+    )
+
+    def __init__(self, *without_text: str, with_text: Iterable[str] = (), until: str | None = None) -> None:
+        self._wanted: dict[str, list[tuple[set[str], bool]]] = {}
+        for selectors, has_text in ((with_text, True), (without_text, False)):
+            for selector in selectors:
+                tag, *required = re.findall(r"\w+", selector)
+                self._wanted.setdefault(tag, []).append((set(required), has_text))
+        self._until = until
+
+    def __call__(self, html: str) -> list[dict]:
+        found: list[dict] = []
+        texts: list[str] = []
+        tags: list[str] = [""]
+        opened: list[tuple[int, dict | None, int]] = [(0, None, 0)]
+        node_no = 0
+
+        def close_innermost() -> str:
+            _, element, first_text = opened.pop()
+            if element:
+                element["last_node_no"] = node_no
+                element["text"] = _text(texts[first_text:]) if element["has_text"] else None
+            return tags.pop()
+
+        for tag, attributes, text in _tokens(html):
+            if tag.startswith("/"):
+                if tag[1:] in tags:
+                    while close_innermost() != tag[1:]:
+                        pass
+                    if tag[1:] == self._until and self._until not in tags:
+                        break
+            elif tag:
+                while tags[-1] in _ENDS.get(tag, ()):
+                    close_innermost()
+                node_no += 1
+                element = self._chosen(tag, attributes) if tag in self._wanted else None
+                if element:
+                    found.append(element)
+                    element.update(node_no=node_no, parent_no=opened[-1][0])
+                tags.append(tag)
+                opened.append((node_no, element, len(texts)))
+                if tag in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+                    close_innermost()
+            texts.append(text)
+        while tags:
+            close_innermost()
+        return found
+
+    def _chosen(self, tag: str, raw: str) -> dict | None:
+        attributes = _attributes(raw)
+        for required, has_text in self._wanted[tag]:
+            if attributes.keys() >= required:
+                return {**attributes, "tag": tag, "has_text": has_text}
+        return None

@@ -1,0 +1,101 @@
+"""Landed page fetches: which copy of a url counts, and reading the markup of those that do."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
+
+from courtmart.functions import urls
+from courtmart.operators.winners import last_per_key
+from courtmart.session import parallelism
+from courtmart.sources import markup
+
+# The readers travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(markup)
+
+_PAGES_PER_BATCH = 32
+
+
+def succeeded() -> Column:
+    """True for the fetches that returned a page."""
+    return F.col("http_status").eqNullSafe(200) & F.col("html").isNotNull()
+
+
+def fetches_of(fetches: DataFrame, *kinds: urls.PageKind) -> DataFrame:
+    """The successful fetches of pages of these kinds; of every url if no kind is given."""
+    if kinds:
+        fetches = fetches.where(reduce(operator.or_, (kind.matches(F.col("url")) for kind in kinds)))
+    return fetches.where(succeeded())
+
+
+def current_urls(fetches: DataFrame) -> DataFrame:
+    """`page_id` and `url` of each url's latest successful fetch. A later failed fetch hides nothing."""
+    copies = fetches_of(fetches).select("page_id", "url", "fetched_at")
+    return last_per_key(copies, ["url"], ["fetched_at", "page_id"]).select("page_id", "url")
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Deal pages out evenly by id, whatever their site or url, since reading one costs far more than moving it."""
+    return pages.repartition(parallelism(pages.sparkSession), "page_id")
+
+
+def pages_with_ids(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add `url` and `html` to rows with distinct values of `page_id`. The markup is shuffled exactly once."""
+    # The hint keeps the pages from being sorted, or from being broadcast because they compress so well.
+    return spread(fetches.select("page_id", "url", "html")).join(chosen.hint("shuffle_hash"), "page_id")
+
+
+def current_pages(fetches: DataFrame, *kinds: urls.PageKind, only: DataFrame | None = None) -> DataFrame:
+    """`page_id`, `url` and `html` of the current page of every url of these kinds, or only of the urls in `only`."""
+    copies = fetches_of(fetches, *kinds)
+    current = current_urls(copies)
+    if only is not None:
+        current = current.join(only.select("url").distinct(), "url", "left_semi")
+    return pages_with_ids(copies, current.select("page_id"))
+
+
+def parse(pages: DataFrame, **readers: markup.Tables | markup.Elements) -> DataFrame:
+    """Replace the `html` column by one array column for each named reader."""
+    kept = [column for column in pages.schema if column.name != "html"]
+    parsed = [StructField(name, DataType.fromDDL(reader.data_type)) for name, reader in readers.items()]
+    arrow_types = {column.name: to_arrow_type(column.dataType) for column in parsed}
+    batch_size = _PAGES_PER_BATCH
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_size):
+                part = batch.slice(start, batch_size)
+                documents = part["html"].to_pylist()
+                part = part.drop_columns(["html"])
+                for name, reader in readers.items():
+                    part = part.append_column(name, pa.array(map(reader, documents), arrow_types[name]))
+                yield part
+
+    return pages.mapInArrow(parse_batches, StructType(kept + parsed))
+
+
+def page_keys(fetches: DataFrame) -> DataFrame:
+    """One row per current page with what its url says: site, kind, team, year, player slug and date."""
+    url = F.col("url")
+
+    def from_path(read, *parts: str) -> Column:
+        kinds = [kind for kind in urls.PAGE_KINDS if set(parts) & set(kind.parts)]
+        return F.coalesce(*(F.when(F.col("kind") == kind.name, read(kind)) for kind in kinds))
+
+    pages = current_urls(fetches).withColumns({"site": urls.site_of(url), "kind": urls.kind_of(url)})
+    return pages.withColumns(
+        {
+            "team": from_path(lambda kind: kind.team(url), "team", "game"),
+            "page_year": from_path(lambda kind: kind.year(url), "year"),
+            "slug": from_path(lambda kind: kind.part(url, "slug"), "slug"),
+            "page_date": from_path(lambda kind: kind.date(url), "game", "d"),
+        }
+    )

@@ -1,0 +1,70 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from courtmart.session import runs_in_one_process
+from courtmart.sources.filesystem import OwnFolder
+
+_SETTING = "spark.checkpoint.dir"
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-process session may leave it unset."""
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir() or _temporary_folder(spark)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="courtmart-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
+
+
+def new_folder(spark: SparkSession, prefix: str) -> str:
+    """An unused path in the shared folder."""
+    return OwnFolder(spark, shared_folder(spark), prefix).path
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and once, for a result that is read several times or returned to the caller."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class Scratch:
+    """Parquet copies that are needed only until the end of a `with` block.
+
+    Unlike a checkpoint, a copy can be read column by column and has a true size for join planning.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and return a scan of the written files."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)

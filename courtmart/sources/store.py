@@ -1,0 +1,194 @@
+"""Parquet tables that change all at once or not at all.
+
+Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write goes to a new folder,
+and a small numbered file under `_versions` then names the folders that make up the table. A job that stops before
+that file appears has changed nothing. A table has one writer at a time, and superseded folders are left for the
+owner's retention policy (see `Table.superseded_folders`).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from courtmart.operators.columns import conform
+from courtmart.sources import filesystem
+from courtmart.sources.scratch import new_folder
+
+Check = Callable[[DataFrame], None]
+
+_PERIOD = "table_period"
+_NO_PERIOD = 0
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's name, columns (as DDL), unique key and surrogate id.
+
+    `period` gives each row's calendar period as an integer. The table is partitioned by it, so a merge touches only
+    the periods in its input. It must be the same for all rows with one key.
+    """
+
+    name: str
+    columns: str
+    key: tuple[str, ...] = ()
+    id_column: str | None = None
+    period: Callable[[], Column] | None = None
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    columns: str = ""
+    last_id: int = 0
+    folders: dict[str, int] = field(default_factory=dict)  # folder -> period
+
+
+def _latest_version(spark: SparkSession, table_path: str) -> _Version:
+    names = [name for name in filesystem.list_names(spark, f"{table_path}/_versions") if name.endswith(".json")]
+    if not names:
+        return _Version()
+    return _Version(**json.loads(filesystem.read_text(spark, f"{table_path}/_versions/{names[-1]}")))
+
+
+class Table:
+    """A stored table as it stood when it was opened, plus the writes made through this object."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+        self.spark = spark
+        self.path = path
+        self.spec = spec
+        self.schema = StructType.fromDDL(spec.columns)
+        self._version = _latest_version(spark, path)
+
+    @property
+    def is_empty(self) -> bool:
+        return not self._version.folders
+
+    @property
+    def last_id(self) -> int:
+        """The highest surrogate id stored since the table was last replaced."""
+        return self._version.last_id
+
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The stored rows, or only those of some periods."""
+        return self._scan(self._version, periods)
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that `rows` fall into. The calendar bounds their number."""
+        if self.spec.period is None:
+            return {_NO_PERIOD}
+        return {row[0] for row in rows.select(self._period()).distinct().collect()}
+
+    def replace(self, rows: DataFrame, *, even_if_empty: bool = False) -> int:
+        """Replace all stored rows and return the number written.
+
+        Empty input usually means a failed delivery, so it keeps the stored rows unless `even_if_empty` is set.
+        """
+        return self._publish(rows, _Version(), even_if_empty, None)
+
+    def append(self, rows: DataFrame, *, replacing: Collection[int] = (), check: Check | None = None) -> int:
+        """Add rows, which take the place of the stored periods in `replacing`, and return the number written.
+
+        `check` is given the written periods as they would become, and refuses the change by raising.
+        """
+        kept = {folder: period for folder, period in self._version.folders.items() if period not in replacing}
+        return self._publish(rows, _Version(last_id=self.last_id, folders=kept), bool(replacing), check)
+
+    def superseded_folders(self) -> list[str]:
+        """Paths of earlier or abandoned writes that no longer hold any row of the table."""
+        live = {folder.partition("/")[0] for folder in _latest_version(self.spark, self.path).folders}
+        names = filesystem.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("write-") and name not in live]
+
+    def _publish(self, rows: DataFrame, kept: _Version, even_if_empty: bool, check: Check | None) -> int:
+        folder = filesystem.OwnFolder(self.spark, self.path, "write")
+        try:
+            count, last_id = self._write(rows, folder.path)
+            written = self._written_folders(folder) if count else {}
+            version = _Version(
+                self._version.number + 1, self.spec.columns, max(kept.last_id, last_id), kept.folders | written
+            )
+            if written and check is not None:
+                check(self._scan(version, set(written.values())))
+        except Exception:
+            folder.remove()
+            raise
+        if not written:
+            folder.remove()
+        if written or even_if_empty or self._version.number == 0:
+            name = f"{self.path}/_versions/{version.number:012d}.json"
+            filesystem.create_text(self.spark, name, json.dumps(asdict(version)))
+            self._version = version
+        return count
+
+    def _write(self, rows: DataFrame, path: str) -> tuple[int, int]:
+        rows = conform(rows, self.schema)
+        partition_columns = []
+        if self.spec.period is not None:
+            # Rebalancing splits large periods over many tasks and gathers small ones, which keeps files well sized.
+            rows = rows.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
+            partition_columns = [_PERIOD]
+        seen = Observation()
+        last_id = F.max(self.spec.id_column or F.lit(0))
+        rows.observe(seen, F.count("*").alias("rows"), last_id.alias("last_id")).write.parquet(
+            path, partitionBy=partition_columns
+        )
+        totals = seen.get
+        return totals["rows"], totals["last_id"] or 0
+
+    def _written_folders(self, folder: filesystem.OwnFolder) -> dict[str, int]:
+        if self.spec.period is None:
+            return {folder.name: _NO_PERIOD}
+        names = [name for name in filesystem.list_names(self.spark, folder.path) if name.startswith(_PERIOD)]
+        return {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in names}
+
+    def _period(self) -> Column:
+        return F.coalesce(self.spec.period(), F.lit(_NO_PERIOD))
+
+    def _scan(self, version: _Version, periods: Collection[int] | None) -> DataFrame:
+        folders = [folder for folder, period in version.folders.items() if periods is None or period in periods]
+        if not folders:
+            return conform(self.spark.range(1).select().limit(0), self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+@dataclass(frozen=True)
+class Area:
+    """A folder of tables, such as one layer of the warehouse."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Area:
+        """A new area in the shared checkpoint folder, for a run that starts from nothing."""
+        return cls(spark, new_folder(spark, "area"))
+
+    def child(self, name: str) -> Area:
+        return Area(self.spark, f"{self.path}/{name}")
+
+    def table(self, spec: TableSpec) -> Table:
+        """Open a table. One that was never written is empty, and its first write creates it."""
+        return Table(self.spark, f"{self.path}/{spec.name}", spec)
+
+    def keep(self, name: str, rows: DataFrame) -> int:
+        """Make `rows`, even if there are none, the whole content of the table `name`, and count them."""
+        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in rows.schema)
+        return self.table(TableSpec(name, columns)).replace(rows, even_if_empty=True)
+
+    def read(self, name: str) -> DataFrame:
+        """Read a stored table with the columns it was last written with."""
+        version = _latest_version(self.spark, f"{self.path}/{name}")
+        if version.number == 0:
+            raise FileNotFoundError(f"no table {name} in {self.path}")
+        return self.table(TableSpec(name, version.columns)).read()
+
+    def table_names(self) -> list[str]:
+        names = filesystem.list_names(self.spark, self.path)
+        return [name for name in names if _latest_version(self.spark, f"{self.path}/{name}").number]
