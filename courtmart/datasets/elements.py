@@ -1,0 +1,40 @@
+"""Selecting among the elements of a parsed page by where they stand."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def tagged(*tags: str, of_class: str | None = None) -> Column:
+    """Those of a page's `elements` that have one of these tags and, if given, this class among their classes."""
+
+    def is_wanted(element: Column) -> Column:
+        has_tag = element["tag"].isin(*tags)
+        return has_tag & F.array_contains(F.split(element["class"], r"\s+"), of_class) if of_class else has_tag
+
+    return F.filter("elements", is_wanted)
+
+
+def encloses(outer: Column, inner: Column) -> Column:
+    return (outer["node_no"] < inner["node_no"]) & (inner["node_no"] <= outer["last_node_no"])
+
+
+def inside(elements: Column, containers: str) -> Column:
+    """The elements that lie anywhere inside one of the array column `containers`."""
+    return F.filter(elements, lambda element: F.exists(containers, lambda container: encloses(container, element)))
+
+
+def directly_inside(elements: Column, parents: str) -> Column:
+    """The elements whose parent is one of the array column `parents`."""
+    return F.filter(elements, lambda element: F.array_contains(F.col(parents)["node_no"], element["parent_no"]))
+
+
+def nearest_around(element: Column, containers: str) -> Column:
+    """The innermost of the array column `containers` that encloses `element`, or null."""
+    return F.try_element_at(F.filter(containers, lambda container: encloses(container, element)), F.lit(-1))
+
+
+def is_marker(element: Column) -> Column:
+    """True for a div with a position and a tooltip."""
+    return (element["tag"] == "div") & element["style"].isNotNull() & element["tip"].isNotNull()

@@ -1,0 +1,211 @@
+"""Datasets from game pages: shot charts, play-by-play and box scores."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courtmart.datasets import tables
+from courtmart.datasets.elements import is_marker, nearest_around
+from courtmart.datasets.tables import Extract
+from courtmart.functions import clock, urls
+from courtmart.functions.court import marker_description, marker_position
+from courtmart.functions.dates import season_of
+from courtmart.functions.text import whole_number
+from courtmart.matching.rosters import respellings, roster_match, team_rosters
+from courtmart.sources.markup import Elements, Tables
+from courtmart.sources.pages import current_pages, current_urls, fetches_of, pages_with_ids, parse
+from courtmart.sources.scratch import checkpointed
+
+SHOT_COLUMNS = ("player_team", "player", "quarter_no", "time_remaining", "x", "y", "distance", "shot_value", "make_miss")
+PLAY_COLUMNS = ("time_remaining", "home_action", "away_action", "home_score", "away_score")
+
+_COURT_ID = "shots-"
+_PERIOD = "game|q[1-4]|h[12]|ot[0-9]+"
+_WHOLE_GAME_BOX = f"box-{urls.TEAM_CODE}-game-basic"
+
+
+def parse_charts(pages: DataFrame) -> DataFrame:
+    """Replace `html` by `chart_teams`, the teams that have a court on the page, and the `markers` on those courts."""
+
+    def team_of(court: Column) -> Column:
+        return F.replace(court["id"], F.lit(_COURT_ID))
+
+    def placed(marker: Column) -> Column:
+        team = team_of(nearest_around(marker, "courts"))
+        return F.struct(team.alias("player_team"), marker["style"].alias("style"), marker["tip"].alias("tip"))
+
+    markers = F.transform(F.filter("elements", is_marker), placed)
+    return (
+        parse(pages, elements=Elements("div[id]", "div[style][tip]"))
+        .withColumn("courts", F.filter("elements", lambda div: div["id"].rlike(rf"\A{_COURT_ID}{urls.TEAM_CODE}\z")))
+        .withColumn("chart_teams", F.transform("courts", team_of))
+        .withColumn("markers", F.filter(markers, lambda marker: marker["player_team"].isNotNull()))
+        .drop("elements", "courts")
+    )
+
+
+def chart_shots(charts: DataFrame) -> DataFrame:
+    """One row per marker, with its `marker_no` from 1 and the `SHOT_COLUMNS`; what cannot be read is null."""
+    markers = charts.select("*", F.posexplode("markers").alias("index", "marker"))
+    return markers.withColumns(
+        {
+            "marker_no": F.col("index") + 1,
+            "player_team": F.col("marker.player_team"),
+            **marker_position(F.col("marker.style")),
+            **marker_description(F.col("marker.tip")),
+        }
+    ).drop("markers", "index")
+
+
+def shot_charts(fetches: DataFrame) -> Extract:
+    """Every marker of every shot chart, with its position, clock, player and outcome."""
+    charts = checkpointed(parse_charts(current_pages(fetches, urls.SHOT_CHART)))
+    return Extract(
+        chart_shots(charts).select("page_id", "marker_no", *SHOT_COLUMNS),
+        tables.rejected(charts.where(F.size("chart_teams") == 0), "no_chart"),
+    )
+
+
+def parse_plays(pages: DataFrame) -> DataFrame:
+    """Replace `html` by `tables`, which holds the play-by-play table if the page has one."""
+    return parse(pages, tables=Tables("pbp", first=1))
+
+
+def page_plays(pages: DataFrame, home_on_left: bool = True) -> DataFrame:
+    """One row per row with a score, with its `row_no`, `period`, `period_no` and the `PLAY_COLUMNS`."""
+    periods = tables.marker_rows(lambda cells: clock.period_opened_by(tables.cell("Time", cells)))
+    rows = tables.body_rows(tables.each_table(pages).withColumn("periods", periods))
+    left, right = ("home", "away") if home_on_left else ("away", "home")
+    left_score, right_score = clock.split_score(tables.cell("Score"))
+    return (
+        rows.where(clock.is_score(tables.cell("Score")))
+        .withColumn("period", F.coalesce(tables.carried_down("periods"), F.lit("1")))
+        .withColumns(
+            {
+                "period_no": clock.period_number(F.col("period")),
+                "time_remaining": tables.cell("Time"),
+                f"{left}_action": F.get("cells", 1),
+                f"{right}_action": F.get("cells", 5),
+                f"{left}_score": left_score,
+                f"{right}_score": right_score,
+            }
+        )
+    )
+
+
+def play_by_play(fetches: DataFrame, home_on_left: bool = True) -> Extract:
+    """Every play of every game, with the period carried down from the rows that open one."""
+    pages = checkpointed(parse_plays(current_pages(fetches, urls.PLAYS)))
+    plays = page_plays(pages, home_on_left).select("page_id", "row_no", "period", "period_no", *PLAY_COLUMNS)
+    return Extract(plays, tables.without_tables(pages))
+
+
+def _box_ids(periods: Collection[str], stat_types: Collection[str]) -> str:
+    """A pattern for the ids of box tables. Advanced figures exist only for the whole game."""
+    wanted = [period.lower() for period in periods]
+    if not all(re.fullmatch(_PERIOD, period) for period in wanted):
+        raise ValueError(f"unknown period in {list(periods)}; choose from GAME, Q1 to Q4, H1, H2 and OT1 onwards")
+    stat_type = "|".join(tables.chosen(stat_types, ("BASIC", "ADVANCED"))).lower()
+    return f"box-{urls.TEAM_CODE}-(?=game-|.*basic)(?:{'|'.join(wanted) or '[a-z0-9]+'})-(?:{stat_type})"
+
+
+def _id_part(table_id: Column, position: int) -> Column:
+    return F.split_part(table_id, F.lit("-"), F.lit(position))
+
+
+def _box_sides(pages: DataFrame) -> DataFrame:
+    """One row per box page and team, with only that team's `tables` and all the `names` in them."""
+    url = F.col("url")
+    teams = F.array_distinct(F.transform("tables", lambda table: _id_part(table["table_id"], 2)))
+    return (
+        pages.withColumns({"site": urls.site_of(url), "game_date": urls.BOX.date(url)})
+        .withColumn("season", season_of(F.col("game_date")))
+        .withColumn("team", F.explode(teams))
+        .withColumn("tables", F.filter("tables", lambda table: _id_part(table["table_id"], 2) == F.col("team")))
+        .withColumn("names", F.flatten(F.transform("tables", lambda table: tables.column_of(table, "Starters"))))
+    )
+
+
+def _box_rows(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The body rows of box tables, without the `Reserves` divider and with `player` spelled as on the roster."""
+    sides = _box_sides(pages).join(team_rosters(fetches), ["site", "team", "season"], "left")
+    found = tables.each_table(sides.withColumn("spellings", respellings(F.col("names"), F.col("roster")))).withColumns(
+        {
+            "period": F.upper(_id_part(F.col("table_id"), 3)),
+            "stat_type": F.upper(_id_part(F.col("table_id"), 4)),
+            "divider": tables.first_row_no(lambda cells: tables.cell("Starters", cells) == "Reserves"),
+            "stats": tables.stat_names(skip=["Starters"], rename={"Tm": "TEAM"}),
+        }
+    )
+    rows = tables.body_rows(found).where(~F.col("row_no").eqNullSafe(F.col("divider")))
+    return rows.withColumn("player", F.try_element_at("spellings", tables.cell("Starters")))
+
+
+def box_scores(fetches: DataFrame, periods: Collection[str] = (), stat_types: Collection[str] = ()) -> Extract:
+    """Every player's figures per game and team; by default for all periods, and both BASIC and ADVANCED."""
+    pages = tables.read_tables(fetches, urls.BOX, _box_ids(periods, stat_types))
+    rows = tables.melted(_box_rows(pages, fetches), "page_id", "team", "period", "stat_type", "row_no", "game_date", "player")
+    return Extract(
+        rows.select("page_id", "team", "period", "stat_type", "row_no", "stat", "game_date", "player", "stat_text"),
+        tables.without_tables(pages),
+    )
+
+
+def box_name_matches(fetches: DataFrame) -> DataFrame:
+    """Each distinct `box_name` of a site, team and season, with the `player` it is respelled to and the `score`."""
+    team_season = ["site", "team", "season"]
+    pages = parse(current_pages(fetches, urls.BOX), tables=Tables(_WHOLE_GAME_BOX))
+    names = _box_sides(pages).select(*team_season, F.explode("names").alias("box_name")).distinct()
+    return (
+        names.join(team_rosters(fetches), team_season, "left")
+        .withColumn("match", roster_match(F.col("box_name"), F.col("roster")))
+        .select(*team_season, "box_name", F.coalesce("match.player", "box_name").alias("player"), "match.score")
+    )
+
+
+def reconcile_boxes_with_charts(fetches: DataFrame) -> DataFrame:
+    """Each player's makes and attempts by the box score and by the shot chart, for the games that have both pages.
+
+    Disagreement exposes overtime shots that the chart cannot read, doubled markers and differing spellings.
+    """
+    url = F.col("url")
+    chart_url = urls.SHOT_CHART.url(urls.site_of(url), game=urls.BOX.part(url, "game"))
+    boxes = current_urls(fetches_of(fetches, urls.BOX)).select("page_id", "url", chart_url.alias("chart_url"))
+    charts = current_urls(fetches_of(fetches, urls.SHOT_CHART)).toDF("chart_page_id", "chart_url")
+    games = checkpointed(boxes.join(charts, "chart_url").select(F.col("page_id").alias("box_page_id"), "chart_page_id"))
+
+    box_pages = pages_with_ids(fetches_of(fetches, urls.BOX), games.select(F.col("box_page_id").alias("page_id")))
+    by_box = (
+        _box_rows(parse(box_pages, tables=Tables(_WHOLE_GAME_BOX)), fetches)
+        .where(F.col("player") != "Team Totals")
+        .select(
+            F.col("page_id").alias("box_page_id"),
+            "team",
+            "player",
+            whole_number(tables.cell("FG")).alias("box_makes"),
+            whole_number(tables.cell("FGA")).alias("box_attempts"),
+        )
+    )
+    chart_pages = pages_with_ids(fetches_of(fetches, urls.SHOT_CHART), games.withColumnRenamed("chart_page_id", "page_id"))
+    by_chart = (
+        chart_shots(parse_charts(chart_pages))
+        .where(F.col("player").isNotNull())
+        .select(
+            "box_page_id",
+            F.col("player_team").alias("team"),
+            "player",
+            (F.col("make_miss") == "MAKE").cast("int").alias("chart_makes"),
+            F.lit(1).alias("chart_attempts"),
+        )
+    )
+    counts = ("box_makes", "box_attempts", "chart_makes", "chart_attempts")
+    return (
+        by_box.unionByName(by_chart, allowMissingColumns=True)
+        .groupBy("box_page_id", "team", "player")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        .withColumn("agrees", F.expr("box_makes = chart_makes AND box_attempts = chart_attempts"))
+    )

@@ -1,0 +1,154 @@
+"""Reshaping the tables of parsed pages.
+
+A table travels as one Spark row, with its body in the array `rows`. Whatever depends on row order, such as marker
+rows or labels that carry down, is worked out inside that row, so no dataset needs a window or a second shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courtmart.functions.text import mapped
+from courtmart.functions.urls import PageKind
+from courtmart.sources.markup import Tables
+from courtmart.sources.pages import current_pages, parse
+from courtmart.sources.scratch import checkpointed
+from courtmart.sources.store import Area
+
+# The formats of per-player statistics, by the id of their table. Playoff tables add a prefix to the id.
+STAT_FORMATS = {
+    "per_game": "PER_GAME", "totals": "TOTALS", "advanced": "ADVANCED", "per_minute": "PER_MINUTE", "per_poss": "PER_POSS",
+}
+PLAYOFF_PREFIX = "playoffs_"
+# The groups of a two-level header that hold statistics.
+STAT_GROUPS = {"Totals": "TOTALS", "Shooting": "SHOOTING", "Per Game": "PER_GAME", "Advanced": "ADVANCED"}
+
+
+class Extract(NamedTuple):
+    """A dataset's rows, and the inputs that were skipped, each with a `reason`."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
+    def quarantined(self, area: Area, name: str) -> DataFrame:
+        """Store the rejects as the table `<name>_rejects`, and return the rows."""
+        area.keep(f"{name}_rejects", self.rejects)
+        return self.rows
+
+
+def rejected(pages: DataFrame, reason: str | Column, detail: Column | None = None) -> DataFrame:
+    """Pages, or parts of them, in the common shape of rejects: `page_id`, `url`, `reason` and `detail`."""
+    return pages.select("page_id", "url", F.lit(reason).alias("reason"), F.lit(detail).cast("string").alias("detail"))
+
+
+def chosen(wanted: Collection[str], known: Collection[str]) -> list[str]:
+    """The `wanted` options, or all `known` ones if none is named. Raises ValueError for an unknown one."""
+    unknown = set(wanted) - set(known)
+    if unknown:
+        raise ValueError(f"unknown {sorted(unknown)}; choose from {list(known)}")
+    return [option for option in known if not wanted or option in wanted]
+
+
+def stat_table_ids(formats: Collection[str], playoffs: bool | None) -> str:
+    """A pattern for the ids of per-player tables; `playoffs=None` means both parts of the season."""
+    prefix = {None: f"(?:{PLAYOFF_PREFIX})?", True: PLAYOFF_PREFIX, False: ""}[playoffs]
+    return f"{prefix}(?:{'|'.join(chosen(formats, STAT_FORMATS.values())).lower()})"
+
+
+def stat_format() -> Column:
+    return mapped(F.replace("table_id", F.lit(PLAYOFF_PREFIX)), STAT_FORMATS)
+
+
+def is_playoff_table() -> Column:
+    return F.col("table_id").startswith(PLAYOFF_PREFIX)
+
+
+def read_tables(fetches: DataFrame, kind: PageKind, ids: str | None = None, first: int | None = None) -> DataFrame:
+    """`page_id`, `url` and the wanted `tables` of each current page, parsed once for both rows and rejects."""
+    return checkpointed(parse(current_pages(fetches, kind), tables=Tables(ids, first)))
+
+
+def without_tables(pages: DataFrame) -> DataFrame:
+    return rejected(pages.where(F.size("tables") == 0), "no_table")
+
+
+def table_with_id(table_id: str) -> Column:
+    """That one of a page's `tables`, or null."""
+    return F.get(F.filter("tables", lambda table: table["table_id"] == table_id), 0)
+
+
+def each_table(pages: DataFrame) -> DataFrame:
+    """One row per table, with the table's fields as columns."""
+    return pages.select("*", F.inline("tables")).drop("tables")
+
+
+def body_rows(tables: DataFrame) -> DataFrame:
+    """One row per body row, with its `row_no` from 1 and its `cells`."""
+    rows = tables.select("*", F.posexplode("rows").alias("row_no", "cells")).drop("rows")
+    return rows.withColumn("row_no", F.col("row_no") + 1)
+
+
+def cell(header: str, cells: Column | str = "cells", headers: Column | str = "headers") -> Column:
+    """A row's cell under `header`; null if the table has no such column."""
+    return F.get(cells, F.array_position(headers, header).cast("int") - 1)
+
+
+def column_of(table: Column, header: str) -> Column:
+    """All the non-null cells under `header` of a table struct."""
+    return F.array_compact(F.transform(table["rows"], lambda cells: cell(header, cells, table["headers"])))
+
+
+def first_row_no(is_marker: Callable[[Column], Column], rows: Column | str = "rows") -> Column:
+    """The `row_no` of a table's first row whose cells pass `is_marker`; null if there is none."""
+    return F.nullif(F.array_position(F.transform(rows, is_marker), True), F.lit(0)).cast("int")
+
+
+def marker_rows(value_of: Callable[[Column], Column]) -> Column:
+    """The `row_no` and `value` of each row of a table for which `value_of` its cells is not null."""
+    values = F.transform("rows", lambda cells, index: F.struct((index + 1).alias("row_no"), value_of(cells).alias("value")))
+    return F.filter(values, lambda marker: marker["value"].isNotNull())
+
+
+def carried_down(markers: str) -> Column:
+    """For a body row, the value of the nearest of the `marker_rows` at or above it."""
+    return F.try_element_at(F.filter(markers, lambda marker: marker["row_no"] <= F.col("row_no")), F.lit(-1))["value"]
+
+
+def stat_names(
+    skip: Collection[str] = (), skip_positions: Collection[int] = (), rename: Mapping[str, str] | None = None
+) -> Column:
+    """For each column of a table, its header as the name of a stat; null for the columns that are no stats."""
+
+    def name(header: Column, position: Column) -> Column:
+        is_stat = ~header.isin(*skip) & ~position.isin(*skip_positions)
+        return F.when(is_stat, F.coalesce(mapped(header, rename), header) if rename else header)
+
+    return F.transform("headers", name)
+
+
+def grouped_stat_names() -> Column:
+    """For each column under one of the `STAT_GROUPS`, its `group` and `label`; null for others and for repeats."""
+
+    def name(label: Column, position: Column) -> Column:
+        group = mapped(F.get("header_groups", position), STAT_GROUPS)
+        columns = F.arrays_zip("header_groups", "labels")
+        is_first = F.array_position(columns, F.get(columns, position)) == position + 1
+        label = F.coalesce(label, F.get("headers", position))
+        return F.when(group.isNotNull() & is_first, F.struct(group.alias("group"), label.alias("label")))
+
+    return F.transform("labels", name)
+
+
+def melted(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per body row and non-null entry of its array `stats`: the given columns, `stat` and `stat_text`."""
+    return (
+        rows.select(*columns, "stats", "cells")
+        .select("*", F.posexplode("stats").alias("position", "stat"))
+        .where(F.col("stat").isNotNull())
+        .withColumn("stat_text", F.get("cells", "position"))
+        .drop("stats", "cells", "position")
+    )
