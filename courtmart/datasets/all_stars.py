@@ -46,17 +46,15 @@ def _read_games(fetches: DataFrame, last_year: int) -> Extract:
         .withColumn("season", urls.ALL_STAR.year(F.col("url")))
         .where(F.col("season").between(FIRST_YEAR, last_year))
         # The first table and heading are the line score's.
-        .withColumn("sections", tagged("div", of_class="section_heading"))
-        .withColumn("headings", F.slice(directly_inside(tagged("h2"), "sections"), 2, 2))
+        .withColumn("headings", F.slice(directly_inside(tagged("h2"), tagged("div", of_class="section_heading")), 2, 2))
         .withColumn("sides", F.zip_with(F.slice("tables", 2, 2), "headings", side))
         .withColumn("sides", dropping("Starters", "Reserves"))
         .withColumn("sides", dropping("MP", "Totals"))
         # A note lists the absent players as links, each followed by its side in parentheses.
-        .withColumn("lists", tagged("ul", of_class="page_index"))
-        .withColumn("items", directly_inside(tagged("li"), "lists"))
-        .withColumn("note", F.slice(directly_inside(tagged("div"), "items"), 1, 1))
+        .withColumn("items", directly_inside(tagged("li"), tagged("ul", of_class="page_index")))
+        .withColumn("note", F.slice(directly_inside(tagged("div"), F.col("items")), 1, 1))
         .withColumn("noted_sides", F.regexp_extract_all(F.get("note", 0)["text"], F.lit(r"\((.*?)\)")))
-        .withColumn("selections", F.transform(directly_inside(tagged("a"), "note"), selection))
+        .withColumn("selections", F.transform(directly_inside(tagged("a"), F.col("note")), selection))
         .withColumn(
             "fault",
             F.when(F.size("tables") < 3, "no_table")

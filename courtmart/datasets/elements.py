@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from courtmart.functions.arrays import given, last_where
+
 
 def tagged(*tags: str, of_class: str | None = None) -> Column:
     """Those of a page's `elements` that have one of these tags and, if given, this class among their classes."""
@@ -16,23 +18,31 @@ def tagged(*tags: str, of_class: str | None = None) -> Column:
     return F.filter("elements", is_wanted)
 
 
-def encloses(outer: Column, inner: Column) -> Column:
-    return (outer["node_no"] < inner["node_no"]) & (inner["node_no"] <= outer["last_node_no"])
+def nearest_around(element: Column, containers: Column) -> Column:
+    """The innermost of `containers` that encloses `element`, or null."""
+    node_no = element["node_no"]
+    return last_where(containers, lambda outer: (outer["node_no"] < node_no) & (node_no <= outer["last_node_no"]))
+
+
+def inside(elements: Column, containers: Column) -> Column:
+    """The elements that lie anywhere inside one of `containers`."""
+    return given(containers, lambda outer: F.filter(elements, lambda inner: nearest_around(inner, outer).isNotNull()))
 
 
-def inside(elements: Column, containers: str) -> Column:
-    """The elements that lie anywhere inside one of the array column `containers`."""
-    return F.filter(elements, lambda element: F.exists(containers, lambda container: encloses(container, element)))
+def directly_inside(elements: Column, parents: Column) -> Column:
+    """The elements whose parent is one of `parents`."""
+    return given(
+        parents["node_no"], lambda nodes: F.filter(elements, lambda child: F.array_contains(nodes, child["parent_no"]))
+    )
 
 
-def directly_inside(elements: Column, parents: str) -> Column:
-    """The elements whose parent is one of the array column `parents`."""
-    return F.filter(elements, lambda element: F.array_contains(F.col(parents)["node_no"], element["parent_no"]))
+def with_container_ids(elements: Column, containers: Column) -> Column:
+    """The elements, each with the `container_id` of the nearest of `containers` around it."""
 
+    def placed(outer: Column) -> Column:
+        return F.transform(elements, lambda inner: inner.withField("container_id", nearest_around(inner, outer)["id"]))
 
-def nearest_around(element: Column, containers: str) -> Column:
-    """The innermost of the array column `containers` that encloses `element`, or null."""
-    return F.try_element_at(F.filter(containers, lambda container: encloses(container, element)), F.lit(-1))
+    return given(containers, placed)
 
 
 def is_marker(element: Column) -> Column:

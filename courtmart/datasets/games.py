@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.datasets import tables
-from courtmart.datasets.elements import is_marker, nearest_around
+from courtmart.datasets.elements import is_marker, with_container_ids
 from courtmart.datasets.tables import Extract
 from courtmart.functions import clock, urls
 from courtmart.functions.court import marker_description, marker_position
 from courtmart.functions.dates import season_of
 from courtmart.functions.text import whole_number
 from courtmart.matching.rosters import respellings, roster_match, team_rosters
+from courtmart.operators.columns import unnested
 from courtmart.sources.markup import Elements, Tables
 from courtmart.sources.pages import current_pages, current_urls, fetches_of, pages_with_ids, parse
 from courtmart.sources.scratch import checkpointed
@@ -30,35 +31,28 @@ _WHOLE_GAME_BOX = f"box-{urls.TEAM_CODE}-game-basic"
 
 def parse_charts(pages: DataFrame) -> DataFrame:
     """Replace `html` by `chart_teams`, the teams that have a court on the page, and the `markers` on those courts."""
+    courts = F.filter("elements", lambda div: div["id"].rlike(rf"\A{_COURT_ID}{urls.TEAM_CODE}\z"))
 
-    def team_of(court: Column) -> Column:
-        return F.replace(court["id"], F.lit(_COURT_ID))
+    def team_of(court_id: Column) -> Column:
+        return F.replace(court_id, F.lit(_COURT_ID))
 
-    def placed(marker: Column) -> Column:
-        team = team_of(nearest_around(marker, "courts"))
-        return F.struct(team.alias("player_team"), marker["style"].alias("style"), marker["tip"].alias("tip"))
+    def marker(div: Column) -> Column:
+        team = team_of(div["container_id"]).alias("player_team")
+        return F.when(div["container_id"].isNotNull(), F.struct(team, div["style"].alias("style"), div["tip"].alias("tip")))
+
+    markers = F.array_compact(F.transform(with_container_ids(F.filter("elements", is_marker), courts), marker))
+    charts = parse(pages, elements=Elements("div[id]", "div[style][tip]"))
+    return charts.withColumns({"chart_teams": F.transform(courts["id"], team_of), "markers": markers}).drop("elements")
 
-    markers = F.transform(F.filter("elements", is_marker), placed)
-    return (
-        parse(pages, elements=Elements("div[id]", "div[style][tip]"))
-        .withColumn("courts", F.filter("elements", lambda div: div["id"].rlike(rf"\A{_COURT_ID}{urls.TEAM_CODE}\z")))
-        .withColumn("chart_teams", F.transform("courts", team_of))
-        .withColumn("markers", F.filter(markers, lambda marker: marker["player_team"].isNotNull()))
-        .drop("elements", "courts")
-    )
+
+def marker_shot(marker: Column) -> dict[str, Column]:
+    """The `SHOT_COLUMNS` of one of a chart's `markers`; what cannot be read is null."""
+    return {"player_team": marker["player_team"], **marker_position(marker["style"]), **marker_description(marker["tip"])}
 
 
 def chart_shots(charts: DataFrame) -> DataFrame:
-    """One row per marker, with its `marker_no` from 1 and the `SHOT_COLUMNS`; what cannot be read is null."""
-    markers = charts.select("*", F.posexplode("markers").alias("index", "marker"))
-    return markers.withColumns(
-        {
-            "marker_no": F.col("index") + 1,
-            "player_team": F.col("marker.player_team"),
-            **marker_position(F.col("marker.style")),
-            **marker_description(F.col("marker.tip")),
-        }
-    ).drop("markers", "index")
+    """One row per `marker`, with its `marker_no` from 1 and the `SHOT_COLUMNS`."""
+    return unnested(charts, "markers", "marker_no", "marker").withColumns(marker_shot(F.col("marker")))
 
 
 def shot_charts(fetches: DataFrame) -> Extract:

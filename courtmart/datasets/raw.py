@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets.elements import is_marker, nearest_around, tagged
+from courtmart.datasets.elements import is_marker, tagged, with_container_ids
 from courtmart.datasets.tables import body_rows, each_table
+from courtmart.operators.columns import unnested
 from courtmart.sources.markup import Elements, Tables
 from courtmart.sources.pages import current_pages, parse
 
@@ -20,21 +21,11 @@ def table_rows(fetches: DataFrame) -> DataFrame:
 def links_headings_and_markers(fetches: DataFrame) -> DataFrame:
     """Every link, h1, h2 and tooltip marker, with its attributes, its text and the id of its container."""
     reader = Elements("div[id]", "table[id]", with_text=("a[href]", "h1", "h2", "div[style][tip]"))
-
-    def is_listed(element: Column) -> Column:
-        return element["tag"].isin("a", "h1", "h2") | is_marker(element)
-
-    pages = parse(current_pages(fetches), elements=reader).withColumn(
-        "containers", F.filter(tagged("div", "table"), lambda element: element["id"].isNotNull())
-    )
-    listed = pages.select("page_id", "containers", F.posexplode(F.filter("elements", is_listed)).alias("index", "element"))
-    return listed.select(
-        "page_id",
-        (F.col("index") + 1).alias("element_no"),
-        "element.tag",
-        nearest_around(F.col("element"), "containers")["id"].alias("container_id"),
-        "element.href",
-        "element.style",
-        "element.tip",
-        F.col("element.text").alias("element_text"),
+    listed = F.filter("elements", lambda element: element["tag"].isin("a", "h1", "h2") | is_marker(element))
+    containers = F.filter(tagged("div", "table"), lambda element: element["id"].isNotNull())
+    pages = parse(current_pages(fetches), elements=reader)
+    return (
+        unnested(pages, with_container_ids(listed, containers), "element_no", "element")
+        .select("page_id", "element_no", "element.*")
+        .selectExpr("page_id", "element_no", "tag", "container_id", "href", "style", "tip", "text AS element_text")
     )

@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtmart.functions.arrays import first_where, given, last_where
 from courtmart.functions.text import mapped
 from courtmart.functions.urls import PageKind
+from courtmart.operators.columns import unnested
 from courtmart.sources.markup import Tables
 from courtmart.sources.pages import current_pages, parse
 from courtmart.sources.scratch import checkpointed
@@ -78,18 +80,17 @@ def without_tables(pages: DataFrame) -> DataFrame:
 
 def table_with_id(table_id: str) -> Column:
     """That one of a page's `tables`, or null."""
-    return F.get(F.filter("tables", lambda table: table["table_id"] == table_id), 0)
+    return first_where("tables", lambda table: table["table_id"] == table_id)
 
 
 def each_table(pages: DataFrame) -> DataFrame:
     """One row per table, with the table's fields as columns."""
-    return pages.select("*", F.inline("tables")).drop("tables")
+    return pages.select("*", F.inline_outer("tables")).where("table_no IS NOT NULL")
 
 
 def body_rows(tables: DataFrame) -> DataFrame:
     """One row per body row, with its `row_no` from 1 and its `cells`."""
-    rows = tables.select("*", F.posexplode("rows").alias("row_no", "cells")).drop("rows")
-    return rows.withColumn("row_no", F.col("row_no") + 1)
+    return unnested(tables, "rows", "row_no", "cells")
 
 
 def cell(header: str, cells: Column | str = "cells", headers: Column | str = "headers") -> Column:
@@ -99,7 +100,8 @@ def cell(header: str, cells: Column | str = "cells", headers: Column | str = "he
 
 def column_of(table: Column, header: str) -> Column:
     """All the non-null cells under `header` of a table struct."""
-    return F.array_compact(F.transform(table["rows"], lambda cells: cell(header, cells, table["headers"])))
+    position = F.array_position(table["headers"], header).cast("int") - 1
+    return F.array_compact(given(position, lambda at: F.transform(table["rows"], lambda cells: F.get(cells, at))))
 
 
 def first_row_no(is_marker: Callable[[Column], Column], rows: Column | str = "rows") -> Column:
@@ -115,7 +117,7 @@ def marker_rows(value_of: Callable[[Column], Column]) -> Column:
 
 def carried_down(markers: str) -> Column:
     """For a body row, the value of the nearest of the `marker_rows` at or above it."""
-    return F.try_element_at(F.filter(markers, lambda marker: marker["row_no"] <= F.col("row_no")), F.lit(-1))["value"]
+    return last_where(markers, lambda marker: marker["row_no"] <= F.col("row_no"))["value"]
 
 
 def stat_names(
@@ -147,7 +149,7 @@ def melted(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per body row and non-null entry of its array `stats`: the given columns, `stat` and `stat_text`."""
     return (
         rows.select(*columns, "stats", "cells")
-        .select("*", F.posexplode("stats").alias("position", "stat"))
+        .select("*", F.posexplode_outer("stats").alias("position", "stat"))
         .where(F.col("stat").isNotNull())
         .withColumn("stat_text", F.get("cells", "position"))
         .drop("stats", "cells", "position")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from courtmart.datasets import tables
 from courtmart.datasets.tables import Extract
 from courtmart.functions import urls
+from courtmart.functions.arrays import first_where
 from courtmart.functions.dates import page_date
-from courtmart.matching.rosters import ROSTER_TABLE, respellings, roster_match, roster_names
+from courtmart.matching.rosters import ROSTER_TABLE, respelled, respellings, roster_names
 
 _ROSTER_COLUMNS = ("jersey", "player", "pos", "height", "weight", "birth_date", "nationality", "experience", "college")
 # The label of the row that holds each format.
@@ -38,7 +39,7 @@ def rosters(fetches: DataFrame) -> Extract:
         .where(player.isNotNull())
         .withColumns(
             {
-                "player": F.coalesce(roster_match(player, F.col("roster"))["player"], player),
+                "player": respelled(player, F.col("roster")),
                 "birth_date": page_date(F.col("birth_date")),
                 "nationality": F.coalesce(F.upper("nationality"), F.lit("")),
             }
@@ -52,7 +53,7 @@ def _labelled_rows(found: DataFrame, labels: Mapping[str, str], formats: Collect
     """For each format, the stats of the first of a table's `rows` whose first cell is the format's label."""
 
     def first_labelled(label: str) -> Column:
-        return F.get(F.filter("rows", lambda cells: F.get(cells, 0) == label), 0)
+        return first_where("rows", lambda cells: F.get(cells, 0) == label)
 
     picks = (
         F.struct(F.lit(name).alias("data_format"), first_labelled(labels[name]).alias("cells"))
@@ -95,8 +96,10 @@ def team_misc(fetches: DataFrame, formats: Collection[str] = ()) -> Extract:
 def roster_stats(fetches: DataFrame, formats: Collection[str] = (), playoffs: bool | None = None) -> Extract:
     """Each team's statistics per player, spelled as on the roster; by default in all formats and season parts."""
     ids = f"{ROSTER_TABLE}|{tables.stat_table_ids(formats, playoffs)}"
-    pages = _team_pages(fetches, ids, first=None).withColumns(
-        {"roster": roster_names(), "tables": F.filter("tables", lambda table: table["table_id"] != ROSTER_TABLE)}
+    pages = (
+        _team_pages(fetches, ids, first=None)
+        .withColumn("roster", roster_names())
+        .withColumn("tables", F.filter("tables", lambda table: table["table_id"] != ROSTER_TABLE))
     )
     names = F.flatten(F.transform("tables", lambda table: tables.column_of(table, "Player")))
     found = tables.each_table(pages.withColumn("spellings", respellings(names, F.col("roster")))).withColumns(

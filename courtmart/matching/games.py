@@ -19,11 +19,8 @@ def with_game_path(games: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     date, home, away = F.col("game_date"), F.col("home_team"), F.col("away_team")
     games = games.withColumn("url", urls.DAY_INDEX.url(F.col("site"), m=F.month(date), y=F.year(date), d=F.day(date)))
-    indexes = (
-        parse(current_pages(fetches, urls.DAY_INDEX), elements=Elements("table[class]", "a[href]"))
-        .withColumn("summaries", tagged("table", of_class="teams"))
-        .select("url", inside(tagged("a"), "summaries")["href"].alias("links"))
-    )
+    indexes = parse(current_pages(fetches, urls.DAY_INDEX), elements=Elements("table[class]", "a[href]"))
+    indexes = indexes.select("url", inside(tagged("a"), tagged("table", of_class="teams"))["href"].alias("links"))
     links = F.filter("links", lambda link: link.contains("boxscores") & (link.contains(home) | link.contains(away)))
     game_path = F.when(home.isNotNull() & away.isNotNull(), F.get(links, 0))
     return games.join(indexes, "url", "left").withColumn("game_path", game_path).drop("url", "links")

@@ -63,8 +63,7 @@ def _numbered_pages(fetches: DataFrame) -> DataFrame:
     number = F.right(path, digits)
     return (
         parse(candidates, elements=Elements("h1", with_text=["span"], until="h1"))
-        .withColumn("title", F.slice(tagged("h1"), 1, 1))
-        .withColumn("heading", F.get(inside(tagged("span"), "title"), 0)["text"])
+        .withColumn("heading", F.get(inside(tagged("span"), F.slice(tagged("h1"), 1, 1)), 0)["text"])
         .select(
             "page_id",
             urls.site_of(F.col("url")).alias("site"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtmart.datasets.tables import column_of, table_with_id
 from courtmart.functions import urls
+from courtmart.functions.arrays import given
 from courtmart.sources.markup import Tables
 from courtmart.sources.pages import current_pages, parse
 
@@ -44,10 +45,15 @@ def roster_match(name: Column, roster: Column) -> Column:
     return F.when(name.rlike("[^A-Za-z ]"), F.array_max(candidates))
 
 
+def respelled(name: Column, roster: Column) -> Column:
+    """The roster's spelling of `name`, or the name itself if it has no match."""
+    return F.coalesce(roster_match(name, roster)["player"], name)
+
+
 def respellings(names: Column, roster: Column) -> Column:
     """A map from each of `names` to its roster spelling, so that a name in many tables of a page is scored once."""
-    return F.map_from_entries(
-        F.transform(
-            F.array_distinct(names), lambda name: F.struct(name, F.coalesce(roster_match(name, roster)["player"], name))
-        )
-    )
+
+    def pairs(known: Column) -> Column:
+        return F.transform(F.array_distinct(names), lambda name: F.struct(name, respelled(name, known)))
+
+    return F.map_from_entries(given(roster, pairs))

@@ -1,9 +1,10 @@
-"""Fitting rows to a declared schema."""
+"""Fitting rows to a declared schema, and unnesting arrays."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def _quoted(name: str) -> str:
@@ -18,9 +19,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     sources = {name.lower(): _quoted(name) for name in rows.columns}
     if len(sources) < len(rows.columns):
         raise ValueError(f"column names differ only by case: {rows.columns}")
-    return rows.selectExpr(
-        *(
-            f"CAST({sources.get(column.name.lower(), 'NULL')} AS {column.dataType.simpleString()}) AS {_quoted(column.name)}"
-            for column in schema
-        )
-    )
+
+    def fitted(column: StructField) -> str:
+        source = sources.get(column.name.lower(), "NULL")
+        return f"CAST({source} AS {column.dataType.simpleString()}) AS {_quoted(column.name)}"
+
+    return rows.selectExpr(*map(fitted, schema))
+
+
+def unnested(rows: DataFrame, array: Column | str, number: str, element: str) -> DataFrame:
+    """One row per `element` of an array, with its `number` from 1."""
+    # For a plain explode Spark adds a filter against empty arrays, which computes the array two more times.
+    elements = rows.select("*", F.posexplode_outer(array).alias(number, element))
+    return elements.where(f"{number} IS NOT NULL").withColumn(number, F.col(number) + 1)

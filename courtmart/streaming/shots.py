@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets.games import SHOT_COLUMNS, parse_charts
+from courtmart.datasets.games import SHOT_COLUMNS, marker_shot, parse_charts
 from courtmart.functions import urls
-from courtmart.functions.court import marker_description, marker_position
 from courtmart.functions.dates import month_of, week_start
 from courtmart.operators.merge import earlier, insert_if_absent, later, upsert
 from courtmart.operators.winners import first_per_key, last_per_key
@@ -59,13 +58,8 @@ class ChartShots(StreamJob):
 
     def merge(self, batch: DataFrame) -> None:
         def shot(marker: Column, index: Column) -> Column:
-            fields = {
-                "marker_no": index + 1,
-                "player_team": marker["player_team"],
-                **marker_position(marker["style"]),
-                **marker_description(marker["tip"]),
-            }
-            return F.struct(*(fields[name].alias(name) for name in ("marker_no", *SHOT_COLUMNS)))
+            fields = marker_shot(marker)
+            return F.struct((index + 1).alias("marker_no"), *(fields[name].alias(name) for name in SHOT_COLUMNS))
 
         version = ["fetched_at", "page_id"]
         charts = parse_charts(spread(last_per_key(fetches_of(batch, urls.SHOT_CHART), ["url"], version)))
