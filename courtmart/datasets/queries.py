@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courtmart.datasets import all_stars, games, league, players, raw, seasons, teams
+from courtmart.datasets import all_stars, games, league, players, raw, requests, seasons, teams
+from courtmart.datasets.schedules import scheduled_games
+from courtmart.functions import urls
 from courtmart.sources import pages
 from courtmart.sources.landed import Landed
 from courtmart.sources.store import Area
@@ -132,3 +136,32 @@ def all_star_box_scores(spark: SparkSession, data_dir: str, last_year: int = LAS
 def all_star_absentees(spark: SparkSession, data_dir: str, last_year: int = LAST_FINISHED_YEAR) -> DataFrame:
     """The selected all-stars who did not play, with their teams."""
     return all_stars.absentees(_fetches(spark, data_dir), Landed(spark, data_dir).read("name_catalog"), last_year)
+
+
+def requested_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every typed name, the matched player's per-game figures of each regular season."""
+    landed = Landed(spark, data_dir)
+    per_game = partial(players.player_stats, stat_types=["PER_GAME"], playoffs=False)
+    typed = landed.read("name_requests").distinct()
+    extract = requests.for_players(per_game, typed, landed.read("name_catalog"), landed.read("site_pages"))
+    seasons = extract.quarantined(Area.empty(spark), "requested_player_stats").where("NOT career")
+    return seasons.select("request_id", "matched_name", "page_id", "row_no", "season_label", "stat", "stat_text")
+
+
+def scheduled_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scheduled game, both teams' basic box scores of the whole game."""
+    landed = Landed(spark, data_dir)
+    whole_game = partial(games.box_scores, periods=["GAME"], stat_types=["BASIC"])
+    extract = requests.for_games(whole_game, urls.BOX, scheduled_games(landed), landed.read("site_pages"))
+    rows = extract.quarantined(Area.empty(spark), "scheduled_box_scores")
+    return rows.select("site", "game_date", "home_team", "away_team", "team", "row_no", "player", "stat", "stat_text")
+
+
+def column_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct headers of each kind of table, and how common each layout is."""
+    return raw.column_layouts(_fetches(spark, data_dir))
+
+
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fetches of each site and kind of page went."""
+    return raw.fetch_health(_fetches(spark, data_dir))

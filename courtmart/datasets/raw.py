@@ -1,4 +1,4 @@
-"""Everything on every current page, for exploring pages that have no dataset of their own."""
+"""Everything on every current page, for exploring new pages and for watching the crawl and the site's layout."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from courtmart.datasets.elements import is_marker, tagged, with_container_ids
 from courtmart.datasets.tables import body_rows, each_table
+from courtmart.functions import urls
 from courtmart.operators.columns import unnested
+from courtmart.operators.joins import join_null_safe
 from courtmart.sources.markup import Elements, Tables
-from courtmart.sources.pages import current_pages, parse
+from courtmart.sources.pages import current_pages, parse, succeeded
+from courtmart.sources.scratch import checkpointed
 
 
 def table_rows(fetches: DataFrame) -> DataFrame:
@@ -29,3 +32,41 @@ def links_headings_and_markers(fetches: DataFrame) -> DataFrame:
         .select("page_id", "element_no", "element.*")
         .selectExpr("page_id", "element_no", "tag", "container_id", "href", "style", "tip", "text AS element_text")
     )
+
+
+def column_layouts(fetches: DataFrame) -> DataFrame:
+    """Every distinct list of headers that a kind of table has, so that a change of the site's layout stands out.
+
+    `share` is the layout's share of the tables with that page `kind` and `table_name`, which is the table's id with
+    any team code replaced by TEAM.
+    """
+    tables = each_table(parse(current_pages(fetches), tables=Tables()).withColumn("kind", urls.kind_of(F.col("url"))))
+    table_name = F.regexp_replace("table_id", f"-{urls.TEAM_CODE}-", "-TEAM-").alias("table_name")
+    layouts = checkpointed(
+        tables.groupBy("kind", table_name, F.array_join("headers", " | ").alias("headers")).agg(
+            F.count("*").alias("tables"), F.min("page_id").alias("example_page_id")
+        )
+    )
+    totals = layouts.groupBy("kind", "table_name").agg(F.sum("tables").alias("total"))
+    shared = join_null_safe(layouts, totals, ["kind", "table_name"], "inner")
+    return shared.withColumn("share", F.col("tables") / F.col("total")).drop("total")
+
+
+def fetch_health(fetches: DataFrame) -> DataFrame:
+    """Per site and kind of page: the `urls`, their `fetches` and `failures`, and the urls worth fetching again.
+
+    A url is `never_landed` if no fetch of it succeeded, and `stale` if its latest fetch failed after an earlier success.
+    """
+    version = F.struct("fetched_at", "page_id")
+    attempts = fetches.groupBy("url").agg(
+        F.count("*").alias("fetches"),
+        F.count_if(~succeeded()).alias("failures"),
+        F.max_by(succeeded(), version).alias("fresh"),
+    )
+    return attempts.groupBy(urls.site_of(F.col("url")).alias("site"), urls.kind_of(F.col("url")).alias("kind")).agg(
+        F.count("*").alias("urls"),
+        F.sum("fetches").alias("fetches"),
+        F.sum("failures").alias("failures"),
+        F.count_if(F.expr("failures = fetches")).alias("never_landed"),
+        F.count_if(F.expr("failures < fetches AND NOT fresh")).alias("stale"),
+    )

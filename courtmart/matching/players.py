@@ -10,8 +10,9 @@ from courtmart.functions import urls
 from courtmart.functions.names import fold, name_words, page_stem
 from courtmart.operators.edit_distance import nearest_entries
 from courtmart.operators.joins import lookup
+from courtmart.session import side_by_side
 from courtmart.sources.markup import Elements
-from courtmart.sources.pages import current_pages, current_urls, fetches_of, parse
+from courtmart.sources.pages import current_pages, parse
 from courtmart.sources.scratch import checkpointed
 
 MAX_EDITS = 4
@@ -30,8 +31,8 @@ def with_catalog_match(rows: DataFrame, name: str, catalog: DataFrame, max_edits
     return rows.join(matches, "text", "left").drop("text")
 
 
-def with_player_page(rows: DataFrame, name: str, fetches: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """Add `page_path` and `player_page_id` of the page that the player in the column `name` has on the row's `site`.
+def with_player_page(rows: DataFrame, name: str, index: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """Add `page_path` and `player_page_id` for the column `name` and the row's `site`, from a `player_page_index`.
 
     Players whose names give one stem are numbered 01, 02 and so on, and a site may leave leading words out of a
     surname. The search starts at the longest surname whose page 01 exists and reads on through the numbers until a
@@ -41,19 +42,15 @@ def with_player_page(rows: DataFrame, name: str, fetches: DataFrame, aliases: Da
     `aliases` (`site`, `name`, `page_path`) overrides the search for players whose page bears a former name.
     """
     names = rows.select("site", name).dropna().distinct()
-    found = _search(names, name, checkpointed(_numbered_pages(fetches)))
+    found = _search(names, name, index)
     if aliases is not None:
-        known = _aliased_pages(aliases.select("site", F.col("name").alias(name), "page_path"), fetches)
+        pages = index.select("site", "page.*").distinct()
+        known = aliases.select("site", F.col("name").alias(name), "page_path").join(pages, ["site", "page_path"])
         found = found.join(known, ["site", name], "left_anti").unionByName(known)
     return lookup(rows, found, ["site", name])
 
 
-def _aliased_pages(aliases: DataFrame, fetches: DataFrame) -> DataFrame:
-    pages = current_urls(fetches_of(fetches, urls.PLAYER)).select("url", F.col("page_id").alias("player_page_id"))
-    return aliases.withColumn("url", urls.url_of(F.col("site"), F.col("page_path"))).join(pages, "url").drop("url")
-
-
-def _numbered_pages(fetches: DataFrame) -> DataFrame:
+def player_page_index(fetches: DataFrame) -> DataFrame:
     """`site`, `stem`, `number`, the heading's `first_name` and the `page` itself, for every player page.
 
     A stem may hold any character of a name, digits too, so a path is listed under every way of ending in a number.
@@ -61,23 +58,19 @@ def _numbered_pages(fetches: DataFrame) -> DataFrame:
     candidates = current_pages(fetches.where(F.col("url").rlike(_NUMBERED_PLAYER_PAGE)))
     path, digits = F.col("path"), F.col("digits")
     number = F.right(path, digits)
-    return (
+    page = F.struct(F.concat(path, F.lit(".html")).alias("page_path"), F.col("page_id").alias("player_page_id"))
+    return checkpointed(
         parse(candidates, elements=Elements("h1", with_text=["span"], until="h1"))
         .withColumn("heading", F.get(inside(tagged("span"), F.slice(tagged("h1"), 1, 1)), 0)["text"])
-        .select(
-            "page_id",
-            urls.site_of(F.col("url")).alias("site"),
-            F.regexp_extract("url", _NUMBERED_PLAYER_PAGE, 1).alias("path"),
-            F.get(name_words(F.col("heading")), 0).alias("first_name"),
-        )
+        .withColumn("path", F.regexp_extract("url", _NUMBERED_PLAYER_PAGE, 1))
         .withColumn("digits", F.explode(F.sequence(F.lit(2), F.length(F.regexp_extract(path, r"[0-9]+\z", 0)))))
         .where((digits == 2) | ~number.startswith("0"))
         .select(
-            "site",
+            urls.site_of(F.col("url")).alias("site"),
             F.left(path, F.length(path) - digits).alias("stem"),
             number.try_cast("bigint").alias("number"),
-            "first_name",
-            F.struct(F.concat(path, F.lit(".html")).alias("page_path"), F.col("page_id").alias("player_page_id")).alias("page"),
+            F.get(name_words(F.col("heading")), 0).alias("first_name"),
+            page.alias("page"),
         )
         .where("number >= 1")
     )
@@ -129,7 +122,10 @@ def resolve_players(
     rows: DataFrame, name: str, catalog: DataFrame, fetches: DataFrame, aliases: DataFrame | None = None
 ) -> DataFrame:
     """Match the column `name` to the catalogue, then find the matched name's page on the row's `site`."""
-    return with_player_page(with_catalog_match(rows, name, catalog), "matched_name", fetches, aliases)
+    matched, index = side_by_side(
+        rows.sparkSession, lambda: with_catalog_match(rows, name, catalog), lambda: player_page_index(fetches)
+    )
+    return with_player_page(matched, "matched_name", index, aliases)
 
 
 def with_headshot(players: DataFrame, image_base: str) -> DataFrame:

@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart.datasets.games import box_name_matches
+from courtmart.datasets.schedules import scheduled_games
 from courtmart.functions.names import first_page_path, fold, name_words
-from courtmart.matching.games import with_game_path
-from courtmart.matching.players import resolve_players, with_catalog_match, with_headshot, with_player_page
-from courtmart.matching.variants import spelling_clusters
-from courtmart.plans.staging import latest_schedule
-from courtmart.plans.tables import GAME
-from courtmart.sources.feeds import parse_feeds
+from courtmart.matching import games, players, variants
 from courtmart.sources.landed import Landed
 
 IMAGE_BASE = "https://images.example/players/"
@@ -33,22 +29,24 @@ def player_slug(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest catalogue name, within four edits, for every typed name."""
     landed = Landed(spark, data_dir)
-    matched = with_catalog_match(_requests(landed), "typed_name", landed.read("name_catalog"))
+    matched = players.with_catalog_match(_requests(landed), "typed_name", landed.read("name_catalog"))
     return matched.select("request_id", "catalog_row_no", "matched_name", "edits")
 
 
 def player_page_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player page for every name as it was typed."""
     landed = Landed(spark, data_dir)
-    found = with_player_page(_requests(landed), "typed_name", landed.read("site_pages"))
+    index = players.player_page_index(landed.read("site_pages"))
+    found = players.with_player_page(_requests(landed), "typed_name", index)
     return found.select("request_id", "page_path", F.col("player_page_id").alias("page_id"))
 
 
 def player_headshots(spark: SparkSession, data_dir: str, image_base: str = IMAGE_BASE) -> DataFrame:
     """The catalogue name, page and portrait address for every typed name."""
     landed = Landed(spark, data_dir)
-    players = resolve_players(_requests(landed), "typed_name", landed.read("name_catalog"), landed.read("site_pages"))
-    return with_headshot(players, image_base).select("request_id", "matched_name", "page_path", "image_url")
+    catalog, fetches = landed.read("name_catalog"), landed.read("site_pages")
+    found = players.resolve_players(_requests(landed), "typed_name", catalog, fetches)
+    return players.with_headshot(found, image_base).select("request_id", "matched_name", "page_path", "image_url")
 
 
 def roster_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +57,16 @@ def roster_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_page_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path of every scheduled game's page."""
     landed = Landed(spark, data_dir)
-    schedule = latest_schedule(parse_feeds(landed.read("schedule_feeds")), landed.read("team_names"))
-    return with_game_path(schedule.select("site", *GAME).distinct(), landed.read("site_pages"))
+    return games.with_game_path(scheduled_games(landed), landed.read("site_pages"))
 
 
 def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each player's name across staged rosters and shots."""
     landed = Landed(spark, data_dir)
-    return spelling_clusters(landed.read("staged_rosters"), landed.read("staged_shots"))
+    return variants.spelling_clusters(landed.read("staged_rosters"), landed.read("staged_shots"))
+
+
+def reclaimable_shots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shooters that no roster knows, with their number of shots and the roster name that they most likely are."""
+    landed = Landed(spark, data_dir)
+    return variants.suggested_spellings(landed.read("staged_rosters"), landed.read("staged_shots"))

@@ -30,3 +30,23 @@ def spelling_clusters(rosters: DataFrame, shots: DataFrame) -> DataFrame:
         F.coalesce("least_name", "player").alias("cluster_name"),
         F.coalesce("names", F.lit(1)).alias("cluster_size"),
     )
+
+
+def suggested_spellings(rosters: DataFrame, shots: DataFrame) -> DataFrame:
+    """Each `player` and `player_team` of shots whose name is on no roster, with the number of such `shots`.
+
+    `roster_name` is the name in the same cluster that the team has listed; null if it has listed none, or several.
+    """
+    clusters = spelling_clusters(rosters, shots).select("player", "cluster_name")
+    listed = rosters.select("player", F.col("team").alias("player_team")).distinct()
+    only_name = F.when(F.count("*") == 1, F.min("player")).alias("roster_name")
+    known = listed.join(clusters, "player").groupBy("cluster_name", "player_team").agg(only_name)
+    return (
+        shots.groupBy("player", "player_team")
+        .agg(F.count("*").alias("shots"))
+        .where("player IS NOT NULL")
+        .join(listed.select("player").distinct(), "player", "left_anti")
+        .join(clusters, "player", "left")
+        .join(known, ["cluster_name", "player_team"], "left")
+        .select("player", "player_team", "shots", "roster_name")
+    )

@@ -31,6 +31,8 @@ def player_styles(shots: DataFrame, styles: int = 4, min_attempts: int = 50) ->
     if players.isEmpty():
         return players.withColumn("style_no", F.lit(1))
     profiles = players.withColumn("features", array_to_vector(F.array(*_SHARES)))
-    models = side_by_side(shots.sparkSession, *(partial(KMeans(k=styles, seed=seed).fit, profiles) for seed in _SEEDS))
+    # The default solver fails if there are fewer distinct profiles than styles.
+    starts = (partial(KMeans(k=styles, seed=seed, solver="row").fit, profiles) for seed in _SEEDS)
+    models = side_by_side(shots.sparkSession, *starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).select(*players.columns, (F.col("prediction") + 1).alias("style_no"))

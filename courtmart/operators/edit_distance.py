@@ -29,6 +29,8 @@ def nearest_entries(texts: DataFrame, entries: DataFrame, max_edits: int) -> Dat
     steps = [checkpointed(unmatched.join(equal, "text", "left"))]
     for edits in sorted({min(2, max_edits), max_edits} - {0}):
         unmatched = steps[-1].where("edits IS NULL").select("text")
+        if unmatched.isEmpty():
+            break
         steps.append(checkpointed(unmatched.join(_nearest_within(unmatched, entries, edits), "text", "left")))
     return reduce(DataFrame.unionByName, steps).where("edits IS NOT NULL")
 

@@ -7,24 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtmart.sources.scratch import Scratch
-
 _LANES = 4096
 
 
-def dense_ids(rows: DataFrame, name: str, scratch: Scratch, after: int = 0) -> DataFrame:
-    """Number any rows, copies included, from `after + 1` without gaps and without shuffling them.
+def dense_ids(saved: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number the rows that `Scratch.save` returned, copies included, from `after + 1` without gaps or a shuffle.
 
-    The rows are saved first, which fixes their positions. An id is then the row's index in its file plus the rows
-    of the files before it. The result can be read for as long as `scratch` is open.
+    Saving has fixed their positions, so an id is the row's index in its file plus the rows of the files before it.
     """
-    placed = scratch.save(rows).selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    placed = saved.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     # One row per file, counted from the Parquet footers. The file listing that planned the scan is larger than
     # this, so it is safe both to order in one task and to broadcast.
     sizes = placed.groupBy("_file").count()
     starts = sizes.select("_file", (F.sum("count").over(Window.orderBy("_file")) - F.col("count")).alias("_start"))
     number = F.col("_start") + F.col("_index") + (after + 1)
-    return placed.join(F.broadcast(starts), "_file").select(*rows.columns, number.alias(name))
+    return placed.join(F.broadcast(starts), "_file").select(*saved.columns, number.alias(name))
 
 
 def keyed_ids(rows: DataFrame, name: str, key: Sequence[str], after: int = 0) -> DataFrame:

@@ -12,9 +12,13 @@ from courtmart.operators.columns import conform
 from courtmart.operators.constraints import Rule, Unique, enforce
 from courtmart.operators.ids import keyed_ids
 from courtmart.operators.joins import join_null_safe
+from courtmart.operators.winners import first_per_key
 from courtmart.sources.scratch import Scratch
 from courtmart.sources.store import Check, Table
 
+# Up to this many rows, a batch broadcasts its keys' eight-byte hashes, so the stored rows need not be shuffled.
+SMALL_BATCH = 200_000
+
 # Decides from an offered row and the stored row of its key, both given as structs, whether to overwrite.
 Precedence = Callable[[Column, Column], Column]
 
@@ -38,15 +42,22 @@ def earlier(*version: str) -> Precedence:
     return lambda offered, stored: later(*version)(stored, offered)
 
 
-def insert_if_absent(table: Table, rows: DataFrame, rules: Sequence[Rule] | None = None) -> int:
-    """Add the rows whose key is not stored yet, null keys being equal, and return their number.
+def insert_if_absent(
+    table: Table, rows: DataFrame, *, first_by: Sequence[str] = (), rules: Sequence[Rule] | None = None
+) -> int:
+    """Add one row for each key that is not stored yet, null keys being equal, and return their number.
 
-    `rows` holds one row per key. `rules` must hold before anything is published; the default is the unique key.
+    Of several rows with one key, the first by `first_by` counts. `rules` must hold before anything is published;
+    the default is the table's unique key.
     """
+    key = table.spec.key
+    candidates = rows.withColumn("_new", F.lit(True))
     if not table.is_empty:
-        stored_keys = table.read(table.periods_of(rows)).select(*table.spec.key)
-        rows = join_null_safe(rows, stored_keys, table.spec.key, "left_anti")
-    return table.append(_with_ids(table, rows), check=_check(table, rules))
+        # Stored keys compete as rows that always come first, so one shuffle settles both kinds of repeat.
+        stored = _rivals(table, rows).select(*key, F.lit(False).alias("_new"))
+        candidates = candidates.unionByName(stored, allowMissingColumns=True)
+    unseen = first_per_key(candidates, key, ["_new", *first_by]).where("_new")
+    return table.append(_with_ids(table, unseen), check=_check(table, rules))
 
 
 def upsert(
@@ -60,26 +71,40 @@ def upsert(
     """Insert new keys, overwrite the stored rows that lose to `wins`, and return the number inserted.
 
     An overwritten row keeps its id and its `keep` columns, and nothing is deleted. Only periods with an overwritten
-    row are written again. `rows` and `rules` are as for `insert_if_absent`.
+    row are written again. `rows` must pass `rules`, which by default refuse a key that is offered twice.
     """
+    rows, check = _with_ids(table, rows), _check(table, rules)
     if table.is_empty:
-        return insert_if_absent(table, rows, rules)
-    key, id_column = table.spec.key, table.spec.id_column
-    known = F.col("_stored").isNotNull()
-    retained = {name: F.when(known, F.col("_stored")[name]).otherwise(F.col(name)) for name in (id_column, *keep) if name}
+        return table.append(rows, check=check)
+    key, stored_row, known = table.spec.key, F.col("_stored"), F.col("_stored").isNotNull()
+    kept = {name: F.when(known, stored_row[name]).otherwise(F.col(name)) for name in (table.spec.id_column, *keep) if name}
     with Scratch(table.spark) as scratch:
-        offered = scratch.save(conform(_with_ids(table, rows), table.schema))
-        _check(table, rules)(offered)
-        stored = table.read(table.periods_of(offered)).select(*key, F.struct("*").alias("_stored"))
-        paired = join_null_safe(offered, stored, key, "left").withColumns(retained)
-        winners = paired.where(~known | wins(F.struct(*offered.columns), F.col("_stored")))
+        offered = scratch.save(conform(rows, table.schema))
+        check(offered)
+        stored = _rivals(table, offered).select(*key, F.struct("*").alias("_stored"))
+        paired = join_null_safe(offered, stored, key, "left").withColumns(kept)
+        winners = paired.where(~known | wins(F.struct(*offered.columns), stored_row))
         changes = scratch.save(winners.select(*offered.columns, known.alias("_known")))
-        changed, updated = changes.agg(F.count("*"), F.count_if("_known")).first()
-        if changed:
-            rewritten = table.periods_of(changes.where("_known")) if updated else set()
+        inserted, rewritten = changes.agg(
+            F.count_if(~F.col("_known")), F.collect_set(F.when(F.col("_known"), table.period()))
+        ).first()
+        if inserted or rewritten:
             untouched = join_null_safe(table.read(rewritten), changes.select(*key), key, "left_anti")
             table.append(untouched.unionByName(changes.drop("_known")), replacing=rewritten)
-    return changed - updated
+    return inserted
+
+
+def _rivals(table: Table, rows: DataFrame) -> DataFrame:
+    """Stored rows that include all those with a key in `rows`, and as few others as is cheap."""
+    if table.spec.period is None:
+        return table.read()
+    count, periods = rows.agg(F.count("*"), F.collect_set(table.period())).first()
+    stored = table.read(periods)
+    if count > SMALL_BATCH:
+        return stored
+    digest = F.xxhash64(*table.spec.key)
+    offered = conform(rows, table.schema).select(digest.alias("_digest"))
+    return stored.join(F.broadcast(offered), digest == F.col("_digest"), "left_semi")
 
 
 def _with_ids(table: Table, rows: DataFrame) -> DataFrame:

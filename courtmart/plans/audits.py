@@ -26,13 +26,19 @@ def shot_fates(staged: Layer) -> DataFrame:
     """Account for every staged shot by its day of arrival: incomplete, unmatched, a duplicate or inserted."""
     day = F.col("loaded_at").cast("date").alias("load_date")
     arrivals = staged.shots.groupBy(day).agg(F.count("*").alias("rows_read"), F.count("quarter_no").alias("complete"))
-    matched = star.with_gaps(clean(staged)).where(~star.has_gap())
-    offered = matched.groupBy(day).agg(F.count("*").alias("matched"))
-    first_arrivals = matched.groupBy(*SHOT_KEY).agg(F.min("loaded_at").alias("loaded_at"))
-    inserted = first_arrivals.groupBy(day).agg(F.count("*").alias("inserted"))
+    # One aggregation counts the matched rows of each day and finds the first day of each shot.
+    is_shot = F.col("is_shot")
+    matched = (
+        star.with_gaps(clean(staged))
+        .where(~star.has_gap())
+        .select(*SHOT_KEY, "loaded_at", day)
+        .groupingSets([["load_date"], SHOT_KEY], "load_date", *SHOT_KEY)
+        .agg((F.grouping("load_date") == 1).alias("is_shot"), F.min("loaded_at").alias("loaded_at"), F.count("*").alias("rows"))
+        .groupBy(day)
+        .agg(F.sum(F.when(~is_shot, F.col("rows"))).alias("matched"), F.count_if(is_shot).alias("inserted"))
+    )
     return (
-        arrivals.join(offered, "load_date", "left")
-        .join(inserted, "load_date", "left")
+        arrivals.join(matched, "load_date", "left")
         .fillna(0)
         .selectExpr(
             "load_date",

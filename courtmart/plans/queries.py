@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtmart.datasets.schedules import scheduled_games
 from courtmart.plans import audits, staging, star, tables, transform
 from courtmart.plans.export import export_star
 from courtmart.plans.runs import Mart, rehearse_restart, row_counts
@@ -16,7 +17,6 @@ from courtmart.plans.tables import GAME, GAME_COLUMNS, SHOT_MEASURES, Layer
 from courtmart.plans.transform import Transform, archived_shots
 from courtmart.plans.warehouse import UNMATCHED_SHOTS, Warehouse
 from courtmart.sources.database import configured_database
-from courtmart.sources.feeds import parse_feeds
 from courtmart.sources.landed import Landed
 from courtmart.sources.store import Area, TableSpec
 from courtmart.sources.team_file import team_records
@@ -164,9 +164,8 @@ def stage_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_bad_inputs(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:
     """Store and list the scheduled games and clubs that staging has to skip."""
     landed = Landed(spark, data_dir)
-    team_names = landed.read("team_names")
-    schedule = staging.latest_schedule(parse_feeds(landed.read("schedule_feeds")), team_names)
-    return _kept("rejected_inputs", staging.skipped_inputs(schedule, landed.read("site_pages"), team_names, season))
+    fetches, team_names = landed.read("site_pages"), landed.read("team_names")
+    return _kept("rejected_inputs", staging.skipped_inputs(scheduled_games(landed), fetches, team_names, season))
 
 
 def limit_games(spark: SparkSession, data_dir: str, count: int = GAMES_PER_RUN) -> DataFrame:

@@ -68,6 +68,12 @@ class Mart:
     def run_warehouse(self) -> list[LoadCount]:
         return self._counted(self.warehouse, self.transform.stored())
 
+    def run_plays(self, landed: Landed, max_games: int | None = None) -> list[LoadCount]:
+        """Stage and clean the plays of the stored schedule. The star schema does not need them."""
+        staged = self.staging.load_plays(landed.read("site_pages"), max_games)
+        self.transform.load("plays", self.staging.area.read("plays"))
+        return [staged]
+
     def report(self, **layers: list[LoadCount]) -> DataFrame:
         """Log and store, as `run_report`, the rows that each table's load read, removed and inserted."""
         lines = [

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.datasets.games import chart_shots, page_plays, parse_charts, parse_plays
+from courtmart.datasets.schedules import latest_schedule
 from courtmart.datasets.tables import Extract
 from courtmart.datasets.teams import rosters
 from courtmart.functions import urls
 from courtmart.matching.games import with_game_page
-from courtmart.matching.teams import present_clubs, with_nickname_code
-from courtmart.operators.winners import last_per_key
+from courtmart.matching.teams import present_clubs
 from courtmart.plans import tables
 from courtmart.plans.tables import GAME, Layer, LoadCount
 from courtmart.session import side_by_side
@@ -25,18 +25,6 @@ from courtmart.sources.scratch import checkpointed
 from courtmart.sources.store import Area, TableSpec
 
 
-def feed_games(usable: DataFrame, team_names: DataFrame) -> DataFrame:
-    """One row per game of each usable feed, with the codes of its two nicknames."""
-    games = usable.select("site", "feed_id", "fetched_at", F.inline("games"))
-    games = with_nickname_code(games, team_names, F.col("home_name"), "home_team")
-    return with_nickname_code(games, team_names, F.col("away_name"), "away_team")
-
-
-def latest_schedule(parsed_feeds: DataFrame, team_names: DataFrame) -> DataFrame:
-    """The games of each site's latest usable feed, so that a broken download hides nothing."""
-    return feed_games(last_per_key(feeds.usable_feeds(parsed_feeds), ["site"], ["fetched_at", "feed_id"]), team_names)
-
-
 def first_games(schedule: DataFrame, count: int) -> DataFrame:
     """The first `count` distinct, fully named games in order of date and teams, numbered from 1 as `game_no`."""
     first = schedule.select(*GAME).dropna().distinct().orderBy(*GAME).limit(count)

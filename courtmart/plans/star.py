@@ -12,7 +12,7 @@ from courtmart.functions.court import ZONES, court_zone
 from courtmart.functions.dates import season_of
 from courtmart.operators.joins import lookup
 from courtmart.operators.winners import first_per_key, first_with_count
-from courtmart.plans.tables import GAME, SHOT_ARRIVAL, SHOT_KEY, VENUE_AND_TYPE, Layer
+from courtmart.plans.tables import GAME, PLAYER_ARRIVAL, SHOT_ARRIVAL, SHOT_KEY, TEAM_ARRIVAL, VENUE_AND_TYPE, Layer
 
 GAPS = ("no_match", "no_player", "no_team", "no_time")
 
@@ -26,16 +26,6 @@ class Star(NamedTuple):
     teams: DataFrame
 
 
-def team_members(teams: DataFrame) -> DataFrame:
-    """The first line of each team code."""
-    return first_per_key(teams.where("team_abv IS NOT NULL"), ["team_abv"], ["line_no"])
-
-
-def player_members(rosters: DataFrame) -> DataFrame:
-    """The first roster row of each name. Namesakes and traded players share one row."""
-    return first_per_key(rosters, ["player"], ["loaded_at", "team", "row_id", "page_id", "row_no"])
-
-
 def time_members(shots: DataFrame) -> DataFrame:
     """Every quarter and clock reading that a shot was taken at."""
     return shots.select("quarter_no", "clock").distinct().withColumn("clock_seconds", whole_seconds(F.col("clock")))
@@ -111,6 +101,6 @@ def derive_star(cleaned: Layer) -> Star:
     return Star(
         distinct_shots(matched).withColumnRenamed("player_team", "team"),
         match_members(accepted_loads(cleaned.schedule, repeated_games(cleaned.schedule))),
-        player_members(cleaned.rosters),
-        team_members(cleaned.teams),
+        first_per_key(cleaned.rosters, ["player"], PLAYER_ARRIVAL),
+        first_per_key(cleaned.teams.where("team_abv IS NOT NULL"), ["team_abv"], TEAM_ARRIVAL),
     )

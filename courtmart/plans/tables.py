@@ -19,7 +19,10 @@ GAME = ("game_date", "home_team", "away_team")
 VENUE_AND_TYPE = ("arena", "city", "arena_state", "game_type")
 SHOT_KEY = (*GAME, "player", "quarter_no", "clock", "x_pos", "y_pos")
 SHOT_MEASURES = ("x_pos", "y_pos", "distance", "shot_value", "made")
+# The orders in which the first copy of a shot, a team and a player is chosen.
 SHOT_ARRIVAL = ("loaded_at", "row_id", "page_id", "marker_no")
+TEAM_ARRIVAL = ("line_no",)
+PLAYER_ARRIVAL = ("loaded_at", "team", "row_id", "page_id", "row_no")
 
 
 def by_month(date: str) -> Callable[[], Column]:

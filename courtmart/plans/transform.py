@@ -127,9 +127,11 @@ class Transform:
     def load(self, name: str, staged: DataFrame) -> int:
         """Replace one cleaned table, with ids that restart at 1, and count it. An empty result keeps the old rows."""
         cleaner, spec = _CLEANING[name]
+        table, rows = self.area.table(spec), cleaner(staged)
+        if spec.id_column is None:
+            return table.replace(rows)
         with Scratch(self.area.spark) as scratch:
-            rows = cleaner(staged)
-            return self.area.table(spec).replace(dense_ids(rows, spec.id_column, scratch) if spec.id_column else rows)
+            return table.replace(dense_ids(scratch.save(rows), spec.id_column))
 
     def stored(self) -> Layer:
         return Layer.stored_in(self.area)

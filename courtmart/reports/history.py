@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.datasets.league import injury_listings
+from courtmart.datasets.schedules import feed_games
 from courtmart.functions import urls
 from courtmart.functions.text import is_present
 from courtmart.operators.sequences import Sequencing, running_sums
 from courtmart.operators.winners import first_per_key
-from courtmart.plans.staging import feed_games
 from courtmart.plans.tables import GAME, VENUE_AND_TYPE
 from courtmart.sources.feeds import parse_feeds, usable_feeds
 from courtmart.sources.markup import Tables

@@ -17,7 +17,8 @@ REGULAR_SEASON = "Regular Season"
 _FEED_SCHEMA = """
     leagueSchedule struct<gameDates: array<struct<games: array<struct<
         gameDateEst: string, gameLabel: variant, arenaName: variant, arenaCity: variant, arenaState: variant,
-        homeTeam: struct<teamName: string>, awayTeam: struct<teamName: string>>>>>>
+        homeTeam: struct<teamName: string>, awayTeam: struct<teamName: string>>>>>>,
+    _corrupt_record string
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -44,16 +45,17 @@ def _game(listed: Column, position: Column) -> Column:
 
 def parse_feeds(feeds: DataFrame) -> DataFrame:
     """One row per feed, with `readable`, its dated `games` and its `undated` ones. Exhibition games are left out."""
-    document = F.col("feed_json")
-    # from_json salvages what it can and ignores whatever follows the first value, so validity is tested apart:
-    # only exactly one JSON value can be the first of two elements of an array.
-    readable = F.json_array_length(F.concat(F.lit("["), document, F.lit(",0]"))).eqNullSafe(2)
-    days = F.from_json(document, _FEED_SCHEMA, _STRICT_JSON)["leagueSchedule"]["gameDates"]
-    listed = F.coalesce(F.transform(F.flatten(F.array_compact(days["games"])), _game), F.array())
+    text, document = F.col("feed_json"), F.col("document")
+    # from_json ignores whatever follows the first value, but only a single value can be the first of two in an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    # It also salvages what it can from a fault, which may be broken syntax or merely a field of another type.
+    is_strict = document["_corrupt_record"].isNull() | F.try_parse_json(text).isNotNull()
+    listed = F.transform(F.flatten(F.array_compact(document["leagueSchedule"]["gameDates"]["games"])), _game)
     counted = F.filter(listed, lambda game: ~game["game_type"].isin(*EXHIBITION_LABELS).eqNullSafe(True))
     return (
-        feeds.withColumn("readable", readable)
-        .withColumn("counted", F.when(F.col("readable"), counted).otherwise(F.array()))
+        feeds.withColumn("document", F.from_json(text, _FEED_SCHEMA, _STRICT_JSON))
+        .withColumn("readable", is_one_value & is_strict)
+        .withColumn("counted", F.coalesce(F.when(F.col("readable"), counted), F.array()))
         .select(
             "feed_id",
             "site",

@@ -79,11 +79,12 @@ class Table:
         """The stored rows, or only those of some periods."""
         return self._scan(self._version, periods)
 
-    def periods_of(self, rows: DataFrame) -> set[int]:
-        """The periods that `rows` fall into. The calendar bounds their number."""
-        if self.spec.period is None:
-            return {_NO_PERIOD}
-        return {row[0] for row in rows.select(self._period()).distinct().collect()}
+    def period(self) -> Column:
+        """The period that a row belongs to. The calendar bounds the number of periods."""
+        return F.coalesce(self.spec.period(), F.lit(_NO_PERIOD)) if self.spec.period else F.lit(_NO_PERIOD)
+
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self.period())).first()[0]
 
     def replace(self, rows: DataFrame, *, even_if_empty: bool = False) -> int:
         """Replace all stored rows and return the number written.
@@ -132,7 +133,7 @@ class Table:
         partition_columns = []
         if self.spec.period is not None:
             # Rebalancing splits large periods over many tasks and gathers small ones, which keeps files well sized.
-            rows = rows.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
+            rows = rows.withColumn(_PERIOD, self.period()).hint("rebalance", _PERIOD)
             partition_columns = [_PERIOD]
         seen = Observation()
         last_id = F.max(self.spec.id_column or F.lit(0))
@@ -148,9 +149,6 @@ class Table:
         names = [name for name in filesystem.list_names(self.spark, folder.path) if name.startswith(_PERIOD)]
         return {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in names}
 
-    def _period(self) -> Column:
-        return F.coalesce(self.spec.period(), F.lit(_NO_PERIOD))
-
     def _scan(self, version: _Version, periods: Collection[int] | None) -> DataFrame:
         folders = [folder for folder, period in version.folders.items() if periods is None or period in periods]
         if not folders:

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtmart.datasets.schedules import feed_games
 from courtmart.operators.joins import lookup
 from courtmart.operators.merge import insert_if_absent, later, upsert
 from courtmart.operators.winners import last_per_key
 from courtmart.plans import star
-from courtmart.plans.staging import feed_games
 from courtmart.plans.tables import GAME, GAME_COLUMNS, VENUE_AND_TYPE_COLUMNS, by_month, by_season
 from courtmart.plans.transform import clean_schedule
 from courtmart.reports.games import scored_plays
@@ -95,7 +95,7 @@ class Scoreboard(StreamJob):
     def merge(self, batch: DataFrame) -> None:
         seen = self.area.table(SEEN_PLAYS)
         plays = scored_plays(batch).select(seen.schema.names)
-        insert_if_absent(seen, plays.distinct(), rules=())
+        insert_if_absent(seen, plays, rules=())
 
         touched = lookup(seen.read(seen.periods_of(plays)), plays.select(*GAME).distinct(), GAME, "left_semi")
         latest = F.max(F.struct(F.col("row_id").alias("last_row_id"), *_SCORE)).alias("latest")

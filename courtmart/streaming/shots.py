@@ -85,7 +85,8 @@ class FactFeed(StreamJob):
         warehouse, shots = Warehouse(self.area), clean_shots(batch)
         warehouse.load_times(shots)
         rules = warehouse.fact_rules()
-        with warehouse.keyed(shots) as (facts, unmatched):
+        with warehouse.keyed(shots) as (matched, unmatched):
+            facts = first_per_key(matched, FACT_SHOTS.key, SHOT_ARRIVAL)
             side_by_side(
                 self.area.spark,
                 lambda: upsert(self.area.table(FACT_SHOTS), facts, earlier(*SHOT_ARRIVAL), rules=rules),

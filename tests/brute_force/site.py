@@ -153,6 +153,7 @@ class Site:
     """The landed tables, read through a function that runs SQL, and the staged `schedule` as tuples."""
 
     def __init__(self, sql, schedule):
+        self.sql = sql
         self.fetches = [
             Page(*row)
             for row in sql(
@@ -475,6 +476,54 @@ class Site:
     def name_variant_clusters(self):
         return names.spelling_clusters(self.sightings)
 
+    def reclaimable_shots(self):
+        cluster = {player: name for player, name, _ in self.name_variant_clusters()}
+        listed = set(self.sql("SELECT player, team FROM staged_rosters"))
+        for player, team, shots in self.sql("SELECT player, player_team, count(*) FROM staged_shots GROUP BY ALL"):
+            if player is not None and all(player != name for name, _ in listed):
+                mates = {name for name, club in listed if team is not None and club == team and name in cluster}
+                alike = [name for name in mates if cluster[name] == cluster.get(player)]
+                yield player, team, shots, alike[0] if len(alike) == 1 else None
+
+    def requested_player_stats(self):
+        seasons = defaultdict(list)
+        for page_id, stat_type, playoffs, row_no, stat, _, _, career, label, text in self.player_stats():
+            if (stat_type, playoffs, career) == ("PER_GAME", False, False):
+                seasons[page_id].append((page_id, row_no, label, stat, text))
+        for request_id, site, typed in self.requests:
+            if page := self._player_page(site, name := self._matches[typed][1]):
+                yield from ((request_id, name, *row) for row in seasons[page.id])
+
+    def scheduled_box_scores(self):
+        boxes = defaultdict(list)
+        for page_id, team, period, stat_type, row_no, stat, _, player, text in self.box_scores():
+            if (period, stat_type) == ("GAME", "BASIC"):
+                boxes[page_id].append((team, row_no, player, stat, text))
+        for *game, path in self.game_page_match():
+            if page := self.page(game[0], path):
+                yield from ((*game, *row) for row in boxes[page.id])
+
+    def column_layouts(self):
+        layouts = defaultdict(lambda: defaultdict(list))
+        for page in self.pages():
+            for table in page.tables:
+                name = table.id and re.sub("-[A-Z0-9]{3}-", "-TEAM-", table.id)
+                layouts[page.kind, name][" | ".join(table.headers)].append(page.id)
+        for key, found in layouts.items():
+            total = sum(map(len, found.values()))
+            yield from ((*key, headers, len(ids), min(ids), len(ids) / total) for headers, ids in found.items())
+
+    def fetch_health(self):
+        good = {page.id for page in self.fetches}
+        outcomes = defaultdict(lambda: defaultdict(list))
+        for row in self.sql("SELECT page_id, url, fetched_at, '' FROM site_pages ORDER BY fetched_at, page_id"):
+            page = Page(*row)
+            outcomes[page.site, page.kind][page.url].append(page.id in good)
+        for key, by_url in outcomes.items():
+            tries = list(by_url.values())
+            never, stale = sum(not any(t) for t in tries), sum(any(t) and not t[-1] for t in tries)
+            yield *key, len(tries), sum(map(len, tries)), sum(t.count(False) for t in tries), never, stale
+
     def _game_path(self, site, date, home, away):
         index = self.page(site, f"/boxscores/?month={date.month}&year={date.year}&day={date.day}")
         for link in index.root.descendants("a") if index and None not in (home, away) else ():

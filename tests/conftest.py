@@ -37,3 +37,18 @@ def sample(request) -> Sample:
 @pytest.fixture
 def area(spark, tmp_path) -> Area:
     return Area(spark, str(tmp_path / "area"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

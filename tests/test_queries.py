@@ -81,6 +81,10 @@ BRUTE_FORCED = [
     datasets.season_schedule,
     datasets.all_star_box_scores,
     datasets.all_star_absentees,
+    datasets.requested_player_stats,
+    datasets.scheduled_box_scores,
+    datasets.column_layouts,
+    datasets.fetch_health,
     matching.player_slug,
     matching.fuzzy_name_match,
     matching.player_page_match,
@@ -88,6 +92,7 @@ BRUTE_FORCED = [
     matching.roster_name_match,
     matching.game_page_match,
     matching.name_variant_clusters,
+    matching.reclaimable_shots,
     plans.stage_rosters,
     plans.stage_shots,
     plans.stage_plays,

@@ -1,0 +1,158 @@
+"""Stored tables and the merges into them: whole or nothing, and safe to repeat."""
+
+from __future__ import annotations
+
+from datetime import date
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from courtmart.operators import merge
+from courtmart.operators.constraints import ConstraintError, ForeignKey, MaxLength, NotNull, Unique, offences
+from courtmart.operators.merge import earlier, insert_if_absent, later, upsert
+from courtmart.plans.tables import by_month
+from courtmart.plans.transform import refresh_from_sql
+from courtmart.sources.scratch import Scratch, shared_folder
+from courtmart.sources.store import TableSpec
+from tests.support import assert_same_rows, frame
+
+JANUARY, MARCH = date(2025, 1, 9), date(2025, 3, 9)
+PLAIN = TableSpec("plain", "name string, size bigint")
+DATED = TableSpec("dated", "day date, name string, id bigint, note string, version int", ("day", "name"), "id", by_month("day"))
+
+
+@pytest.fixture
+def dated(spark):
+    return lambda *rows: frame(spark, "day date, name string, note string, version int", rows)
+
+
+@pytest.fixture(params=[0, 100], ids=["large batch", "small batch"])
+def any_batch_size(request, monkeypatch):
+    monkeypatch.setattr(merge, "SMALL_BATCH", request.param)
+
+
+def ids(table) -> dict:
+    return {(row.day, row.name): row.id for row in table.read().collect()}
+
+
+def test_empty_input_creates_a_table_but_keeps_stored_rows(spark, area):
+    nothing = frame(spark, PLAIN.columns, [])
+    with pytest.raises(FileNotFoundError):
+        area.read("plain")
+    assert area.table(PLAIN).replace(nothing) == 0
+    assert area.read("plain").dtypes == nothing.dtypes and area.table_names() == ["plain"]
+
+    assert area.table(PLAIN).replace(frame(spark, PLAIN.columns, [("a", 1), ("a", 1)])) == 2
+    area.table(PLAIN).replace(nothing)
+    assert_same_rows(area.read("plain"), [("a", 1), ("a", 1)])
+    area.table(PLAIN).replace(nothing, even_if_empty=True)
+    assert area.read("plain").isEmpty()
+
+
+def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(spark, area):
+    table = area.table(PLAIN)
+    table.replace(frame(spark, PLAIN.columns, [("a", 1)]))
+    before = table.read()
+    table.replace(before.withColumn("size", F.col("size") + 1))
+    assert_same_rows(before.union(table.read()), [("a", 1), ("a", 2)])
+    (superseded,) = table.superseded_folders()
+    assert all(superseded in file for file in before.inputFiles())
+
+
+def test_a_writer_that_missed_another_ones_change_is_refused(spark, area):
+    first, second = area.table(PLAIN), area.table(PLAIN)
+    first.append(frame(spark, PLAIN.columns, [("a", 1)]))
+    with pytest.raises(FileExistsError):
+        second.append(frame(spark, PLAIN.columns, [("b", 2)]))
+    assert_same_rows(area.read("plain"), [("a", 1)])
+
+
+def test_sql_refresh_matches_columns_by_name_and_survives_failures(spark, area):
+    table, numbers = area.table(PLAIN), spark.range(3)
+    refresh_from_sql(table, "SELECT int(id) AS SIZE, :label AS Name FROM {numbers}", {"label": "n"}, numbers=numbers)
+    with pytest.raises(PySparkException):
+        refresh_from_sql(table, "SELECT 'x' AS name, 1 DIV (id - 2) AS size FROM {numbers}", numbers=numbers)
+    with pytest.raises(ValueError, match="colour"):
+        refresh_from_sql(table, "SELECT 'x' AS name, 1 AS colour")
+    assert_same_rows(area.read("plain"), [("n", 0), ("n", 1), ("n", 2)])
+
+
+def test_insert_keeps_stored_rows_and_takes_the_first_of_new_ones(area, dated, any_batch_size):
+    table = area.table(DATED)
+    insert_if_absent(table, dated((JANUARY, "a", "old", 5)))
+    before = ids(table)
+    batch = dated((JANUARY, "a", "new", 1), (MARCH, "b", "second", 2), (MARCH, "b", "first", 1), (None, None, "null", 1))
+    assert [insert_if_absent(area.table(DATED), batch, first_by=["version"]) for _ in range(2)] == [2, 0]
+    assert_same_rows(area.read("dated").select("note"), [("old",), ("first",), ("null",)])
+    after = ids(area.table(DATED))
+    assert before.items() <= after.items() and min(after.values()) == before[JANUARY, "a"] and len({*after.values()}) == 3
+
+
+def test_upsert_overwrites_with_nulls_keeps_ids_and_rewrites_only_changed_periods(area, dated, any_batch_size):
+    table = area.table(DATED)
+    upsert(table, dated((JANUARY, "a", "old", 1), (JANUARY, "b", "stays", 1), (MARCH, "c", "same", 1), (None, "d", "old", 1)))
+    before, march_files = ids(table), set(table.read([202503]).inputFiles())
+    batch = dated((JANUARY, "a", None, 2), (MARCH, "c", "same", 2), (MARCH, "e", "new", 2), (None, "d", "new", 2))
+    assert upsert(table, batch, keep=["version"]) == 1
+    assert_same_rows(
+        table.read().select("name", "note", "version"),
+        [("a", None, 1), ("b", "stays", 1), ("c", "same", 1), ("d", "new", 1), ("e", "new", 2)],
+    )
+    assert before.items() <= ids(table).items() and ids(table)[MARCH, "e"] > max(before.values())
+    assert march_files < set(table.read([202503]).inputFiles())
+
+    files = set(table.read().inputFiles())
+    assert upsert(table, batch, keep=["version"]) == 0 and set(table.read().inputFiles()) == files
+
+
+@pytest.mark.parametrize("wins, version", [(later, 3), (earlier, 1)])
+def test_versioned_upsert_ignores_the_order_of_arrival(area, dated, wins, version):
+    for number in (2, 3, 1):
+        upsert(area.table(DATED), dated((JANUARY, "a", f"v{number}", number)), wins("version"), rules=())
+    assert_same_rows(area.read("dated").select("note"), [(f"v{version}",)])
+
+
+def test_a_key_offered_twice_is_refused_and_changes_nothing(area, dated):
+    table, twice = area.table(DATED), dated((JANUARY, "a", "x", 1), (JANUARY, "a", "x", 1), (MARCH, "b", "x", 1))
+    with pytest.raises(ConstraintError, match="dated_unique"):
+        upsert(table, twice)
+    assert table.is_empty and not table.superseded_folders()
+    upsert(table, dated((JANUARY, "a", "x", 1)))
+    with pytest.raises(ConstraintError, match="dated_unique"):
+        upsert(table, twice)
+    assert area.read("dated").count() == 1
+
+
+def test_rules_find_their_offenders_and_block_publishing(spark, area, dated):
+    rows = dated((JANUARY, "a", "né", 1), (JANUARY, "a", "long", 2), (None, None, "none", 3), (None, "z", None, 4))
+    rules = [
+        Unique("once", ["day"], order="version"),
+        Unique("once_if_known", ["day"], nulls_equal=False),
+        NotNull("filled", ["name", "note"]),
+        MaxLength("short", "note", 2, exempt=["none"]),
+        ForeignKey("known", ["name"], frame(spark, "code string", [("a",), (None,)])),
+        MaxLength("satisfied", "name", 1),
+    ]
+    found = offences(rows, rules).select("rule_name", F.get_json_object("record", "$.version").cast("int"))
+    expected = {"once": [2, 4], "once_if_known": [1, 2], "filled": [3, 4], "short": [2], "known": [4]}
+    assert_same_rows(found, [(name, version) for name, versions in expected.items() for version in versions])
+    with pytest.raises(ConstraintError, match="broken rules: filled, known, once$"):
+        insert_if_absent(area.table(DATED), rows, first_by=["version"], rules=rules)
+    assert area.table(DATED).is_empty
+
+
+def test_scratch_lives_in_the_configured_folder_and_removes_only_its_own_files(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    with Scratch(spark) as scratch:
+        assert all(str(folder) in file for file in scratch.save(spark.range(3)).inputFiles())
+    assert set(folder.iterdir()) == before
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
