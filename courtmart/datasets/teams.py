@@ -24,7 +24,7 @@ _MISC_LABELS = {"TOTALS": "Team", "RANK": "Lg Rank"}
 def _team_pages(fetches: DataFrame, ids: str, first: int | None = 1) -> DataFrame:
     url = F.col("url")
     pages = tables.read_tables(fetches, urls.TEAM, ids, first)
-    return pages.withColumns({"team": urls.TEAM.team(url), "season": urls.TEAM.year(url)})
+    return pages.withColumns({"team": urls.TEAM.part(url, "team"), "season": urls.TEAM.year(url)})
 
 
 def rosters(fetches: DataFrame) -> Extract:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtmart.functions.text import DECIMAL_NUMBER
+from courtmart.functions.text import DECIMAL_NUMBER, mapped
 
 # The court zones, in the order of their ids.
 ZONES = (
@@ -18,14 +18,24 @@ _LENGTH_PIXELS, _LENGTH_FEET = 472, 47
 _CELL_FEET = 2
 
 _OFFSET = rf"[^:;]*:\s*({DECIMAL_NUMBER})\s*px"
-_STYLE = rf"\A{_OFFSET}[^;]*;{_OFFSET}"
+_STYLE = rf"{_OFFSET}[^;]*;{_OFFSET}"
 # The wording of a marker's tooltip. Overtime tooltips are worded differently and stay unread.
-_TOOLTIP = r"(?s)\A([0-9])[a-z]{2} quarter, (\S*) remaining<br>(.*) (made|missed) ([0-9])-pointer from ([0-9]*) ft"
+_TOOLTIP = r"([0-9])[a-z]{2} quarter, (\S*) remaining<br>(.*) (made|missed) ([0-9])-pointer from ([0-9]*) ft"
+
+
+def _groups(text: Column, pattern: str, *groups: int) -> list[Column]:
+    """Groups of a match at the start of `text`, all null without one. Only the last one named may hold spaces.
+
+    Extracting them one by one would run the pattern again for each.
+    """
+    joined = F.regexp_replace(text, rf"(?s)\A(?:{pattern})?.*", " ".join(f"${group}" for group in groups))
+    values = F.split(F.nullif(joined, F.lit(" " * (len(groups) - 1))), " ", len(groups))
+    return [F.get(values, position) for position in range(len(groups))]
 
 
 def marker_position(style: Column) -> dict[str, Column]:
     """`x` and `y` in feet, as texts such as `14.4 ft`, from a style that gives top and then left in pixels."""
-    top, left = (F.regexp_extract(style, _STYLE, group).try_cast("double") for group in (1, 2))
+    top, left = (pixels.try_cast("double") for pixels in _groups(style, _STYLE, 1, 2))
     return {"x": _feet(left / _WIDTH_PIXELS * _WIDTH_FEET), "y": _feet(top / _LENGTH_PIXELS * _LENGTH_FEET)}
 
 
@@ -38,20 +48,15 @@ def _feet(value: Column) -> Column:
 
 def marker_description(tip: Column) -> dict[str, Column]:
     """The six facts that a marker's tooltip states; all null if it has another wording."""
-
-    def part(group: int) -> Column:
-        return F.regexp_extract(tip, _TOOLTIP, group)
-
-    readable = part(1) != ""
-    facts = {
-        "quarter_no": part(1).try_cast("int"),
-        "time_remaining": part(2),
-        "player": part(3),
-        "make_miss": F.when(part(4) == "made", "MAKE").otherwise("MISS"),
-        "shot_value": part(5).try_cast("int"),
-        "distance": F.concat(part(6), F.lit(" ft")),
+    quarter, clock, outcome, value, feet, player = _groups(tip, _TOOLTIP, 1, 2, 4, 5, 6, 3)
+    return {
+        "quarter_no": quarter.try_cast("int"),
+        "time_remaining": clock,
+        "player": player,
+        "make_miss": mapped(outcome, {"made": "MAKE", "missed": "MISS"}),
+        "shot_value": value.try_cast("int"),
+        "distance": F.concat(feet, F.lit(" ft")),
     }
-    return {name: F.when(readable, fact) for name, fact in facts.items()}
 
 
 def shot_made(make_miss: Column) -> Column:

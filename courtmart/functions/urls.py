@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import Formatter
 
@@ -57,38 +58,47 @@ class PageKind:
         """The fixed folders that all paths of this kind start with."""
         return self._pieces[0][0].rpartition("/")[0]
 
-    @property
-    def pattern(self) -> str:
-        path = "".join(re.escape(literal) + (f"({_PARTS[part]})" if part else "") for literal, part in self._pieces)
-        return rf"{_SITE}{path}\z"
+    def path_pattern(self, before: str | None = None) -> str:
+        """A pattern for the whole path, or for the stretch `before` one of its parts."""
+        pattern = ""
+        for literal, part in self._pieces:
+            pattern += re.escape(literal)
+            if part is None or part == before:
+                break
+            pattern += _PARTS[part]
+        return pattern
 
     def matches(self, url: Column) -> Column:
         # The plain test reaches the Parquet reader, which can then skip whole row groups.
-        return url.contains(self.folder) & url.rlike(self.pattern)
+        return url.contains(self.folder) & url.rlike(rf"{_SITE}{self.path_pattern()}\z")
 
     def part(self, url: Column, name: str) -> Column:
-        return F.regexp_extract(url, self.pattern, self.parts.index(name) + 2)
+        return _part(url, name, [self])
 
     def year(self, url: Column) -> Column:
         return self.part(url, "year").try_cast("int")
 
-    def team(self, url: Column) -> Column:
-        """The page's team, which for a game is the home team."""
-        return self.part(url, "game").substr(-3, 3) if "game" in self.parts else self.part(url, "team")
-
     def date(self, url: Column) -> Column:
         """The page's day; null if the calendar has no such day."""
         if "game" in self.parts:
-            game = self.part(url, "game")
-            return calendar_date(game.substr(1, 4), game.substr(5, 2), game.substr(7, 2))
-        return calendar_date(self.part(url, "y"), self.part(url, "m"), self.part(url, "d"))
+            return _game_date(self.part(url, "game"))
+        return calendar_date(*(self.part(url, name) for name in "ymd"))
 
     def url(self, site: Column, **parts: Column) -> Column:
         """The url of the page with these parts on `site`."""
-        pieces = [F.concat(F.lit(text), parts[part].cast("string")) if part else F.lit(text) for text, part in self._pieces]
+        pieces = (F.concat(F.lit(text), F.lit(parts.get(part, "")).cast("string")) for text, part in self._pieces)
         return url_of(site, F.concat(*pieces))
 
 
+def _part(url: Column, name: str, kinds: Sequence[PageKind]) -> Column:
+    lead_ins = "|".join(kind.path_pattern(before=name) for kind in kinds)
+    return F.regexp_extract(url, f"{_SITE}(?:{lead_ins})({_PARTS[name]})", 2)
+
+
+def _game_date(game: Column) -> Column:
+    return calendar_date(game.substr(1, 4), game.substr(5, 2), game.substr(7, 2))
+
+
 DAY_INDEX = PageKind("day_index", "/boxscores/?month={m}&year={y}&day={d}")
 SHOT_CHART = PageKind("shot_chart", "/boxscores/shot-chart/{game}.html")
 PLAYS = PageKind("plays", "/boxscores/pbp/{game}.html")
@@ -114,4 +124,22 @@ OTHER = "other"
 
 def kind_of(url: Column) -> Column:
     """The name of the url's kind, or `other`."""
-    return F.coalesce(*(F.when(url.rlike(kind.pattern), kind.name) for kind in PAGE_KINDS), F.lit(OTHER))
+    return F.coalesce(*(F.when(kind.matches(url), kind.name) for kind in PAGE_KINDS), F.lit(OTHER))
+
+
+def keys_of(url: Column, kind_name: Column) -> dict[str, Column]:
+    """The `team`, `page_year`, `slug` and `page_date` in a url of any kind; null where that kind has none.
+
+    A game's team is the home team.
+    """
+
+    def part(name: str) -> Column:
+        kinds = [kind for kind in PAGE_KINDS if name in kind.parts]
+        return F.when(kind_name.isin([kind.name for kind in kinds]), _part(url, name, kinds))
+
+    return {
+        "team": F.coalesce(part("team"), part("game").substr(-3, 3)),
+        "page_year": part("year").try_cast("int"),
+        "slug": part("slug"),
+        "page_date": F.coalesce(_game_date(part("game")), calendar_date(*map(part, "ymd"))),
+    }

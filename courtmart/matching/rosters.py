@@ -24,7 +24,7 @@ def team_rosters(fetches: DataFrame) -> DataFrame:
     url = F.col("url")
     return parse(current_pages(fetches, urls.TEAM), tables=Tables(ROSTER_TABLE, first=1)).select(
         urls.site_of(url).alias("site"),
-        urls.TEAM.team(url).alias("team"),
+        urls.TEAM.part(url, "team").alias("team"),
         urls.TEAM.year(url).alias("season"),
         roster_names().alias("roster"),
     )

@@ -78,8 +78,8 @@ def club_rosters(fetches: DataFrame, team_names: DataFrame, season: int) -> Extr
     fetches = fetches_of(fetches, urls.TEAM).where(F.col("url").endswith(f"/{season:04d}.html"))
     clubs = present_clubs(team_names)
     players = rosters(fetches).rows
-    landed_teams = fetches.select(urls.TEAM.team(F.col("url")).alias("team"), F.lit("no_content").alias("reason"))
-    skipped = clubs.join(players.select("team"), "team", "left_anti").join(landed_teams.distinct(), "team", "left")
+    landed = fetches.select(urls.TEAM.part(F.col("url"), "team").alias("team"), F.lit("no_content").alias("reason"))
+    skipped = clubs.join(players.select("team"), "team", "left_anti").join(landed.distinct(), "team", "left")
     return Extract(players.join(clubs, "team", "left_semi"), skipped.fillna({"reason": "no_page"}))
 
 

@@ -11,27 +11,31 @@ from collections.abc import Iterable, Iterator
 from html import unescape
 
 _TOKEN = re.compile(
-    r"""<(?:
-          (/?(?!(?:script|style)[\s/>])[a-z][^\s/>]*+)              # tag name
-          ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?           # attributes, whose quotes may hold brackets
-        | !--(.*?)(?:-->|\Z)                                        # comment
-        | (script|style).*?(?:</\4\s*>|\Z)
-        | [!?/][^>]*+>?
-        )((?:[^<]++|<(?![a-z!?/]))*+)                               # text up to the next tag
-        (?:</(?=t[dh]>)\1>(?=<t[dh][\s>]))?                         # an end tag that the next cell implies anyway
+    r"""(?:
+          ((?:<t[dh](?:\s(?!...span)[\w-]++=(?:"[^"<>]*+"|'[^'<>]*+'))*+>    # a run of cells with neither spans nor
+              [^<]*+(?:</t[dh]>)?(?=<t[dhr][\s>]|</tr>))++)                 # inner tags, which most of a page is
+        | <(/?(?!(?:script|style)[\s/>])[a-z][^\s/>]*+)                     # any other tag
+          ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?                   # attributes, whose quotes may hold brackets
+        | <!--(.*?)(?:-->|\Z)
+        | <(script|style).*?(?:</\5\s*>|\Z)
+        | <[!?/][^>]*+>?
+        )((?:[^<]++|<(?![a-z!?/]))*+)                                       # text up to the next tag
     """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_PLAIN_CELLS = "plain cells"
+_PLAIN_CELL_TEXT = re.compile("<[tT][^>]*+>([^<]*+)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # In an attribute a name needs its semicolon to be an entity, or `?a=1&copy=2` would gain a copyright sign.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 
 _SECTIONS = {"thead", "tbody", "tfoot", "caption", "/thead", "/tbody", "/tfoot"}
+_TABLE_PARTS = {*_SECTIONS, _PLAIN_CELLS, "tr", "td", "th", "/tr", "/td", "/th"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Start tags, and the open elements that each of them ends.
 _ENDS = {
     **dict.fromkeys(("div", "h1", "h2", "p", "table", "ul"), {"p"}),
-    **dict.fromkeys(("td", "th"), {"a", "td", "th"}),
+    **dict.fromkeys(("td", "th", _PLAIN_CELLS), {"a", "td", "th"}),
     "tr": {"a", "td", "th", "tr"},
     "li": {"a", "p", "li"},
     "a": {"a"},
@@ -41,27 +45,26 @@ _MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    """Yield each tag's lower-case name (`/x` for an end tag), its raw attributes and the text that follows it."""
+    """Yield each tag's lower-case name (`/x` for an end tag), its raw attributes and the text that follows it.
+
+    A run of plain cells comes as one token, with its markup in place of the attributes.
+    """
     for token in _TOKEN.finditer(html):
-        tag, attributes, comment, _, text = token.groups("")
+        cells, tag, attributes, comment, _, text = token.groups("")
         if comment:
             yield from _tokens(comment.replace("<!--", ""))
-        yield tag.lower(), attributes, text
+        yield (_PLAIN_CELLS, cells, text) if cells else (tag.lower(), attributes, text)
 
 
 def _attributes(raw: str) -> dict[str, str]:
-    found: dict[str, str] = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(raw):
-        value = double_quoted or single_quoted or bare
-        if "&" in value:
-            value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
-        found.setdefault(name.lower(), value)
-    return found
+    found = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(raw)[::-1]}
+    if "&" not in raw:
+        return found
+    return {name: _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value) for name, value in found.items()}
 
 
-def _text(pieces: Iterable[str]) -> str | None:
-    text = "".join(pieces)
-    return text if text.isalnum() else " ".join(unescape(text).split()) or None
+def _text(raw: str) -> str | None:
+    return " ".join(unescape(raw).split()) or None
 
 
 def _span(attributes: dict[str, str], name: str) -> int:
@@ -81,48 +84,52 @@ def _unique_headers(labels: list[str | None]) -> list[str]:
 
 
 class _OpenTable:
-    """The rows of one table while its tags go by. A cell is its raw attributes followed by its pieces of text."""
+    """The rows of one table, as raw cell texts, while its tags go by."""
 
     def __init__(self, number: int, table_id: str | None) -> None:
         self.number = number
         self.table_id = table_id
-        self.rows: list[tuple[bool, list[list[str]]]] = []
-        self.row: list[list[str]] | None = None
-        self.cell: list[str] | None = None
-        self.in_head = False
+        self.rows: list[tuple[bool, list[str]]] = []
+        self.spans: dict[int, dict[int, dict[str, str]]] = {}  # row -> cell -> attributes
+        self.row: list[str] | None = None
+        self.in_cell = self.in_head = False
 
     def see(self, tag: str, attributes: str) -> None:
-        if tag == "td" or tag == "th":
-            if self.row is None:
-                self.see("tr", "")
-            self.cell = [attributes]
-            self.row.append(self.cell)
-        elif tag == "/td" or tag == "/th":
-            self.cell = None
-        elif tag == "tr":
-            self.row, self.cell = [], None
+        if tag not in _TABLE_PARTS:
+            return
+        if tag == "tr" or (self.row is None and tag in (_PLAIN_CELLS, "td", "th")):
+            self.row = []
             self.rows.append((self.in_head, self.row))
+        self.in_cell = tag in ("td", "th")
+        if tag == _PLAIN_CELLS:
+            self.row += _PLAIN_CELL_TEXT.findall(attributes)
+        elif self.in_cell:
+            if "span" in attributes.lower():
+                self.spans.setdefault(len(self.rows) - 1, {})[len(self.row)] = _attributes(attributes)
+            self.row.append("")
         elif tag == "/tr":
-            self.row = self.cell = None
+            self.row = None
         elif tag in _SECTIONS:
-            self.row = self.cell = None
-            self.in_head = tag == "thead"
+            self.row, self.in_head = None, tag == "thead"
 
     def _grid(self) -> list[list[str | None]]:
-        grid: list[dict[int, str | None]] = [{} for _ in self.rows]
-        for row_index, (_, cells) in enumerate(self.rows):
-            filled, column = grid[row_index], 0
-            for raw, *pieces in cells:
+        grid = [[raw if raw.isalnum() else _text(raw) for raw in cells] for _, cells in self.rows]
+        covered: dict[int, dict[int, str | None]] = {row: {} for row in self.spans}
+        for row, texts in enumerate(grid):
+            if row not in covered:
+                continue
+            filled, column = covered[row], 0
+            for cell, text in enumerate(texts):
                 while column in filled:
                     column += 1
-                filled[column] = text = _text(pieces)
-                if "span" in raw.lower():
-                    attributes = _attributes(raw)
-                    covered = dict.fromkeys(range(column, column + _span(attributes, "colspan")), text)
-                    for spanned in grid[row_index : row_index + _span(attributes, "rowspan")]:
-                        spanned.update(covered)
-        positions = range(max((max(filled) + 1 for filled in grid if filled), default=0))
-        return [list(map(filled.get, positions)) for filled in grid]
+                filled[column] = text
+                if attributes := self.spans.get(row, {}).get(cell):
+                    positions = dict.fromkeys(range(column, column + _span(attributes, "colspan")), text)
+                    for spanned in range(row, min(row + _span(attributes, "rowspan"), len(grid))):
+                        covered.setdefault(spanned, {}).update(positions)
+            grid[row] = [filled.get(position) for position in range(max(filled) + 1)]
+        width = max(map(len, grid), default=0)
+        return [texts + [None] * (width - len(texts)) for texts in grid]
 
     def finished(self) -> dict:
         grid = self._grid()
@@ -162,7 +169,8 @@ class Tables:
         for tag, attributes, text in _tokens(html):
             if tag == "table":
                 number += 1
-                if nested and nested[-1] and nested[-1].cell is None:
+                # Outside a cell a table cannot be nested, so the one before it lacks its end tag.
+                if nested and nested[-1] and not nested[-1].in_cell:
                     nested.pop()
                 table = _OpenTable(number, _attributes(attributes).get("id"))
                 nested.append(table if self._wants(table.table_id, chosen) else None)
@@ -178,8 +186,8 @@ class Tables:
                 nested[-1].see(tag, attributes)
             if text:
                 for table in nested:
-                    if table and table.cell:
-                        table.cell.append(text)
+                    if table and table.in_cell:
+                        table.row[-1] += text
         return [table.finished() for table in chosen]
 
     def _wants(self, table_id: str | None, chosen: list[_OpenTable]) -> bool:
@@ -193,8 +201,8 @@ class Tables:
 class Elements:
     """Lists a page's elements of some tags, in document order. `div[style][tip]` asks for divs with both attributes.
 
-    Every start tag of the page has a `node_no`, and an element encloses the nodes up to its `last_node_no`. Only the
-    elements named in `with_text` are given their text. Reading ends once the first `until` element has closed.
+    Start tags are numbered as `node_no`, and an element encloses the nodes up to its `last_node_no`. Only the elements
+    named in `with_text` are given their text. Reading ends once the first `until` element has closed.
     """
 
     data_type = (
@@ -221,19 +229,21 @@ class Elements:
             _, element, first_text = opened.pop()
             if element:
                 element["last_node_no"] = node_no
-                element["text"] = _text(texts[first_text:]) if element["has_text"] else None
+                element["text"] = _text("".join(texts[first_text:])) if element["has_text"] else None
             return tags.pop()
 
         for tag, attributes, text in _tokens(html):
-            if tag.startswith("/"):
+            while tags[-1] in _ENDS.get(tag, ()):
+                close_innermost()
+            if tag == _PLAIN_CELLS:
+                texts += _PLAIN_CELL_TEXT.findall(attributes)
+            elif tag.startswith("/"):
                 if tag[1:] in tags:
                     while close_innermost() != tag[1:]:
                         pass
                     if tag[1:] == self._until and self._until not in tags:
                         break
             elif tag:
-                while tags[-1] in _ENDS.get(tag, ()):
-                    close_innermost()
                 node_no += 1
                 element = self._chosen(tag, attributes) if tag in self._wanted else None
                 if element:

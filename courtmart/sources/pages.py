@@ -85,17 +85,5 @@ def parse(pages: DataFrame, **readers: markup.Tables | markup.Elements) -> DataF
 def page_keys(fetches: DataFrame) -> DataFrame:
     """One row per current page with what its url says: site, kind, team, year, player slug and date."""
     url = F.col("url")
-
-    def from_path(read, *parts: str) -> Column:
-        kinds = [kind for kind in urls.PAGE_KINDS if set(parts) & set(kind.parts)]
-        return F.coalesce(*(F.when(F.col("kind") == kind.name, read(kind)) for kind in kinds))
-
     pages = current_urls(fetches).withColumns({"site": urls.site_of(url), "kind": urls.kind_of(url)})
-    return pages.withColumns(
-        {
-            "team": from_path(lambda kind: kind.team(url), "team", "game"),
-            "page_year": from_path(lambda kind: kind.year(url), "year"),
-            "slug": from_path(lambda kind: kind.part(url, "slug"), "slug"),
-            "page_date": from_path(lambda kind: kind.date(url), "game", "d"),
-        }
-    )
+    return pages.withColumns(urls.keys_of(url, F.col("kind")))
