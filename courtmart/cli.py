@@ -18,9 +18,9 @@ from courtmart.plans.runs import Mart
 from courtmart.plans.transform import archived_staging
 from courtmart.reports import queries as reports
 from courtmart.session import build_session
-from courtmart.sources.database import URL_SETTING, Database
 from courtmart.sources.landed import Landed
-from courtmart.sources.store import Area
+from courtmart.storage.database import URL_SETTING, Database
+from courtmart.storage.tables import Area
 from courtmart.streaming import queries as streaming
 from courtmart.streaming.games import LiveMatches, Scoreboard
 from courtmart.streaming.shots import ChartShots, FactFeed, WeeklyShooting

@@ -5,94 +5,110 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets import tables
-from courtmart.datasets.elements import directly_inside, tagged
+from courtmart.datasets import stats
+from courtmart.datasets.extracts import Extract, rejected
 from courtmart.datasets.players import season_rows
-from courtmart.datasets.tables import Extract, cell
 from courtmart.functions import urls
+from courtmart.functions.arrays import given
 from courtmart.functions.dates import season_label
 from courtmart.functions.names import fold
 from courtmart.matching.players import resolve_players
+from courtmart.operators.columns import unnested
 from courtmart.operators.joins import lookup
 from courtmart.operators.winners import first_per_key
-from courtmart.sources.markup import Elements, Tables
-from courtmart.sources.pages import current_pages, pages_with_ids, parse
-from courtmart.sources.scratch import checkpointed
+from courtmart.pages import tables
+from courtmart.pages.elements import directly_inside, tagged
+from courtmart.pages.fetches import current_pages, pages_with_ids, parse
+from courtmart.pages.markup import Elements, Tables
+from courtmart.pages.tables import cell
+from courtmart.scratch import checkpointed
 
 FIRST_YEAR = 1951
+_PLAYER_SEASON = ("player_page_id", "season_label")
 
 
-def _without_first(rows: Column, headers: Column, header: str, marker: str) -> Column:
-    """`rows` less the first one that has `marker` under `header`; null if none has."""
-    row_no = tables.first_row_no(lambda cells: cell(header, cells, headers) == marker, rows)
-    return F.concat(F.slice(rows, 1, row_no - 1), F.slice(rows, row_no + 1, F.array_size(rows)))
+def _without_first(side: Column, header: str, marker: str) -> Column:
+    """A side less the first of its `rows` with `marker` under `header`. Without such a row, `rows` becomes null."""
+    rows = side["rows"]
+    row_no = tables.first_row_no(lambda cells: cell(header, cells, side["headers"]) == marker, rows)
+    return side.withField("rows", F.concat(F.slice(rows, 1, row_no - 1), F.slice(rows, row_no + 1, F.array_size(rows))))
 
 
-def _read_games(fetches: DataFrame, last_year: int) -> Extract:
-    """One row per usable page, with its two `sides` (`side`, `headers`, players' `rows`) and its `selections`."""
+def _side_headings() -> Column:
+    """A page's first heading and table are the line score's; the next two are the sides'."""
+    return F.slice(directly_inside(tagged("h2"), tagged("div", of_class="section_heading")), 2, 2)
+
 
-    def side(table: Column, heading: Column) -> Column:
-        return F.struct(heading["text"].alias("side"), table["headers"].alias("headers"), table["rows"].alias("rows"))
+def _sides() -> Column:
+    """Each side's table, with the `side` that it belongs to and without its two rows of repeated headers."""
+    sides = F.zip_with(F.slice("tables", 2, 2), _side_headings(), lambda table, h2: table.withField("side", h2["text"]))
+    sides = F.transform(sides, lambda side: _without_first(side, "Starters", "Reserves"))
+    return F.transform(sides, lambda side: _without_first(side, "MP", "Totals"))
 
-    def dropping(header: str, marker: str) -> Column:
-        return F.transform("sides", lambda s: s.withField("rows", _without_first(s["rows"], s["headers"], header, marker)))
 
-    def selection(link: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("link_no"), F.get("noted_sides", index).alias("side"), link["text"].alias("name"))
+def _selections() -> Column:
+    """The players that a note under the tables links to, each followed by a side in parentheses."""
+    items = directly_inside(tagged("li"), tagged("ul", of_class="page_index"))
+
+    def listed_in(note: Column) -> Column:
+        sides = F.regexp_extract_all(F.get(note, 0)["text"], F.lit(r"\((.*?)\)"))
+        return F.transform(
+            directly_inside(tagged("a"), note),
+            lambda link, index: F.struct(link["text"].alias("name"), F.get(sides, index).alias("side")),
+        )
 
+    return given(F.slice(directly_inside(tagged("div"), items), 1, 1), listed_in)
+
+
+def _read_games(fetches: DataFrame, last_year: int) -> Extract:
+    """One row per usable page, with its `site`, `season`, two `sides` and `selections`."""
+    url = F.col("url")
+    season = urls.ALL_STAR.year(url)
     elements = Elements("ul[class]", "li", with_text=("div", "h2", "a"))
+    fault = (
+        F.when(F.size("tables") < 3, "no_table")
+        .when(F.size(_side_headings()) < 2, "no_heading")
+        .when(F.exists("sides", lambda side: F.get(side["rows"], 0).isNull()), "no_marker_row")
+    )
+    played = current_pages(fetches.where(season.between(FIRST_YEAR, last_year)), urls.ALL_STAR)
     pages = checkpointed(
-        parse(current_pages(fetches, urls.ALL_STAR), tables=Tables(first=3), elements=elements)
-        .withColumn("season", urls.ALL_STAR.year(F.col("url")))
-        .where(F.col("season").between(FIRST_YEAR, last_year))
-        # The first table and heading are the line score's.
-        .withColumn("headings", F.slice(directly_inside(tagged("h2"), tagged("div", of_class="section_heading")), 2, 2))
-        .withColumn("sides", F.zip_with(F.slice("tables", 2, 2), "headings", side))
-        .withColumn("sides", dropping("Starters", "Reserves"))
-        .withColumn("sides", dropping("MP", "Totals"))
-        # A note lists the absent players as links, each followed by its side in parentheses.
-        .withColumn("items", directly_inside(tagged("li"), tagged("ul", of_class="page_index")))
-        .withColumn("note", F.slice(directly_inside(tagged("div"), F.col("items")), 1, 1))
-        .withColumn("noted_sides", F.regexp_extract_all(F.get("note", 0)["text"], F.lit(r"\((.*?)\)")))
-        .withColumn("selections", F.transform(directly_inside(tagged("a"), F.col("note")), selection))
-        .withColumn(
-            "fault",
-            F.when(F.size("tables") < 3, "no_table")
-            .when(F.size("headings") < 2, "no_heading")
-            .when(F.exists("sides", lambda s: F.get(s["rows"], 0).isNull()), "no_marker_row"),
-        )
-        .select("page_id", "url", "season", "sides", "selections", "fault")
+        parse(played, tables=Tables(first=3), elements=elements)
+        .withColumns({"site": urls.site_of(url), "season": season, "sides": _sides(), "selections": _selections()})
+        .withColumn("fault", fault)
+        .drop("tables", "elements")
     )
-    return Extract(pages.where("fault IS NULL"), tables.rejected(pages.where("fault IS NOT NULL"), F.col("fault")))
+    return Extract(pages.where("fault IS NULL"), rejected(pages.where("fault IS NOT NULL"), F.col("fault")))
 
 
 def _players(games: DataFrame) -> DataFrame:
     """The players' rows of both sides, with folded names. A table's last row holds the side's totals."""
     sides = games.select("page_id", "season", F.inline("sides")).withColumns(
-        {"rows": F.slice("rows", 1, F.size("rows") - 1), "stats": tables.stat_names(skip=["Starters", "Tm"])}
+        {"rows": F.slice("rows", 1, F.size("rows") - 1), "stats": stats.names(skip=["Starters", "Tm"])}
     )
     rows = tables.body_rows(sides).withColumns({"name": cell("Starters"), "team": cell("Tm")})
     return rows.withColumn("player", fold(F.col("name")))
 
 
+def _first_teams(page_ids: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The `team` of the first row for each `season_label` on the pages with these values of `player_page_id`."""
+    player_pages = fetches.where(F.col("url").contains(urls.PLAYER.folder))
+    pages = pages_with_ids(player_pages, page_ids.withColumn("page_id", F.col("player_page_id")))
+    seasons = season_rows(parse(pages, tables=Tables("per_game", first=1))).withColumn("team", cell("Tm"))
+    return first_per_key(seasons, _PLAYER_SEASON, ["row_no"]).select(*_PLAYER_SEASON, "team")
+
+
 def _absentees(games: DataFrame, fetches: DataFrame, catalog: DataFrame) -> DataFrame:
-    selected = (
-        games.select("*", F.inline("selections"))
+    absent = checkpointed(
+        unnested(games, "selections", "link_no", "selection")
+        .withColumns({"side": F.col("selection.side"), "player": fold(F.col("selection.name"))})
         .where(F.array_contains("sides.side", F.col("side")))
-        .select("page_id", "link_no", "season", "side", fold(F.col("name")).alias("player"), urls.site_of(F.col("url")).alias("site"))
-    )
-    absent = checkpointed(selected.join(_players(games), ["page_id", "side", "player"], "left_anti"))
-    absent = checkpointed(resolve_players(absent, "player", catalog, fetches))
-
-    page_ids = absent.select(F.col("player_page_id").alias("page_id")).distinct()
-    pages = pages_with_ids(fetches.where(F.col("url").contains("/players/")), page_ids)
-    seasons = season_rows(parse(pages, tables=Tables("per_game", first=1))).select(
-        F.col("page_id").alias("player_page_id"), "season_label", "row_no", cell("Tm").alias("team")
+        .select("page_id", "link_no", "site", "season", "side", "player")
+        .join(_players(games), ["page_id", "side", "player"], "left_anti")
     )
-    player_season = ["player_page_id", "season_label"]
-    absent = absent.withColumn("season_label", season_label(F.col("season")))
-    with_team = lookup(absent, first_per_key(seasons, player_season, ["row_no"]), player_season)
-    return with_team.select("page_id", "link_no", "season", "side", "player", "team")
+    resolved = resolve_players(absent, "player", catalog, fetches)
+    resolved = checkpointed(resolved.withColumn("season_label", season_label(F.col("season"))))
+    teams = _first_teams(resolved.select("player_page_id").distinct(), fetches)
+    return lookup(resolved, teams, _PLAYER_SEASON).select("page_id", "link_no", "season", "side", "player", "team")
 
 
 def absentees(fetches: DataFrame, catalog: DataFrame, last_year: int) -> DataFrame:
@@ -104,6 +120,6 @@ def box_scores(fetches: DataFrame, catalog: DataFrame, last_year: int) -> Extrac
     """Every all-star's figures up to `last_year`. An absentee has one row, with no stat and `played` false."""
     games, rejects = _read_games(fetches, last_year)
     identity = ["page_id", "season", "side", "player", "team"]
-    played = tables.melted(_players(games), *identity, F.lit(True).alias("played"))
+    played = stats.melted(_players(games).withColumn("played", F.lit(True)), *identity, "played", "stat")
     absent = _absentees(games, fetches, catalog).select(*identity, F.lit(False).alias("played"))
     return Extract(played.unionByName(absent, allowMissingColumns=True), rejects)

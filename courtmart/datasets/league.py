@@ -7,15 +7,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets import tables
-from courtmart.datasets.tables import Extract, cell
+from courtmart.datasets import stats
+from courtmart.datasets.extracts import Extract, read_tables, rejected, without_tables
 from courtmart.functions import urls
 from courtmart.functions.dates import page_date, season_label
 from courtmart.functions.players import injury_fields
 from courtmart.functions.text import decimal_number, mapped, whole_number
 from courtmart.matching.teams import with_full_name_code
-from courtmart.sources.markup import Tables
-from courtmart.sources.pages import current_pages, parse
+from courtmart.pages import tables
+from courtmart.pages.fetches import current_pages, parse
+from courtmart.pages.markup import Tables
+from courtmart.pages.tables import cell
 
 _CONFERENCES = {"standings_e": "EASTERN_CONF", "standings_w": "WESTERN_CONF"}
 
@@ -23,34 +25,33 @@ _CONFERENCES = {"standings_e": "EASTERN_CONF", "standings_w": "WESTERN_CONF"}
 def _with_known_team(pages: DataFrame, rows: DataFrame, team_names: DataFrame) -> Extract:
     """Add the code of the `Team` cell as `team`, and reject the rows whose name is unknown."""
     rows = with_full_name_code(rows, team_names, cell("Team"), "team")
-    unknown = tables.rejected(rows.where("team IS NULL"), "unknown_team", F.concat_ws(": ", "row_no", cell("Team")))
-    return Extract(rows.where("team IS NOT NULL"), tables.without_tables(pages).union(unknown))
+    unknown = rejected(rows.where("team IS NULL"), "unknown_team", F.concat_ws(": ", "row_no", cell("Team")))
+    return Extract(rows.where("team IS NOT NULL"), without_tables(pages).union(unknown))
 
 
 def team_ratings(fetches: DataFrame, team_names: DataFrame, teams: Collection[str] = ()) -> Extract:
     """Every league's season ratings, for all teams unless `teams` names some codes. Incomplete rows are left out."""
     url = F.col("url")
-    pages = tables.read_tables(fetches, urls.RATINGS, "ratings", first=1)
+    pages = read_tables(fetches, urls.RATINGS, "ratings", first=1)
     found = tables.each_table(pages).withColumns(
         {
             "site": urls.site_of(url),
             "season_label": season_label(urls.RATINGS.year(url)),
-            "stats": F.transform(tables.stat_names(skip=["Team"]), F.upper),
+            "stats": F.transform(stats.names(skip=["Team"]), F.upper),
         }
     )
     complete = tables.body_rows(found).where(F.forall("cells", F.isnotnull) & ~cell("Rk").eqNullSafe("Rk"))
     rated, rejects = _with_known_team(pages, complete, team_names)
     if teams:
         rated = rated.where(F.col("team").isin(*teams))
-    rows = tables.melted(rated, "page_id", "row_no", "site", "season_label", "team")
-    return Extract(rows.select("page_id", "row_no", "stat", "site", "season_label", "team", "stat_text"), rejects)
+    return Extract(stats.melted(rated, "page_id", "row_no", "stat", "site", "season_label", "team"), rejects)
 
 
 def draft_classes(fetches: DataFrame) -> Extract:
     """Every draft's picks with their career figures, under flat names such as `PER_GAME_MP`."""
-    pages = tables.read_tables(fetches, urls.DRAFT, first=1)
-    stats = F.transform(tables.grouped_stat_names(), lambda stat: F.concat(stat["group"], F.lit("_"), stat["label"]))
-    found = tables.each_table(pages).withColumns({"draft_year": urls.DRAFT.year(F.col("url")), "stats": stats})
+    pages = read_tables(fetches, urls.DRAFT, first=1)
+    names = F.transform(stats.grouped_names(), lambda stat: F.concat(stat["group"], F.lit("_"), stat["label"]))
+    found = tables.each_table(pages).withColumns({"draft_year": urls.DRAFT.year(F.col("url")), "stats": names})
     # Headers are repeated in the body; only a whole cell marks one, since a surname may contain the same words.
     picks = tables.body_rows(found).where(~cell("Player").rlike(r"\A(?:Player|Round [0-9]+)\z"))
     pick = {
@@ -60,8 +61,8 @@ def draft_classes(fetches: DataFrame) -> Extract:
         "college": cell("College"),
         "years_played": whole_number(cell("Yrs")),
     }
-    rows = tables.melted(picks.withColumns(pick), "page_id", "row_no", "draft_year", *pick)
-    return Extract(rows.select("page_id", "row_no", "stat", "draft_year", *pick, "stat_text"), tables.without_tables(pages))
+    rows = stats.melted(picks.withColumns(pick), "page_id", "row_no", "stat", "draft_year", *pick)
+    return Extract(rows, without_tables(pages))
 
 
 def injury_listings(pages: DataFrame, team_names: DataFrame) -> Extract:
@@ -74,8 +75,9 @@ def injury_listings(pages: DataFrame, team_names: DataFrame) -> Extract:
 
 def injury_report(fetches: DataFrame, team_names: DataFrame) -> Extract:
     """Each league's latest injury list."""
-    rows, rejects = injury_listings(tables.read_tables(fetches, urls.INJURIES, first=1), team_names)
-    return Extract(rows.select("page_id", "row_no", "player", "team", "update_date", "status", "injury", "note"), rejects)
+    rows, rejects = injury_listings(read_tables(fetches, urls.INJURIES, first=1), team_names)
+    columns = ("page_id", "row_no", "player", "team", "update_date", "status", "injury", "note")
+    return Extract(rows.select(*columns), rejects)
 
 
 def standings(fetches: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtmart.datasets import all_stars, games, league, players, raw, requests, seasons, teams
+from courtmart.datasets import all_stars, boxes, charts, league, players, plays, raw, requests, seasons, teams
 from courtmart.datasets.schedules import scheduled_games
 from courtmart.functions import urls
-from courtmart.sources import pages
 from courtmart.sources.landed import Landed
-from courtmart.sources.store import Area
+from courtmart.storage.tables import Area
 
 LAST_FINISHED_YEAR = 2025
 
@@ -22,7 +21,7 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current copy of every url, with the kind, team, year, player and date in its path."""
-    return pages.page_keys(_fetches(spark, data_dir))
+    return raw.page_keys(_fetches(spark, data_dir))
 
 
 def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,22 +61,22 @@ def roster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shot_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markers of every shot chart as shots."""
-    return games.shot_charts(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "shot_charts")
+    return charts.shot_charts(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "shot_charts")
 
 
 def play_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays of every game."""
-    return games.play_by_play(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "play_by_play")
+    return plays.play_by_play(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "play_by_play")
 
 
 def box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's figures per game and period."""
-    return games.box_scores(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "box_scores")
+    return boxes.box_scores(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "box_scores")
 
 
 def box_shot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's shots by the box score beside those on the shot chart."""
-    return games.reconcile_boxes_with_charts(_fetches(spark, data_dir))
+    return boxes.reconcile_boxes_with_charts(_fetches(spark, data_dir))
 
 
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +150,7 @@ def requested_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scheduled game, both teams' basic box scores of the whole game."""
     landed = Landed(spark, data_dir)
-    whole_game = partial(games.box_scores, periods=["GAME"], stat_types=["BASIC"])
+    whole_game = partial(boxes.box_scores, periods=["GAME"], stat_types=["BASIC"])
     extract = requests.for_games(whole_game, urls.BOX, scheduled_games(landed), landed.read("site_pages"))
     rows = extract.quarantined(Area.empty(spark), "scheduled_box_scores")
     return rows.select("site", "game_date", "home_team", "away_team", "team", "row_no", "player", "stat", "stat_text")

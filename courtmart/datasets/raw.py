@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets.elements import is_marker, tagged, with_container_ids
-from courtmart.datasets.tables import body_rows, each_table
 from courtmart.functions import urls
 from courtmart.operators.columns import unnested
 from courtmart.operators.joins import join_null_safe
-from courtmart.sources.markup import Elements, Tables
-from courtmart.sources.pages import current_pages, parse, succeeded
-from courtmart.sources.scratch import checkpointed
+from courtmart.pages.elements import is_marker, tagged, with_container_ids
+from courtmart.pages.fetches import current_pages, current_urls, parse, succeeded
+from courtmart.pages.markup import Elements, Tables
+from courtmart.pages.tables import body_rows, each_table
+from courtmart.scratch import checkpointed
+
+
+def page_keys(fetches: DataFrame) -> DataFrame:
+    """One row per current page with what its url says: site, kind, team, year, player slug and date."""
+    url = F.col("url")
+    pages = current_urls(fetches).withColumns({"site": urls.site_of(url), "kind": urls.kind_of(url)})
+    return pages.withColumns(urls.keys_of(url, F.col("kind")))
 
 
 def table_rows(fetches: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def column_layouts(fetches: DataFrame) -> DataFrame:
 def fetch_health(fetches: DataFrame) -> DataFrame:
     """Per site and kind of page: the `urls`, their `fetches` and `failures`, and the urls worth fetching again.
 
-    A url is `never_landed` if no fetch of it succeeded, and `stale` if its latest fetch failed after an earlier success.
+    A url is `never_landed` if no fetch of it succeeded, and `stale` if one did but the latest failed.
     """
     version = F.struct("fetched_at", "page_id")
     attempts = fetches.groupBy("url").agg(

@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets.tables import Extract
+from courtmart.datasets.extracts import Extract
 from courtmart.functions import urls
 from courtmart.matching.games import with_game_page
 from courtmart.matching.players import resolve_players
-from courtmart.sources.pages import current_urls
-from courtmart.sources.scratch import checkpointed
+from courtmart.pages.fetches import current_urls, fetches_of
+from courtmart.scratch import checkpointed
 
 Dataset = Callable[[DataFrame], Extract]
 
@@ -37,17 +37,19 @@ def for_players(dataset: Dataset, requests: DataFrame, catalog: DataFrame, fetch
 
 
 def for_games(dataset: Dataset, kind: urls.PageKind, games: DataFrame, fetches: DataFrame) -> Extract:
-    """Each game's rows of a dataset that reads pages of `kind`, such as `games.box_scores` for `urls.BOX`.
+    """Each game's rows of a dataset that reads pages of `kind`, such as `boxes.box_scores` for `urls.BOX`.
 
     A game has `site`, `game_date`, `home_team` and `away_team`; the two teams may be given in either order.
     """
     located = with_game_page(games, fetches, kind).where("page_id IS NOT NULL").drop("game_path")
-    return _answered(dataset, located, fetches)
+    # Box scores take their spellings from team pages, so those stay in view.
+    rosters, game_pages = fetches_of(fetches, urls.TEAM), fetches_of(fetches, kind)
+    return _answered(lambda pages: dataset(pages.unionByName(rosters)), located, game_pages)
 
 
 def _answered(dataset: Dataset, wanted: DataFrame, fetches: DataFrame) -> Extract:
     wanted = checkpointed(wanted)
     rows, rejects = dataset(fetches.join(wanted.select("page_id").distinct(), "page_id", "left_semi"))
     repeated = set(rows.columns) & set(wanted.columns) - {"page_id"}
-    # Spark would judge the dataset's size by its compressed pages and might broadcast it.
+    # Spark would estimate the dataset's size from its compressed pages and might broadcast it.
     return Extract(wanted.join(rows.drop(*repeated).hint("merge"), "page_id"), rejects)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from courtmart.matching.teams import with_nickname_code
 from courtmart.operators.winners import last_per_key
+from courtmart.scratch import checkpointed
 from courtmart.sources.feeds import parse_feeds, usable_feeds
 from courtmart.sources.landed import Landed
-from courtmart.sources.scratch import checkpointed
 
 
 def feed_games(usable: DataFrame, team_names: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtmart.datasets import tables
 from courtmart.functions import urls
 from courtmart.functions.dates import weekday_date
 from courtmart.functions.text import whole_number
 from courtmart.operators.sequences import SO_FAR
-from courtmart.sources.markup import Tables
-from courtmart.sources.pages import current_pages, parse
+from courtmart.pages import tables
+from courtmart.pages.fetches import current_pages, parse
+from courtmart.pages.markup import Tables
+
+_WINTER = ("november", "december", "january", "february", "march")
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,7 @@ class SeasonLayout:
     they start at a `Playoffs` row. `repeats_games` says that the pages list some games twice.
     """
 
-    months: tuple[str, ...] = ("october", "november", "december", "january", "february", "march", "april", "may", "june")
+    months: tuple[str, ...] = ("october", *_WINTER, "april", "may", "june")
     playoffs_from: datetime.date | None = None
     repeats_games: bool = False
 
@@ -35,10 +37,7 @@ class SeasonLayout:
 UNUSUAL_SEASONS = {
     1953: SeasonLayout(repeats_games=True),
     2020: SeasonLayout(
-        months=(
-            "october-2019", "november", "december", "january", "february", "march",
-            "july", "august", "september", "october-2020",
-        ),
+        months=("october-2019", *_WINTER, "july", "august", "september", "october-2020"),
         playoffs_from=datetime.date(2020, 8, 17),
     ),
 }
@@ -83,11 +82,12 @@ def season_schedule(fetches: DataFrame, unusual: Mapping[int, SeasonLayout] = UN
 def _listed_rows(fetches: DataFrame, months: Column) -> DataFrame:
     """The typed body rows of the pages of each season's `months`, with `month_no` and `row_no`."""
     url = F.col("url")
+    positions = F.transform("headers", lambda header, position: F.when(~header.rlike(_EXTRA_HEADERS), position))
     found = (
         tables.each_table(parse(current_pages(fetches, urls.MONTH), tables=Tables("schedule", first=1)))
         .withColumns({"site": urls.site_of(url), "season": urls.MONTH.year(url)})
         .withColumn("month_no", F.array_position(months, urls.MONTH.part(url, "month")))
-        .withColumn("kept", F.array_compact(F.transform("headers", lambda name, at: F.when(~name.rlike(_EXTRA_HEADERS), at))))
+        .withColumn("kept", F.array_compact(positions))
         .where((F.col("month_no") > 0) & (F.size("kept") == len(_COLUMNS)))
     )
     cells = (F.get("cells", F.get("kept", position)).alias(name) for position, name in enumerate(_COLUMNS))

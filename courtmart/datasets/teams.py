@@ -7,12 +7,13 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets import tables
-from courtmart.datasets.tables import Extract
+from courtmart.datasets import stats
+from courtmart.datasets.extracts import Extract, read_tables, rejected, without_tables
 from courtmart.functions import urls
 from courtmart.functions.arrays import first_where
 from courtmart.functions.dates import page_date
 from courtmart.matching.rosters import ROSTER_TABLE, respelled, respellings, roster_names
+from courtmart.pages import tables
 
 _ROSTER_COLUMNS = ("jersey", "player", "pos", "height", "weight", "birth_date", "nationality", "experience", "college")
 # The label of the row that holds each format.
@@ -23,7 +24,7 @@ _MISC_LABELS = {"TOTALS": "Team", "RANK": "Lg Rank"}
 
 def _team_pages(fetches: DataFrame, ids: str, first: int | None = 1) -> DataFrame:
     url = F.col("url")
-    pages = tables.read_tables(fetches, urls.TEAM, ids, first)
+    pages = read_tables(fetches, urls.TEAM, ids, first)
     return pages.withColumns({"team": urls.TEAM.part(url, "team"), "season": urls.TEAM.year(url)})
 
 
@@ -46,33 +47,34 @@ def rosters(fetches: DataFrame) -> Extract:
         )
         .select("page_id", "row_no", "team", "season", *_ROSTER_COLUMNS)
     )
-    return Extract(rows, tables.without_tables(pages).union(tables.rejected(found.where(~complete), "wrong_columns")))
+    return Extract(rows, without_tables(pages).union(rejected(found.where(~complete), "wrong_columns")))
 
 
-def _labelled_rows(found: DataFrame, labels: Mapping[str, str], formats: Collection[str], stats: Column) -> DataFrame:
+def _labelled_rows(
+    found: DataFrame, labels: Mapping[str, str], formats: Collection[str], rename: Mapping[str, str] | None = None
+) -> DataFrame:
     """For each format, the stats of the first of a table's `rows` whose first cell is the format's label."""
 
-    def first_labelled(label: str) -> Column:
-        return first_where("rows", lambda cells: F.get(cells, 0) == label)
+    def pick(data_format: str) -> Column:
+        cells = first_where("rows", lambda row: F.get(row, 0) == labels[data_format])
+        return F.struct(F.lit(data_format).alias("data_format"), cells.alias("cells"))
 
-    picks = (
-        F.struct(F.lit(name).alias("data_format"), first_labelled(labels[name]).alias("cells"))
-        for name in tables.chosen(formats, labels)
-    )
-    rows = found.withColumn("stats", stats).select("*", F.inline(F.array(*picks))).where(F.col("cells").isNotNull())
-    return tables.melted(rows, "page_id", "data_format", "team", "season").select(
-        "page_id", "data_format", "stat", "team", "season", "stat_text"
+    rows = (
+        found.withColumn("stats", stats.names(skip_positions=[0], rename=rename))
+        .select("*", F.inline(F.array(*map(pick, stats.chosen(formats, labels)))))
+        .where("cells IS NOT NULL")
     )
+    return stats.melted(rows, "page_id", "data_format", "stat", "team", "season")
 
 
 def _side_stats(fetches: DataFrame, block: Column, labels: Mapping[str, str], formats: Collection[str]) -> Extract:
     """One of the two blocks of the table that the row labelled `Opponent`, at `divider`, cuts in two."""
     pages = _team_pages(fetches, "team_and_opponent")
-    found = tables.each_table(pages).withColumn("divider", tables.first_row_no(lambda cells: F.get(cells, 0) == "Opponent"))
-    divided = found.where("divider IS NOT NULL").withColumn("rows", block)
+    divider = tables.first_row_no(lambda cells: F.get(cells, 0) == "Opponent")
+    found = tables.each_table(pages).withColumn("divider", divider)
     return Extract(
-        _labelled_rows(divided, labels, formats, tables.stat_names(skip_positions=[0])),
-        tables.without_tables(pages).union(tables.rejected(found.where("divider IS NULL"), "no_opponent_row")),
+        _labelled_rows(found.where("divider IS NOT NULL").withColumn("rows", block), labels, formats),
+        without_tables(pages).union(rejected(found.where("divider IS NULL"), "no_opponent_row")),
     )
 
 
@@ -89,13 +91,13 @@ def opponent_stats(fetches: DataFrame, formats: Collection[str] = ()) -> Extract
 def team_misc(fetches: DataFrame, formats: Collection[str] = ()) -> Extract:
     """Each team's pace, arena, attendance and the like, as TOTALS and RANK unless `formats` names one."""
     pages = _team_pages(fetches, "team_misc")
-    stats = tables.stat_names(skip_positions=[0], rename={"Arena": "ARENA", "Attendance": "ATTENDANCE"})
-    return Extract(_labelled_rows(tables.each_table(pages), _MISC_LABELS, formats, stats), tables.without_tables(pages))
+    rename = {"Arena": "ARENA", "Attendance": "ATTENDANCE"}
+    return Extract(_labelled_rows(tables.each_table(pages), _MISC_LABELS, formats, rename), without_tables(pages))
 
 
 def roster_stats(fetches: DataFrame, formats: Collection[str] = (), playoffs: bool | None = None) -> Extract:
     """Each team's statistics per player, spelled as on the roster; by default in all formats and season parts."""
-    ids = f"{ROSTER_TABLE}|{tables.stat_table_ids(formats, playoffs)}"
+    ids = f"{ROSTER_TABLE}|{stats.table_ids(formats, playoffs)}"
     pages = (
         _team_pages(fetches, ids, first=None)
         .withColumn("roster", roster_names())
@@ -104,14 +106,13 @@ def roster_stats(fetches: DataFrame, formats: Collection[str] = (), playoffs: bo
     names = F.flatten(F.transform("tables", lambda table: tables.column_of(table, "Player")))
     found = tables.each_table(pages.withColumn("spellings", respellings(names, F.col("roster")))).withColumns(
         {
-            "data_format": tables.stat_format(),
-            "playoffs": tables.is_playoff_table(),
-            "stats": tables.stat_names(skip=["Rk", "Player"], rename={"Age": "AGE", "Tm": "TEAM", "Pos": "POS"}),
+            "data_format": stats.table_format(),
+            "playoffs": stats.is_playoff_table(),
+            "stats": stats.names(skip=["Rk", "Player"], rename={"Age": "AGE", "Tm": "TEAM", "Pos": "POS"}),
         }
     )
-    player = F.try_element_at("spellings", tables.cell("Player")).alias("player")
-    rows = tables.melted(tables.body_rows(found), "page_id", "data_format", "playoffs", "row_no", "team", "season", player)
+    rows = tables.body_rows(found).withColumn("player", F.try_element_at("spellings", tables.cell("Player")))
     return Extract(
-        rows.select("page_id", "data_format", "playoffs", "row_no", "stat", "team", "season", "player", "stat_text"),
-        tables.without_tables(pages),
+        stats.melted(rows, "page_id", "data_format", "playoffs", "row_no", "stat", "team", "season", "player"),
+        without_tables(pages),
     )

@@ -17,7 +17,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # The JVM prints all paths at once, as `{a,b}`, because fetching them one by one costs several calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{filesystem.makeQualified(location)}/")[1:])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

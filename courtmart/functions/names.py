@@ -60,8 +60,8 @@ def page_stem(words: Column, skipped: Column | int = 0) -> Column:
     The words of `Jan van Dael` give `/players/v/vandaja`. Without a surname the stem is null.
     """
     surname = F.array_join(F.slice(words, skipped + 2, F.array_size(words)), "")
-    stem = F.concat(F.lit("/players/"), surname.substr(1, 1), F.lit("/"), surname.substr(1, 5), F.get(words, 0).substr(1, 2))
-    return F.when(surname != "", stem)
+    initial, letters = surname.substr(1, 1), F.concat(surname.substr(1, 5), F.get(words, 0).substr(1, 2))
+    return F.when(surname != "", F.concat(F.lit("/players/"), initial, F.lit("/"), letters))
 
 
 def first_page_path(words: Column) -> Column:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets.elements import inside, tagged
 from courtmart.functions import urls
 from courtmart.operators.joins import lookup
-from courtmart.sources.markup import Elements
-from courtmart.sources.pages import current_pages, current_urls, parse
+from courtmart.pages.elements import inside, tagged
+from courtmart.pages.fetches import current_pages, current_urls, parse
+from courtmart.pages.markup import Elements
 
 
 def with_game_path(games: DataFrame, fetches: DataFrame) -> DataFrame:

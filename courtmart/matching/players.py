@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtmart.datasets.elements import inside, tagged
 from courtmart.functions import urls
 from courtmart.functions.names import fold, name_words, page_stem
 from courtmart.operators.edit_distance import nearest_entries
 from courtmart.operators.joins import lookup
+from courtmart.pages.elements import inside, tagged
+from courtmart.pages.fetches import current_pages, parse
+from courtmart.pages.markup import Elements
+from courtmart.scratch import checkpointed
 from courtmart.session import side_by_side
-from courtmart.sources.markup import Elements
-from courtmart.sources.pages import current_pages, parse
-from courtmart.sources.scratch import checkpointed
 
 MAX_EDITS = 4
 _NUMBERED_PLAYER_PAGE = r"(?s)\Ahttps://[^/]*(/players/.*[0-9]{2})\.html\z"
@@ -82,7 +82,7 @@ def _chains(pages: DataFrame) -> DataFrame:
     `last_number` ends the chain, and `leads_on` tells whether a page with another heading follows it.
     """
     pages = pages.select("site", "stem", "number", F.col("first_name").substr(1, 2).alias("letters"))
-    following = pages.select("site", "stem", (F.col("number") - 1).alias("number"), F.col("letters").alias("next_letters"))
+    following = pages.selectExpr("site", "stem", "number - 1 AS number", "letters AS next_letters")
     breaks = ~(F.col("letters") == F.col("next_letters")).eqNullSafe(True)
     end = F.struct(F.col("number").alias("last_number"), F.col("next_letters").isNotNull().alias("leads_on"))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtmart.datasets.games import box_name_matches
+from courtmart.datasets.boxes import box_name_matches
 from courtmart.datasets.schedules import scheduled_games
 from courtmart.functions.names import first_page_path, fold, name_words
 from courtmart.matching import games, players, variants

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets.tables import column_of, table_with_id
 from courtmart.functions import urls
 from courtmart.functions.arrays import given
-from courtmart.sources.markup import Tables
-from courtmart.sources.pages import current_pages, parse
+from courtmart.pages.fetches import current_pages, parse
+from courtmart.pages.markup import Tables
+from courtmart.pages.tables import column_of, table_with_id
 
 ROSTER_TABLE = "roster"
 

@@ -9,7 +9,7 @@ from courtmart.functions.names import fold
 from courtmart.operators.components import connected_components
 from courtmart.operators.edit_distance import one_edit_links
 from courtmart.operators.joins import lookup
-from courtmart.sources.scratch import checkpointed
+from courtmart.scratch import checkpointed
 
 
 def spelling_clusters(rosters: DataFrame, shots: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from courtmart.operators.components import connected_components
 from courtmart.operators.joins import lookup
 from courtmart.reports.games import final_margins
 from courtmart.reports.measures import sums
-from courtmart.sources.scratch import Scratch, checkpointed
+from courtmart.scratch import Scratch, checkpointed
 
 AVERAGE_RATING = 100
 _TEAM = ["season", "team"]

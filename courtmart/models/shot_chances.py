@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup
 from courtmart.reports.measures import attempts, makes
-from courtmart.sources.scratch import checkpointed
+from courtmart.scratch import checkpointed
 
 _SPOT = ["zone", "feet"]
 _FARTHEST_FEET = 40

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.reports.measures import attempts
+from courtmart.scratch import checkpointed
 from courtmart.session import side_by_side
-from courtmart.sources.scratch import checkpointed
 
 _SHARES = {
     "paint_share": ["In the Paint"],

@@ -9,11 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.functions.clock import QUARTER_SECONDS, QUARTERS
+from courtmart.functions.clock import QUARTERS, QUARTER_SECONDS
 from courtmart.operators.joins import lookup
-from courtmart.plans.tables import GAME
+from courtmart.plans.schema import GAME
 from courtmart.reports.games import final_margins, scored_plays
-from courtmart.sources.scratch import checkpointed
+from courtmart.scratch import checkpointed
 
 _SECONDS_PER_STEP = 10
 

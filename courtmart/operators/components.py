@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.sources.scratch import Scratch, checkpointed
+from courtmart.scratch import Scratch, checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         labels = merges.pop()
         for merged in reversed(merges):
-            onward = labels.toDF("component", "final")
-            labels = merged.join(onward, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+            followed = merged.join(labels.toDF("component", "final"), "component", "left")
+            labels = followed.selectExpr("node", "coalesce(final, component) AS component")
         return checkpointed(labels)
 
 

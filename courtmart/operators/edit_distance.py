@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import salted_join
+from courtmart.scratch import checkpointed
 from courtmart.session import parallelism
-from courtmart.sources.scratch import checkpointed
 
 _ALIGNMENT = "array<struct<first: int, second: int, first_shift: int, second_shift: int, growth: int>>"
 
@@ -45,9 +45,8 @@ def _nearest_within(texts: DataFrame, entries: DataFrame, edits: int) -> DataFra
     alignments = list(_alignments(edits))
     in_place = [way for way in alignments if not (way["first_shift"] or way["second_shift"] or way["growth"])]
     texts = texts.repartition(parallelism(texts.sparkSession), "text")
-    candidates = salted_join(
-        _signatures(texts, "text", alignments, edits + 2), _signatures(entries, "entry", in_place, edits + 2), "signature"
-    )
+    probes = _signatures(texts, "text", alignments, edits + 2)
+    candidates = salted_join(probes, _signatures(entries, "entry", in_place, edits + 2), "signature")
     near = candidates.withColumn("edits", F.levenshtein("text", "entry", edits)).where("edits >= 0")
     return near.groupBy("text").agg(F.min(F.struct("edits", "rank")).alias("best")).select("text", "best.*")
 
@@ -77,13 +76,13 @@ def _signatures(rows: DataFrame, text: str, alignments: list[dict[str, int]], pi
         start, end = (((F.col(number) + edge) * entry_length / pieces).cast("int") for edge in (0, 1))
         return F.substring(text, start + F.col(f"{number}_shift") + 1, end - start)
 
-    aligned = rows.select("*", F.inline(F.from_json(F.lit(json.dumps(alignments)), _ALIGNMENT))).where(entry_length >= 0)
+    aligned = rows.select("*", F.inline(F.from_json(F.lit(json.dumps(alignments)), _ALIGNMENT)))
     signature = F.xxhash64(entry_length, "first", "second", piece("first"), piece("second"))
-    return aligned.select(*rows.columns, signature.alias("signature"))
+    return aligned.where(entry_length >= 0).select(*rows.columns, signature.alias("signature"))
 
 
 def one_edit_links(items: DataFrame) -> DataFrame:
-    """Edges `(a, b)` between values of `item` that connect all those with one `scope` and `text`s at most one edit apart.
+    """Edges `(a, b)` that connect every `item` to those of its `scope` whose `text` is at most one edit away.
 
     Every text is filed under each way of blanking one of its characters or one of its gaps. The texts in one such
     file are all within one edit of each other, so linking each to the least of them is enough and no pairs are needed.

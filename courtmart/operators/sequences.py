@@ -84,7 +84,8 @@ def trailing_sums(
 def runs(rows: DataFrame, sequence: Sequencing, label: str, **measures: tuple[Fold, Column]) -> DataFrame:
     """One row per maximal run of rows with an equal, non-null `label`.
 
-    It has the keys, the label, the folded measures, and a `position` by which a key's runs sort.
+    It has the keys, the label, the folded measures, and `closed_block`: the last block whose final row is in the
+    run, if any. A key's last run is the one with the greatest.
     """
     keys, block, within_block = sequence.keys, sequence.block, sequence.within_block
     pieces = (
@@ -101,12 +102,12 @@ def runs(rows: DataFrame, sequence: Sequencing, label: str, **measures: tuple[Fo
     # Only a block's first and last piece can be part of a longer run, so only those meet the key's other blocks.
     opens_block = F.col("_piece") == 1
     neighbours = Window.partitionBy(*keys, "_inside").orderBy(block, "_piece")
-    position = F.struct(F.min(block).alias("block"), F.max("_piece").alias("piece")).alias("position")
+    closed_block = F.max(F.when(F.col("_ends_block"), F.col(block))).alias("closed_block")
     return (
         pieces.withColumn("_inside", F.when(~opens_block & ~F.col("_ends_block"), F.col(block)))
         .withColumn("_starts", ~(opens_block & F.col(label).eqNullSafe(F.lag(label).over(neighbours))))
         .withColumn("_run", F.count_if("_starts").over(neighbours.rowsBetween(*SO_FAR)))
         .groupBy(*keys, "_inside", "_run", label)
-        .agg(position, *(fold(F.col(name)).alias(name) for name, (fold, _) in measures.items()))
+        .agg(closed_block, *(fold(F.col(name)).alias(name) for name, (fold, _) in measures.items()))
         .drop("_inside", "_run")
     )

@@ -15,8 +15,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from courtmart.functions import urls
 from courtmart.operators.winners import last_per_key
+from courtmart.pages import markup
 from courtmart.session import parallelism
-from courtmart.sources import markup
 
 # The readers travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -80,10 +80,3 @@ def parse(pages: DataFrame, **readers: markup.Tables | markup.Elements) -> DataF
                 yield part
 
     return pages.mapInArrow(parse_batches, StructType(kept + parsed))
-
-
-def page_keys(fetches: DataFrame) -> DataFrame:
-    """One row per current page with what its url says: site, kind, team, year, player slug and date."""
-    url = F.col("url")
-    pages = current_urls(fetches).withColumns({"site": urls.site_of(url), "kind": urls.kind_of(url)})
-    return pages.withColumns(urls.keys_of(url, F.col("kind")))

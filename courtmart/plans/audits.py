@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from courtmart.functions.text import NO_DATA, is_present
 from courtmart.operators.constraints import ForeignKey, MaxLength, NotNull, Rule, Unique, offences
 from courtmart.plans import star
-from courtmart.plans.tables import GAME, SHOT_KEY, Layer
+from courtmart.plans.schema import GAME, SHOT_KEY, Layer
 from courtmart.plans.transform import clean
-from courtmart.sources.store import Area
+from courtmart.storage.tables import Area
 
 VIOLATIONS = "constraint_violations"
 
@@ -33,7 +33,11 @@ def shot_fates(staged: Layer) -> DataFrame:
         .where(~star.has_gap())
         .select(*SHOT_KEY, "loaded_at", day)
         .groupingSets([["load_date"], SHOT_KEY], "load_date", *SHOT_KEY)
-        .agg((F.grouping("load_date") == 1).alias("is_shot"), F.min("loaded_at").alias("loaded_at"), F.count("*").alias("rows"))
+        .agg(
+            (F.grouping("load_date") == 1).alias("is_shot"),
+            F.min("loaded_at").alias("loaded_at"),
+            F.count("*").alias("rows"),
+        )
         .groupBy(day)
         .agg(F.sum(F.when(~is_shot, F.col("rows"))).alias("matched"), F.count_if(is_shot).alias("inserted"))
     )

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart.datasets.schedules import scheduled_games
-from courtmart.plans import audits, staging, star, tables, transform
+from courtmart.plans import audits, schema, staging, star, transform
 from courtmart.plans.export import export_star
 from courtmart.plans.runs import Mart, rehearse_restart, row_counts
+from courtmart.plans.schema import GAME, GAME_COLUMNS, SHOT_MEASURES, Layer
 from courtmart.plans.staging import Staging
-from courtmart.plans.tables import GAME, GAME_COLUMNS, SHOT_MEASURES, Layer
 from courtmart.plans.transform import Transform, archived_shots
 from courtmart.plans.warehouse import UNMATCHED_SHOTS, Warehouse
-from courtmart.sources.database import configured_database
 from courtmart.sources.landed import Landed
-from courtmart.sources.store import Area, TableSpec
 from courtmart.sources.team_file import team_records
+from courtmart.storage.database import configured_database
+from courtmart.storage.tables import Area, TableSpec
 
 SEASON = 2025
 GAMES_PER_RUN = 1315
@@ -213,28 +213,28 @@ def dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the team dimension: the first line of each code."""
     warehouse = Warehouse(Area.empty(spark))
     warehouse.load_teams(transform.clean_teams(team_records(Landed(spark, data_dir).read("team_lines"))))
-    return warehouse.read(tables.DIM_TEAM)
+    return warehouse.read(schema.DIM_TEAM)
 
 
 def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the match dimension: each game as the last load without repeats has it."""
     warehouse = Warehouse(Area.empty(spark))
     warehouse.load_matches(transform.clean_schedule(Landed(spark, data_dir).read("staged_schedule")))
-    return warehouse.read(tables.DIM_MATCH)
+    return warehouse.read(schema.DIM_MATCH)
 
 
 def dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the player dimension: the first roster row of each name."""
     warehouse = Warehouse(Area.empty(spark))
     warehouse.load_players(transform.clean_rosters(Landed(spark, data_dir).read("staged_rosters")))
-    return warehouse.read(tables.DIM_PLAYER)
+    return warehouse.read(schema.DIM_PLAYER)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the game-time dimension: every quarter and clock reading of a shot."""
     warehouse = Warehouse(Area.empty(spark))
     warehouse.load_times(archived_shots(Landed(spark, data_dir)))
-    return warehouse.read(tables.DIM_TIME)
+    return warehouse.read(schema.DIM_TIME)
 
 
 def dim_shot_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def dim_shot_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(Area.empty(spark))
     warehouse.load_zones()
     counts = shot_zone(spark, data_dir).groupBy("zone").agg(F.count("*").alias("shots"))
-    return warehouse.read(tables.DIM_SHOT_ZONE).join(counts, "zone", "left").fillna({"shots": 0})
+    return warehouse.read(schema.DIM_SHOT_ZONE).join(counts, "zone", "left").fillna({"shots": 0})
 
 
 def fact_shots(spark: SparkSession, data_dir: str) -> DataFrame:

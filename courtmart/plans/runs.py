@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtmart.plans.schema import Layer, LoadCount
 from courtmart.plans.staging import Staging
-from courtmart.plans.tables import Layer, LoadCount
 from courtmart.plans.transform import Transform, clean
 from courtmart.plans.warehouse import TABLES, Warehouse
 from courtmart.session import side_by_side
 from courtmart.sources.landed import Landed
-from courtmart.sources.store import Area
+from courtmart.storage.tables import Area
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.functions.dates import month_of, season_of
-from courtmart.sources.store import Area, TableSpec
+from courtmart.storage.tables import Area, TableSpec
 
 GAME = ("game_date", "home_team", "away_team")
 VENUE_AND_TYPE = ("arena", "city", "arena_state", "game_type")

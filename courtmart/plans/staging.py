@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtmart.datasets.games import chart_shots, page_plays, parse_charts, parse_plays
+from courtmart.datasets.charts import chart_shots, parse_charts
+from courtmart.datasets.extracts import Extract
+from courtmart.datasets.plays import page_plays, parse_plays
 from courtmart.datasets.schedules import latest_schedule
-from courtmart.datasets.tables import Extract
 from courtmart.datasets.teams import rosters
 from courtmart.functions import urls
 from courtmart.matching.games import with_game_page
 from courtmart.matching.teams import present_clubs
-from courtmart.plans import tables
-from courtmart.plans.tables import GAME, Layer, LoadCount
+from courtmart.pages.fetches import fetches_of, pages_with_ids
+from courtmart.plans import schema
+from courtmart.plans.schema import GAME, Layer, LoadCount
+from courtmart.scratch import checkpointed
 from courtmart.session import side_by_side
 from courtmart.sources import feeds, team_file
 from courtmart.sources.landed import Landed
-from courtmart.sources.pages import fetches_of, pages_with_ids
-from courtmart.sources.scratch import checkpointed
-from courtmart.sources.store import Area, TableSpec
+from courtmart.storage.tables import Area, TableSpec
+
+log = logging.getLogger(__name__)
 
 
 def first_games(schedule: DataFrame, count: int) -> DataFrame:
@@ -118,15 +122,15 @@ class Staging:
     def load_schedule(self, schedule_feeds: DataFrame, team_names: DataFrame) -> LoadCount:
         parsed = checkpointed(feeds.parse_feeds(schedule_feeds))
         games = latest_schedule(parsed, team_names)
-        return self._refresh(tables.STAGED_SCHEDULE, games, feeds.rejected_listings(parsed))
+        return self._refresh(schema.STAGED_SCHEDULE, games, feeds.rejected_listings(parsed))
 
     def load_teams(self, lines: DataFrame) -> LoadCount:
         """The team file is the whole truth about teams, so even an empty one replaces the table."""
         records, malformed = team_file.team_records(lines), team_file.malformed_lines(lines)
-        return self._refresh(tables.STAGED_TEAMS, records, malformed, even_if_empty=True)
+        return self._refresh(schema.STAGED_TEAMS, records, malformed, even_if_empty=True)
 
     def load_rosters(self, fetches: DataFrame, team_names: DataFrame, season: int) -> LoadCount:
-        return self._refresh(tables.STAGED_ROSTERS, *club_rosters(fetches, team_names, season))
+        return self._refresh(schema.STAGED_ROSTERS, *club_rosters(fetches, team_names, season))
 
     def load_shots(self, fetches: DataFrame, max_games: int | None = None) -> LoadCount:
         """Stage the stored schedule's shots. Unread markers are the rejects; games go to `shot_games_rejects`."""
@@ -137,17 +141,17 @@ class Staging:
         unread = markers.where(~complete).select("page_id", "marker_no", *GAME, "marker.tip", reason)
         count, _ = side_by_side(
             self.area.spark,
-            lambda: self._refresh(tables.STAGED_SHOTS, markers.where(complete), unread),
+            lambda: self._refresh(schema.STAGED_SHOTS, markers.where(complete), unread),
             lambda: self.area.keep("shot_games_rejects", skipped_games),
         )
         return count
 
     def load_plays(self, fetches: DataFrame, max_games: int | None = None) -> LoadCount:
         """Stage the stored schedule's plays."""
-        return self._refresh(tables.STAGED_PLAYS, *scheduled_plays(self._games(max_games), fetches))
+        return self._refresh(schema.STAGED_PLAYS, *scheduled_plays(self._games(max_games), fetches))
 
     def _games(self, max_games: int | None) -> DataFrame:
-        schedule = self.area.table(tables.STAGED_SCHEDULE).read()
+        schedule = self.area.table(schema.STAGED_SCHEDULE).read()
         if max_games is None:
             return schedule
         return schedule.join(first_games(schedule, max_games), list(GAME), "left_semi")
@@ -158,4 +162,5 @@ class Staging:
             lambda: self.area.table(spec).replace(rows, even_if_empty=even_if_empty),
             lambda: self.area.keep(f"{spec.name}_rejects", rejects),
         )
+        log.info("staged %d rows into %s and rejected %d inputs", written, spec.name, rejected)
         return LoadCount(spec.name, written + rejected, written)

@@ -12,7 +12,7 @@ from courtmart.functions.court import ZONES, court_zone
 from courtmart.functions.dates import season_of
 from courtmart.operators.joins import lookup
 from courtmart.operators.winners import first_per_key, first_with_count
-from courtmart.plans.tables import GAME, PLAYER_ARRIVAL, SHOT_ARRIVAL, SHOT_KEY, TEAM_ARRIVAL, VENUE_AND_TYPE, Layer
+from courtmart.plans.schema import GAME, PLAYER_ARRIVAL, SHOT_ARRIVAL, SHOT_KEY, TEAM_ARRIVAL, VENUE_AND_TYPE, Layer
 
 GAPS = ("no_match", "no_player", "no_team", "no_time")
 

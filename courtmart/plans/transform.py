@@ -16,13 +16,13 @@ from courtmart.functions.players import clean_experience, clean_nationality, cle
 from courtmart.functions.text import is_present, or_placeholder, strip_to_number
 from courtmart.operators.columns import conform
 from courtmart.operators.ids import dense_ids
-from courtmart.plans import tables
-from courtmart.plans.tables import Layer
+from courtmart.plans import schema
+from courtmart.plans.schema import Layer
+from courtmart.scratch import Scratch
 from courtmart.session import side_by_side
 from courtmart.sources import team_file
 from courtmart.sources.landed import Landed
-from courtmart.sources.scratch import Scratch
-from courtmart.sources.store import Area, Table, TableSpec
+from courtmart.storage.tables import Area, Table, TableSpec
 
 
 def _shaped_like(spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -33,14 +33,14 @@ def _shaped_like(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 def clean_schedule(staged: DataFrame) -> DataFrame:
     """Put `No Data` into the missing texts of staged games."""
-    filled = {name: or_placeholder(F.col(name)) for name in ("home_team", "away_team", *tables.VENUE_AND_TYPE)}
-    return _shaped_like(tables.CLEAN_SCHEDULE, staged.withColumns(filled))
+    filled = {name: or_placeholder(F.col(name)) for name in ("home_team", "away_team", *schema.VENUE_AND_TYPE)}
+    return _shaped_like(schema.CLEAN_SCHEDULE, staged.withColumns(filled))
 
 
 def clean_teams(staged: DataFrame) -> DataFrame:
     """Name the team file's four columns."""
     names = dict(zip(team_file.COLUMNS, ("team_name", "team_abv", "conference", "division")))
-    return _shaped_like(tables.CLEAN_TEAMS, staged.withColumnsRenamed(names))
+    return _shaped_like(schema.CLEAN_TEAMS, staged.withColumnsRenamed(names))
 
 
 def clean_rosters(staged: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def clean_rosters(staged: DataFrame) -> DataFrame:
         "experience": clean_experience(F.col("experience")),
         "did_play": is_present(F.col("jersey")),
     }
-    return _shaped_like(tables.CLEAN_ROSTERS, staged.withColumns(cleaned))
+    return _shaped_like(schema.CLEAN_ROSTERS, staged.withColumns(cleaned))
 
 
 def clean_shots(staged: DataFrame) -> DataFrame:
@@ -75,20 +75,20 @@ def clean_shots(staged: DataFrame) -> DataFrame:
         "clock_seconds": whole_seconds(F.col("clock")),
         "unreadable": F.when(F.coalesce(*faults).isNotNull(), F.concat_ws("; ", *faults)),
     }
-    return _shaped_like(tables.CLEAN_SHOTS, typed.withColumns(derived))
+    return _shaped_like(schema.CLEAN_SHOTS, typed.withColumns(derived))
 
 
 def clean_plays(staged: DataFrame) -> DataFrame:
     """Type the clock of staged plays."""
-    return _shaped_like(tables.CLEAN_PLAYS, staged.withColumn("clock", game_clock(F.col("time_remaining"))))
+    return _shaped_like(schema.CLEAN_PLAYS, staged.withColumn("clock", game_clock(F.col("time_remaining"))))
 
 
 _CLEANING = {
-    "schedule": (clean_schedule, tables.CLEAN_SCHEDULE),
-    "teams": (clean_teams, tables.CLEAN_TEAMS),
-    "rosters": (clean_rosters, tables.CLEAN_ROSTERS),
-    "shots": (clean_shots, tables.CLEAN_SHOTS),
-    "plays": (clean_plays, tables.CLEAN_PLAYS),
+    "schedule": (clean_schedule, schema.CLEAN_SCHEDULE),
+    "teams": (clean_teams, schema.CLEAN_TEAMS),
+    "rosters": (clean_rosters, schema.CLEAN_ROSTERS),
+    "shots": (clean_shots, schema.CLEAN_SHOTS),
+    "plays": (clean_plays, schema.CLEAN_PLAYS),
 }
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from courtmart.functions.clock import QUARTERS, game_clock
 from courtmart.operators.joins import lookup
 from courtmart.operators.sequences import BEFORE, Sequencing, earlier_maxima, runs
+from courtmart.plans.schema import GAME
 from courtmart.plans.star import distinct_shots
-from courtmart.plans.tables import GAME
 
 ROW_IDS_PER_BLOCK = 16_384
 _PLAY_ORDER = Sequencing(GAME, block="block", order=["row_id"])

@@ -11,11 +11,11 @@ from courtmart.functions import urls
 from courtmart.functions.text import is_present
 from courtmart.operators.sequences import Sequencing, running_sums
 from courtmart.operators.winners import first_per_key
-from courtmart.plans.tables import GAME, VENUE_AND_TYPE
+from courtmart.pages.fetches import fetches_of, parse, spread
+from courtmart.pages.markup import Tables
+from courtmart.plans.schema import GAME, VENUE_AND_TYPE
+from courtmart.scratch import checkpointed
 from courtmart.sources.feeds import parse_feeds, usable_feeds
-from courtmart.sources.markup import Tables
-from courtmart.sources.pages import fetches_of, parse, spread
-from courtmart.sources.scratch import checkpointed
 
 _SNAPSHOTS_PER_BLOCK = 4096
 

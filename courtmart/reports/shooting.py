@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from courtmart.functions.court import court_cell
 from courtmart.matching.teams import franchises
 from courtmart.operators.sequences import SO_FAR, Sequencing, running_sums, runs, trailing_sums
-from courtmart.plans.tables import GAME
+from courtmart.plans.schema import GAME
 from courtmart.reports.measures import attempts, fg_pct, makes, sums
-from courtmart.sources.scratch import checkpointed
+from courtmart.scratch import checkpointed
 
 _LONG_REST = 3
 
@@ -101,7 +101,7 @@ def make_streaks(shots: DataFrame) -> DataFrame:
     made, length = F.col("made"), F.col("length")
     make_count = F.sum(F.when(made, length).otherwise(0))
     # All makes but the first of each streak follow a make, and all makes but a career's last shot are followed.
-    after_make = make_count - F.max_by(made, "position").cast("int")
+    after_make = make_count - F.max_by(made, "closed_block").cast("int")
     return streaks.groupBy("player").agg(
         F.sum(length).alias("attempts"),
         F.count("*").alias("streaks"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup
 from courtmart.operators.winners import top_per_key
+from courtmart.plans.schema import GAME
 from courtmart.plans.star import Star
-from courtmart.plans.tables import GAME
 from courtmart.reports.measures import attempts, fg_pct, makes, points, sums
 
 

@@ -11,8 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtmart.filesystem import OwnFolder
 from courtmart.session import runs_in_one_process
-from courtmart.sources.filesystem import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()

@@ -1 +1 @@
-"""Readers for landed inputs, and the stores that results are written to."""
+"""Readers for landed tables, raw files, schedule feeds and the team file."""

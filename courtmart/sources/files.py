@@ -12,7 +12,7 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under `path`: its `file` name in full, its `text`, and when it was written, in UTC."""
     files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     written_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
-    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"), written_at.alias("written_at"))
+    return files.select("_metadata.file_path", "value", written_at).toDF("file", "text", "written_at")
 
 
 def _unescaped(name: Column) -> Column:
@@ -30,7 +30,7 @@ def _download_id() -> Column:
 
 def team_lines(spark: SparkSession, path: str) -> DataFrame:
     """One team file as `team_lines`. The order of its lines matters, so the file is read as a whole."""
-    lines = F.split(F.regexp_replace("text", r"\A﻿|\r?\n\z", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace("text", r"\A\uFEFF|\r?\n\z", ""), r"\r?\n")
     numbered = unnested(_files(spark, path), lines, "line_no", "line_text")
     return numbered.select(F.col("line_no").cast("bigint"), "line_text")
 

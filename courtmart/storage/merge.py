@@ -13,8 +13,8 @@ from courtmart.operators.constraints import Rule, Unique, enforce
 from courtmart.operators.ids import keyed_ids
 from courtmart.operators.joins import join_null_safe
 from courtmart.operators.winners import first_per_key
-from courtmart.sources.scratch import Scratch
-from courtmart.sources.store import Check, Table
+from courtmart.scratch import Scratch
+from courtmart.storage.tables import Check, Table
 
 # Up to this many rows, a batch broadcasts its keys' eight-byte hashes, so the stored rows need not be shuffled.
 SMALL_BATCH = 200_000
@@ -57,7 +57,9 @@ def insert_if_absent(
         stored = _rivals(table, rows).select(*key, F.lit(False).alias("_new"))
         candidates = candidates.unionByName(stored, allowMissingColumns=True)
     unseen = first_per_key(candidates, key, ["_new", *first_by]).where("_new")
-    return table.append(_with_ids(table, unseen), check=_check(table, rules))
+    inserted = table.append(_with_ids(table, unseen), check=_check(table, rules))
+    table.compact()
+    return inserted
 
 
 def upsert(
@@ -77,7 +79,8 @@ def upsert(
     if table.is_empty:
         return table.append(rows, check=check)
     key, stored_row, known = table.spec.key, F.col("_stored"), F.col("_stored").isNotNull()
-    kept = {name: F.when(known, stored_row[name]).otherwise(F.col(name)) for name in (table.spec.id_column, *keep) if name}
+    lasting = filter(None, (table.spec.id_column, *keep))
+    kept = {name: F.when(known, stored_row[name]).otherwise(F.col(name)) for name in lasting}
     with Scratch(table.spark) as scratch:
         offered = scratch.save(conform(rows, table.schema))
         check(offered)
@@ -91,6 +94,7 @@ def upsert(
         if inserted or rewritten:
             untouched = join_null_safe(table.read(rewritten), changes.select(*key), key, "left_anti")
             table.append(untouched.unionByName(changes.drop("_known")), replacing=rewritten)
+    table.compact()
     return inserted
 
 

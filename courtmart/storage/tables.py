@@ -9,6 +9,7 @@ owner's retention policy (see `Table.superseded_folders`).
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtmart import filesystem
 from courtmart.operators.columns import conform
-from courtmart.sources import filesystem
-from courtmart.sources.scratch import new_folder
+from courtmart.scratch import new_folder
 
 Check = Callable[[DataFrame], None]
 
@@ -101,6 +102,12 @@ class Table:
         kept = {folder: period for folder, period in self._version.folders.items() if period not in replacing}
         return self._publish(rows, _Version(last_id=self.last_id, folders=kept), bool(replacing), check)
 
+    def compact(self, max_folders: int = 64) -> None:
+        """Write again, as one, the periods that appends have scattered over more than `max_folders` folders."""
+        scattered = [period for period, count in Counter(self._version.folders.values()).items() if count > max_folders]
+        if scattered:
+            self.append(self.read(scattered), replacing=scattered)
+
     def superseded_folders(self) -> list[str]:
         """Paths of earlier or abandoned writes that no longer hold any row of the table."""
         live = {folder.partition("/")[0] for folder in _latest_version(self.spark, self.path).folders}

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from courtmart.datasets.schedules import feed_games
 from courtmart.operators.joins import lookup
-from courtmart.operators.merge import insert_if_absent, later, upsert
 from courtmart.operators.winners import last_per_key
 from courtmart.plans import star
-from courtmart.plans.tables import GAME, GAME_COLUMNS, VENUE_AND_TYPE_COLUMNS, by_month, by_season
+from courtmart.plans.schema import GAME, GAME_COLUMNS, VENUE_AND_TYPE_COLUMNS, by_month, by_season
 from courtmart.plans.transform import clean_schedule
 from courtmart.reports.games import scored_plays
+from courtmart.scratch import Scratch
 from courtmart.session import side_by_side
 from courtmart.sources.feeds import parse_feeds, rejected_listings, usable_feeds
-from courtmart.sources.scratch import Scratch
-from courtmart.sources.store import TableSpec
+from courtmart.storage.merge import insert_if_absent, later, upsert
+from courtmart.storage.tables import TableSpec
 from courtmart.streaming.job import StreamJob
 
 MATCHES = TableSpec(

@@ -14,7 +14,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from courtmart.sources.store import Area
+from courtmart.storage.tables import Area
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtmart.plans.tables import GAME, SHOT_MEASURES
+from courtmart.plans.schema import GAME, SHOT_MEASURES
 from courtmart.plans.transform import archived_staging, clean
 from courtmart.plans.warehouse import Warehouse
 from courtmart.sources.landed import Landed
-from courtmart.sources.store import Area
+from courtmart.storage.tables import Area
 from courtmart.streaming.games import LiveMatches, Scoreboard
 from courtmart.streaming.job import StreamJob
 from courtmart.streaming.shots import ChartShots, FactFeed, WeeklyShooting

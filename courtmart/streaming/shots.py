@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets.games import SHOT_COLUMNS, marker_shot, parse_charts
+from courtmart.datasets.charts import SHOT_COLUMNS, marker_shot, parse_charts
 from courtmart.functions import urls
 from courtmart.functions.dates import month_of, week_start
-from courtmart.operators.merge import earlier, insert_if_absent, later, upsert
 from courtmart.operators.winners import first_per_key, last_per_key
-from courtmart.plans.tables import FACT_SHOTS, GAME_COLUMNS, MARKER_COLUMNS, SHOT_ARRIVAL, SHOT_KEY, by_month, by_season
+from courtmart.pages.fetches import fetches_of, spread
+from courtmart.plans.schema import FACT_SHOTS, GAME_COLUMNS, MARKER_COLUMNS, SHOT_ARRIVAL, SHOT_KEY, by_month, by_season
 from courtmart.plans.transform import clean_shots
 from courtmart.plans.warehouse import Warehouse
 from courtmart.reports.measures import attempts, makes, points
 from courtmart.session import side_by_side
-from courtmart.sources.pages import fetches_of, spread
-from courtmart.sources.store import TableSpec
+from courtmart.storage.merge import earlier, insert_if_absent, later, upsert
+from courtmart.storage.tables import TableSpec
 from courtmart.streaming.job import StreamJob
 
 CHARTS = TableSpec(

@@ -50,6 +50,8 @@ class TreeBuilder(HTMLParser):
             self.open = self.open.parent
         if tag in ("thead", "tbody", "tfoot") and self.open.tag in ("thead", "tbody", "tfoot"):
             self.open = self.open.parent
+        if tag in ("td", "th") and self.open.tag in ("table", "thead", "tbody", "tfoot"):
+            self.handle_starttag("tr", [])
         node = Node(tag, {name: value or "" for name, value in reversed(attrs)}, self.open)
         self.open.children.append(node)
         if tag not in VOID:
@@ -79,6 +81,13 @@ def parse(html: str) -> Node:
     return builder.root
 
 
+class Record(dict):
+    """A row's cells by header. A column that the table lacks reads as an empty cell."""
+
+    def __missing__(self, header):
+        return None
+
+
 class Table:
     def __init__(self, node: Node):
         self.id = node.attributes.get("id")
@@ -106,4 +115,4 @@ class Table:
 
     def records(self):
         """Each body row's number, and its cells by header."""
-        return [(row_no, dict(zip(self.headers, cells))) for row_no, cells in enumerate(self.rows, start=1)]
+        return [(row_no, Record(zip(self.headers, cells))) for row_no, cells in enumerate(self.rows, start=1)]

@@ -49,7 +49,7 @@ def date_of(text, *forms):
 
 
 def whole(text):
-    return int(text) if text and text.isdigit() else None
+    return int(text) if text and text.isdigit() and int(text) < 2**31 else None
 
 
 def number(text):
@@ -57,7 +57,8 @@ def number(text):
 
 
 def stats(record, skip, rename=None):
-    return [((rename or {}).get(header, header), text) for header, text in record.items() if header not in skip]
+    rename = {header: name for header, name in (rename or {}).items() if name not in record}
+    return [(rename.get(header, header), text) for header, text in record.items() if header not in skip]
 
 
 def grouped_stats(table, record):
@@ -95,7 +96,7 @@ class Page:
 
     @cached_property
     def roster(self):
-        return [record["Player"] for _, record in self.records("roster") if record.get("Player")]
+        return [record["Player"] for _, record in self.records("roster") if record["Player"]]
 
     @cached_property
     def courts(self):
@@ -117,12 +118,12 @@ class Page:
     def plays(self):
         found, period = [], "1"
         for row_no, record in self.records("pbp"):
-            time, cells = record.get("Time"), [*record.values(), *[None] * 6]
+            time, cells = record["Time"], [*record.values(), *[None] * 6]
             if time in ("2nd Q", "3rd Q", "4th Q"):
                 period = time[0]
             elif "OT" in (time or ""):
                 period = time[0] + "OT"
-            if re.fullmatch(r"\d+-\d+", record.get("Score") or ""):
+            if re.fullmatch(r"\d+-\d+", record["Score"] or ""):
                 period_no = int(period[0]) + 4 * (len(period) > 1) if period[0].isdigit() else None
                 found.append((row_no, period, period_no, time, cells[1], cells[5], *map(int, record["Score"].split("-"))))
         return found
@@ -229,7 +230,7 @@ class Site:
         for page in self.pages("team"):
             for table_id, data_format, playoffs in FORMATS:
                 for row_no, record in page.records(table_id):
-                    player = names.respelled(record.get("Player"), page.roster)[0]
+                    player = names.respelled(record["Player"], page.roster)[0]
                     for stat, text in stats(record, ("Rk", "Player"), {"Age": "AGE", "Tm": "TEAM", "Pos": "POS"}):
                         yield page.id, data_format, playoffs, row_no, stat, page.team, page.year, player, text
 
@@ -254,9 +255,9 @@ class Site:
 
     def box_scores(self):
         for page, team, _, period, stat_type, records, roster in self._boxes():
-            divider = next((row_no for row_no, record in records if record.get("Starters") == "Reserves"), None)
+            divider = next((row_no for row_no, record in records if record["Starters"] == "Reserves"), None)
             for row_no, record in records:
-                player = names.respelled(record.get("Starters"), roster)[0]
+                player = names.respelled(record["Starters"], roster)[0]
                 for stat, text in stats(record, ("Starters",), {"Tm": "TEAM"}) if row_no != divider else ():
                     yield page.id, team, period, stat_type, row_no, stat, page.date, player, text
 
@@ -265,7 +266,7 @@ class Site:
             (page.site, team, season, record["Starters"], *names.respelled(record["Starters"], roster))
             for page, team, season, period, stat_type, records, roster in self._boxes()
             for _, record in records
-            if (period, stat_type) == ("GAME", "BASIC") and record.get("Starters")
+            if (period, stat_type) == ("GAME", "BASIC") and record["Starters"]
         }
 
     def box_shot_reconciliation(self):
@@ -288,7 +289,7 @@ class Site:
         for page in self.pages("player"):
             for table_id, stat_type, playoffs in FORMATS:
                 records = page.records(table_id)
-                career = next((row_no for row_no, record in records if record.get("Season") == "Career"), None)
+                career = next((row_no for row_no, record in records if record["Season"] == "Career"), None)
                 for row_no, record in records[: career - 1] + records[career + 1 :] if career else ():
                     details = (page.site, page.slug, row_no > career, record["Season"])
                     for stat, text in stats(record, ("Season",), rename):
@@ -319,7 +320,7 @@ class Site:
         for page in self.pages("splits"):
             split = None
             for row_no, record in page.records():
-                split, value = record.get("Split") or split, record.get("Value")
+                split, value = record["Split"] or split, record["Value"]
                 if value and "Total" not in value and "Value" not in value:
                     for (group, stat), text in grouped_stats(page.table(), record):
                         yield page.id, row_no, group, stat, page.slug, page.year, split, value, text
@@ -334,14 +335,14 @@ class Site:
     def draft_classes(self):
         for page in self.pages("draft"):
             for row_no, record in page.records():
-                if not re.fullmatch(r"|Player|Round \d+", record.get("Player") or ""):
+                if not re.fullmatch(r"|Player|Round \d+", record["Player"] or ""):
                     pick = (whole(record["Pk"]), record["Tm"], record["Player"], record["College"], whole(record["Yrs"]))
                     for (group, stat), text in grouped_stats(page.table(), record):
                         yield page.id, row_no, f"{group}_{stat}", page.year, *pick, text
 
     def _injuries(self, page):
         for row_no, record in page.records():
-            team = self.codes.get((record.get("Team") or "").upper())
+            team = self.codes.get((record["Team"] or "").upper())
             if team and record["Player"] != "Player":
                 status, _, rest = (record["Description"] or "").partition("(")
                 injury, closed, rest = rest.partition(")")
@@ -370,9 +371,9 @@ class Site:
             if page.table("standings_e") and page.table("standings_w"):
                 for conference in ("EASTERN_CONF", "WESTERN_CONF"):
                     for row_no, record in page.records(f"standings_{conference[0].lower()}"):
-                        wins, losses, *expected = (whole(record.get(header)) for header in ("W", "L", "PW", "PL"))
-                        share, *points = (number(record.get(header)) for header in ("W/L%", "PS/G", "PA/G"))
-                        team = (next(iter(record.values())), wins, losses, share, record.get("GB"), *expected, *points)
+                        wins, losses, *expected = (whole(record[header]) for header in ("W", "L", "PW", "PL"))
+                        share, *points = (number(record[header]) for header in ("W/L%", "PS/G", "PA/G"))
+                        team = (next(iter(record.values())), wins, losses, share, record["GB"], *expected, *points)
                         yield page.id, conference, row_no, page.site, page.date, *team
 
     def season_schedule(self):
@@ -405,7 +406,7 @@ class Site:
             for side, table in zip(headings[1:3], page.tables[1:3]):
                 records = [record for _, record in table.records()]
                 for header, marker in (("Starters", "Reserves"), ("MP", "Totals")):
-                    markers = [at for at, record in enumerate(records) if record.get(header) == marker]
+                    markers = [at for at, record in enumerate(records) if record[header] == marker]
                     records = records[: markers[0]] + records[markers[0] + 1 :] if markers else []
                 if records:
                     sides.append((side, records[:-1]))

@@ -3,10 +3,16 @@ from __future__ import annotations
 import pytest
 
 from courtmart.session import build_session
-from courtmart.sources.store import Area
+from courtmart.storage.tables import Area
+from tests.roughening import empty, roughen
 from tests.support import Sample, given_tables
 
 
+def pytest_addoption(parser):
+    choices = "rough (sf0.01 with odd rows added), empty, or a folder under TEST_DATA_DIR such as sf0.1"
+    parser.addoption("--sample", default="rough", help=f"the tables to compare queries on: {choices}")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on the time zone shows."""
@@ -18,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -26,12 +33,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def sample(request) -> Sample:
-    """The given tables, and their copy with nulls, repeated rows and repeated keys where there is one."""
-    if request.param == "odd" and not given_tables("odd").exists():
-        pytest.skip("TEST_DATA_DIR has no folder of odd rows")
-    return Sample(given_tables(request.param))
+@pytest.fixture(scope="session")
+def sample(request, tmp_path_factory) -> Sample:
+    """The landed tables that all queries are compared on."""
+    name = request.config.getoption("--sample", "rough")
+    if build := {"rough": roughen, "empty": empty}.get(name):
+        return Sample(build(given_tables("sf0.01"), tmp_path_factory.mktemp(name)))
+    return Sample(given_tables(name))
+
+
+@pytest.fixture(scope="session")
+def small() -> Sample:
+    return Sample(given_tables("sf0.001"))
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from courtmart.datasets import all_stars, games, league, players, requests, seasons, teams
+from courtmart.datasets import all_stars, boxes, charts, league, players, plays, requests, seasons, stats, teams
 from tests.builders import SITE, chart, fetches, marker, roster, table, team_names
 from tests.support import assert_same_rows, frame
 
@@ -51,7 +51,7 @@ def test_per_player_figures_are_spelled_as_on_the_roster(site):
 
 
 @pytest.mark.parametrize(
-    "dataset", [teams.team_misc, teams.roster_stats, players.player_stats, players.player_splits, games.box_scores]
+    "dataset", [teams.team_misc, teams.roster_stats, players.player_stats, players.player_splits, boxes.box_scores]
 )
 def test_an_unknown_format_is_an_error(site, dataset):
     with pytest.raises(ValueError, match="PER_FORTNIGHT"):
@@ -61,7 +61,7 @@ def test_an_unknown_format_is_an_error(site, dataset):
 def test_only_markers_on_a_court_are_shots(site):
     nested = f"<div id='layer'>{marker('Deep Down')}</div>"
     page = marker("Before") + chart(AAA=[nested, marker("Late", period="1st overtime")], BBB=[]) + marker("After")
-    extract = games.shot_charts(site({f"/boxscores/shot-chart/20250104{n}.html": p for n, p in [("0AAA", page), ("0BBB", "")]}))
+    extract = charts.shot_charts(site({f"/boxscores/shot-chart/20250104{n}.html": p for n, p in [("0AAA", page), ("0BBB", "")]}))
     assert_same_rows(
         extract.rows.select("marker_no", "player_team", "player", "x"),
         [(1, "AAA", "Deep Down", "24.0 ft"), (2, "AAA", None, "24.0 ft")],
@@ -81,10 +81,10 @@ def test_periods_carry_down_within_a_page_only(site):
         }
     )
     assert_same_rows(
-        games.play_by_play(pages).rows.select("page_id", "row_no", "period", "period_no", "home_score"),
+        plays.play_by_play(pages).rows.select("page_id", "row_no", "period", "period_no", "home_score"),
         [(1, 1, "1", 1, 2), (1, 4, "2", 2, 4), (1, 6, "2OT", 6, 9), (2, 1, "1", 1, 0)],
     )
-    swapped = games.play_by_play(pages, home_on_left=False).rows.where("page_id = 2")
+    swapped = plays.play_by_play(pages, home_on_left=False).rows.where("page_id = 2")
     assert_same_rows(swapped.select("home_action", "away_action", "home_score"), [(None, "left", 3)])
 
 
@@ -98,7 +98,7 @@ def test_box_scores_drop_one_divider_and_use_that_seasons_roster(site):
         }
     )
     assert_same_rows(
-        games.box_scores(pages, periods=["Q1"]).rows.select("period", "stat_type", "row_no", "player", "stat_text"),
+        boxes.box_scores(pages, periods=["Q1"]).rows.select("period", "stat_type", "row_no", "player", "stat_text"),
         [("Q1", "BASIC", 1, "Ivo Maric", "3"), ("Q1", "BASIC", 3, "Reserves", "1")],
     )
 
@@ -114,6 +114,8 @@ def test_the_career_row_and_the_next_one_are_dropped(site):
     )
     assert_same_rows(extract.rejects.select("reason", "detail"), [("no_career_row", "advanced")])
     assert_same_rows(players.season_totals(pages).select("fg", "fg_pct", "points"), [(1200, 0.456, None)])
+    wide = stats.widened(extract.rows, fg=("FG", int), fg_pct=("FG%", float), awards=("AWARDS", str))
+    assert_same_rows(wide.select("row_no", "fg", "fg_pct", "awards"), [(1, 1200, 0.456, None), (4, 7, None, None)])
 
 
 def test_split_labels_fill_down_before_header_rows_are_dropped(site):

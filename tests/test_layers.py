@@ -5,18 +5,32 @@ from __future__ import annotations
 import pytest
 
 from courtmart import cli
-from courtmart.plans import tables
+from courtmart.plans import schema
 from courtmart.plans.export import export_star
 from courtmart.plans.runs import Mart
+from courtmart.plans.schema import Layer
 from courtmart.plans.staging import Staging
-from courtmart.plans.tables import Layer
 from courtmart.plans.transform import Transform, clean
 from courtmart.plans.warehouse import TABLES, Warehouse
 from courtmart.reports.star import team_zone_shooting
-from courtmart.sources.database import configured_database
 from courtmart.sources.landed import Landed
-from courtmart.sources.store import Area
-from tests.builders import SITE, at, chart, day_index, feed, fetches, game, listing, marker, roster, shot, table, team_names
+from courtmart.storage.database import configured_database
+from courtmart.storage.tables import Area
+from tests.builders import (
+    SITE,
+    at,
+    chart,
+    day_index,
+    feed,
+    fetches,
+    game,
+    listing,
+    marker,
+    roster,
+    shot,
+    table,
+    team_names,
+)
 from tests.support import assert_same_rows, frame, land, rows_of
 
 
@@ -98,7 +112,7 @@ def test_export_reads_back_equal_and_a_failed_one_leaves_the_published_tables(sp
     with configured_database(spark) as database:
         report = export_star(mart.warehouse, database)
         assert_same_rows(report, [(name, len(rows), len(rows), True) for name, rows in contents(mart.warehouse).items()])
-        assert_same_rows(database.read("dim_player", "player_id"), mart.warehouse.read(tables.DIM_PLAYER))
+        assert_same_rows(database.read("dim_player", "player_id"), mart.warehouse.read(schema.DIM_PLAYER))
 
     with configured_database(spark) as database:
         for size in (1, 2, 3):
@@ -134,7 +148,7 @@ def test_a_later_load_that_is_stopped_and_restarted_keeps_ids_and_lets_unmatched
     def cleaned(loads, players, shots) -> Layer:
         schedule = [game(row_id=at, load_id=load_id, arena=arena) for at, (load_id, arena) in enumerate(loads)]
         rosters = [{"row_id": at, "player": player, "pos": pos} for at, (player, pos) in enumerate(players)]
-        teams = frame(spark, tables.STAGED_TEAMS.columns, [(1, "Club A", "AAA", None, None)])
+        teams = frame(spark, schema.STAGED_TEAMS.columns, [(1, "Club A", "AAA", None, None)])
         staged = (frame(spark, f"staged_{name}", rows) for name, rows in (("rosters", rosters), ("shots", shots)))
         return clean(Layer(frame(spark, "staged_schedule", schedule), teams, *staged))
 
@@ -150,7 +164,7 @@ def test_a_later_load_that_is_stopped_and_restarted_keeps_ids_and_lets_unmatched
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Warehouse, "fact_rules", lambda _: 1 / 0)
         warehouse.run(later)
-    assert rows_of(warehouse.read(tables.FACT_SHOTS)) == before["fact_shots"]
+    assert rows_of(warehouse.read(schema.FACT_SHOTS)) == before["fact_shots"]
     assert sum(warehouse.run(later).values()) == 1
 
     after = contents(warehouse)

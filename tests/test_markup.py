@@ -7,7 +7,7 @@ import html
 from hypothesis import given
 from hypothesis import strategies as st
 
-from courtmart.sources.markup import Elements, Tables
+from courtmart.pages.markup import Elements, Tables
 
 
 def only_table(markup: str) -> dict:

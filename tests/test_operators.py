@@ -14,7 +14,7 @@ from courtmart.operators.ids import dense_ids, keyed_ids
 from courtmart.operators.joins import salted_join
 from courtmart.operators.sequences import Sequencing, earlier_maxima, running_sums, runs, trailing_sums
 from courtmart.operators.winners import first_per_key, first_with_count
-from courtmart.sources.scratch import Scratch
+from courtmart.scratch import Scratch
 from tests.brute_force.names import components, edit_distance
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -54,9 +54,11 @@ def test_running_values_do_not_depend_on_the_blocks(steps, series):
 
 
 def test_runs_do_not_depend_on_the_blocks(steps, series):
-    found = runs(steps, IN_ORDER, "value", length=(F.sum, F.lit(1))).orderBy("key", "position").drop("position")
+    found = runs(steps, IN_ORDER, "value", length=(F.sum, F.lit(1)), start=(F.min, F.col("step")))
     expected = [(key, value, len(list(run))) for key in sorted(series) for value, run in groupby(series[key])]
-    assert found.collect() == expected
+    assert found.orderBy("key", "start").select("key", "value", "length").collect() == expected
+    last_values = found.groupBy("key").agg(F.max_by("value", "closed_block"))
+    assert_same_rows(last_values, [(key, values[-1]) for key, values in series.items()])
 
 
 @pytest.mark.parametrize("steps", [1], indirect=True)

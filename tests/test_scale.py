@@ -14,16 +14,11 @@ from courtmart.reports import games, history
 from courtmart.reports import queries as reports
 from courtmart.sources.landed import Landed
 from courtmart.statements import statement
-from tests.support import Sample, assert_same_rows, final_plan, given_tables
+from tests.support import Sample, assert_same_rows, final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.fixture(scope="module")
-def small() -> Sample:
-    return Sample(given_tables("sf0.001"))
-
-
 @pytest.fixture(scope="module")
 def skewed(small, tmp_path_factory) -> Sample:
     """The small tables, with a third of the shots and plays moved to one game and a third of the shots to one player."""

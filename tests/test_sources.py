@@ -6,10 +6,10 @@ import os
 from datetime import datetime
 from urllib.parse import quote
 
+from courtmart.datasets.raw import page_keys
 from courtmart.datasets.schedules import latest_schedule
 from courtmart.sources import files, team_file
 from courtmart.sources.feeds import parse_feeds, rejected_listings
-from courtmart.sources.pages import page_keys
 from tests.builders import DAY, SITE, at, feed, listing, team_names
 from tests.support import assert_same_rows, frame
 
@@ -87,7 +87,7 @@ def test_only_whole_paths_have_a_kind(spark):
 def test_raw_files_read_as_landed_tables(spark, tmp_path):
     url, document = f"https://{SITE}/boxscores/?month=1&year=2025&day=4+é", '{\n "leagueSchedule": {}\n}'
     contents = {
-        "teams.csv": "﻿a;b;c;d\r\n\ne;f;g;h\n",
+        "teams.csv": "\ufeffa;b;c;d\r\n\ne;f;g;h\n",
         f"feeds/{SITE}/monday.json": document,
         f"pages/crawl 1/{quote(url, safe='')}": "<p>\n",
     }

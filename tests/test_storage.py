@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from courtmart.operators import merge
 from courtmart.operators.constraints import ConstraintError, ForeignKey, MaxLength, NotNull, Unique, offences
-from courtmart.operators.merge import earlier, insert_if_absent, later, upsert
-from courtmart.plans.tables import by_month
+from courtmart.plans.schema import by_month
 from courtmart.plans.transform import refresh_from_sql
-from courtmart.sources.scratch import Scratch, shared_folder
-from courtmart.sources.store import TableSpec
+from courtmart.scratch import Scratch, shared_folder
+from courtmart.storage import merge
+from courtmart.storage.merge import earlier, insert_if_absent, later, upsert
+from courtmart.storage.tables import TableSpec
 from tests.support import assert_same_rows, frame
 
 JANUARY, MARCH = date(2025, 1, 9), date(2025, 3, 9)
@@ -115,6 +115,16 @@ def test_versioned_upsert_ignores_the_order_of_arrival(area, dated, wins, versio
     assert_same_rows(area.read("dated").select("note"), [(f"v{version}",)])
 
 
+def test_compacting_gathers_scattered_periods_and_changes_no_row(area, dated):
+    table = area.table(DATED)
+    for day, name in [(JANUARY, "a"), (JANUARY, "b"), (MARCH, "c")]:
+        table.append(dated((day, name, None, 1)))
+    before, march_files = table.read(), table.read([202503]).inputFiles()
+    table.compact(max_folders=1)
+    assert_same_rows(table.read(), before)
+    assert len(table.read([202501]).inputFiles()) == 1 and table.read([202503]).inputFiles() == march_files
+
+
 def test_a_key_offered_twice_is_refused_and_changes_nothing(area, dated):
     table, twice = area.table(DATED), dated((JANUARY, "a", "x", 1), (JANUARY, "a", "x", 1), (MARCH, "b", "x", 1))
     with pytest.raises(ConstraintError, match="dated_unique"):
