@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from courtmart.operators.joins import salted_join
 from courtmart.scratch import checkpointed
-from courtmart.session import parallelism
 
+_SIGNATURES_PER_TASK = 2_000_000
 _ALIGNMENT = "array<struct<first: int, second: int, first_shift: int, second_shift: int, growth: int>>"
 
 
@@ -27,15 +27,16 @@ def nearest_entries(texts: DataFrame, entries: DataFrame, max_edits: int) -> Dat
     unmatched = texts.select("text").dropna().distinct()
     equal = entries.select(F.col("entry").alias("text"), "rank", F.lit(0).alias("edits"))
     steps = [checkpointed(unmatched.join(equal, "text", "left"))]
+    entry_count = entries.count()
     for edits in sorted({min(2, max_edits), max_edits} - {0}):
         unmatched = steps[-1].where("edits IS NULL").select("text")
-        if unmatched.isEmpty():
-            break
-        steps.append(checkpointed(unmatched.join(_nearest_within(unmatched, entries, edits), "text", "left")))
+        if text_count := unmatched.count():
+            near = _nearest_within(unmatched, text_count, entries, entry_count, edits)
+            steps.append(checkpointed(unmatched.join(near, "text", "left")))
     return reduce(DataFrame.unionByName, steps).where("edits IS NOT NULL")
 
 
-def _nearest_within(texts: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
+def _nearest_within(texts: DataFrame, text_count: int, entries: DataFrame, entry_count: int, edits: int) -> DataFrame:
     """Join on pairs of pieces, then measure only the candidates.
 
     Cut an entry into `edits + 2` pieces, and any text within `edits` of it contains two of them untouched, near
@@ -44,9 +45,11 @@ def _nearest_within(texts: DataFrame, entries: DataFrame, edits: int) -> DataFra
     """
     alignments = list(_alignments(edits))
     in_place = [way for way in alignments if not (way["first_shift"] or way["second_shift"] or way["growth"])]
-    texts = texts.repartition(parallelism(texts.sparkSession), "text")
-    probes = _signatures(texts, "text", alignments, edits + 2)
-    candidates = salted_join(probes, _signatures(entries, "entry", in_place, edits + 2), "signature")
+    # A text becomes hundreds of signatures, so tasks are sized by their number and not by the bytes of the input.
+    signatures = text_count * len(alignments) + entry_count * len(in_place)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, signatures // _SIGNATURES_PER_TASK)
+    probes = _signatures(texts.repartition(tasks, "text"), "text", alignments, edits + 2)
+    candidates = salted_join(probes, _signatures(entries, "entry", in_place, edits + 2), "signature", tasks)
     near = candidates.withColumn("edits", F.levenshtein("text", "entry", edits)).where("edits >= 0")
     return near.groupBy("text").agg(F.min(F.struct("edits", "rank")).alias("best")).select("text", "best.*")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +17,11 @@ def dense_ids(saved: DataFrame, name: str, after: int = 0) -> DataFrame:
     Saving has fixed their positions, so an id is the row's index in its file plus the rows of the files before it.
     """
     placed = saved.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    # One row per file, counted from the Parquet footers. The file listing that planned the scan is larger than
-    # this, so it is safe both to order in one task and to broadcast.
-    sizes = placed.groupBy("_file").count()
-    starts = sizes.select("_file", (F.sum("count").over(Window.orderBy("_file")) - F.col("count")).alias("_start"))
+    # One row per file, counted from the Parquet footers. The session already holds the longer listing of these
+    # files, so this is safe both to collect and to broadcast.
+    files = placed.groupBy("_file").count().toArrow().sort_by("_file")
+    first_rows = pc.subtract(pc.cumulative_sum(files["count"]), files["count"])
+    starts = saved.sparkSession.createDataFrame(files.append_column("_start", first_rows))
     number = F.col("_start") + F.col("_index") + (after + 1)
     return placed.join(F.broadcast(starts), "_file").select(*saved.columns, number.alias(name))
 

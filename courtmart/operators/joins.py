@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.session import parallelism
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,8 +28,8 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def salted_join(probes: DataFrame, entries: DataFrame, key: str, slice_size: int = 512) -> DataFrame:
-    """A many-to-many inner join whose crowded keys are shared among tasks.
+def salted_join(probes: DataFrame, entries: DataFrame, key: str, tasks: int, slice_size: int = 512) -> DataFrame:
+    """A many-to-many inner join whose crowded keys are shared among a fixed number of `tasks`.
 
     Such a key can be small in bytes and still yield most of the output, which adaptive execution cannot see. Its
     entries are therefore cut into slices of about `slice_size`, and each probe visits every slice.
@@ -39,7 +38,6 @@ def salted_join(probes: DataFrame, entries: DataFrame, key: str, slice_size: int
     slices = F.coalesce("_slices", F.lit(1))
     sliced = lookup(entries, crowded, [key]).withColumn("_slice", F.pmod(F.xxhash64(*entries.columns), slices))
     visits = lookup(probes, crowded, [key]).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    tasks = parallelism(probes.sparkSession)
     sliced, visits = (side.drop("_slices").repartition(tasks, key, "_slice") for side in (sliced, visits))
     # Spark's size estimates ignore how far a side was exploded, so it must not be left to choose a broadcast.
     return visits.join(sliced.hint("merge"), [key, "_slice"]).drop("_slice")

@@ -16,7 +16,6 @@ from pyspark.sql.types import DataType, StructField, StructType
 from courtmart.functions import urls
 from courtmart.operators.winners import last_per_key
 from courtmart.pages import markup
-from courtmart.session import parallelism
 
 # The readers travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -44,13 +43,13 @@ def current_urls(fetches: DataFrame) -> DataFrame:
 
 def spread(pages: DataFrame) -> DataFrame:
     """Deal pages out evenly by id, whatever their site or url, since reading one costs far more than moving it."""
-    return pages.repartition(parallelism(pages.sparkSession), "page_id")
+    return pages.repartition("page_id")
 
 
 def pages_with_ids(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add `url` and `html` to rows with distinct values of `page_id`. The markup is shuffled exactly once."""
+    """Add `url` and `html` to rows with distinct values of `page_id`. The join's one shuffle also spreads them."""
     # The hint keeps the pages from being sorted, or from being broadcast because they compress so well.
-    return spread(fetches.select("page_id", "url", "html")).join(chosen.hint("shuffle_hash"), "page_id")
+    return fetches.select("page_id", "url", "html").join(chosen.hint("shuffle_hash"), "page_id")
 
 
 def current_pages(fetches: DataFrame, *kinds: urls.PageKind, only: DataFrame | None = None) -> DataFrame:

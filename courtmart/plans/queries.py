@@ -51,7 +51,7 @@ def _staging_with_schedule(landed: Landed) -> Staging:
 def _stored_clean(name: str, staged: DataFrame) -> DataFrame:
     area = Area.empty(staged.sparkSession)
     Transform(area).load(name, staged)
-    return area.read(name).drop("site", "loaded_at", "page_id", "row_no", "marker_no", "unreadable")
+    return area.read(name).drop("site", "fetched_at", "loaded_at", "page_id", "row_no", "marker_no", "unreadable")
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -128,7 +128,7 @@ def warehouse_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the games of each league's latest usable feed, without exhibition games."""
-    return _staging_with_schedule(Landed(spark, data_dir)).area.read("schedule")
+    return _staging_with_schedule(Landed(spark, data_dir)).area.read("schedule").drop("fetched_at")
 
 
 def stage_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the match dimension: each game as the last load without repeats has it."""
     warehouse = Warehouse(Area.empty(spark))
     warehouse.load_matches(transform.clean_schedule(Landed(spark, data_dir).read("staged_schedule")))
-    return warehouse.read(schema.DIM_MATCH)
+    return warehouse.read(schema.DIM_MATCH).drop("fetched_at")
 
 
 def dim_player(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,11 +34,11 @@ def by_season(date: str) -> Callable[[], Column]:
 
 
 GAME_COLUMNS = "game_date date, home_team string, away_team string"
-VENUE_AND_TYPE_COLUMNS = "arena string, city string, arena_state string, game_type string"
 MARKER_COLUMNS = (
     "player_team string, player string, quarter_no int, time_remaining string, x string, y string, distance string, "
     "shot_value int, make_miss string"
 )
+_LISTING = "arena string, city string, arena_state string, game_type string, fetched_at timestamp_ntz"
 _ACTIONS = "home_action string, away_action string, home_score int, away_score int"
 _ARCHIVED = "row_id bigint, loaded_at timestamp_ntz"
 _PROFILE = (
@@ -47,7 +47,7 @@ _PROFILE = (
 )
 _MEASURES = "x_pos double, y_pos double, distance double, shot_value int, made boolean"
 
-STAGED_SCHEDULE = TableSpec("schedule", f"site string, feed_id bigint, {GAME_COLUMNS}, {VENUE_AND_TYPE_COLUMNS}")
+STAGED_SCHEDULE = TableSpec("schedule", f"site string, feed_id bigint, {GAME_COLUMNS}, {_LISTING}")
 STAGED_TEAMS = TableSpec("teams", "line_no bigint, column1 string, column2 string, column3 string, column4 string")
 STAGED_ROSTERS = TableSpec(
     "rosters",
@@ -60,9 +60,7 @@ STAGED_PLAYS = TableSpec(
     f"page_id bigint, row_no int, {GAME_COLUMNS}, team string, quarter_no int, time_remaining string, {_ACTIONS}",
 )
 
-CLEAN_SCHEDULE = TableSpec(
-    "schedule", f"row_id bigint, site string, load_id bigint, {GAME_COLUMNS}, {VENUE_AND_TYPE_COLUMNS}"
-)
+CLEAN_SCHEDULE = TableSpec("schedule", f"row_id bigint, site string, load_id bigint, {GAME_COLUMNS}, {_LISTING}")
 CLEAN_TEAMS = TableSpec(
     "teams", "line_no bigint, team_name string, team_abv string, conference string, division string"
 )
@@ -93,7 +91,7 @@ DIM_TEAM = TableSpec(
 )
 DIM_MATCH = TableSpec(
     "dim_match",
-    f"{GAME_COLUMNS}, match_id bigint, {VENUE_AND_TYPE_COLUMNS}, first_load_id bigint, last_load_id bigint",
+    f"{GAME_COLUMNS}, match_id bigint, {_LISTING}, first_load_id bigint, last_load_id bigint",
     key=GAME,
     id_column="match_id",
     period=by_season("game_date"),

@@ -47,11 +47,12 @@ def accepted_loads(schedule: DataFrame, repeated: DataFrame) -> DataFrame:
     return lookup(schedule, repeated.select("load_id").distinct(), ["load_id"], "left_anti")
 
 
-def match_members(accepted: DataFrame) -> DataFrame:
-    """Each game as the last load has it, which is what applying the loads one by one would leave."""
-    first = F.min(F.struct("site", "load_id"))["load_id"].alias("first_load_id")
-    last = F.max(F.struct("site", F.col("load_id").alias("last_load_id"), *VENUE_AND_TYPE)).alias("last")
-    return accepted.groupBy(*GAME).agg(first, last).select(*GAME, "first_load_id", "last.*").drop("site")
+def match_members(accepted: DataFrame, applied_by: str = "site") -> DataFrame:
+    """Each game as it would stand after applying the loads one by one, in order of `applied_by` and then their id."""
+    load = F.struct(applied_by, "load_id")
+    listing = F.struct(F.col("load_id").alias("last_load_id"), *VENUE_AND_TYPE, "fetched_at")
+    first, last = F.min_by("load_id", load).alias("first_load_id"), F.max_by(listing, load).alias("last")
+    return accepted.groupBy(*GAME).agg(first, last).select(*GAME, "first_load_id", "last.*")
 
 
 def classified(shots: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ T = TypeVar("T")
 RECOMMENDED_SETTINGS = {
     # Split a join's oversized partitions even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Without this a stream leaves the checkpoints of every batch behind.
+    # A megabyte of shuffled, compressed HTML is seconds of parsing, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,11 +39,6 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks for work that is heavy for its size in bytes, which Spark would otherwise coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at the same time and return their results in order.
 

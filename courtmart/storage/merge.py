@@ -50,14 +50,12 @@ def insert_if_absent(
     Of several rows with one key, the first by `first_by` counts. `rules` must hold before anything is published;
     the default is the table's unique key.
     """
-    key = table.spec.key
-    candidates = rows.withColumn("_new", F.lit(True))
-    if not table.is_empty:
-        # Stored keys compete as rows that always come first, so one shuffle settles both kinds of repeat.
-        stored = _rivals(table, rows).select(*key, F.lit(False).alias("_new"))
-        candidates = candidates.unionByName(stored, allowMissingColumns=True)
+    key, check, stored = table.spec.key, _check(table, rules), _rivals(table, rows)
+    # Stored keys compete as rows that always come first, so one shuffle settles both kinds of repeat.
+    taken = stored.select(*key, F.lit(False).alias("_new"))
+    candidates = rows.withColumn("_new", F.lit(True)).unionByName(taken, allowMissingColumns=True)
     unseen = first_per_key(candidates, key, ["_new", *first_by]).where("_new")
-    inserted = table.append(_with_ids(table, unseen), check=_check(table, rules))
+    inserted = table.append(_with_ids(table, unseen), check=lambda written: check(written.unionByName(stored)))
     table.compact()
     return inserted
 
@@ -100,7 +98,7 @@ def upsert(
 
 def _rivals(table: Table, rows: DataFrame) -> DataFrame:
     """Stored rows that include all those with a key in `rows`, and as few others as is cheap."""
-    if table.spec.period is None:
+    if table.is_empty or table.spec.period is None:
         return table.read()
     count, periods = rows.agg(F.count("*"), F.collect_set(table.period())).first()
     stored = table.read(periods)

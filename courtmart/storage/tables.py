@@ -78,7 +78,8 @@ class Table:
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or only those of some periods."""
-        return self._scan(self._version, periods)
+        stored = self._version.folders.items()
+        return self._scan([folder for folder, period in stored if periods is None or period in periods])
 
     def period(self) -> Column:
         """The period that a row belongs to. The calendar bounds the number of periods."""
@@ -97,7 +98,7 @@ class Table:
     def append(self, rows: DataFrame, *, replacing: Collection[int] = (), check: Check | None = None) -> int:
         """Add rows, which take the place of the stored periods in `replacing`, and return the number written.
 
-        `check` is given the written periods as they would become, and refuses the change by raising.
+        `check` is given the rows as they were written, and refuses the change by raising.
         """
         kept = {folder: period for folder, period in self._version.folders.items() if period not in replacing}
         return self._publish(rows, _Version(last_id=self.last_id, folders=kept), bool(replacing), check)
@@ -119,19 +120,17 @@ class Table:
         try:
             count, last_id = self._write(rows, folder.path)
             written = self._written_folders(folder) if count else {}
-            version = _Version(
-                self._version.number + 1, self.spec.columns, max(kept.last_id, last_id), kept.folders | written
-            )
             if written and check is not None:
-                check(self._scan(version, set(written.values())))
+                check(self._scan(written))
         except Exception:
             folder.remove()
             raise
         if not written:
             folder.remove()
         if written or even_if_empty or self._version.number == 0:
-            name = f"{self.path}/_versions/{version.number:012d}.json"
-            filesystem.create_text(self.spark, name, json.dumps(asdict(version)))
+            number = self._version.number + 1
+            version = _Version(number, self.spec.columns, max(kept.last_id, last_id), kept.folders | written)
+            filesystem.create_text(self.spark, f"{self.path}/_versions/{number:012d}.json", json.dumps(asdict(version)))
             self._version = version
         return count
 
@@ -156,8 +155,7 @@ class Table:
         names = [name for name in filesystem.list_names(self.spark, folder.path) if name.startswith(_PERIOD)]
         return {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in names}
 
-    def _scan(self, version: _Version, periods: Collection[int] | None) -> DataFrame:
-        folders = [folder for folder, period in version.folders.items() if periods is None or period in periods]
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(1).select().limit(0), self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))

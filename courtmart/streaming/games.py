@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from courtmart.datasets.schedules import feed_games
 from courtmart.operators.joins import lookup
-from courtmart.operators.winners import last_per_key
 from courtmart.plans import star
-from courtmart.plans.schema import GAME, GAME_COLUMNS, VENUE_AND_TYPE_COLUMNS, by_month, by_season
+from courtmart.plans.schema import DIM_MATCH, GAME, GAME_COLUMNS, by_month, by_season
 from courtmart.plans.transform import clean_schedule
 from courtmart.reports.games import scored_plays
 from courtmart.scratch import Scratch
@@ -21,13 +20,6 @@ from courtmart.storage.merge import insert_if_absent, later, upsert
 from courtmart.storage.tables import TableSpec
 from courtmart.streaming.job import StreamJob
 
-MATCHES = TableSpec(
-    "live_matches",
-    f"{GAME_COLUMNS}, match_id bigint, {VENUE_AND_TYPE_COLUMNS}, last_feed_id bigint, fetched_at timestamp_ntz",
-    key=GAME,
-    id_column="match_id",
-    period=by_season("game_date"),
-)
 FEED_REJECTS = TableSpec(
     "live_matches_rejects",
     "feed_id bigint, site string, reason string, listing_no int, date_text string",
@@ -51,7 +43,7 @@ SCOREBOARD = TableSpec(
 
 @dataclass(frozen=True)
 class LiveMatches(StreamJob):
-    """A match dimension in which every game is as the latest download that lists it says, and keeps its id.
+    """Keeps each game in the warehouse's match dimension as the latest download that lists it says, with its id.
 
     A download that lists a game twice is refused as a whole.
     """
@@ -64,26 +56,23 @@ class LiveMatches(StreamJob):
     def merge(self, batch: DataFrame) -> None:
         with Scratch(self.area.spark) as scratch:
             feeds = scratch.save(parse_feeds(batch))
-            loads = feeds.select(F.col("feed_id").alias("load_id"), "site", "fetched_at")
             staged = feed_games(usable_feeds(feeds), self.team_names)
             games = clean_schedule(staged.withColumnRenamed("feed_id", "load_id"))
             refused = scratch.save(star.repeated_games(games).select("load_id").distinct())
-
-            version = ["fetched_at", "last_feed_id"]
-            accepted = star.accepted_loads(games, refused).join(loads, ["load_id", "site"])
-            latest = last_per_key(accepted.withColumnRenamed("load_id", "last_feed_id"), GAME, version)
-            refusals = loads.join(refused, "load_id").select(
-                F.col("load_id").alias("feed_id"), "site", F.lit("repeated_game").alias("reason")
-            )
+            matches = star.match_members(star.accepted_loads(games, refused), applied_by="fetched_at")
+            refusals = feeds.select("feed_id", "site", F.lit("repeated_game").alias("reason"))
+            refusals = refusals.join(refused.toDF("feed_id"), "feed_id")
             rejects = rejected_listings(feeds).unionByName(refusals, allowMissingColumns=True)
+            newer = later("fetched_at", "last_load_id")
             side_by_side(
                 self.area.spark,
-                lambda: upsert(self.area.table(MATCHES), latest, later(*version)),
+                lambda: upsert(self.area.table(DIM_MATCH), matches, newer, keep=["first_load_id"]),
                 lambda: insert_if_absent(self.area.table(FEED_REJECTS), rejects, rules=()),
             )
 
     def result(self) -> DataFrame:
-        return self.area.table(MATCHES).read().drop("fetched_at")
+        matches = self.area.table(DIM_MATCH).read()
+        return matches.drop("fetched_at", "first_load_id").withColumnRenamed("last_load_id", "last_feed_id")
 
 
 class Scoreboard(StreamJob):

@@ -125,7 +125,9 @@ class Page:
                 period = time[0] + "OT"
             if re.fullmatch(r"\d+-\d+", record["Score"] or ""):
                 period_no = int(period[0]) + 4 * (len(period) > 1) if period[0].isdigit() else None
-                found.append((row_no, period, period_no, time, cells[1], cells[5], *map(int, record["Score"].split("-"))))
+                found.append(
+                    (row_no, period, period_no, time, cells[1], cells[5], *map(int, record["Score"].split("-")))
+                )
         return found
 
     @cached_property
@@ -135,7 +137,9 @@ class Page:
 
 
 def position(style):
-    pixels = [number(piece.partition(":")[2].partition("px")[0].strip()) for piece in style.split(";")[:2] if "px" in piece]
+    pixels = [
+        number(piece.partition(":")[2].partition("px")[0].strip()) for piece in style.split(";")[:2] if "px" in piece
+    ]
     if len(pixels) < 2 or None in pixels:
         return None, None
     return f"{pixels[1] / 500 * 50!r:.4} ft", f"{pixels[0] / 472 * 47!r:.4} ft"
@@ -167,7 +171,9 @@ class Site:
         self.clubs = {code for (code,) in sql("SELECT team_code FROM team_names WHERE name_kind = 'current'")}
         self.catalog = sql("SELECT row_no, full_name FROM name_catalog")
         self.requests = sql("SELECT DISTINCT request_id, site, typed_name FROM name_requests")
-        self.sightings = sql("SELECT player, team FROM staged_rosters UNION SELECT player, player_team FROM staged_shots")
+        self.sightings = sql(
+            "SELECT player, team FROM staged_rosters UNION SELECT player, player_team FROM staged_shots"
+        )
         self.games = [(site, date, home, away) for site, _, date, home, away, *_ in schedule]
 
     def pages(self, *kinds):
@@ -190,7 +196,9 @@ class Site:
         for page in self.pages():
             nodes = [node for node in page.root.descendants(*needs) if needs[node.tag] <= node.attributes.keys()]
             for element_no, node in enumerate(nodes, start=1):
-                ids = (a.attributes["id"] for a in node.ancestors() if a.tag in ("div", "table") and "id" in a.attributes)
+                ids = (
+                    a.attributes["id"] for a in node.ancestors() if a.tag in ("div", "table") and "id" in a.attributes
+                )
                 attributes = map(node.attributes.get, ("href", "style", "tip"))
                 yield page.id, element_no, node.tag, next(ids, None), *attributes, node.text
 
@@ -239,7 +247,9 @@ class Site:
 
     def stream_shot_pages(self):
         for page in self.pages("shot_chart"):
-            yield from ((page.id, shot[0], page.url, page.date, *shot[1:]) for shot in page.shots if shot[3] is not None)
+            yield from (
+                (page.id, shot[0], page.url, page.date, *shot[1:]) for shot in page.shots if shot[3] is not None
+            )
 
     def play_by_play(self):
         return [(page.id, *play) for page in self.pages("plays") for play in page.plays]
@@ -251,7 +261,8 @@ class Site:
                 if re.fullmatch(r"box-[A-Z0-9]{3}-(\w+-basic|game-advanced)", table_id):
                     _, team, period, stat_type = table_id.upper().split("-")
                     team_page = self.page(page.site, f"/teams/{team}/{season}.html")
-                    yield page, team, season, period, stat_type, page.records(table_id), team_page.roster if team_page else []
+                    roster = team_page.roster if team_page else []
+                    yield page, team, season, period, stat_type, page.records(table_id), roster
 
     def box_scores(self):
         for page, team, _, period, stat_type, records, roster in self._boxes():
@@ -270,7 +281,9 @@ class Site:
         }
 
     def box_shot_reconciliation(self):
-        charts = {box.id: self.page(box.site, f"/boxscores/shot-chart/{box.parts['game']}.html") for box in self.pages("box")}
+        charts = {
+            box.id: self.page(box.site, f"/boxscores/shot-chart/{box.parts['game']}.html") for box in self.pages("box")
+        }
         counts = defaultdict(Counter)
         for page_id, team, period, stat_type, _, stat, _, player, text in self.box_scores():
             if charts[page_id] and (period, stat_type) == ("GAME", "BASIC") and player not in (None, "Team Totals"):
@@ -301,7 +314,9 @@ class Site:
             if stat_type == "TOTALS" and not career:
                 seasons[page_id, playoffs, row_no, site, slug, label][stat] = text
         for key, line in seasons.items():
-            counts = [whole((line.get(stat) or "").replace(",", "")) for stat in ("G", "MP", "FG", "FGA", "3P", "3PA", "PTS")]
+            counts = [
+                whole((line.get(stat) or "").replace(",", "")) for stat in ("G", "MP", "FG", "FGA", "3P", "3PA", "PTS")
+            ]
             yield *key, line.get("TEAM"), *counts[:4], number(line.get("FG%")), *counts[4:], line.get("AWARDS")
 
     def game_logs(self):
@@ -336,7 +351,9 @@ class Site:
         for page in self.pages("draft"):
             for row_no, record in page.records():
                 if not re.fullmatch(r"|Player|Round \d+", record["Player"] or ""):
-                    pick = (whole(record["Pk"]), record["Tm"], record["Player"], record["College"], whole(record["Yrs"]))
+                    pick = (
+                        whole(record["Pk"]), record["Tm"], record["Player"], record["College"], whole(record["Yrs"])
+                    )
                     for (group, stat), text in grouped_stats(page.table(), record):
                         yield page.id, row_no, f"{group}_{stat}", page.year, *pick, text
 
@@ -383,9 +400,15 @@ class Site:
             if season == 2020:
                 months = ["october-2019", *winter, "july", "august", "september", "october-2020"]
             rows = []
-            for page in filter(None, (self.page(site, f"/leagues/PRO_{season}_games-{month}.html") for month in months)):
+            for page in filter(
+                None, (self.page(site, f"/leagues/PRO_{season}_games-{month}.html") for month in months)
+            ):
                 for _, record in page.records("schedule"):
-                    row = [text for header, text in record.items() if not re.search("Unnamed|Notes|Start|Attend|Arena", header)]
+                    row = [
+                        text
+                        for header, text in record.items()
+                        if not re.search("Unnamed|Notes|Start|Attend|Arena", header)
+                    ]
                     repeated = any((row[0], row[1], row[3]) == (seen[0], seen[1], seen[3]) for seen in rows)
                     if len(row) == 5 and not (season == 1953 and repeated):
                         rows.append(row)
@@ -416,7 +439,11 @@ class Site:
     def all_star_absentees(self):
         for page, sides in self._all_star_games():
             players = {(side, names.fold(record["Starters"])) for side, records in sides for record in records}
-            notes = [d for d in page.root.descendants("div") if d.parent.is_a("li") and d.parent.parent.is_a("ul", "page_index")]
+            notes = [
+                d
+                for d in page.root.descendants("div")
+                if d.parent.is_a("li") and d.parent.parent.is_a("ul", "page_index")
+            ]
             for note in notes[:1]:
                 links = [names.fold(link.text) for link in note.descendants("a") if link.parent is note]
                 noted = [piece.partition(")")[0] for piece in note.text.split("(")[1:]]
@@ -561,7 +588,8 @@ class Site:
         for game in self.games:
             page = self._game_page(game, "pbp")
             for row_no, _, period_no, time, home_action, *rest in page.plays if page else ():
-                yield page.id, row_no, *game[1:], game[2] if home_action else game[3], period_no, time, home_action, *rest
+                team = game[2] if home_action else game[3]
+                yield page.id, row_no, *game[1:], team, period_no, time, home_action, *rest
 
     def stage_rosters(self):
         return [(*row[:3], *row[4:]) for row in self.rosters() if row[3] == 2025 and row[2] in self.clubs]

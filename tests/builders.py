@@ -29,11 +29,14 @@ def table(table_id: str, headers: Sequence[str], *rows: Sequence[object], groups
 
 def roster(*players: str) -> str:
     headers = ["No.", "Player", "Pos", "Ht", "Wt", "Birth Date", "", "Exp", "College"]
-    return table("roster", headers, *(["00", name, "C", "6-7", 215, "March 3, 1998", "xa", "R", ""] for name in players))
+    return table(
+        "roster", headers, *(["00", name, "C", "6-7", 215, "March 3, 1998", "xa", "R", ""] for name in players)
+    )
 
 
 def marker(player: str, clock: str = "11:39.0", period: str = "1st quarter") -> str:
-    return f'<div style="top:50px;left:240px;" tip="{period}, {clock} remaining<br>{player} made 2-pointer from 1 ft"></div>'
+    tip = f"{period}, {clock} remaining<br>{player} made 2-pointer from 1 ft"
+    return f'<div style="top:50px;left:240px;" tip="{tip}"></div>'
 
 
 def chart(**markers_by_team: Iterable[str]) -> str:

@@ -13,11 +13,11 @@ from courtmart.sources.landed import SCHEMAS
 
 NEVER_NULL = {"fetched_at", "loaded_at", "load_id", "name_kind", "team_code"}
 REPEATED_WITH_THEIR_ID = {"name_requests", "staged_plays"}
-ODD_TEXTS = ["", " ", "NaN", "No Data", "nan", "-0.0 ft", "1e9", "59.5", "0:59.5", "R", "İß Σ", "𝒜l 김", 'a;"b', "x" * 300]
-ODD_CELLS = [
-    "", "&nbsp;", "Career", "Reserves", "Totals", "Opponent", "Playoffs", "Rk", "Player", "Team", "Value", "2nd OT", "OT",
-    "@", "1,234", "3.0", "NaN", "99999999999", "7-5", "Ž", "Round 3", "(", "Out () -", "2025-02-30", "Tm", "FG",
-]
+ODD_TEXTS = ["", " ", "NaN", "No Data", "nan", "-0.0 ft", "1e9", "59.5", "0:59.5", "R", "İß Σ", "𝒜l 김", 'a;"b']
+ODD_TEXTS += ["x" * 300]
+ODD_CELLS = ["", "&nbsp;", "Career", "Reserves", "Totals", "Opponent", "Playoffs", "Rk", "Player", "Team", "Value"]
+ODD_CELLS += ["2nd OT", "OT", "@", "1,234", "3.0", "NaN", "99999999999", "7-5", "Ž", "Round 3", "(", "Out () -"]
+ODD_CELLS += ["2025-02-30", "Tm", "FG"]
 
 
 def _damaged_markup(html: str, draw: random.Random) -> str:

@@ -47,7 +47,9 @@ class Sample:
 def arrow_table(columns: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave null columns out."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def land(file: Path, table: str, rows: Iterable[tuple | dict]) -> Path:

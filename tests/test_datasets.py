@@ -61,7 +61,9 @@ def test_an_unknown_format_is_an_error(site, dataset):
 def test_only_markers_on_a_court_are_shots(site):
     nested = f"<div id='layer'>{marker('Deep Down')}</div>"
     page = marker("Before") + chart(AAA=[nested, marker("Late", period="1st overtime")], BBB=[]) + marker("After")
-    extract = charts.shot_charts(site({f"/boxscores/shot-chart/20250104{n}.html": p for n, p in [("0AAA", page), ("0BBB", "")]}))
+    extract = charts.shot_charts(
+        site({f"/boxscores/shot-chart/20250104{n}.html": p for n, p in [("0AAA", page), ("0BBB", "")]})
+    )
     assert_same_rows(
         extract.rows.select("marker_no", "player_team", "player", "x"),
         [(1, "AAA", "Deep Down", "24.0 ft"), (2, "AAA", None, "24.0 ft")],
@@ -76,7 +78,9 @@ def test_periods_carry_down_within_a_page_only(site):
     headers = ["Time", "Home", "", "Score", "", "Away"]
     pages = site(
         {
-            "/boxscores/pbp/202501040AAA.html": table("pbp", headers, score("2-0"), ["2nd Q"], headers, score("4-1"), ["2nd OT"], score("9-8")),
+            "/boxscores/pbp/202501040AAA.html": table(
+                "pbp", headers, score("2-0"), ["2nd Q"], headers, score("4-1"), ["2nd OT"], score("9-8")
+            ),
             "/boxscores/pbp/202501040BBB.html": table("pbp", headers, score("0-3"), score("3-x")),
         }
     )
@@ -92,7 +96,9 @@ def test_box_scores_drop_one_divider_and_use_that_seasons_roster(site):
     box = ["Starters", "FG"], ["Ivo Marić", 3], ["Reserves", "FG"], ["Reserves", 1]
     pages = site(
         {
-            "/boxscores/202410220AAA.html": "".join(table(f"box-AAA-{part}", *box) for part in ("game-basic", "q1-basic", "q1-advanced")),
+            "/boxscores/202410220AAA.html": "".join(
+                table(f"box-AAA-{part}", *box) for part in ("game-basic", "q1-basic", "q1-advanced")
+            ),
             "/teams/AAA/2024.html": roster("Ivo Marić Sr."),
             "/teams/AAA/2025.html": roster("Ivo Maric"),
         }
@@ -120,7 +126,9 @@ def test_the_career_row_and_the_next_one_are_dropped(site):
 
 def test_split_labels_fill_down_before_header_rows_are_dropped(site):
     headers, groups = ["Split", "Value", "MP", "MP", "MP"], ["", "", "Totals", "Per Game", "Per Game"]
-    rows = [["", "First", 1, 2, 0], ["Place", "Total", 0, 0, 0], ["", "Home", 3, 4, 0], headers, ["", "Odd", 5, 6, 0], []]
+    rows = [
+        ["", "First", 1, 2, 0], ["Place", "Total", 0, 0, 0], ["", "Home", 3, 4, 0], headers, ["", "Odd", 5, 6, 0], []
+    ]
     pages = site({"/players/m/mariciv01/splits/2025": table("splits", headers, *rows, groups=groups)})
     assert_same_rows(
         players.player_splits(pages, ["PER_GAME"]).rows.select("split_name", "split_value", "stat", "stat_text"),
@@ -195,7 +203,8 @@ def test_absent_all_stars_join_their_side_with_that_seasons_team(spark, site):
         return f"<div class='section_heading'><h2>{name}</h2></div>" + table(name, ["Starters", "Tm", "MP"], *rows)
 
     note = "<a>Zoe Quill</a> (Dawn), <a>Ivo Marić</a> (Dusk), <a>Al Bo</a> (Noon), <a>Al Bo</a> (Dawn), <a>No Side</a>"
-    game = side("Line", "") + side("Dawn", "Zoë Quill") + side("Dusk", "Al Bo") + f"<ul class='page_index'><li><div>{note}</ul>"
+    game = side("Line", "") + side("Dawn", "Zoë Quill") + side("Dusk", "Al Bo")
+    game += f"<ul class='page_index'><li><div>{note}</ul>"
     career = table("per_game", ["Season", "Tm"], ["2023-24", "CCC"], ["2024-25", "TOT"], ["2024-25", "BBB"], ["Career"])
     pages = {
         "/allstar/PRO_2025.html": game,

@@ -47,7 +47,9 @@ def test_numbers_in_cells(check):
 def test_clock_is_exact_and_whole_seconds_go_up_at_a_half(check):
     exact = {"11:39": Decimal("699.0"), "11:39.0": Decimal("699.0"), "0:04.5": Decimal("4.5")}
     check(clock.game_clock, exact | dict.fromkeys(["1:60", "100:00", "1:5", "1:05.25", " 1:05", "1:05\n", "--", None]))
-    check(lambda value: clock.whole_seconds(clock.game_clock(value)), {"0:04.5": 5, "0:04.4": 4, "0:59.5": 60, "": None})
+    check(
+        lambda value: clock.whole_seconds(clock.game_clock(value)), {"0:04.5": 5, "0:04.4": 4, "0:59.5": 60, "": None}
+    )
 
 
 def test_periods(check):
@@ -127,7 +129,9 @@ def test_tooltips(check):
         "1st quarter, 11:39.0 remaining<br>Ivo Marić made 3-pointer from 24 ft<br>tied": (
             1, "11:39.0", "Ivo Marić", "MAKE", 3, "24 ft",
         ),
-        "4th quarter, 0:01 remaining<br>Al made Up missed 2-pointer from  ft": (4, "0:01", "Al made Up", "MISS", 2, " ft"),
+        "4th quarter, 0:01 remaining<br>Al made Up missed 2-pointer from  ft": (
+            4, "0:01", "Al made Up", "MISS", 2, " ft"
+        ),
         "1st overtime, 1:00.0 remaining<br>Ivo Marić made 3-pointer from 24 ft": unread,
         " 1st quarter, 1:00.0 remaining<br>Ivo Marić made 3-pointer from 24 ft": unread,
         "": unread,

@@ -42,7 +42,9 @@ def landed(spark, tmp_path_factory) -> Landed:
         "/boxscores/?month=1&year=2025&day=4": day_index(*(f"/boxscores/202501040{c * 3}.html" for c in "ACE")),
         "/boxscores/shot-chart/202501040AAA.html": chart(AAA=home_markers, BBB=[marker("Cy Du", "0:04.5")]),
         "/boxscores/shot-chart/202501040CCC.html": chart(CCC=[marker("Al Bo")]),
-        "/boxscores/pbp/202501040AAA.html": table("pbp", ["Time", "A", "", "Score"], ["11:39.0", "Al Bo scores", "", "2-0"]),
+        "/boxscores/pbp/202501040AAA.html": table(
+            "pbp", ["Time", "A", "", "Score"], ["11:39.0", "Al Bo scores", "", "2-0"]
+        ),
         "/teams/AAA/2025.html": roster("Al Bo"),
         "/teams/BBB/2025.html": roster("Cy Du", "Al Bo"),
         "/teams/CCC/2025.html": "<p>Try again later",
@@ -52,7 +54,9 @@ def landed(spark, tmp_path_factory) -> Landed:
         "site_pages": fetches(pages),
         "schedule_feeds": [(1, SITE, at(0), feed(*(listing(*pair) for pair in pairs))), (2, SITE, at(1), "{")],
         "team_names": team_names("AAA", "BBB", "CCC", "DDD", "EEE"),
-        "team_lines": enumerate(["Club A;AAA;East;Coast", "Club B;BBB;West;Hills", "Later A;AAA;;", "Select;;;", "bad"]),
+        "team_lines": enumerate(
+            ["Club A;AAA;East;Coast", "Club B;BBB;West;Hills", "Later A;AAA;;", "Select;;;", "bad"]
+        ),
     }
     for name, rows in inputs.items():
         land(folder / f"{name}.parquet", name, rows)
@@ -79,7 +83,9 @@ def test_everything_that_is_skipped_is_kept_with_its_reason(mart):
         "shots_rejects": ["unread_tip"],
         "plays_rejects": ["no_link", "no_page", "no_page", "unknown_team"],
     }
-    assert {name: [row[0] for row in rows_of(mart.staging.area.read(name).select("reason"))] for name in expected} == expected
+    assert {
+        name: [row[0] for row in rows_of(mart.staging.area.read(name).select("reason"))] for name in expected
+    } == expected
     assert_same_rows(mart.warehouse.area.read("dim_team_rejects").select("team_name"), [("Select",)])
     assert_same_rows(mart.warehouse.area.read("unmatched_shots").select("player", "no_player"), [("No Roster", True)])
 
@@ -111,7 +117,9 @@ def test_a_second_run_changes_nothing(mart, landed):
 def test_export_reads_back_equal_and_a_failed_one_leaves_the_published_tables(spark, mart):
     with configured_database(spark) as database:
         report = export_star(mart.warehouse, database)
-        assert_same_rows(report, [(name, len(rows), len(rows), True) for name, rows in contents(mart.warehouse).items()])
+        assert_same_rows(
+            report, [(name, len(rows), len(rows), True) for name, rows in contents(mart.warehouse).items()]
+        )
         assert_same_rows(database.read("dim_player", "player_id"), mart.warehouse.read(schema.DIM_PLAYER))
 
     with configured_database(spark) as database:
@@ -138,7 +146,9 @@ def test_a_game_listed_twice_is_staged_twice_and_a_cap_keeps_the_first_games(spa
 
 
 def test_cleaned_tables_restart_their_ids_record_unreadable_values_and_outlast_empty_input(spark, area):
-    deliveries = [[shot(1), shot(2), shot(3)], [shot(8, x="nan", y=None, time_remaining="--")], [shot(9, quarter_no=None)]]
+    deliveries = [
+        [shot(1), shot(2), shot(3)], [shot(8, x="nan", y=None, time_remaining="--")], [shot(9, quarter_no=None)]
+    ]
     written = [Transform(area).load("shots", frame(spark, "staged_shots", rows)) for rows in deliveries]
     assert written == [3, 1, 0]
     assert_same_rows(area.read("shots").select("row_id", "shot_id", "unreadable"), [(8, 1, "x_pos=nan; clock=--")])
@@ -169,7 +179,7 @@ def test_a_later_load_that_is_stopped_and_restarted_keeps_ids_and_lets_unmatched
 
     after = contents(warehouse)
     assert all(set(before[name]) <= set(after[name]) for name in before if name != "dim_match")
-    assert after["dim_match"] == [(*before["dim_match"][0][:4], *["No Data"] * 4, 1, 2)]
+    assert after["dim_match"] == [(*before["dim_match"][0][:4], *["No Data"] * 4, None, 1, 2)]
     assert_same_rows(area.read("refused_loads").select("load_id", "listings"), [(3, 2)])
     assert_same_rows(warehouse.star().shots.select("row_id", "made"), [(5, True), (6, True)])
     assert_same_rows(warehouse.summary().where("table_name = 'fact_shots'"), [("fact_shots", 2, 2, 2)])

@@ -26,7 +26,9 @@ def test_spans_fill_every_position_and_short_rows_are_padded():
 
 
 def test_headers_become_unique_and_keep_their_groups():
-    table = only_table("<table><thead><tr><th><th colspan=4>G<tr><th><th>FG<th>FG<th>FG.1<th>FG<tbody><tr><td>1</table>")
+    table = only_table(
+        "<table><thead><tr><th><th colspan=4>G<tr><th><th>FG<th>FG<th>FG.1<th>FG<tbody><tr><td>1</table>"
+    )
     assert table["header_groups"] == [None, "G", "G", "G", "G"]
     assert table["labels"] == [None, "FG", "FG", "FG.1", "FG"]
     assert table["headers"] == ["Unnamed: 0", "FG", "FG.1", "FG.1.1", "FG.2"]
@@ -66,7 +68,9 @@ def test_elements_know_their_extent_and_parent():
 
 
 def test_omitted_end_tags_are_implied():
-    assert texts("<table><tr><td><a href=1>one<td><a href=2>two<a href=3>three</table>four", "a") == ["one", "two", "three"]
+    assert texts(
+        "<table><tr><td><a href=1>one<td><a href=2>two<a href=3>three</table>four", "a"
+    ) == ["one", "two", "three"]
     assert texts("<ul><li>one<li>two</ul>", "li") == ["one", "two"]
 
 

@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, frame
 
 
 def page_index(spark, headings: dict[str, str | None]):
-    pages = {path: f"<span>Menu</span><h1><span>{name}</span></h1>" if name else "<h1>" for path, name in headings.items()}
+    pages = {
+        path: f"<span>Menu</span><h1><span>{name}</span></h1>" if name else "<h1>" for path, name in headings.items()
+    }
     return player_page_index(frame(spark, "site_pages", fetches(pages)))
 
 
@@ -84,7 +86,9 @@ def test_a_game_takes_the_first_box_link_of_either_team_in_a_summary(spark):
         (SITE, DAY, "aaa", "CCC", None),
         ("elsewhere", DAY, "AAA", "BBB", None),
     ]
-    games = frame(spark, "site string, game_date date, home_team string, away_team string", [row[:4] for row in expected])
+    games = frame(
+        spark, "site string, game_date date, home_team string, away_team string", [row[:4] for row in expected]
+    )
     assert_same_rows(with_game_path(games, pages), expected)
 
 
@@ -101,7 +105,9 @@ def test_spelling_clusters_equal_those_from_comparing_all_pairs(spark):
 
 def test_a_spelling_is_suggested_only_if_one_teammate_fits(spark):
     rosters = frame(spark, "player string, team string", [("Ivo Maric", "AAA"), ("Al Bora", "AAA"), ("Al Bore", "AAA")])
-    shooters = [("Ivo Marić", "AAA"), ("Ivo Marić", "AAA"), ("Ivo Marić", "BBB"), ("Al Bor", "AAA"), ("Ivo Maric", "AAA")]
+    shooters = [
+        ("Ivo Marić", "AAA"), ("Ivo Marić", "AAA"), ("Ivo Marić", "BBB"), ("Al Bor", "AAA"), ("Ivo Maric", "AAA")
+    ]
     assert_same_rows(
         suggested_spellings(rosters, frame(spark, "player string, player_team string", shooters)),
         [("Ivo Marić", "AAA", 2, "Ivo Maric"), ("Ivo Marić", "BBB", 1, None), ("Al Bor", "AAA", 1, None)],

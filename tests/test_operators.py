@@ -65,8 +65,14 @@ def test_runs_do_not_depend_on_the_blocks(steps, series):
 @pytest.mark.parametrize("block_size", [1, 16])
 def test_trailing_sums_reach_into_the_previous_block(steps, series, block_size):
     assert_same_rows(
-        trailing_sums(steps, ["key"], "step", 10, block_size=block_size, recent=F.col("value")).select("key", "step", "recent"),
-        [(key, at, sum(values[max(0, at - 9) : at + 1])) for key, values in series.items() for at in range(len(values))],
+        trailing_sums(
+            steps, ["key"], "step", 10, block_size=block_size, recent=F.col("value")
+        ).select("key", "step", "recent"),
+        [
+            (key, at, sum(values[max(0, at - 9) : at + 1]))
+            for key, values in series.items()
+            for at in range(len(values))
+        ],
     )
 
 
@@ -89,7 +95,7 @@ def test_keyed_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
 def test_salted_join_finds_each_pair_once_and_spreads_a_crowded_key(spark):
     probes = frame(spark, "key int, probe int", [(0, at) for at in range(20)] + [(1, 0), (2, 0), (None, 0)])
     entries = frame(spark, "key int, entry int", [(0, at % 150) for at in range(200)] + [(1, 0), (3, 0), (None, 0)])
-    joined = salted_join(probes, entries, "key", slice_size=10)
+    joined = salted_join(probes, entries, "key", tasks=8, slice_size=10)
     assert_same_rows(joined, probes.join(entries, "key"))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20 * 200 / 2
 
@@ -125,4 +131,6 @@ def test_nearest_entries_miss_nothing(spark, max_edits):
         max_edits,
     )
     assert {edits for edits, _ in best.values()} >= set(range(6))
-    assert_same_rows(found.select("text", "edits", "rank"), [(text, *hit) for text, hit in best.items() if hit[0] <= max_edits])
+    assert_same_rows(
+        found.select("text", "edits", "rank"), [(text, *hit) for text, hit in best.items() if hit[0] <= max_edits]
+    )

@@ -21,17 +21,18 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @pytest.fixture(scope="module")
 def skewed(small, tmp_path_factory) -> Sample:
-    """The small tables, with a third of the shots and plays moved to one game and a third of the shots to one player."""
+    """The small tables, with a third of the shots and plays in one game, and a third of the shots by one player."""
     folder = tmp_path_factory.mktemp("skewed")
     ((day, home, away),) = small.sql("SELECT game_date, home_team, away_team FROM staged_plays ORDER BY ALL LIMIT 1")
-    in_one_game = (
-        f"if(row_id % 3 = 0, DATE '{day}', game_date) AS game_date, if(row_id % 3 = 0, '{home}', home_team) AS home_team, "
-        f"if(row_id % 3 = 0, '{away}', away_team) AS away_team"
-    )
-    changes = {"staged_plays": in_one_game, "staged_shots": f"{in_one_game}, if(row_id % 9 < 3, 'Al Bo', player) AS player"}
+    game = {"game_date": f"DATE '{day}'", "home_team": f"'{home}'", "away_team": f"'{away}'"}
+    in_one_game = ", ".join(f"if(row_id % 3 = 0, {value}, {column}) AS {column}" for column, value in game.items())
+    by_one_player = "if(row_id % 9 < 3, 'Al Bo', player) AS player"
+    changes = {"staged_plays": in_one_game, "staged_shots": f"{in_one_game}, {by_one_player}"}
     for file in small.folder.glob("*.parquet"):
         if file.stem in changes:
-            small.database.sql(f"COPY (SELECT * REPLACE ({changes[file.stem]}) FROM {file.stem}) TO '{folder / file.name}'")
+            small.database.sql(
+                f"COPY (SELECT * REPLACE ({changes[file.stem]}) FROM {file.stem}) TO '{folder / file.name}'"
+            )
         else:
             (folder / file.name).symlink_to(file)
     return Sample(folder)
@@ -84,7 +85,9 @@ def test_a_hot_key_of_a_lookup_is_split(spark, settings):
         }
     )
     rows = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 1000)"))
-    assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.sum("id")))
+    assert "skew=true" in final_plan(
+        lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.sum("id"))
+    )
 
 
 def test_a_page_dataset_filters_in_the_scan_parses_once_and_does_not_shuffle_afterwards(spark, small, settings):

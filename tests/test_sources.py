@@ -62,7 +62,9 @@ def test_team_lines_need_exactly_four_well_quoted_fields(spark):
 def test_current_page_is_the_latest_successful_fetch(spark):
     url = f"https://{SITE}/teams/AAA/2025.html"
     copies = [(1, url, at(1), 200, "a"), (2, url, at(1), 200, ""), (3, url, at(0), 200, "older")]
-    failures = [(4, url, at(2), 500, "x"), (5, url, at(2), None, "x"), (6, url, at(2), 200, None), (7, "gone", at(2), 404, "")]
+    failures = [
+        (4, url, at(2), 500, "x"), (5, url, at(2), None, "x"), (6, url, at(2), 200, None), (7, "gone", at(2), 404, "")
+    ]
     assert_same_rows(
         page_keys(frame(spark, "site_pages", copies + failures)), [(2, url, SITE, "team", "AAA", 2025, None, None)]
     )

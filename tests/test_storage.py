@@ -21,7 +21,9 @@ from tests.support import assert_same_rows, frame
 
 JANUARY, MARCH = date(2025, 1, 9), date(2025, 3, 9)
 PLAIN = TableSpec("plain", "name string, size bigint")
-DATED = TableSpec("dated", "day date, name string, id bigint, note string, version int", ("day", "name"), "id", by_month("day"))
+DATED = TableSpec(
+    "dated", "day date, name string, id bigint, note string, version int", ("day", "name"), "id", by_month("day")
+)
 
 
 @pytest.fixture
@@ -84,16 +86,22 @@ def test_insert_keeps_stored_rows_and_takes_the_first_of_new_ones(area, dated, a
     table = area.table(DATED)
     insert_if_absent(table, dated((JANUARY, "a", "old", 5)))
     before = ids(table)
-    batch = dated((JANUARY, "a", "new", 1), (MARCH, "b", "second", 2), (MARCH, "b", "first", 1), (None, None, "null", 1))
+    batch = dated(
+        (JANUARY, "a", "new", 1), (MARCH, "b", "second", 2), (MARCH, "b", "first", 1), (None, None, "null", 1)
+    )
     assert [insert_if_absent(area.table(DATED), batch, first_by=["version"]) for _ in range(2)] == [2, 0]
     assert_same_rows(area.read("dated").select("note"), [("old",), ("first",), ("null",)])
     after = ids(area.table(DATED))
-    assert before.items() <= after.items() and min(after.values()) == before[JANUARY, "a"] and len({*after.values()}) == 3
+    assert before.items() <= after.items()
+    assert min(after.values()) == before[JANUARY, "a"] and len({*after.values()}) == 3
 
 
 def test_upsert_overwrites_with_nulls_keeps_ids_and_rewrites_only_changed_periods(area, dated, any_batch_size):
     table = area.table(DATED)
-    upsert(table, dated((JANUARY, "a", "old", 1), (JANUARY, "b", "stays", 1), (MARCH, "c", "same", 1), (None, "d", "old", 1)))
+    upsert(
+        table,
+        dated((JANUARY, "a", "old", 1), (JANUARY, "b", "stays", 1), (MARCH, "c", "same", 1), (None, "d", "old", 1)),
+    )
     before, march_files = ids(table), set(table.read([202503]).inputFiles())
     batch = dated((JANUARY, "a", None, 2), (MARCH, "c", "same", 2), (MARCH, "e", "new", 2), (None, "d", "new", 2))
     assert upsert(table, batch, keep=["version"]) == 1

@@ -96,10 +96,16 @@ def test_matches_keep_their_ids_and_ignore_older_and_refused_feeds(spark, area):
     job = LiveMatches(area, frame(spark, "team_names", team_names("AAA", "BBB")))
 
     def merged(*downloads):
-        rows = [(n, SITE, at(n), feed(*(listing("aaa", "bbb", arenaName=arena) for arena in arenas))) for n, arenas in downloads]
+        rows = [
+            (n, SITE, at(n), feed(*(listing("aaa", "bbb", arenaName=arena) for arena in arenas)))
+            for n, arenas in downloads
+        ]
         job.merge(frame(spark, "schedule_feeds", rows))
         return job.result().select("match_id", "arena", "last_feed_id").collect()
 
     ((match_id, _, _),) = merged((2, ["First"]))
-    assert merged((3, ["Moved"])) == merged((1, ["Older"]), (4, ["Twice", "Twice"]), (5, [])) == [(match_id, "Moved", 3)]
-    assert_same_rows(area.read("live_matches_rejects").select("feed_id", "reason"), [(4, "repeated_game"), (5, "no_games")])
+    assert merged((3, ["Moved"])) == [(match_id, "Moved", 3)]
+    assert merged((1, ["Older"]), (4, ["Twice", "Twice"]), (5, [])) == [(match_id, "Moved", 3)]
+    assert_same_rows(
+        area.read("live_matches_rejects").select("feed_id", "reason"), [(4, "repeated_game"), (5, "no_games")]
+    )
