@@ -20,7 +20,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     # The JVM prints all paths at once, as `{a,b}`, because fetching them one by one costs several calls each.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{filesystem.makeQualified(location)}/")[1:])
+    entries = f",{listing[1:-1]}".split(f",{filesystem.getUri().getScheme()}:/")[1:]
+    if len(entries) != len(paths):
+        raise OSError(f"cannot tell the entries of {folder} apart")
+    return sorted(entry.rpartition("/")[2] for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

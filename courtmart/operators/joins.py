@@ -1,7 +1,4 @@
-"""Joins that stay balanced when one key is very common.
-
-None of them asks for a broadcast. Spark chooses one when a side's size allows it, and shuffles otherwise.
-"""
+"""Joins that stay balanced when one key is very common."""
 
 from __future__ import annotations
 
@@ -10,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtmart.scratch import checkpointed
+
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a table that was just reduced to one row per key.
+    """Join `rows` to a table that was just reduced to one row per key. Spark broadcasts it only if it is small.
 
     Adaptive execution splits the partition of a hot key only if both sides come straight from a shuffle. A table
     grouped by the same keys would be joined where it lies, so its partitioning is given up first.
@@ -29,15 +29,18 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(probes: DataFrame, entries: DataFrame, key: str, tasks: int, slice_size: int = 512) -> DataFrame:
-    """A many-to-many inner join whose crowded keys are shared among a fixed number of `tasks`.
+    """A many-to-many inner join on a hash `key`, whose crowded values are shared among a fixed number of `tasks`.
 
     Such a key can be small in bytes and still yield most of the output, which adaptive execution cannot see. Its
     entries are therefore cut into slices of about `slice_size`, and each probe visits every slice.
     """
-    crowded = entries.groupBy(key).agg(F.ceil(F.count("*") / slice_size).alias("_slices")).where("_slices > 1")
+    sizes = entries.groupBy(key).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
+    crowded = checkpointed(sizes.where("_slices > 1"))
+    if crowded.count() <= _MAX_BROADCAST_KEYS:
+        crowded = F.broadcast(crowded)
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = lookup(entries, crowded, [key]).withColumn("_slice", F.pmod(F.xxhash64(*entries.columns), slices))
-    visits = lookup(probes, crowded, [key]).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    sliced = entries.join(crowded, key, "left").withColumn("_slice", F.pmod(F.xxhash64(*entries.columns), slices))
+    visits = probes.join(crowded, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     sliced, visits = (side.drop("_slices").repartition(tasks, key, "_slice") for side in (sliced, visits))
     # Spark's size estimates ignore how far a side was exploded, so it must not be left to choose a broadcast.
     return visits.join(sliced.hint("merge"), [key, "_slice"]).drop("_slice")

@@ -83,7 +83,7 @@ class Mart:
         ]
         for line in lines:
             log.info("%(layer)s.%(table_name)s: read %(rows_read)d, inserted %(rows_inserted)d", line)
-        self.area.keep(RUN_REPORT, self.area.spark.createDataFrame(pa.Table.from_pylist(lines)))
+        self.area.keep(RUN_REPORT, self.area.spark.createDataFrame(pa.Table.from_pylist(lines)).coalesce(1))
         return self.area.read(RUN_REPORT)
 
     def _counted(self, layer: Transform | Warehouse, offered: Layer) -> list[LoadCount]:

@@ -12,14 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from courtmart.filesystem import OwnFolder
-from courtmart.session import runs_in_one_process
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-process session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir() or _temporary_folder(spark)
@@ -29,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(spark: SparkSession) -> str:
-    if not runs_in_one_process(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="courtmart-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

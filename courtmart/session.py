@@ -33,12 +33,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Tell whether all tasks run in this session's own JVM, so that its memory and disk are shared by all."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at the same time and return their results in order.
 

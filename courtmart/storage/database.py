@@ -11,7 +11,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from courtmart.session import runs_in_one_process, side_by_side
+from courtmart.session import side_by_side
 
 URL_SETTING = "spark.courtmart.jdbc.url"
 _SLOT_VIEW = "courtmart_slot"
@@ -100,7 +100,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     if url := spark.conf.get(URL_SETTING, None):
         yield Database(spark, url)
         return
-    if not runs_in_one_process(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     jvm = spark._jvm
     jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
