@@ -23,19 +23,23 @@ _STYLE = rf"{_OFFSET}[^;]*;{_OFFSET}"
 _TOOLTIP = r"([0-9])[a-z]{2} quarter, (\S*) remaining<br>(.*) (made|missed) ([0-9])-pointer from ([0-9]*) ft"
 
 
-def _groups(text: Column, pattern: str, *groups: int) -> list[Column]:
-    """Groups of a match at the start of `text`, all null without one. Only the last one named may hold spaces.
+def _groups(text: Column, pattern: str, *groups: int) -> Column:
+    """An array of the groups of a match at the start of `text`, or null. Only the last one named may hold spaces.
 
     Extracting them one by one would run the pattern again for each.
     """
     joined = F.regexp_replace(text, rf"(?s)\A(?:{pattern})?.*", " ".join(f"${group}" for group in groups))
-    values = F.split(F.nullif(joined, F.lit(" " * (len(groups) - 1))), " ", len(groups))
-    return [F.get(values, position) for position in range(len(groups))]
+    return F.split(F.nullif(joined, F.lit(" " * (len(groups) - 1))), " ", len(groups))
 
 
-def marker_position(style: Column) -> dict[str, Column]:
-    """`x` and `y` in feet, as texts such as `14.4 ft`, from a style that gives top and then left in pixels."""
-    top, left = (pixels.try_cast("double") for pixels in _groups(style, _STYLE, 1, 2))
+def style_offsets(style: Column) -> Column:
+    """The pixels of a style's first two declarations, which are top and left whatever they are called."""
+    return _groups(style, _STYLE, 1, 2)
+
+
+def marker_position(offsets: Column) -> dict[str, Column]:
+    """`x` and `y` in feet, as texts such as `14.4 ft`, from a marker's `style_offsets`."""
+    top, left = (F.get(offsets, position).try_cast("double") for position in range(2))
     return {"x": _feet(left / _WIDTH_PIXELS * _WIDTH_FEET), "y": _feet(top / _LENGTH_PIXELS * _LENGTH_FEET)}
 
 
@@ -46,9 +50,14 @@ def _feet(value: Column) -> Column:
     return F.concat(without_exponent.substr(1, 4), F.lit(" ft"))
 
 
-def marker_description(tip: Column) -> dict[str, Column]:
-    """The six facts that a marker's tooltip states; all null if it has another wording."""
-    quarter, clock, outcome, value, feet, player = _groups(tip, _TOOLTIP, 1, 2, 4, 5, 6, 3)
+def tooltip_words(tip: Column) -> Column:
+    """The six texts that vary in a marker's tooltip; null if it has another wording."""
+    return _groups(tip, _TOOLTIP, 1, 2, 4, 5, 6, 3)
+
+
+def marker_description(words: Column) -> dict[str, Column]:
+    """The facts about a shot in its marker's `tooltip_words`."""
+    quarter, clock, outcome, value, feet, player = (F.get(words, position) for position in range(6))
     return {
         "quarter_no": quarter.try_cast("int"),
         "time_remaining": clock,

@@ -52,13 +52,10 @@ def pages_with_ids(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
     return fetches.select("page_id", "url", "html").join(chosen.hint("shuffle_hash"), "page_id")
 
 
-def current_pages(fetches: DataFrame, *kinds: urls.PageKind, only: DataFrame | None = None) -> DataFrame:
-    """`page_id`, `url` and `html` of the current page of every url of these kinds, or only of the urls in `only`."""
+def current_pages(fetches: DataFrame, *kinds: urls.PageKind) -> DataFrame:
+    """`page_id`, `url` and `html` of the current page of every url of these kinds."""
     copies = fetches_of(fetches, *kinds)
-    current = current_urls(copies)
-    if only is not None:
-        current = current.join(only.select("url").distinct(), "url", "left_semi")
-    return pages_with_ids(copies, current.select("page_id"))
+    return pages_with_ids(copies, current_urls(copies).select("page_id"))
 
 
 def parse(pages: DataFrame, **readers: markup.Tables | markup.Elements) -> DataFrame:
@@ -66,12 +63,11 @@ def parse(pages: DataFrame, **readers: markup.Tables | markup.Elements) -> DataF
     kept = [column for column in pages.schema if column.name != "html"]
     parsed = [StructField(name, DataType.fromDDL(reader.data_type)) for name, reader in readers.items()]
     arrow_types = {column.name: to_arrow_type(column.dataType) for column in parsed}
-    batch_size = _PAGES_PER_BATCH
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, batch_size):
-                part = batch.slice(start, batch_size)
+            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+                part = batch.slice(start, _PAGES_PER_BATCH)
                 documents = part["html"].to_pylist()
                 part = part.drop_columns(["html"])
                 for name, reader in readers.items():

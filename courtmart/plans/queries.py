@@ -27,7 +27,8 @@ BACKLOG_CUTOFF = datetime.date(2019, 1, 1)
 
 GAME_SHOT_TOTALS = TableSpec("game_shot_totals", f"{GAME_COLUMNS}, player_team string, shots bigint, makes bigint")
 _GAME_SHOT_TOTALS_QUERY = """
-    SELECT count_if(make_miss = 'MAKE') AS Makes, count(*) AS SHOTS, Player_Team, AWAY_TEAM, home_team, Game_Date
+    SELECT count_if(make_miss = 'MAKE') AS Makes, count(*) AS SHOTS,
+           player_team AS Player_Team, away_team AS AWAY_TEAM, home_team, game_date AS Game_Date
     FROM {staged_shots}
     WHERE %s
     GROUP BY ALL

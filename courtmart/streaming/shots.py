@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.datasets.charts import SHOT_COLUMNS, marker_shot, parse_charts
+from courtmart.datasets.charts import SHOT_COLUMNS, parse_charts, shots_in_row
 from courtmart.functions import urls
 from courtmart.functions.dates import month_of, week_start
 from courtmart.operators.winners import first_per_key, last_per_key
@@ -57,13 +57,9 @@ class ChartShots(StreamJob):
     source = "site_pages"
 
     def merge(self, batch: DataFrame) -> None:
-        def shot(marker: Column, index: Column) -> Column:
-            fields = marker_shot(marker)
-            return F.struct((index + 1).alias("marker_no"), *(fields[name].alias(name) for name in SHOT_COLUMNS))
-
         version = ["fetched_at", "page_id"]
         charts = parse_charts(spread(last_per_key(fetches_of(batch, urls.SHOT_CHART), ["url"], version)))
-        shots = F.filter(F.transform("markers", shot), lambda read: read["quarter_no"].isNotNull())
+        shots = F.filter(shots_in_row(), lambda shot: shot["quarter_no"].isNotNull())
         charts = charts.withColumns({"game_date": urls.SHOT_CHART.date(F.col("url")), "shots": shots})
         upsert(self.area.table(CHARTS), charts, later(*version), rules=())
 

@@ -120,7 +120,7 @@ def test_marker_positions_are_cut_as_text(check):
         "top: 100 px; left: 14.5px": ("1.45 ft", "9.95 ft"),
         **dict.fromkeys(["top:px;left:5px;", "top:5px", "display:none", "", None], (None, None)),
     }
-    check(court.marker_position, every_pixel | odd)
+    check(lambda style: court.marker_position(court.style_offsets(style)), every_pixel | odd)
 
 
 def test_tooltips(check):
@@ -136,7 +136,7 @@ def test_tooltips(check):
         " 1st quarter, 1:00.0 remaining<br>Ivo Marić made 3-pointer from 24 ft": unread,
         "": unread,
     }
-    check(court.marker_description, cases)
+    check(lambda tip: court.marker_description(court.tooltip_words(tip)), cases)
 
 
 def test_folding_agrees_with_unicode_decomposition_for_every_decomposable_character(check):
