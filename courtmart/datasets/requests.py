@@ -1,4 +1,4 @@
-"""Datasets for a list of typed player names or of games. Only the pages that were asked for are parsed."""
+"""Datasets for a list of typed player names or of games. A dataset reads only the pages that were asked for."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ def with_catalog_match(rows: DataFrame, name: str, catalog: DataFrame, max_edits
     rank = F.struct(F.col("row_no").alias("catalog_row_no"), F.col("full_name").alias("matched_name"))
     entries = catalog.select(F.lower("full_name").alias("entry"), rank.alias("rank"))
     matches = nearest_entries(rows, entries, max_edits).select("text", "rank.*", "edits")
-    return rows.join(matches, "text", "left").drop("text")
+    return lookup(rows, matches, ["text"]).drop("text")
 
 
 def with_player_page(rows: DataFrame, name: str, index: DataFrame, aliases: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = scratch.save(edges.where("a != b").select(F.inline(both_ways)))
-        merges = []
+        merges: list[DataFrame] = []
         while not merges or not edges.isEmpty():
             merges.append(scratch.save(_first_neighbours(edges, step=len(merges))))
             edges = scratch.save(_contracted(edges, merges[-1]))

@@ -1,7 +1,7 @@
 """Reshaping the tables of parsed pages.
 
 A table travels as one Spark row, with its body in the array `rows`. Whatever depends on row order, such as marker
-rows or labels that carry down, is worked out inside that row, so no dataset needs a window or a second shuffle.
+rows or labels that carry down, is worked out inside that row, so it needs neither a window nor a shuffle.
 """
 
 from __future__ import annotations
