@@ -50,13 +50,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolder:
-    """A folder under a name nobody else has, which is why it is the only kind that may be removed again."""
+    """A folder under a name nobody else has, which is why it is the only kind that may be changed or removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self._spark = spark
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
+    def rename_file(self, name: str, new_name: str) -> None:
+        filesystem, location = _locate(self._spark, f"{self.path}/{name}")
+        if not filesystem.rename(location, _locate(self._spark, f"{self.path}/{new_name}")[1]):
+            raise OSError(f"cannot rename {name} in {self.path}")
+
     def remove(self) -> None:
         filesystem, location = _locate(self._spark, self.path)
         filesystem.delete(location, True)
