@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +14,10 @@ from courtmart.functions.arrays import given
 from courtmart.llm.frames import SPACE, WORD, row_key, small_side, stored, text
 from courtmart.operators.winners import top_per_key
 
-# Character classes, commonest first, since each is counted in what the earlier ones left. A last one takes the rest.
-CHARACTER_CLASSES = {
-    "lower": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    "space": SPACE,
-    "stop": ".,",
-    "upper": r"\p{Lu}\p{Lt}",
-    "digit": r"\p{N}",
-    "symbol": "#*$%&|<>",
-}
+# The classes of characters. Plain ones (small letters, and white space apart) come before these, and the rest after.
+_PLAIN = rf"a-z{SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}"
+_MARKED_CLASSES = {"stop": ".,", "upper": r"\p{Lu}\p{Lt}", "digit": r"\p{N}", "symbol": "#*$%&|<>"}
+CHARACTER_CLASSES = ["space", "lower", *_MARKED_CLASSES, "other"]
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -30,10 +27,10 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.2
+    max_character_distance: float = 0.24
     max_word_distance: float = 0.25
     # A short text strays by chance. Squared limits grow by this multiple of what sampling alone would add.
-    noise_allowance: float = 2.0
+    noise_allowance: float = 2.5
     common_words: int = 16
     # A language with fewer usable documents has no reference.
     min_reference_documents: int = 10
@@ -43,8 +40,9 @@ def judge(docs: DataFrame, rules: Rules = Rules(), trusted: DataFrame | None = N
     """One verdict for each row of `docs` (`doc_id`, `text`, `lang`; other columns are ignored).
 
     `base_failed` marks texts that are too short to judge, or mostly made of repeated three-word windows. The others
-    are `kept` unless their histogram of character classes or of the language's common words is further from the
-    language's reference than its limit. References come from all of `trusted`, by default the documents themselves.
+    are `kept` if their histograms of character classes and of the language's common words are near the language's
+    references: the two distances, each over its limit, lie within the unit circle. References come from all of
+    `trusted`, by default the documents themselves.
 
     A null text has no words. A document whose language is null or has no reference has null distances and is judged
     by the base rules alone. Repeated rows and null ids each get their verdict; an empty table gives none.
@@ -74,21 +72,32 @@ def _verdicts(docs: DataFrame, rules: Rules, trusted: DataFrame | None) -> DataF
     return _compared(profiles, references, rules).withColumn("kept", kept)
 
 
-def _plain_words() -> Column:
-    return F.regexp_extract_all(F.lower(text()), F.lit(r"[\p{L}\p{M}]+"), 0)
+def _words() -> Column:
+    """The matches of `WORD`. Splitting at one fixed character is several times faster than matching a pattern."""
+    spaced = reduce(lambda value, space: F.replace(value, F.lit(space), F.lit(" ")), "\t\n\v\f\r", text())
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _vocabularies(docs: DataFrame, rules: Rules) -> DataFrame:
     """Per language, the words found in most documents, so that no one text can vote a word in by repeating it."""
-    found = docs.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(_plain_words())).alias("word"))
+    found = docs.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(_words())).alias("word"))
     counted = found.groupBy("lang", "word").count()
     commonest = top_per_key(counted, ["lang"], [F.desc("count"), "word"], rules.common_words)
-    return commonest.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("vocabulary"))
+    vocabulary = F.sort_array(F.collect_list("word")).alias("vocabulary")
+    return commonest.groupBy("lang").agg(vocabulary, F.max(F.octet_length("word")).alias("longest"))
 
 
 def _profiles(docs: DataFrame, vocabularies: DataFrame, rules: Rules) -> DataFrame:
     """Everything that is measured on a text, without a shuffle."""
-    words = F.regexp_extract_all(text(), F.lit(WORD), 0)
+
+    def on_words(words: Column) -> Column:
+        return F.struct(
+            F.size(words).alias("n_words"),
+            F.length(F.concat_ws("", words)).alias("word_chars"),
+            _repeated_words(words).alias("n_repeat_words"),
+            _common_word_counts(words).alias("words"),
+        )
+
     lines = F.filter(F.split(text(), "\n"), lambda line: line.rlike(WORD))
     measured = (
         docs.select("doc_id", "text", "lang")
@@ -96,49 +105,51 @@ def _profiles(docs: DataFrame, vocabularies: DataFrame, rules: Rules) -> DataFra
         .select(
             row_key().alias("key"),
             "lang",
-            given(words, lambda ws: F.array(F.size(ws), _repeated_words(ws))).alias("word_counts"),
-            given(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls))).alias("n_dup_lines"),
-            _class_counts(text(), list(CHARACTER_CLASSES.values())).alias("characters"),
-            given(_plain_words(), _common_word_counts).alias("words"),
+            given(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))).alias("n_dup_lines"),
+            _class_counts(text(), [_PLAIN, *_MARKED_CLASSES.values()]).alias("classes"),
+            F.inline_outer(F.transform(F.array(_words()), on_words)),
         )
     )
-    in_class = {name: F.col("characters")[index] for index, name in enumerate(CHARACTER_CLASSES)}
-    base = {
-        "n_words": F.col("word_counts")[0],
-        "word_chars": _total(F.col("characters")) - in_class["space"],
-        "n_symbols": in_class["symbol"],
-        "n_dup_lines": F.col("n_dup_lines"),
-        "n_repeat_words": F.col("word_counts")[1],
-    }
+    spaces = _total(F.col("classes")).cast("int") - F.col("word_chars")
+    characters = F.concat(F.array(spaces, F.col("classes")[0] - spaces), F.slice("classes", 2, len(CHARACTER_CLASSES)))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (
-        measured.withColumns({name: value.cast("long") for name, value in base.items()})
+        measured.withColumn("characters", characters)
+        .withColumn("n_symbols", F.col("characters")[CHARACTER_CLASSES.index("symbol")])
+        .select("key", "lang", "characters", "words", *(F.col(name).cast("long") for name in BASE_MEASURES))
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
-        .drop("word_counts")
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting the windows makes equal ones neighbours."""
-    count = F.size(words) - 2
-    shifted = [F.slice(words, place, count).alias(name) for place, name in enumerate("abc", start=1)]
-    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at")))
+def _with_twins(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """Those of `values` that are the `same` as another. Sorting makes such values neighbours."""
+
+    def twinned(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, i: same(value, F.get(ordered, i - 1)) | same(value, F.get(ordered, i + 1)))
 
-    def covered(ordered: Column) -> Column:
-        def repeats(i: Column) -> Column:
-            a, b, c = (ordered[i][name] == ordered[i - 1][name] for name in "abc")
-            return c & b & a
+    return given(F.sort_array(values), twinned)
 
-        def positions(i: Column) -> Column:
-            return F.array(*(ordered[j]["at"] + step for j in (i - 1, i) for step in range(3)))
 
-        later = F.filter(F.sequence(F.lit(1), count - 1), repeats)
-        return F.size(F.array_distinct(F.flatten(F.transform(later, positions))))
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a three-word window that occurs twice.
+
+    Windows are first sorted as numbers, a hash above a position, and only those with equal hashes are compared.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(3)]
 
-    return F.when(count >= 2, given(windows, covered)).otherwise(0)
+    openings = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    numbers = F.transform(openings, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    alike = _with_twins(numbers, lambda a, b: F.shiftright(a, 32) == F.shiftright(b, 32))
+    suspects = F.transform(alike, lambda number: number.bitwiseAND(0x7FFFFFFF).cast("int"))
+    spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at")))
+    repeated = _with_twins(spelled, lambda a, b: a["words"] == b["words"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def _class_counts(remaining: Column, classes: list[str]) -> Column:
+    """The characters in each class and then in none. Each is counted in the little that the earlier ones left."""
     if not classes:
         return F.array(F.length(remaining))
     return given(
@@ -154,7 +165,8 @@ def _common_word_counts(words: Column) -> Column:
         each = F.transform("vocabulary", lambda _, i: F.size(places) - F.size(F.array_remove(places, i + 1)))
         return F.concat(each, F.array(F.size(words) - F.size(places)))
 
-    places = F.transform(words, lambda word: F.array_position("vocabulary", word).cast("int"))
+    short_enough = F.filter(words, lambda word: F.octet_length(word) <= F.col("longest"))
+    places = F.transform(short_enough, lambda word: F.array_position("vocabulary", word).cast("int"))
     return given(F.array_remove(places, 0), counts)
 
 
@@ -172,7 +184,7 @@ def _references(examples: DataFrame, min_documents: int) -> DataFrame:
     bins = examples.select("lang", F.posexplode(shares).alias("bin", "share")).groupBy("lang", "bin")
     means = bins.agg(F.avg("share").alias("share"), F.count("*").alias("n")).where(F.col("n") >= min_documents)
     usual = means.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("bin", "share")))["share"].alias("shares"))
-    classes = len(CHARACTER_CLASSES) + 1
+    classes = len(CHARACTER_CLASSES)
     return stored(
         usual.select(
             "lang",
@@ -200,4 +212,5 @@ def _compared(profiles: DataFrame, references: DataFrame, rules: Rules) -> DataF
         columns[f"{unit}_distance"] = jensen_shannon_distance(_shares(counts), F.col(f"usual_{unit}s"))
         columns[f"{unit}_limit"] = F.sqrt(limit**2 + rules.noise_allowance * noise)
     compared = profiles.join(small_side(references), "lang", "left").withColumns(columns)
-    return compared.withColumn("typical", F.expr("character_distance <= character_limit AND word_distance <= word_limit"))
+    strangeness = F.expr("hypot(character_distance / character_limit, word_distance / word_limit)")
+    return compared.withColumn("typical", strangeness <= 1)

@@ -115,4 +115,4 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned toxicity, after undoing leetspeak, spacing and stretched letters."""
     docs = read_table(spark, data_dir, "documents")
     scores = toxicity.fit(docs, _training_labels(spark, data_dir, "toxic")).score(docs)
-    return _predictions(scores, 0.5, "n_cues")
+    return _predictions(scores, 0.5)

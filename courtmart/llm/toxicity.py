@@ -1,101 +1,132 @@
 """Scoring texts for toxicity after their obfuscation has been undone.
 
-No word list is built in. The labels single out *cues*, pieces of words that are found in toxic texts and hardly
-elsewhere, and a logistic model weighs how often a restored text holds them against its length.
+No word list is built in. The labels single out *cues*, words or beginnings of words that are found in toxic texts
+and hardly elsewhere. A word is as suspect as its strongest cue, and a logistic model weighs a text's most suspect words
+against its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.llm.batches import members, nested, text_slices, unnested, utf8
+from courtmart.llm.batches import members, nested, scrambled, text_slices, unnested, utf8
 from courtmart.llm.character_model import fit_costs
 from courtmart.llm.deobfuscation import restored_batches
-from courtmart.llm.training import Weights, labelled_sample, minimise, sigmoid
+from courtmart.llm.training import labelled_sample, sigmoid
 from courtmart.scratch import Scratch
 
-_GRAM_BYTES = 5
+Counts = TypeVar("Counts", np.ndarray, Column)
+
+_STEM_BYTES = range(4, 17)
+_GRAMS = 1 << 42
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0 for byte in range(256))
-# A cue's odds of being in a toxic text must be this many times those of other pieces, even at its lower confidence
-# bound. The bound is wide because there are very many pieces to choose from.
-_MIN_ODDS_RATIO = 2.0
+# One text counts at most this often for a piece, so that it cannot make a cue by repeating a word.
+_MAX_VOTES = 5
 _CONFIDENCE_Z = 3.0
-_PENALTY = 0.05
-_STEPS = 400
+_TOP_WORDS = 4
+_FEATURES = _TOP_WORDS + 2
+_PENALTY = 0.1
+_NEWTON_STEPS = 30
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each beginning of each word, up to the whole word, with the numbers of its text and word."""
+    parts = [text.translate(_LETTERS_ONLY) + b"\0" for text in utf8(texts)]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    begins, ends = np.flatnonzero(np.diff(data > 0, prepend=False)).reshape(-1, 2).T
+    words, rolled, found = np.arange(len(begins)), np.zeros(len(begins), np.uint64), []
+    for place in range(_STEM_BYTES.stop - 1):
+        # The break after a word counts as its last byte, which tells a whole word from the start of a longer one.
+        goes_on = (ends - begins)[words] >= place
+        words = words[goes_on]
+        rolled = scrambled(rolled[goes_on] ^ data[begins[words] + place])
+        if place + 1 in _STEM_BYTES:
+            found.append((rolled.view(np.int64) & (_GRAMS - 1), words))
+    grams, words = map(np.concatenate, zip(*found))
+    return grams, np.searchsorted(np.cumsum([len(part) for part in parts]), begins, "right")[words], words
+
+
+def _in_text(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return owners * _GRAMS + grams
+
+
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        pairs, counts = np.unique_counts(_in_text(*_grams(batch["text"])[:2]))
+        (owners, grams), votes = np.divmod(pairs, _GRAMS), np.minimum(counts, _MAX_VOTES)
+        cast = pa.table({"gram": grams, "votes": votes, "toxic": votes * batch["label"].to_numpy()[owners]})
+        summed = cast.group_by("gram", use_threads=False).aggregate([("votes", "sum"), ("toxic", "sum")])
+        yield from summed.select(["gram", "votes_sum", "toxic_sum"]).rename_columns(cast.column_names).to_batches()
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """Every run of five bytes within one word, the breaks before and after it included, as a number."""
-    data = np.frombuffer(b"\0" + text.translate(_LETTERS_ONLY) + b"\0" * 8, np.uint8)
-    count = len(data) - 7
-    inside = np.ones(count, bool)
-    for place in range(1, _GRAM_BYTES - 1):
-        inside &= data[place : place + count] > 0
-    return np.ndarray(count, "<i8", data, strides=1)[inside] & (256**_GRAM_BYTES - 1)
+def _least_share(toxic: Counts, votes: Counts) -> Counts:
+    """Wilson's lower confidence bound on the toxic share. It is wide, as there are very many pieces to choose from."""
+    z = _CONFIDENCE_Z
+    return (toxic + z**2 / 2 - z * (toxic * (votes - toxic) / (votes + 1e-9) + z**2 / 4) ** 0.5) / (votes + z**2)
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        found = [np.unique_counts(_grams(text)).values for text in utf8(batch["text"])]
-        grams, places, documents = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        toxic = np.bincount(places, np.repeat(batch["label"].to_numpy(), [*map(len, found)]), len(grams))
-        yield pa.record_batch({"gram": grams, "documents": documents, "toxic": toxic.astype(np.int64)})
-
-
-def _select_cues(sample: DataFrame, max_cues: int, scratch: Scratch) -> np.ndarray:
-    partial = sample.mapInArrow(_count_documents, "gram long, documents long, toxic long")
-    counts = scratch.save(partial.groupBy("gram").agg(F.sum("documents").alias("n"), F.sum("toxic").alias("toxic")))
-    usual = counts.agg(F.try_divide(F.sum("toxic"), F.sum("n"))).first()[0] or 0.0
-    n, toxic, z = F.col("n"), F.col("toxic"), _CONFIDENCE_Z
-    wilson_bound = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
-    needed = _MIN_ODDS_RATIO * usual / (_MIN_ODDS_RATIO * usual + 1 - usual)
-    best = counts.where((toxic > 0) & (wilson_bound > needed)).orderBy(wilson_bound.desc(), "gram").limit(max_cues)
-    return np.sort(best.toArrow()["gram"].to_numpy())
-
-
-def _evidence(texts: pa.Array, cues: np.ndarray) -> pa.RecordBatch:
-    """For each text, the numbers of the `cues` in it, the damped `amounts` of them, and its damped `length`."""
-    grams = [_grams(text) for text in utf8(texts)]
-    sizes = np.array([len(each) for each in grams])
-    numbers = pc.index_in(np.concatenate(grams), pa.array(cues)).fill_null(-1).to_numpy()
-    hits = np.flatnonzero(numbers >= 0)
-    pairs, counts = np.unique_counts(np.searchsorted(np.cumsum(sizes), hits, "right") << 32 | numbers[hits])
-    found = np.bincount(pairs >> 32, minlength=len(grams))
-    columns = [nested(pairs & 0xFFFFFFFF, found), nested(np.log1p(counts), found), np.log1p(sizes / 1000)]
-    return pa.record_batch(columns, ["cues", "amounts", "length"])
-
-
-def _scores(weights: Weights, evidence: pa.RecordBatch | pa.Table) -> np.ndarray:
-    (cues, sizes), (amounts, _) = unnested(evidence["cues"]), unnested(evidence["amounts"])
-    # A cue's weight is a square, so that adding words to a text can never cancel one.
-    total = np.bincount(members(sizes)[0], amounts * weights["cues"][cues] ** 2, len(sizes))
-    return sigmoid(total + weights["length"] * evidence["length"].to_numpy() + weights["bias"])
-
-
-def _fit_weights(examples: pa.Table, cue_count: int) -> Weights:
-    start = {"cues": np.full(cue_count, 0.5), "length": np.zeros(1), "bias": np.zeros(1)}
-    if not examples.num_rows:
-        return start | {"bias": np.array([-np.inf])}
-    (cues, sizes), (amounts, _) = unnested(examples["cues"]), unnested(examples["amounts"])
-    owners, labels, lengths = members(sizes)[0], examples["label"].to_numpy(), examples["length"].to_numpy()
-
-    def gradients(weights: Weights) -> Weights:
-        error, roots = _scores(weights, examples) - labels, weights["cues"]
-        return {
-            "cues": 2 * roots * (np.bincount(cues, amounts * error[owners], cue_count) + _PENALTY * (1 + roots**2)),
-            "length": error @ lengths + weights["length"],
-            "bias": error.sum() + _PENALTY * weights["bias"],
-        }
-
-    return minimise(start, gradients, _STEPS, rate=0.1)
+@dataclass(frozen=True)
+class Cues:
+    """The `grams` that point to toxic texts, their `toxic` and total `votes`, and the `usual` toxic share of a vote."""
+
+    grams: np.ndarray
+    toxic: np.ndarray
+    votes: np.ndarray
+    usual: float
+
+    def features(self, texts: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
+        """For each text, the strengths of its most suspect words, its length on a log scale, and a constant.
+
+        With `labels`, the texts are examples and their own votes are left out, so that they look like unseen ones.
+        """
+        grams, owners, words = _grams(texts)
+        features = np.zeros((len(texts), _FEATURES))
+        features[:, -2], features[:, -1] = np.log1p(np.bincount(owners, minlength=len(texts)) / 1000), 1
+
+        cues = pc.index_in(grams, pa.array(self.grams)).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(cues >= 0)
+        hits = hits[np.argsort(words[hits])]
+        owners, toxic, votes = owners[hits], self.toxic[cues[hits]], self.votes[cues[hits]]
+        if labels is not None:
+            repeats = np.unique_all(_in_text(grams[hits], owners))
+            own = np.minimum(repeats.counts[repeats.inverse_indices], _MAX_VOTES)
+            toxic, votes = toxic - own * labels[owners], votes - own
+        # How many times smaller than usual, on a log scale, the share of clean votes surely is.
+        strengths = np.log(np.maximum(1, (1 - self.usual) / (1 - _least_share(toxic, votes))))
+
+        firsts = np.flatnonzero(np.diff(words[hits], prepend=-1))
+        strengths, owners = np.maximum.reduceat(strengths, firsts), owners[firsts]
+        rows, ranks = members(np.bincount(owners, minlength=len(texts)))
+        top = ranks < _TOP_WORDS
+        features[rows[top], ranks[top]] = strengths[np.lexsort((-strengths, owners))][top]
+        return features
+
+
+def _select_cues(sample: DataFrame, max_cues: int, scratch: Scratch) -> Cues:
+    partial = sample.mapInArrow(_count_votes, "gram long, votes long, toxic long")
+    counts = scratch.save(partial.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("votes").alias("votes")))
+    usual = counts.agg(F.try_divide(F.sum("toxic"), F.sum("votes"))).first()[0] or 0.0
+    share = _least_share(F.col("toxic"), F.col("votes"))
+    best = counts.where((F.col("toxic") > 0) & (share > usual)).orderBy(share.desc(), "gram").limit(max_cues)
+    return Cues(*(column.to_numpy() for column in best.toArrow().columns), usual)
+
+
+def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    weights = np.zeros(_FEATURES)
+    for _ in range(_NEWTON_STEPS):
+        chances = sigmoid(features @ weights)
+        curvature = features.T * (chances * (1 - chances)) @ features + _PENALTY * np.eye(_FEATURES)
+        weights -= np.linalg.solve(curvature, (chances - labels) @ features + _PENALTY * weights)
+    return weights
 
 
 @dataclass(frozen=True)
@@ -103,11 +134,11 @@ class ToxicityClassifier:
     """The language model that restores texts, and the cues and weights that score them."""
 
     costs: Broadcast[np.ndarray]
-    cues: np.ndarray
-    weights: Weights
+    cues: Cues
+    weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row: `doc_id`, `score` from 0 to 1, and `n_cues`, the different cues in its restored text.
+        """For each row, `doc_id` and a `score` from 0 to 1.
 
         Whole texts are read, without a shuffle. A null or empty text scores as one without cues, equal texts score
         alike, other columns are ignored, and an empty table gives no rows.
@@ -115,24 +146,19 @@ class ToxicityClassifier:
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in restored_batches(batches, self.costs):
-                evidence = _evidence(batch["text"], self.cues)
-                columns = [batch["doc_id"], _scores(self.weights, evidence), unnested(evidence["cues"])[1]]
-                yield pa.record_batch(columns, ["doc_id", "score", "n_cues"])
+                scores = sigmoid((self.cues.features(batch["text"]) * self.weights).sum(axis=1))
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
-        return texts.mapInArrow(score_texts, "doc_id long, score double, n_cues int")
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_texts, "doc_id long, score double")
 
 
 def fit(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_bytes: int = 128 << 20,
-    max_cues: int = 4096,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_bytes: int = 128 << 20, max_cues: int = 8192
 ) -> ToxicityClassifier:
     """Count the language model over all of `docs`, and learn `label` from restored texts alone.
 
-    The examples are the bounded sample that `training.labelled_sample` describes. Without any, every score is 0.
+    The examples are the bounded sample that `training.labelled_sample` describes, and the empty text as a clean one.
+    Without any toxic example, no score reaches one half.
     """
     costs = docs.sparkSession.sparkContext.broadcast(fit_costs(docs))
     with Scratch(docs.sparkSession) as scratch:
@@ -142,9 +168,9 @@ def fit(
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                evidence = _evidence(batch["text"], cues)
-                yield evidence.append_column("draw", batch["draw"]).append_column("label", batch["label"])
+                found = nested(cues.features(batch["text"], batch["label"].to_numpy()), np.full(len(batch), _FEATURES))
+                yield batch.select(["draw", "label"]).append_column("features", found)
 
-        schema = "cues array<long>, amounts array<double>, length double, draw long, label int"
-        examples = sample.mapInArrow(describe, schema).toArrow().sort_by("draw")
-    return ToxicityClassifier(costs, cues, _fit_weights(examples, len(cues)))
+        examples = sample.mapInArrow(describe, "draw long, label int, features array<double>").toArrow().sort_by("draw")
+    features = np.vstack([unnested(examples["features"])[0].reshape(-1, _FEATURES), cues.features(pa.array([""]))])
+    return ToxicityClassifier(costs, cues, _logistic_weights(features, np.append(examples["label"].to_numpy(), 0)))
