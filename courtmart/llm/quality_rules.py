@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,9 +72,8 @@ def _verdicts(docs: DataFrame, rules: Rules, trusted: DataFrame | None) -> DataF
 
 
 def _words() -> Column:
-    """The matches of `WORD`. Splitting at one fixed character is several times faster than matching a pattern."""
-    spaced = reduce(lambda value, space: F.replace(value, F.lit(space), F.lit(" ")), "\t\n\v\f\r", text())
-    return F.array_remove(F.split(spaced, " "), "")
+    """The matches of `WORD`. Splitting at one fixed character is faster than matching a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(text(), r"[\x09-\x0D]", " "), " "), "")
 
 
 def _vocabularies(docs: DataFrame, rules: Rules) -> DataFrame:
