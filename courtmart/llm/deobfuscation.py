@@ -56,7 +56,7 @@ def _suspect_pattern() -> re.Pattern:
     single = f"(?:{letter}|{sign})"
     spaced = rf"{single}(?:{gap}{single}(?!\w)){{2,}}"
     inner_sign = f"{sign}{letter}"
-    final_signs = rf"[\d$@+](?<={letter}.)[\d$@+]?(?!{sign})"
+    final_signs = rf"[\d$@+](?<={letter}.)[\d$@+]?(?![\d$@+])"
     stretched = rf"({letter})\1\1"
     return re.compile(rf"(?<!\S)(?:{spaced}|\S*?(?:{inner_sign}|{final_signs}|{stretched})\S*)")
 

@@ -25,6 +25,7 @@ from courtmart.operators.winners import first_per_key
 LINES = r"[^\n]*\n|[^\n]+"
 PARAGRAPHS = r"(?s).+?(?:\n\s*\n|\Z)"
 _SENTENCE = re.compile(r"[^.!?。！？]*+[.!?。！？]++\s*+|[^.!?。！？]++")
+_LINE_BREAK = re.compile(r"\r?\n")
 
 _CUT = "text string, removed array<struct<start: long, end: long>>"
 
@@ -61,9 +62,7 @@ class Units:
         for is_repeat, group in groupby(marked, key=lambda pair: pair[1]):
             run = [part for part, _ in group]
             if is_repeat and sum(len(part.normal) for part in run) >= self.min_passage_chars:
-                start, end = run[0].start, run[-1].end
-                opens_line = start == 0 or text[start - 1] == "\n"
-                spans.append((start, end if opens_line else start + len(text[start:end].rstrip("\r\n"))))
+                spans += _sparing_line_break(text, run[0].start, run[-1].end)
         return _merged(spans)
 
     def _split(self, text: str) -> list[tuple[_Unit, list[_Unit]]]:
@@ -88,6 +87,13 @@ def _normalised(text: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
 
 
+def _sparing_line_break(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """A span, less the break of the line that it begins in the middle of."""
+    found = start and text[start - 1] != "\n" and _LINE_BREAK.search(text, start, end)
+    spans = [(start, found.start()), (found.end(), end)] if found else [(start, end)]
+    return [span for span in spans if span[0] < span[1]]
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
