@@ -2,8 +2,8 @@
 
 Each set is embedded as a fixed number of min-hash tokens. A bucket samples a few of their places and splits into one
 child for each token found there, so similar sets are likely to share some path for long and others part at once.
-Buckets that have become small are compared by brute force. All runs descend together, and only ids and paths are
-shuffled on the way; a text moves only to where it has a likely partner.
+Buckets that have become small, or whose sets are too alike to part, are compared by brute force. All runs descend
+together, and only ids and paths are shuffled on the way; a text moves only to where it has a likely partner.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from courtmart.scratch import Scratch
 
 _TOKENS = 128
 _LEVELS_PER_SHUFFLE = 2
+# A bucket whose mean similarity reaches this share of the threshold would only be copied by more splitting.
+_DENSE_SHARE = 0.75
+_SKETCH_BITS = 8
 _PAIRS_PER_STEP = 16_384
 _TILE = ["path", "low", "high"]
 
@@ -88,7 +91,10 @@ class ChosenPath:
             yield pa.record_batch({"key": batch["key"], "digest": digests, "size": [*map(len, sets)], "tokens": tokens})
 
     def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Extend each set's `paths`. A bucket has one over the threshold children on average, chosen by its path."""
+        """Extend each set's `paths`, and add one bit each of a few of its tokens.
+
+        A bucket has one over the threshold children on average. Its path chooses them, and those tokens too.
+        """
         children, one_more = divmod(1 / self.threshold, 1)
         for batch in batches:
             tokens = _token_matrix(batch["tokens"], np.uint32)
@@ -99,7 +105,10 @@ class ChosenPath:
                 parents, branches = members(int(children) + (draws / 2.0**64 < one_more))
                 rows, choices = rows[parents], scrambled(draws[parents] + branches.astype(np.uint64))
                 paths = scrambled(choices ^ tokens[rows, choices % np.uint64(_TOKENS)])
-            yield batch.select(["node", "size"]).take(rows).append_column("path", pa.array(paths.view(np.int64)))
+            sketches = np.packbits(tokens & 1, axis=1).view(np.int8)
+            columns = [paths.view(np.int64), sketches[rows, paths % np.uint64(_TOKENS // _SKETCH_BITS)]]
+            nodes = batch.select(["node", "size"]).take(rows)
+            yield pa.record_batch(nodes.columns + columns, ["node", "size", "path", "bits"])
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile whose sketch, one byte per token, is close enough to that of a partner."""
@@ -182,21 +191,28 @@ def _embedded_schema(texts: DataFrame) -> str:
     return f"key {texts.schema['key'].dataType.simpleString()}, digest binary, size long, tokens binary"
 
 
+def _mean_similarity() -> Column:
+    """An estimate for a bucket, from sums alone. Two sets agree in a bit as much above chance as they are similar."""
+    leanings = (2 * F.sum(F.getbit("bits", F.lit(bit))) / F.count("*") - 1 for bit in range(_SKETCH_BITS))
+    return sum(leaning**2 for leaning in leanings) / _SKETCH_BITS
+
+
 def _leaves(nodes: DataFrame, join: ChosenPath, scratch: Scratch) -> DataFrame:
     """The `node`s of every bucket (`path`) that is to be compared, and the number of `slices` to cut it into."""
     roots = F.array(*(F.xxhash64(F.lit(join.seed), F.lit(run)) for run in range(join.runs)))
     frontier, leaves = nodes.withColumn("paths", roots), []
     for shuffles in range(1, join.max_shuffles + 1):
         frontier = frontier.select("node", "size", "tokens", "paths")
-        entries = scratch.save(frontier.mapInArrow(join.descend, "node long, size long, path long"))
+        entries = scratch.save(frontier.mapInArrow(join.descend, "node long, size long, path long, bits byte"))
         weight = F.greatest(F.count("*") / join.slice_sets, F.sum("size") / join.slice_shingles)
         buckets = entries.groupBy("path").agg(
             F.count("*").alias("sets"),
             F.least(F.ceil(weight), F.count("*")).alias("slices"),
             F.bit_xor(F.xxhash64("node")).alias("membership"),
             F.min("node").alias("least_node"),
+            (_mean_similarity() >= _DENSE_SHARE * join.threshold).alias("is_dense"),
         )
-        is_leaf = (F.col("sets") <= join.small_bucket) | F.lit(shuffles == join.max_shuffles)
+        is_leaf = (F.col("sets") <= join.small_bucket) | F.col("is_dense") | F.lit(shuffles == join.max_shuffles)
         buckets = buckets.where("sets > 1").withColumn("open_path", F.when(~is_leaf, F.col("path")))
         # Near copies meet on many paths. Of the leaves with the same members, one is enough.
         buckets = buckets.groupBy("membership", "least_node", "slices", "open_path").agg(F.min("path").alias("path"))
