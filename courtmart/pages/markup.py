@@ -1,7 +1,8 @@
 """The one step that Spark's expressions cannot do: following the nesting of tags in untidy HTML.
 
 The two readers here turn one page into plain arrays. Choosing, typing and joining is left to Spark. Markup inside
-comments counts, because statistics sites hide tables there; script and style text does not.
+comments counts, because statistics sites hide tables there, but a comment adds nothing to the cell around it. Script
+and style text never counts.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import count
 
 _TOKEN = re.compile(
     r"""(?:
@@ -40,20 +42,30 @@ _ENDS = {
     "li": {"a", "p", "li"},
     "a": {"a"},
 }
-# The largest spans that the HTML standard allows.
-_MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
+_COMMENT = "a comment"
+# No Spark row could hold a table whose spans fill more positions. It is marked as unreadable, never shortened.
+_MAX_POSITIONS = 1 << 26
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """Yield each tag's lower-case name (`/x` for an end tag), its raw attributes and the text that follows it.
 
-    A run of plain cells comes as one token, with its markup in place of the attributes.
+    A comment or a run of plain cells comes as one token, with its markup in place of the attributes.
     """
     for token in _TOKEN.finditer(html):
         cells, tag, attributes, comment, _, text = token.groups("")
         if comment:
-            yield from _tokens(comment.replace("<!--", ""))
-        yield (_PLAIN_CELLS, cells, text) if cells else (tag.lower(), attributes, text)
+            yield _COMMENT, comment.replace("<!--", ""), text
+        else:
+            yield (_PLAIN_CELLS, cells, text) if cells else (tag.lower(), attributes, text)
+
+
+def _tokens_with_comments_opened(html: str) -> Iterator[tuple[str, str, str]]:
+    for tag, markup, text in _tokens(html):
+        if tag == _COMMENT:
+            yield from _tokens(markup)
+            tag = ""
+        yield tag, markup, text
 
 
 def _attributes(raw: str) -> dict[str, str]:
@@ -67,19 +79,22 @@ def _text(raw: str) -> str | None:
     return " ".join(unescape(raw).split()) or None
 
 
-def _span(attributes: dict[str, str], name: str) -> int:
-    digits = re.match(r"\s*0*([1-9][0-9]{0,5})", attributes.get(name, ""))
-    return min(int(digits[1]), _MAX_SPAN[name]) if digits else 1
+def _span(attributes: dict[str, str], name: str) -> float:
+    """A cell's span. A float can stand for any number of digits, and is exact as far as a table can reach."""
+    digits = re.match(r"\s*0*([1-9][0-9]*)", attributes.get(name, ""))
+    return float(digits[1]) if digits else 1
 
 
 def _unique_headers(labels: list[str | None]) -> list[str]:
-    headers: dict[str, int] = {}
+    headers: dict[str, None] = {}
+    repeats: dict[str, int] = {}
     for position, label in enumerate(labels):
-        header = name = label or f"Unnamed: {position}"
+        name = label or f"Unnamed: {position}"
+        repeats[name] = repeats.get(name, -1) + 1
+        header = f"{name}.{repeats[name]}" if repeats[name] else name
         while header in headers:
-            headers[name] += 1
-            header = f"{name}.{headers[name]}"
-        headers[header] = 0
+            header += ".1"
+        headers[header] = None
     return list(headers)
 
 
@@ -124,15 +139,21 @@ class _OpenTable:
                     column += 1
                 filled[column] = text
                 if attributes := self.spans.get(row, {}).get(cell):
-                    positions = dict.fromkeys(range(column, column + _span(attributes, "colspan")), text)
-                    for spanned in range(row, min(row + _span(attributes, "rowspan"), len(grid))):
+                    end = column + _span(attributes, "colspan")
+                    if end * len(grid) > _MAX_POSITIONS:
+                        raise OverflowError
+                    positions = dict.fromkeys(range(column, int(end)), text)
+                    for spanned in range(row, int(min(row + _span(attributes, "rowspan"), len(grid)))):
                         covered.setdefault(spanned, {}).update(positions)
             grid[row] = [filled.get(position) for position in range(max(filled) + 1)]
         width = max(map(len, grid), default=0)
         return [texts + [None] * (width - len(texts)) for texts in grid]
 
     def finished(self) -> dict:
-        grid = self._grid()
+        try:
+            grid = self._grid()
+        except OverflowError:
+            return {"table_no": self.number, "table_id": self.table_id, "labels": [], "headers": [], "rows": None}
         head = [cells for cells, (in_head, _) in zip(grid, self.rows) if in_head]
         body = [cells for cells, (in_head, _) in zip(grid, self.rows) if not in_head]
         labels = head[-1] if head else [None] * len(grid[0] if grid else ())
@@ -150,7 +171,8 @@ class Tables:
     """Reads a page's tables as rectangles of cell texts, in which a spanning cell fills each of its positions.
 
     `labels` is the last header row as written; `headers` is the same made unique and non-blank. With `ids`, a
-    regular expression, only the first table of each matching id is read. With `first`, only that many are.
+    regular expression, only the first table of each matching id is read. With `first`, only that many are. `rows`
+    is null for a table that its spans make too large to hold.
     """
 
     data_type = (
@@ -164,15 +186,19 @@ class Tables:
 
     def __call__(self, html: str) -> list[dict]:
         chosen: list[_OpenTable] = []
+        self._read(html, chosen, count(1))
+        return [table.finished() for table in chosen]
+
+    def _read(self, html: str, chosen: list[_OpenTable], numbers: Iterator[int]) -> None:
         nested: list[_OpenTable | None] = []
-        number = 0
         for tag, attributes, text in _tokens(html):
-            if tag == "table":
-                number += 1
+            if tag == _COMMENT:
+                self._read(attributes, chosen, numbers)
+            elif tag == "table":
                 # Outside a cell a table cannot be nested, so the one before it lacks its end tag.
                 if nested and nested[-1] and not nested[-1].in_cell:
                     nested.pop()
-                table = _OpenTable(number, _attributes(attributes).get("id"))
+                table = _OpenTable(next(numbers), _attributes(attributes).get("id"))
                 nested.append(table if self._wants(table.table_id, chosen) else None)
                 if nested[-1]:
                     chosen.append(table)
@@ -180,15 +206,14 @@ class Tables:
                 continue
             elif tag == "/table":
                 nested.pop()
-                if len(chosen) == self._first and not any(nested):
-                    break
             elif nested[-1]:
                 nested[-1].see(tag, attributes)
+            if len(chosen) == self._first and not any(nested):
+                return
             if text:
                 for table in nested:
                     if table and table.in_cell:
                         table.row[-1] += text
-        return [table.finished() for table in chosen]
 
     def _wants(self, table_id: str | None, chosen: list[_OpenTable]) -> bool:
         if len(chosen) == self._first:
@@ -232,7 +257,7 @@ class Elements:
                 element["text"] = _text("".join(texts[first_text:])) if element["has_text"] else None
             return tags.pop()
 
-        for tag, attributes, text in _tokens(html):
+        for tag, attributes, text in _tokens_with_comments_opened(html):
             while tags[-1] in _ENDS.get(tag, ()):
                 close_innermost()
             if tag == _PLAIN_CELLS:

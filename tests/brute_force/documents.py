@@ -16,6 +16,7 @@ class Node:
     attributes: dict
     parent: Node | None
     children: list = field(default_factory=list)
+    commented: bool = False
 
     def descendants(self, *tags):
         for child in self.children:
@@ -31,7 +32,8 @@ class Node:
         return self.tag == tag and (of_class is None or of_class in self.attributes.get("class", "").split())
 
     def raw_text(self):
-        return "".join(child.raw_text() if isinstance(child, Node) else child for child in self.children)
+        shown = (child for child in self.children if not getattr(child, "commented", False))
+        return "".join(child.raw_text() if isinstance(child, Node) else child for child in shown)
 
     @property
     def text(self):
@@ -70,7 +72,7 @@ class TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         for child in parse(data).children:
             if isinstance(child, Node):
-                child.parent = self.open
+                child.parent, child.commented = self.open, True
                 self.open.children.append(child)
 
 
@@ -111,6 +113,8 @@ class Table:
         for position, label in enumerate(self.labels):
             name = label or f"Unnamed: {position}"
             self.headers.append(f"{name}.{seen[name]}" if seen[name] else name)
+            while self.headers[-1] in self.headers[:-1]:
+                self.headers[-1] += ".1"
             seen[name] += 1
 
     def records(self):

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from courtmart.pages.markup import Elements, Tables
+from tests.brute_force import documents
 
 
 def only_table(markup: str) -> dict:
@@ -99,3 +100,33 @@ def test_any_jumble_of_tags_gives_rectangles(fragments):
     for table in Tables()(markup):
         assert all(len(row) == len(set(table["headers"])) for row in table["rows"])
     assert all(div["node_no"] <= div["last_node_no"] for div in Elements(with_text=["div"])(markup))
+
+
+def test_a_wide_span_is_filled_and_an_impossible_one_is_marked():
+    assert only_table("<table><tr><td colspan=1500>a<td>b")["rows"] == [["a"] * 1500 + ["b"]]
+    assert only_table(f"<table><tr><td rowspan={'9' * 5000}>a<tr>")["rows"] == [["a"], ["a"]]
+    assert only_table(f"<table><tr><td colspan={'9' * 5000}>a")["rows"] is None
+
+
+def test_a_comment_adds_its_tables_but_nothing_to_the_cell_around_it():
+    outer, inner = Tables()("<table><tr><td>a<!-- y <b>x</b><td>z <table><tr><td>in</table> -->b<td>c</table>")
+    assert (outer["rows"], inner["rows"]) == ([["ab", "c"]], [["in"]])
+
+
+def test_a_numbered_header_that_is_taken_gains_another_suffix():
+    assert only_table("<table><thead><th>FG.1<th>FG<th>FG</thead>")["headers"] == ["FG.1", "FG", "FG.1.1"]
+
+
+CELL_CONTENT = ["a", " ", "&amp;", "&nbsp;", "<b>x</b>", "<br>", "<!-- y -->", "<!-- y <i>z</i> -->", "<script><td></script>"]
+CELLS = st.tuples(
+    st.sampled_from(["<td>", "<TH>", "<td colspan=2>", "<td title='>'>"]),
+    st.lists(st.sampled_from(CELL_CONTENT), max_size=3).map("".join),
+).map("".join)
+ROWS = st.lists(st.lists(CELLS, max_size=3).map(lambda cells: "<tr>" + "".join(cells)), max_size=3).map("".join)
+
+
+@given(ROWS, ROWS)
+def test_generated_tables_read_as_the_standard_parser_reads_them(head, body):
+    markup = f"<table><thead>{head}</thead><tbody>{body}</table>"
+    expected, table = documents.Table(next(documents.parse(markup).descendants("table"))), only_table(markup)
+    assert (table["header_groups"], table["headers"], table["rows"]) == (expected.groups, expected.headers, expected.rows)
