@@ -2,19 +2,17 @@
 
 In each season, rating = (100 + the sum over a team's games of (margin + opponent's rating)) / (games + 1). For the
 distance from 100 this is the linear system (I + L) x = margins, where L is the Laplacian of the graph of games.
-Teams that no chain of games connects do not affect each other, so each league is a system of its own.
+All seasons and leagues are solved together, whatever their size, by conjugate gradients across the cluster.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.functions.dates import season_of
-from courtmart.operators.components import connected_components
-from courtmart.operators.joins import lookup
 from courtmart.reports.games import final_margins
 from courtmart.reports.measures import sums
 from courtmart.scratch import Scratch, checkpointed
@@ -23,31 +21,17 @@ AVERAGE_RATING = 100
 _TEAM = ["season", "team"]
 # No row of the system's inverse sums to more than 1, so no rating is off by more than the largest residual.
 _TOLERANCE = 1e-9
+# The solver gives up after so many steps without a smaller residual.
+_PATIENCE = 100
 
 
-def adjusted_ratings(plays: DataFrame, max_direct_teams: int = 500) -> DataFrame:
-    """Each season's and team's `games`, `mean_margin` and `rating`.
-
-    Leagues of up to `max_direct_teams` are solved directly, many at a time. Larger ones are solved by iteration
-    across the cluster.
-    """
-    pairings = checkpointed(_pairings(plays))
-    edges = pairings.where("team < opponent").select(
-        F.struct(*_TEAM).alias("a"), F.struct("season", F.col("opponent").alias("team")).alias("b")
-    )
-    leagues = connected_components(edges).select("node.*", F.col("component.team").alias("league"))
-    sizes = leagues.groupBy("season", "league").agg((F.count("*") <= max_direct_teams).alias("direct"))
-    pairings = checkpointed(pairings.join(lookup(leagues, sizes, ["season", "league"], "inner"), _TEAM))
-
-    strengths = _solve_directly(pairings.where("direct"))
-    if not (large := pairings.where("NOT direct")).isEmpty():
-        strengths = strengths.unionByName(_solve_iteratively(large))
-    return pairings.groupBy(*_TEAM).agg(*sums("games", "margin")).join(strengths, _TEAM).select(
-        *_TEAM,
-        "games",
-        (F.col("margin") / F.col("games")).alias("mean_margin"),
-        (F.col("strength") + AVERAGE_RATING).alias("rating"),
-    )
+def adjusted_ratings(plays: DataFrame, tolerance: float = _TOLERANCE) -> DataFrame:
+    """Each season's and team's `games`, `mean_margin` and `rating`. Raises ArithmeticError short of `tolerance`."""
+    with Scratch(plays.sparkSession) as scratch:
+        solved = _solve(scratch.save(_pairings(plays)), tolerance, scratch)
+        mean_margin = (F.col("margin") / F.col("games")).alias("mean_margin")
+        rating = (F.col("strength") + AVERAGE_RATING).alias("rating")
+        return checkpointed(solved.select(*_TEAM, "games", mean_margin, rating))
 
 
 def _pairings(plays: DataFrame) -> DataFrame:
@@ -63,42 +47,32 @@ def _pairings(plays: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(pairings: DataFrame) -> DataFrame:
-    def solve(league):
-        teams, rows = np.unique(league["team"].to_numpy(), return_inverse=True)
-        games = league["games"].to_numpy()
-        system = np.diag(np.bincount(rows, games) + 1)
-        system[rows, np.searchsorted(teams, league["opponent"].to_numpy())] = -games
-        strengths = np.linalg.solve(system, np.bincount(rows, league["margin"].to_numpy()))
-        return pa.table({"season": pa.repeat(league["season"][0], len(teams)), "team": teams, "strength": strengths})
-
-    return pairings.groupBy("season", "league").applyInArrow(solve, "season int, team string, strength double")
-
-
-def _solve_iteratively(pairings: DataFrame) -> DataFrame:
-    """Conjugate gradients, scaled by the diagonal. In each step only three sums leave the cluster."""
-    residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
-    with Scratch(pairings.sparkSession) as scratch:
-        pairings = scratch.save(pairings)
-        state = pairings.groupBy(*_TEAM).agg(
-            (F.sum("games") + 1).alias("diagonal"), F.sum("margin").cast("double").alias("residual")
+def _solve(pairings: DataFrame, tolerance: float, scratch: Scratch) -> DataFrame:
+    """Conjugate gradients, scaled by the diagonal. A step is one join, and only five numbers leave the cluster."""
+    residual, direction, effect, diagonal = *map(F.col, ("residual", "direction", "effect")), F.col("games") + 1
+    state = pairings.groupBy(*_TEAM).agg(*sums("games", "margin")).withColumn("residual", F.col("margin") / 1)
+    state = scratch.save(state.withColumns({"strength": F.lit(0.0), "direction": residual / diagonal}))
+    best, stalled = math.inf, 0
+    while stalled < _PATIENCE:
+        pulls = (
+            pairings.join(state.selectExpr("season", "team AS opponent", "direction"), ["season", "opponent"])
+            .groupBy(*_TEAM)
+            .agg(F.sum(direction * F.col("games")).alias("pull"))
         )
-        state = state.withColumns({"strength": F.lit(0.0), "direction": F.lit(0.0)})
-        previous_energy = 1.0
-        while True:
-            energy, worst = state.agg(F.sum(residual * residual / diagonal), F.max(F.abs(residual))).first()
-            if worst <= _TOLERANCE:
-                return checkpointed(state.select(*_TEAM, "strength"))
-            state = state.withColumn("direction", residual / diagonal + direction * (energy / previous_energy))
-            pulls = (
-                pairings.join(state.selectExpr("season", "team AS opponent", "direction"), ["season", "opponent"])
-                .groupBy(*_TEAM)
-                .agg(F.sum(direction * F.col("games")).alias("pull"))
-            )
-            effect = diagonal * direction - F.col("pull")
-            state = scratch.save(state.join(pulls, _TEAM).withColumn("effect", effect).drop("pull"))
-            step = energy / state.agg(F.sum(direction * F.col("effect"))).first()[0]
-            state = state.withColumns(
-                {"strength": F.col("strength") + direction * step, "residual": residual - F.col("effect") * step}
-            )
-            previous_energy = energy
+        state = state.join(pulls, _TEAM).withColumn("effect", diagonal * direction - F.col("pull"))
+        state = scratch.save(state.drop("pull"))
+        products = (F.sum(a * b / diagonal) for a, b in ((residual, residual), (residual, effect), (effect, effect)))
+        worst, curvature, energy, cross, square = state.agg(
+            F.max(F.abs(residual)), F.sum(direction * effect), *products
+        ).first()
+        if worst is None or worst <= tolerance:
+            return state
+        if not curvature > 0:
+            break
+        best, stalled = (worst, 0) if worst < best else (best, stalled + 1)
+        step = energy / curvature
+        # The next residual's energy follows from the same sums, which saves a pass.
+        carried = 1 + step * (step * square - 2 * cross) / energy
+        moved = {"strength": F.col("strength") + direction * step, "residual": residual - effect * step}
+        state = state.withColumns(moved).withColumn("direction", residual / diagonal + direction * carried)
+    raise ArithmeticError(f"the ratings stopped converging at a residual of {best:.3g}")
