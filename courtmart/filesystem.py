@@ -26,6 +26,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in entries)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)

@@ -114,6 +114,19 @@ FACT_SHOTS = TableSpec(
     key=("match_id", "player_id", "time_id", "x_pos", "y_pos"),
     id_column="fact_id",
     period=by_month("game_date"),
+    bucket_by=("match_id",),
+)
+REFUSED_LOADS = TableSpec(
+    "refused_loads", f"load_id bigint, {GAME_COLUMNS}, listings bigint, reason string", key=("load_id", *GAME)
+)
+TEAM_REJECTS = TableSpec(
+    "dim_team_rejects", f"{CLEAN_TEAMS.columns}, reason string", key=("line_no", "team_name", "conference", "division")
+)
+# Whole cleaned shots, so that they can be offered again once the dimensions know them.
+HELD_SHOTS = TableSpec(
+    "unmatched_shots",
+    f"{_ARCHIVED}, page_id bigint, marker_no int, {GAME_COLUMNS}, player_team string, player string, quarter_no int, "
+    f"clock decimal(5,1), {_MEASURES}, no_match boolean, no_player boolean, no_team boolean, no_time boolean",
 )
 
 
@@ -131,8 +144,9 @@ class Layer(NamedTuple):
 
 
 class LoadCount(NamedTuple):
-    """What one load of one table did."""
+    """What one load of one table did. `inputs_skipped` counts feeds, games or clubs, whose rows were never read."""
 
     table_name: str
     rows_read: int
     rows_written: int
+    inputs_skipped: int = 0

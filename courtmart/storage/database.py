@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from courtmart.session import side_by_side
 
 URL_SETTING = "spark.courtmart.jdbc.url"
+CONNECTIONS_SETTING = "spark.courtmart.jdbc.connections"
 _SLOT_VIEW = "courtmart_slot"
 
 
@@ -26,6 +27,12 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Database:
+        """The database that the session's settings name."""
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
+        return cls(spark, spark.conf.get(URL_SETTING), connections=connections)
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs, read through one connection."""
         return self._reader().option("query", sql).load()
@@ -97,8 +104,8 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     A single-process session may leave that unset to try an export out. It then gets an in-memory Derby database,
     which only its own process sees and which is gone after the `with` block.
     """
-    if url := spark.conf.get(URL_SETTING, None):
-        yield Database(spark, url)
+    if spark.conf.get(URL_SETTING, None):
+        yield Database.configured(spark)
         return
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")

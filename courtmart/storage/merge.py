@@ -37,6 +37,11 @@ def later(*version: str) -> Precedence:
     return lambda offered, stored: version_of(offered) > version_of(stored)
 
 
+def not_earlier(*version: str) -> Precedence:
+    """As `later`, but a row of the same version may still correct the stored one."""
+    return lambda offered, stored: always(offered, stored) & ~later(*version)(stored, offered)
+
+
 def earlier(*version: str) -> Precedence:
     """The row with the lesser `version` columns wins."""
     return lambda offered, stored: later(*version)(stored, offered)
@@ -70,7 +75,7 @@ def upsert(
 ) -> int:
     """Insert new keys, overwrite the stored rows that lose to `wins`, and return the number inserted.
 
-    An overwritten row keeps its id and its `keep` columns, and nothing is deleted. Only periods with an overwritten
+    An overwritten row keeps its id and its `keep` columns, and nothing is deleted. Only partitions with such a
     row are written again. `rows` must pass `rules`, which by default refuse a key that is offered twice.
     """
     rows, check = _with_ids(table, rows), _check(table, rules)
@@ -87,7 +92,7 @@ def upsert(
         winners = paired.where(~known | wins(F.struct(*offered.columns), stored_row))
         changes = scratch.save(winners.select(*offered.columns, known.alias("_known")))
         inserted, rewritten = changes.agg(
-            F.count_if(~F.col("_known")), F.collect_set(F.when(F.col("_known"), table.period()))
+            F.count_if(~F.col("_known")), F.collect_set(F.when(F.col("_known"), table.partition()))
         ).first()
         if inserted or rewritten:
             untouched = join_null_safe(table.read(rewritten), changes.select(*key), key, "left_anti")
@@ -100,12 +105,13 @@ def _rivals(table: Table, rows: DataFrame) -> DataFrame:
     """Stored rows that include all those with a key in `rows`, and as few others as is cheap."""
     if table.is_empty or table.spec.period is None:
         return table.read()
-    count, periods = rows.agg(F.count("*"), F.collect_set(table.period())).first()
-    stored = table.read(periods)
+    rows = conform(rows, table.schema)
+    count, partitions = rows.agg(F.count("*"), F.collect_set(table.partition())).first()
+    stored = table.read(partitions)
     if count > SMALL_BATCH:
         return stored
     digest = F.xxhash64(*table.spec.key)
-    offered = conform(rows, table.schema).select(digest.alias("_digest"))
+    offered = rows.select(digest.alias("_digest"))
     return stored.join(F.broadcast(offered), digest == F.col("_digest"), "left_semi")
 
 

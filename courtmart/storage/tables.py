@@ -3,21 +3,23 @@
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write goes to a new folder,
 and a small numbered file under `_versions` then names the folders that make up the table. A job that stops before
 that file appears has changed nothing. A table has one writer at a time, and superseded folders are left for the
-owner's retention policy (see `Table.superseded_folders`).
+owner's retention policy (see `Table.superseded_folders`). The version files must all stay.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtmart import filesystem
+from courtmart.functions.text import mapped
 from courtmart.operators.columns import conform
 from courtmart.scratch import new_folder
 
@@ -25,14 +27,20 @@ Check = Callable[[DataFrame], None]
 
 _PERIOD = "table_period"
 _NO_PERIOD = 0
+# A partition's number is its period plus this multiple of its bucket.
+_BUCKET_STRIDE = 1 << 32
+PARTITION_BYTES_SETTING = "spark.courtmart.partitionBytes"
+_PARTITION_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns (as DDL), unique key and surrogate id.
 
-    `period` gives each row's calendar period as an integer. The table is partitioned by it, so a merge touches only
-    the periods in its input. It must be the same for all rows with one key.
+    `period` gives each row's calendar period as an integer. The table is partitioned by it, and a period that outgrows
+    the setting `spark.courtmart.partitionBytes` is split further by a hash of `bucket_by`, by default the key. A merge
+    touches only the partitions in its input, so its cost does not grow with the table. Rows with one key must agree in
+    both.
     """
 
     name: str
@@ -40,6 +48,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     id_column: str | None = None
     period: Callable[[], Column] | None = None
+    bucket_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -47,14 +56,29 @@ class _Version:
     number: int = 0
     columns: str = ""
     last_id: int = 0
-    folders: dict[str, int] = field(default_factory=dict)  # folder -> period
+    folders: dict[str, int] = field(default_factory=dict)  # folder -> partition
+    buckets: dict[str, int] = field(default_factory=dict)  # period -> buckets, if it has been split
+
+
+def _period_of(partition: int) -> int:
+    return partition - round(partition / _BUCKET_STRIDE) * _BUCKET_STRIDE
+
+
+def _version_file(table_path: str, number: int) -> str:
+    return f"{table_path}/_versions/{number:012d}.json"
 
 
 def _latest_version(spark: SparkSession, table_path: str) -> _Version:
-    names = [name for name in filesystem.list_names(spark, f"{table_path}/_versions") if name.endswith(".json")]
-    if not names:
-        return _Version()
-    return _Version(**json.loads(filesystem.read_text(spark, f"{table_path}/_versions/{names[-1]}")))
+    """Versions are numbered without gaps, so bisection finds the last without listing a stream's long history."""
+
+    def is_missing(number: int) -> bool:
+        return not filesystem.exists(spark, _version_file(table_path, number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    return _Version(**json.loads(filesystem.read_text(spark, _version_file(table_path, last)))) if last else _Version()
 
 
 class Table:
@@ -66,6 +90,7 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.columns)
         self._version = _latest_version(spark, path)
+        self._grown: set[int] = set()
 
     @property
     def is_empty(self) -> bool:
@@ -76,17 +101,18 @@ class Table:
         """The highest surrogate id stored since the table was last replaced."""
         return self._version.last_id
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or only those of some periods."""
-        stored = self._version.folders.items()
-        return self._scan([folder for folder, period in stored if periods is None or period in periods])
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The stored rows, or only those of some partitions."""
+        stored = self._version.folders
+        wanted = set(stored.values() if partitions is None else partitions)
+        return self._scan([folder for folder, partition in stored.items() if partition in wanted])
 
-    def period(self) -> Column:
-        """The period that a row belongs to. The calendar bounds the number of periods."""
-        return F.coalesce(self.spec.period(), F.lit(_NO_PERIOD)) if self.spec.period else F.lit(_NO_PERIOD)
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return self._partition_under(self._version)
 
-    def periods_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self.period())).first()[0]
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return conform(rows, self.schema).agg(F.collect_set(self.partition())).first()[0]
 
     def replace(self, rows: DataFrame, *, even_if_empty: bool = False) -> int:
         """Replace all stored rows and return the number written.
@@ -96,18 +122,22 @@ class Table:
         return self._publish(rows, _Version(), even_if_empty, None)
 
     def append(self, rows: DataFrame, *, replacing: Collection[int] = (), check: Check | None = None) -> int:
-        """Add rows, which take the place of the stored periods in `replacing`, and return the number written.
+        """Add rows, which take the place of the stored partitions in `replacing`, and return the number written.
 
         `check` is given the rows as they were written, and refuses the change by raising.
         """
-        kept = {folder: period for folder, period in self._version.folders.items() if period not in replacing}
-        return self._publish(rows, _Version(last_id=self.last_id, folders=kept), bool(replacing), check)
+        return self._publish(rows, self._without(replacing), bool(replacing), check)
 
     def compact(self, max_folders: int = 64) -> None:
-        """Write again, as one, the periods that appends have scattered over more than `max_folders` folders."""
-        scattered = [period for period, count in Counter(self._version.folders.values()).items() if count > max_folders]
-        if scattered:
+        """Split the periods that this object's writes made too large, and gather scattered partitions."""
+        if self.spec.period and (finer := self._finer_buckets()):
+            split = {partition for partition in self._version.folders.values() if str(_period_of(partition)) in finer}
+            kept = replace(self._without(split), buckets=self._version.buckets | finer)
+            self._publish(self.read(split), kept, True, None)
+        counts = Counter(self._version.folders.values())
+        if scattered := [partition for partition, count in counts.items() if count > max_folders]:
             self.append(self.read(scattered), replacing=scattered)
+        self._grown.clear()
 
     def superseded_folders(self) -> list[str]:
         """Paths of earlier or abandoned writes that no longer hold any row of the table."""
@@ -115,10 +145,36 @@ class Table:
         names = filesystem.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("write-") and name not in live]
 
+    def _without(self, partitions: Collection[int]) -> _Version:
+        dropped, stored = set(partitions), self._version.folders.items()
+        return replace(self._version, folders={folder: number for folder, number in stored if number not in dropped})
+
+    def _partition_under(self, version: _Version) -> Column:
+        period = F.coalesce(self.spec.period(), F.lit(_NO_PERIOD)) if self.spec.period else F.lit(_NO_PERIOD)
+        if not version.buckets:
+            return period
+        buckets = F.coalesce(mapped(period.cast("string"), version.buckets), F.lit(1))
+        return period + F.pmod(F.xxhash64(*self.spec.bucket_by or self.spec.key), buckets) * _BUCKET_STRIDE
+
+    def _finer_buckets(self) -> dict[str, int]:
+        """New bucket counts that leave each grown period room to double.
+
+        The smaller of its first two buckets stands for a period, since no split would shrink one with a hot key.
+        """
+        limit = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(_PARTITION_BYTES)))
+        counts = {period: self._version.buckets.get(str(period), 1) for period in self._grown}
+        probes = {period: [period, period + _BUCKET_STRIDE][:count] for period, count in counts.items()}
+        sizes: Counter[int] = Counter()
+        for folder, partition in self._version.folders.items():
+            if partition in probes.get(_period_of(partition), ()):
+                sizes[partition] += filesystem.total_bytes(self.spark, f"{self.path}/{folder}")
+        typical = {period: min(sizes[partition] for partition in probed) for period, probed in probes.items()}
+        return {str(period): counts[period] * (2 * size // limit) for period, size in typical.items() if size > limit}
+
     def _publish(self, rows: DataFrame, kept: _Version, even_if_empty: bool, check: Check | None) -> int:
         folder = filesystem.OwnFolder(self.spark, self.path, "write")
         try:
-            count, last_id = self._write(rows, folder.path)
+            count, last_id = self._write(rows, folder.path, kept)
             written = self._written_folders(folder) if count else {}
             if written and check is not None:
                 check(self._scan(written))
@@ -129,17 +185,19 @@ class Table:
             folder.remove()
         if written or even_if_empty or self._version.number == 0:
             number = self._version.number + 1
-            version = _Version(number, self.spec.columns, max(kept.last_id, last_id), kept.folders | written)
-            filesystem.create_text(self.spark, f"{self.path}/_versions/{number:012d}.json", json.dumps(asdict(version)))
+            folders = kept.folders | written
+            version = _Version(number, self.spec.columns, max(kept.last_id, last_id), folders, kept.buckets)
+            filesystem.create_text(self.spark, _version_file(self.path, number), json.dumps(asdict(version)))
             self._version = version
+            self._grown.update(map(_period_of, written.values()))
         return count
 
-    def _write(self, rows: DataFrame, path: str) -> tuple[int, int]:
+    def _write(self, rows: DataFrame, path: str, version: _Version) -> tuple[int, int]:
         rows = conform(rows, self.schema)
         partition_columns = []
         if self.spec.period is not None:
             # Rebalancing splits large periods over many tasks and gathers small ones, which keeps files well sized.
-            rows = rows.withColumn(_PERIOD, self.period()).hint("rebalance", _PERIOD)
+            rows = rows.withColumn(_PERIOD, self._partition_under(version)).hint("rebalance", _PERIOD)
             partition_columns = [_PERIOD]
         seen = Observation()
         last_id = F.max(self.spec.id_column or F.lit(0))

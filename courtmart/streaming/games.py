@@ -32,6 +32,7 @@ SEEN_PLAYS = TableSpec(
     f"row_id bigint, loaded_at timestamp_ntz, {GAME_COLUMNS}, {_SCORE_COLUMNS}",
     key=("row_id",),
     period=by_month("game_date"),
+    bucket_by=GAME,
 )
 SCOREBOARD = TableSpec(
     "scoreboard",
@@ -86,7 +87,7 @@ class Scoreboard(StreamJob):
         plays = scored_plays(batch).select(seen.schema.names)
         insert_if_absent(seen, plays, rules=())
 
-        touched = lookup(seen.read(seen.periods_of(plays)), plays.select(*GAME).distinct(), GAME, "left_semi")
+        touched = lookup(seen.read(seen.partitions_of(plays)), plays.select(*GAME).distinct(), GAME, "left_semi")
         latest = F.max(F.struct(F.col("row_id").alias("last_row_id"), *_SCORE)).alias("latest")
         boards = touched.groupBy(*GAME).agg(latest, F.count("*").alias("plays"), F.max("loaded_at").alias("updated_at"))
         upsert(self.area.table(SCOREBOARD), boards.select("*", "latest.*"), rules=())

@@ -1,7 +1,7 @@
 """What all streaming jobs share.
 
 No row may be dropped for being late, so no watermark could ever evict state. The jobs therefore keep none in Spark:
-their memory is a stored table, partitioned by calendar period, of which a batch reads only the periods it touches.
+their memory is a stored table in partitions of bounded size, of which a batch reads only those that it touches.
 Every batch is a merge whose outcome does not depend on order or repetition, so a replayed batch does no harm.
 """
 

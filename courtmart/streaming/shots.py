@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.datasets.charts import SHOT_COLUMNS, parse_charts, shots_in_row
 from courtmart.functions import urls
 from courtmart.functions.dates import month_of, week_start
+from courtmart.operators.joins import join_null_safe
 from courtmart.operators.winners import first_per_key, last_per_key
 from courtmart.pages.fetches import fetches_of, spread
-from courtmart.plans.schema import FACT_SHOTS, GAME_COLUMNS, MARKER_COLUMNS, SHOT_ARRIVAL, SHOT_KEY, by_month, by_season
+from courtmart.plans.schema import (
+    FACT_SHOTS,
+    GAME,
+    GAME_COLUMNS,
+    MARKER_COLUMNS,
+    SHOT_ARRIVAL,
+    SHOT_KEY,
+    by_month,
+    by_season,
+)
 from courtmart.plans.transform import clean_shots
 from courtmart.plans.warehouse import Warehouse
-from courtmart.reports.measures import attempts, makes, points
+from courtmart.reports.measures import makes, points, sums
+from courtmart.scratch import checkpointed
 from courtmart.session import side_by_side
 from courtmart.storage.merge import earlier, insert_if_absent, later, upsert
-from courtmart.storage.tables import TableSpec
+from courtmart.storage.tables import Table, TableSpec
 from courtmart.streaming.job import StreamJob
 
 CHARTS = TableSpec(
@@ -37,14 +50,20 @@ SEEN_SHOTS = TableSpec(
     "seen_shots",
     f"{GAME_COLUMNS}, player string, quarter_no int, clock decimal(5,1), x_pos double, y_pos double, "
     "loaded_at timestamp_ntz, row_id bigint, week_start date, player_team string, shot_value int, made boolean",
-    key=SHOT_KEY,
+    key=(*SHOT_KEY, "player_team"),
     period=by_month("week_start"),
+    bucket_by=GAME,
 )
-WEEKLY_TOTALS = TableSpec(
-    "weekly_team_shooting",
-    "week_start date, player_team string, attempts bigint, makes bigint, points bigint",
+_TEAM_WEEK = ("week_start", "player_team")
+_TOTALS = "week_start date, player_team string, attempts bigint, makes bigint, points bigint"
+GAME_TOTALS = TableSpec(
+    "game_team_shooting",
+    f"{GAME_COLUMNS}, {_TOTALS}",
+    key=(*GAME, "player_team"),
     period=by_season("week_start"),
+    bucket_by=_TEAM_WEEK,
 )
+WEEKLY_TOTALS = TableSpec("weekly_team_shooting", _TOTALS, key=_TEAM_WEEK, period=by_season("week_start"))
 
 
 class ChartShots(StreamJob):
@@ -94,7 +113,11 @@ class FactFeed(StreamJob):
 
 
 class WeeklyShooting(StreamJob):
-    """Each team's totals per week of play, counting every shot once, as its earliest copy has it."""
+    """Each team's totals per week of play, counting every shot once, as its earliest copy has it.
+
+    A batch recounts only its own games, and adds up only their teams' weeks. Totals are counted afresh, not adjusted,
+    so they come out right however often a batch is replayed.
+    """
 
     name = "weekly_shooting"
     source = "staged_shots"
@@ -103,16 +126,23 @@ class WeeklyShooting(StreamJob):
         arrival = ["loaded_at", "row_id"]
         shots = clean_shots(batch.where("game_date IS NOT NULL"))
         shots = shots.withColumn("week_start", week_start(F.col("game_date")))
-        seen, totals = self.area.table(SEEN_SHOTS), self.area.table(WEEKLY_TOTALS)
-        upsert(seen, first_per_key(shots, SHOT_KEY, arrival), earlier(*arrival), rules=())
+        seen, games, weeks = map(self.area.table, (SEEN_SHOTS, GAME_TOTALS, WEEKLY_TOTALS))
+        # Each team's first copy is remembered, so a team that loses a shot to an earlier copy is recounted too.
+        upsert(seen, first_per_key(shots, SEEN_SHOTS.key, arrival), earlier(*arrival), rules=())
 
-        # Totals are counted afresh, not adjusted, so they come out right however often a batch is replayed.
-        months = seen.periods_of(shots)
-        touched = seen.read(months)
-        seasons = totals.periods_of(touched)
-        fresh = touched.groupBy("week_start", "player_team").agg(attempts(), makes(), points()).dropna()
-        unaffected = totals.read(seasons).where(~month_of(F.col("week_start")).isin(months))
-        totals.append(fresh.unionByName(unaffected), replacing=seasons)
+        counts = F.row_number().over(Window.partitionBy(*SHOT_KEY).orderBy(*arrival)) == 1
+        copies = _stored_with(seen, shots, GAME).withColumns({"counts": counts, "made": counts & F.col("made")})
+        by_game = copies.where("player_team IS NOT NULL").groupBy(*GAME, *_TEAM_WEEK)
+        recounted = checkpointed(by_game.agg(F.count_if("counts").alias("attempts"), makes(), points()))
+        upsert(games, recounted, rules=())
+
+        by_week = _stored_with(games, recounted, _TEAM_WEEK).groupBy(*_TEAM_WEEK)
+        upsert(weeks, by_week.agg(*sums("attempts", "makes", "points")), rules=())
 
     def result(self) -> DataFrame:
-        return self.area.table(WEEKLY_TOTALS).read()
+        return self.area.table(WEEKLY_TOTALS).read().where("attempts > 0")
+
+
+def _stored_with(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share `keys`, which decide their partition, with any of `rows`."""
+    return join_null_safe(table.read(table.partitions_of(rows)), rows.select(*keys).distinct(), keys, "left_semi")

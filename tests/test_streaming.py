@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,9 +13,10 @@ from courtmart.plans.transform import archived_staging, clean
 from courtmart.plans.warehouse import Warehouse
 from courtmart.sources.landed import Landed
 from courtmart.statements import statement
+from courtmart.storage.tables import PARTITION_BYTES_SETTING, Table
 from courtmart.streaming.games import LiveMatches, Scoreboard
 from courtmart.streaming.shots import ChartShots, FactFeed, WeeklyShooting
-from tests.builders import SITE, at, chart, feed, listing, marker, shot, team_names
+from tests.builders import SITE, at, chart, feed, listing, marker, play, shot, team_names
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -109,3 +111,26 @@ def test_matches_keep_their_ids_and_ignore_older_and_refused_feeds(spark, area):
     assert_same_rows(
         area.read("live_matches_rejects").select("feed_id", "reason"), [(4, "repeated_game"), (5, "no_games")]
     )
+
+
+@pytest.mark.parametrize(
+    "kind, row, change, measure, expected",
+    [
+        (Scoreboard, lambda no, **game: play(no, 1, 0, **game), play(9999, 7, 0, home_team="T5"), "home_score", 7),
+        (WeeklyShooting, shot, shot(-1, home_team="T5", player_team="T5", shot_value=3), "points", 3),
+    ],
+)
+def test_one_row_among_many_leagues_costs_a_bucket_not_a_period(
+    spark, area, settings, monkeypatch, kind, row, change, measure, expected
+):
+    settings({PARTITION_BYTES_SETTING: "6000"})
+    job, games = kind(area), 4000
+    job.merge(frame(spark, job.source, [row(no, home_team=f"T{no}", player_team=f"T{no}") for no in range(games)]))
+
+    scan, scanned = Table._scan, []
+    monkeypatch.setattr(Table, "_scan", lambda *arguments: scanned.append(scan(*arguments)) or scanned[-1])
+    before = set(Path(area.path).rglob("*.parquet"))
+    job.merge(frame(spark, job.source, [change]))
+    assert max(rows.count() for rows in scanned) < games / 4
+    assert max(pq.read_metadata(file).num_rows for file in set(Path(area.path).rglob("*.parquet")) - before) < games / 4
+    assert_same_rows(job.result().selectExpr("count(*)", f"max({measure})"), [(games, expected)])
