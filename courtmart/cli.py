@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtmart.datasets import queries as datasets
 from courtmart.matching import queries as matching
 from courtmart.models import queries as models
+from courtmart.pages.fetches import Only
 from courtmart.plans import queries as plans
 from courtmart.plans.export import export_star
 from courtmart.plans.runs import Mart
@@ -48,6 +50,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return mart.report(**counts)
 
 
+def _load_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    team_names = Landed(spark, options.landed).read("team_names")
+    return Mart(Area(spark, options.store)).run_files(options.feeds, options.team_file, team_names)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     mart = Mart(Area(spark, options.store))
     cleaned = mart.run_transform(archived_staging(Landed(spark, options.landed)))
@@ -55,8 +62,17 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    results = Area(spark, options.store).child("results")
-    results.keep(options.name, QUERIES[options.name](spark, options.landed))
+    results, query = Area(spark, options.store).child("results"), QUERIES[options.name]
+    parameters = inspect.signature(query).parameters
+    arguments = {"area": results} if "area" in parameters else {}
+    only = Only(options.team, options.season, options.date)
+    if "only" in parameters:
+        arguments["only"] = only
+    elif "season" in parameters and len(only.seasons) == 1 and not (only.teams or only.dates):
+        arguments["season"] = options.season[0]
+    elif only.teams or only.seasons or only.dates:
+        raise SystemExit(f"{options.name} cannot be narrowed in that way")
+    results.keep(options.name, query(spark, options.landed, **arguments))
     return results.read(options.name)
 
 
@@ -69,7 +85,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return export_star(Mart(Area(spark, options.store)).warehouse, Database(spark, spark.conf.get(URL_SETTING)))
+    return export_star(Mart(Area(spark, options.store)).warehouse, Database.configured(spark))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -99,10 +115,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--max-games", type=int, help="stage only the earliest games")
     load.add_argument("--plays", action="store_true", help="also stage and clean the play-by-play")
 
+    raw = command("load-files", _load_files, "take raw JSON schedules and a team file into the warehouse")
+    raw.add_argument("--feeds", required=True, help="folder of JSON downloads, with a subfolder per site")
+    raw.add_argument("--team-file", required=True)
+
     command("backfill", _backfill, "take what earlier staging runs left into the warehouse")
 
-    query = command("query", _query, "run a query and store its result under results/")
+    query = command("query", _query, "run a query and store its result and rejects under results/")
     query.add_argument("name", choices=QUERIES, metavar="name")
+    for name, kind in (("team", str), ("season", int), ("date", datetime.date.fromisoformat)):
+        query.add_argument(f"--{name}", type=kind, action="append", default=[], help=f"only this {name}; may be repeated")
 
     stream = command("stream", _stream, "keep a warehouse table current as input lands")
     stream.add_argument("name", choices=STREAMS)

@@ -92,7 +92,7 @@ def _players(games: DataFrame) -> DataFrame:
 def _first_teams(page_ids: DataFrame, fetches: DataFrame) -> DataFrame:
     """The `team` of the first row for each `season_label` on the pages with these values of `player_page_id`."""
     player_pages = fetches.where(F.col("url").contains(urls.PLAYER.folder))
-    pages = pages_with_ids(player_pages, page_ids.withColumn("page_id", F.col("player_page_id")))
+    pages = pages_with_ids(player_pages, checkpointed(page_ids.withColumn("page_id", F.col("player_page_id"))))
     seasons = season_rows(parse(pages, tables=Tables("per_game", first=1))).withColumn("team", cell("Tm"))
     return first_per_key(seasons, _PLAYER_SEASON, ["row_no"]).select(*_PLAYER_SEASON, "team")
 

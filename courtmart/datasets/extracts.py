@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from courtmart.pages.markup import Tables
 from courtmart.scratch import checkpointed
 from courtmart.storage.tables import Area
 
+log = logging.getLogger(__name__)
+
 
 class Extract(NamedTuple):
     """A dataset's rows, and the inputs that were skipped, each with a `reason`."""
@@ -20,15 +23,23 @@ class Extract(NamedTuple):
     rows: DataFrame
     rejects: DataFrame
 
-    def quarantined(self, area: Area, name: str) -> DataFrame:
-        """Store the rejects as the table `<name>_rejects`, and return the rows."""
-        area.keep(f"{name}_rejects", self.rejects)
+    def quarantined(self, area: Area | None, name: str) -> DataFrame:
+        """Store the rejects as the table `<name>_rejects` of `area`, by default a new one, and return the rows."""
+        area = area or Area.empty(self.rows.sparkSession)
+        if count := area.keep(f"{name}_rejects", self.rejects):
+            log.info("%s skipped %d inputs; see %s_rejects in %s", name, count, name, area.path)
         return self.rows
 
 
 def read_tables(fetches: DataFrame, kind: PageKind, ids: str | None = None, first: int | None = None) -> DataFrame:
-    """`page_id`, `url` and the wanted `tables` of each current page, parsed once for both rows and rejects."""
-    return checkpointed(parse(current_pages(fetches, kind), tables=Tables(ids, first)))
+    """`page_id`, `url` and the wanted `tables` of each current page, parsed once for both rows and rejects.
+
+    `fetches` may also be an earlier result with more tables, so that several datasets share one parse.
+    """
+    if "tables" not in fetches.columns:
+        return checkpointed(parse(current_pages(fetches, kind), tables=Tables(ids, first)))
+    wanted = F.filter("tables", lambda table: table["table_id"].rlike(rf"\A(?:{ids})\z")) if ids else F.col("tables")
+    return fetches.withColumn("tables", F.slice(wanted, 1, first) if first else wanted)
 
 
 def rejected(pages: DataFrame, reason: str | Column, detail: Column | None = None) -> DataFrame:
@@ -37,5 +48,7 @@ def rejected(pages: DataFrame, reason: str | Column, detail: Column | None = Non
 
 
 def without_tables(pages: DataFrame) -> DataFrame:
-    """The rejects for pages that have none of the wanted tables."""
-    return rejected(pages.where(F.size("tables") == 0), "no_table")
+    """The rejects for pages that have none of the wanted tables, or one that is too large to hold."""
+    oversized = F.exists("tables", lambda table: table["rows"].isNull())
+    reason = F.when(F.size("tables") == 0, "no_table").when(oversized, "table_too_large")
+    return rejected(pages.where(reason.isNotNull()), reason)

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from courtmart.datasets import stats
 from courtmart.datasets.extracts import Extract, read_tables, rejected, without_tables
 from courtmart.functions import urls
+from courtmart.functions.arrays import listed
 from courtmart.functions.dates import page_date, season_label
 from courtmart.functions.players import injury_fields
 from courtmart.functions.text import decimal_number, mapped, whole_number
 from courtmart.matching.teams import with_full_name_code
 from courtmart.pages import tables
-from courtmart.pages.fetches import current_pages, parse
-from courtmart.pages.markup import Tables
 from courtmart.pages.tables import cell
 
 _CONFERENCES = {"standings_e": "EASTERN_CONF", "standings_w": "WESTERN_CONF"}
@@ -29,7 +28,7 @@ def _with_known_team(pages: DataFrame, rows: DataFrame, team_names: DataFrame) -
     return Extract(rows.where("team IS NOT NULL"), without_tables(pages).union(unknown))
 
 
-def team_ratings(fetches: DataFrame, team_names: DataFrame, teams: Collection[str] = ()) -> Extract:
+def team_ratings(fetches: DataFrame, team_names: DataFrame, teams: str | Collection[str] = ()) -> Extract:
     """Every league's season ratings, for all teams unless `teams` names some codes. Incomplete rows are left out."""
     url = F.col("url")
     pages = read_tables(fetches, urls.RATINGS, "ratings", first=1)
@@ -43,7 +42,7 @@ def team_ratings(fetches: DataFrame, team_names: DataFrame, teams: Collection[st
     complete = tables.body_rows(found).where(F.forall("cells", F.isnotnull) & ~cell("Rk").eqNullSafe("Rk"))
     rated, rejects = _with_known_team(pages, complete, team_names)
     if teams:
-        rated = rated.where(F.col("team").isin(*teams))
+        rated = rated.where(F.col("team").isin(listed(teams)))
     return Extract(stats.melted(rated, "page_id", "row_no", "stat", "site", "season_label", "team"), rejects)
 
 
@@ -80,15 +79,12 @@ def injury_report(fetches: DataFrame, team_names: DataFrame) -> Extract:
     return Extract(rows.select(*columns), rejects)
 
 
-def standings(fetches: DataFrame) -> DataFrame:
-    """Both conferences' standings for every league and date. A page that lacks either conference gives nothing."""
-    url = F.col("url")
-    pages = (
-        parse(current_pages(fetches, urls.STANDINGS), tables=Tables("|".join(_CONFERENCES)))
-        .where(F.size("tables") == len(_CONFERENCES))
-        .withColumns({"site": urls.site_of(url), "standings_date": urls.STANDINGS.date(url)})
-    )
-    return tables.body_rows(tables.each_table(pages)).select(
+def standings(fetches: DataFrame) -> Extract:
+    """Both conferences' standings for every league and date. A page that lacks either conference is rejected."""
+    url, has_both = F.col("url"), F.size("tables") == len(_CONFERENCES)
+    pages = read_tables(fetches, urls.STANDINGS, "|".join(_CONFERENCES))
+    dated = pages.where(has_both).withColumns({"site": urls.site_of(url), "standings_date": urls.STANDINGS.date(url)})
+    rows = tables.body_rows(tables.each_table(dated)).select(
         "page_id",
         mapped(F.col("table_id"), _CONFERENCES).alias("conference"),
         "row_no",
@@ -104,3 +100,4 @@ def standings(fetches: DataFrame) -> DataFrame:
         decimal_number(cell("PS/G")).alias("points_for"),
         decimal_number(cell("PA/G")).alias("points_against"),
     )
+    return Extract(rows, without_tables(pages).union(rejected(pages.where(F.size("tables") == 1), "one_conference")))

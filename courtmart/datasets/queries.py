@@ -1,4 +1,8 @@
-"""The page datasets over a folder of landed tables. Skipped pages are quarantined in a new area."""
+"""The page datasets over a folder of landed tables.
+
+Skipped input is stored as `<query>_rejects` in `area`, by default a new one in the checkpoint folder. `only` narrows a
+dataset to some teams, seasons or dates before any page is parsed.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,38 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtmart.datasets import all_stars, boxes, charts, league, players, plays, raw, requests, seasons, teams
+from courtmart.datasets import (
+    all_stars,
+    boxes,
+    charts,
+    league,
+    players,
+    plays,
+    profiles,
+    raw,
+    requests,
+    seasons,
+    stats,
+    teams,
+)
+from courtmart.datasets.extracts import Extract
+from courtmart.datasets.refresh import refresh_datasets
 from courtmart.datasets.schedules import scheduled_games
 from courtmart.functions import urls
+from courtmart.pages.fetches import Only
 from courtmart.sources.landed import Landed
 from courtmart.storage.tables import Area
 
 LAST_FINISHED_YEAR = 2025
 
 
-def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landed(spark, data_dir).read("site_pages")
+def _fetches(spark: SparkSession, data_dir: str, only: Only = Only()) -> DataFrame:
+    return only.of(Landed(spark, data_dir).read("site_pages"))
+
+
+def _for_typed_names(landed: Landed, dataset: requests.Dataset, endings: list[str]) -> Extract:
+    typed, catalog, fetches, aliases = map(landed.read, ("name_requests", "name_catalog", "site_pages", "player_aliases"))
+    return requests.for_players(dataset, typed.distinct(), catalog, fetches, endings, aliases)
 
 
 def page_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,44 +59,49 @@ def html_element_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.links_headings_and_markers(_fetches(spark, data_dir))
 
 
-def rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+def rosters(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """The players of every team and season."""
-    return teams.rosters(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "rosters")
+    return teams.rosters(_fetches(spark, data_dir, only)).quarantined(area, "rosters")
 
 
-def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_stats(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every team's own totals, per-game figures, league ranks and yearly changes."""
-    return teams.team_stats(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "team_stats")
+    return teams.team_stats(_fetches(spark, data_dir, only)).quarantined(area, "team_stats")
 
 
-def opponent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def opponent_stats(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """What every team allowed its opponents."""
-    return teams.opponent_stats(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "opponent_stats")
+    return teams.opponent_stats(_fetches(spark, data_dir, only)).quarantined(area, "opponent_stats")
 
 
-def team_misc(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_misc(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every team's pace, arena, attendance and the like, with their league ranks."""
-    return teams.team_misc(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "team_misc")
+    return teams.team_misc(_fetches(spark, data_dir, only)).quarantined(area, "team_misc")
 
 
-def roster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_stats(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every team's season statistics per player."""
-    return teams.roster_stats(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "roster_stats")
+    return teams.roster_stats(_fetches(spark, data_dir, only)).quarantined(area, "roster_stats")
 
 
-def shot_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shot_charts(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """The markers of every shot chart as shots."""
-    return charts.shot_charts(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "shot_charts")
+    return charts.shot_charts(_fetches(spark, data_dir, only)).quarantined(area, "shot_charts")
 
 
-def play_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_by_play(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """The plays of every game."""
-    return plays.play_by_play(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "play_by_play")
+    return plays.play_by_play(_fetches(spark, data_dir, only)).quarantined(area, "play_by_play")
 
 
-def box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_scores(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every player's figures per game and period."""
-    return boxes.box_scores(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "box_scores")
+    return boxes.box_scores(_fetches(spark, data_dir, only)).quarantined(area, "box_scores")
+
+
+def box_scores_wide(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
+    """Every box score as one typed row per player line."""
+    return boxes.wide_box_scores(_fetches(spark, data_dir, only)).quarantined(area, "box_scores_wide")
 
 
 def box_shot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +109,9 @@ def box_shot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.reconcile_boxes_with_charts(_fetches(spark, data_dir))
 
 
-def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_stats(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every player's figures by season and by team."""
-    return players.player_stats(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "player_stats")
+    return players.player_stats(_fetches(spark, data_dir, only)).quarantined(area, "player_stats")
 
 
 def player_totals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,47 +119,54 @@ def player_totals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.season_totals(_fetches(spark, data_dir))
 
 
-def game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_logs(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every player's figures game by game."""
-    return players.game_logs(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "game_logs")
+    return players.game_logs(_fetches(spark, data_dir, only)).quarantined(area, "game_logs")
 
 
-def player_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_splits(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every player's season splits."""
-    return players.player_splits(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "player_splits")
+    return players.player_splits(_fetches(spark, data_dir, only)).quarantined(area, "player_splits")
 
 
-def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_ratings(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every league's season ratings, with team codes."""
     team_names = Landed(spark, data_dir).read("team_names")
-    return league.team_ratings(_fetches(spark, data_dir), team_names).quarantined(Area.empty(spark), "team_ratings")
+    ratings = league.team_ratings(_fetches(spark, data_dir, only), team_names, only.teams)
+    return ratings.quarantined(area, "team_ratings")
 
 
-def draft_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_classes(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Every draft's picks with their career figures."""
-    return league.draft_classes(_fetches(spark, data_dir)).quarantined(Area.empty(spark), "draft_classes")
+    return league.draft_classes(_fetches(spark, data_dir, only)).quarantined(area, "draft_classes")
 
 
-def injury_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def injury_report(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Each league's latest injury list."""
     team_names = Landed(spark, data_dir).read("team_names")
-    return league.injury_report(_fetches(spark, data_dir), team_names).quarantined(Area.empty(spark), "injury_report")
+    return league.injury_report(_fetches(spark, data_dir, only), team_names).quarantined(area, "injury_report")
 
 
-def standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Both conferences' standings for every league and date."""
-    return league.standings(_fetches(spark, data_dir))
+    return league.standings(_fetches(spark, data_dir, only)).quarantined(area, "standings")
 
 
-def season_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_schedule(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
     """Each season's games in order, split into regular season and playoffs."""
-    return seasons.season_schedule(_fetches(spark, data_dir))
+    return seasons.season_schedule(_fetches(spark, data_dir, only)).quarantined(area, "season_schedule")
 
 
-def all_star_box_scores(spark: SparkSession, data_dir: str, last_year: int = LAST_FINISHED_YEAR) -> DataFrame:
+def all_star_box_scores(
+    spark: SparkSession,
+    data_dir: str,
+    last_year: int = LAST_FINISHED_YEAR,
+    area: Area | None = None,
+    only: Only = Only(),
+) -> DataFrame:
     """The box scores of every all-star game, with the selected players who did not play."""
-    extract = all_stars.box_scores(_fetches(spark, data_dir), Landed(spark, data_dir).read("name_catalog"), last_year)
-    return extract.quarantined(Area.empty(spark), "all_star_box_scores")
+    extract = all_stars.box_scores(_fetches(spark, data_dir, only), Landed(spark, data_dir).read("name_catalog"), last_year)
+    return extract.quarantined(area, "all_star_box_scores")
 
 
 def all_star_absentees(spark: SparkSession, data_dir: str, last_year: int = LAST_FINISHED_YEAR) -> DataFrame:
@@ -137,22 +174,62 @@ def all_star_absentees(spark: SparkSession, data_dir: str, last_year: int = LAST
     return all_stars.absentees(_fetches(spark, data_dir), Landed(spark, data_dir).read("name_catalog"), last_year)
 
 
-def requested_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every typed name, the matched player's per-game figures of each regular season."""
-    landed = Landed(spark, data_dir)
-    per_game = partial(players.player_stats, stat_types=["PER_GAME"], playoffs=False)
-    typed = landed.read("name_requests").distinct()
-    extract = requests.for_players(per_game, typed, landed.read("name_catalog"), landed.read("site_pages"))
-    seasons = extract.quarantined(Area.empty(spark), "requested_player_stats").where("NOT career")
-    return seasons.select("request_id", "matched_name", "page_id", "row_no", "season_label", "stat", "stat_text")
+def team_season_summary(spark: SparkSession, data_dir: str, area: Area | None = None, only: Only = Only()) -> DataFrame:
+    """Every team's season in one typed row: record, scoring, ratings, roster size and top scorer."""
+    team_names = Landed(spark, data_dir).read("team_names")
+    summary = profiles.team_season_summary(_fetches(spark, data_dir), team_names, only.teams, only.seasons)
+    return summary.quarantined(area, "team_season_summary")
+
 
+def datasets_run(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_FINISHED_YEAR, area: Area | None = None
+) -> DataFrame:
+    """Store all seventeen page datasets and their rejects, and report their sizes."""
+    return refresh_datasets(area or Area.empty(spark), Landed(spark, data_dir), last_year)
 
-def scheduled_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def requested_player_stats(spark: SparkSession, data_dir: str, area: Area | None = None) -> DataFrame:
+    """For every typed name, the matched player's per-game figures of each regular season."""
+    per_game = partial(players.player_stats, stat_types=["PER_GAME"], playoffs=False)
+    answers = _for_typed_names(Landed(spark, data_dir), per_game, [requests.MAIN_PAGE])
+    rows = answers.quarantined(area, "requested_player_stats").where("NOT career")
+    return rows.select("request_id", "matched_name", "page_id", "row_no", "season_label", "stat", "stat_text")
+
+
+def requested_game_logs(
+    spark: SparkSession,
+    data_dir: str,
+    season: int = LAST_FINISHED_YEAR,
+    playoffs: bool | None = None,
+    area: Area | None = None,
+) -> DataFrame:
+    """For every typed name, the matched player's typed game log of one season and of the playoffs."""
+    answers = _for_typed_names(Landed(spark, data_dir), players.wide_game_logs, requests.log_pages(season, playoffs))
+    rows, first = answers.quarantined(area, "requested_game_logs"), ["request_id", "page_id", "row_no", "matched_name"]
+    return rows.select(*first, *rows.drop(*first).columns)
+
+
+def requested_player_splits(
+    spark: SparkSession,
+    data_dir: str,
+    season: int = LAST_FINISHED_YEAR,
+    stat_type: str = "PER_GAME",
+    area: Area | None = None,
+) -> DataFrame:
+    """For every typed name, the matched player's splits of one season."""
+    splits = partial(players.player_splits, stat_types=stats.chosen(stat_type, stats.GROUPS.values()))
+    answers = _for_typed_names(Landed(spark, data_dir), splits, requests.splits_pages(season))
+    return answers.quarantined(area, "requested_player_splits").select(
+        "request_id", "row_no", "stat", "matched_name", "page_id", "split_name", "split_value", "stat_text"
+    )
+
+
+def scheduled_box_scores(spark: SparkSession, data_dir: str, area: Area | None = None) -> DataFrame:
     """For every scheduled game, both teams' basic box scores of the whole game."""
     landed = Landed(spark, data_dir)
     whole_game = partial(boxes.box_scores, periods=["GAME"], stat_types=["BASIC"])
-    extract = requests.for_games(whole_game, urls.BOX, scheduled_games(landed), landed.read("site_pages"))
-    rows = extract.quarantined(Area.empty(spark), "scheduled_box_scores")
+    answers = requests.for_games(whole_game, urls.BOX, scheduled_games(landed), landed.read("site_pages"), "team")
+    rows = answers.quarantined(area, "scheduled_box_scores")
     return rows.select("site", "game_date", "home_team", "away_team", "team", "row_no", "player", "stat", "stat_text")
 
 

@@ -23,8 +23,12 @@ def page_keys(fetches: DataFrame) -> DataFrame:
 
 
 def table_rows(fetches: DataFrame) -> DataFrame:
-    """Every body row of every table, as wide as its table, with unique headers and its position."""
-    rows = body_rows(each_table(parse(current_pages(fetches), tables=Tables())))
+    """Every body row of every table, as wide as its table, with unique headers and its position.
+
+    A table that is too large to hold shows as one row with null `cells`.
+    """
+    found = each_table(parse(current_pages(fetches), tables=Tables()))
+    rows = body_rows(found.withColumn("rows", F.coalesce("rows", F.array(F.lit(None)))))
     return rows.select("page_id", "table_no", "row_no", "table_id", "header_groups", "headers", "cells")
 
 

@@ -1,55 +1,97 @@
-"""Datasets for a list of typed player names or of games. A dataset reads only the pages that were asked for."""
+"""Datasets for a list of typed player names or of games. A dataset parses only the pages that were asked for."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.datasets.extracts import Extract
 from courtmart.functions import urls
-from courtmart.matching.games import with_game_page
+from courtmart.matching.games import why_no_page, with_game_page
 from courtmart.matching.players import resolve_players
-from courtmart.pages.fetches import current_urls, fetches_of
+from courtmart.operators.joins import lookup, salted_join
+from courtmart.pages.fetches import current_urls, snapshot
 from courtmart.scratch import checkpointed
 
 Dataset = Callable[[DataFrame], Extract]
 
-# What the urls of all pages of one player start with.
-_PLAYER_ADDRESS = r"\Ahttps://[^/]*/players/[^/]*/[^/]*[0-9](?=\.html\z|/)"
+MAIN_PAGE = ".html"
 
 
-def for_players(dataset: Dataset, requests: DataFrame, catalog: DataFrame, fetches: DataFrame) -> Extract:
-    """Each request's rows of a player dataset, such as `players.game_logs`, with its `request_id` and `matched_name`.
+def log_pages(season: int, playoffs: bool | None = None) -> list[str]:
+    """The path endings of a player's game logs: of one regular season, of all playoffs, or by default both."""
+    endings = {False: f"/gamelog/{season}", True: "/gamelog-playoffs"}
+    return [ending for of_playoffs, ending in endings.items() if playoffs in (None, of_playoffs)]
 
-    A request has `request_id`, `site` and `typed_name`. One that resolves to no page gets no rows.
-    """
 
-    def address(url: Column) -> Column:
-        return F.regexp_extract(url, _PLAYER_ADDRESS, 0).alias("address")
+def splits_pages(season: int) -> list[str]:
+    return [f"/splits/{season}"]
 
-    fetches = fetches.where(F.col("url").contains(urls.PLAYER.folder))
-    found = resolve_players(requests, "typed_name", catalog, fetches).where("page_path IS NOT NULL")
-    wanted = found.select("request_id", "matched_name", address(urls.url_of(F.col("site"), F.col("page_path"))))
-    pages = current_urls(fetches).select("page_id", address(F.col("url")))
-    return _answered(dataset, wanted.join(pages, "address").drop("address"), fetches)
 
+def for_players(
+    dataset: Dataset,
+    requests: DataFrame,
+    catalog: DataFrame,
+    fetches: DataFrame,
+    endings: Sequence[str] = (MAIN_PAGE,),
+    aliases: DataFrame | None = None,
+) -> Extract:
+    """Each request's rows of a player dataset, with its `request_id` and `matched_name`.
 
-def for_games(dataset: Dataset, kind: urls.PageKind, games: DataFrame, fetches: DataFrame) -> Extract:
+    A request has `request_id`, `site` and `typed_name`. The dataset reads those of the player's pages whose path has
+    one of the `endings`, such as `log_pages(2025)` for `players.game_logs`. Requests without rows are the rejects.
+    """
+    fetches = snapshot(fetches.where(F.col("url").contains(urls.PLAYER.folder)))
+    found = resolve_players(requests, "typed_name", catalog, fetches, aliases)
+    path = F.col("page_path")
+    stem = F.when(path.endswith(MAIN_PAGE), F.left(path, F.length(path) - len(MAIN_PAGE)))
+    addresses = F.array(*(urls.url_of(F.col("site"), F.concat(stem, F.lit(ending))) for ending in endings))
+    asked = checkpointed(lookup(found.withColumn("url", F.explode(addresses)), current_urls(fetches), ["url"]))
+
+    wanted = asked.where("page_id IS NOT NULL").select("request_id", "matched_name", "page_id")
+    rows = dataset(fetches.join(wanted.select("page_id").distinct(), "page_id", "left_semi")).rows
+    served = lookup(wanted, rows.select("page_id").distinct(), ["page_id"], "left_semi")
+    reason = (
+        F.when(F.isnull("matched_name"), "no_match")
+        .when(path.isNull(), "no_player_page")
+        .when(F.count("page_id") == 0, "no_page")
+        .otherwise("no_content")
+    )
+    unanswered = asked.join(served, "request_id", "left_anti")
+    rejects = unanswered.groupBy(*requests.columns, "matched_name", "page_path").agg(reason.alias("reason"))
+    # A few names are asked for very often, and each of those requests gets all the rows of the same page.
+    tasks = int(fetches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return Extract(salted_join(rows, wanted, "page_id", tasks, slice_size=128), rejects)
+
+
+def for_games(
+    dataset: Dataset, kind: urls.PageKind, games: DataFrame, fetches: DataFrame, team_column: str | None = None
+) -> Extract:
     """Each game's rows of a dataset that reads pages of `kind`, such as `boxes.box_scores` for `urls.BOX`.
 
-    A game has `site`, `game_date`, `home_team` and `away_team`; the two teams may be given in either order.
+    A game has `site`, `game_date`, `home_team` and `away_team`; the two teams may be given in either order. A page is
+    found by either team, so with a `team_column` it counts only if it has rows of both, and only theirs are returned.
+    Games without rows are the rejects.
     """
-    located = with_game_page(games, fetches, kind).where("page_id IS NOT NULL").drop("game_path")
     # Box scores take their spellings from team pages, so those stay in view.
-    rosters, game_pages = fetches_of(fetches, urls.TEAM), fetches_of(fetches, kind)
-    return _answered(lambda pages: dataset(pages.unionByName(rosters)), located, game_pages)
-
-
-def _answered(dataset: Dataset, wanted: DataFrame, fetches: DataFrame) -> Extract:
-    wanted = checkpointed(wanted)
-    rows, rejects = dataset(fetches.join(wanted.select("page_id").distinct(), "page_id", "left_semi"))
-    repeated = set(rows.columns) & set(wanted.columns) - {"page_id"}
-    # Spark would estimate the dataset's size from its compressed pages and might broadcast it.
-    return Extract(wanted.join(rows.drop(*repeated).hint("merge"), "page_id"), rejects)
+    fetches = snapshot(fetches, urls.DAY_INDEX, kind, urls.TEAM)
+    located = checkpointed(with_game_page(games, fetches, kind))
+    unasked = current_urls(fetches.where(kind.matches(F.col("url")))).join(located, "page_id", "left_anti")
+    rows = checkpointed(dataset(fetches.join(unasked.select("page_id"), "page_id", "left_anti")).rows)
+
+    team, sides = F.col(team_column) if team_column else F.lit(""), F.array("home_team", "away_team")
+    checked = lookup(located, rows.groupBy("page_id").agg(F.collect_set(team).alias("teams")), ["page_id"])
+    checked = checked.withColumn(
+        "reason",
+        F.when(F.isnull("page_id"), why_no_page())
+        .when(F.isnull("teams"), "no_content")
+        .when(F.lit(bool(team_column)) & (F.size(F.array_except(sides, "teams")) > 0), "other_teams"),
+    )
+    usable = checked.where("reason IS NULL").select("page_id", *games.columns)
+    answers = usable.join(rows.drop(*games.columns).hint("merge"), "page_id")
+    return Extract(
+        answers.where(F.array_contains(sides, team)) if team_column else answers,
+        checked.where("reason IS NOT NULL").select(*games.columns, "reason"),
+    )

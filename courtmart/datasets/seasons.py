@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtmart.datasets.extracts import Extract, read_tables, rejected, without_tables
 from courtmart.functions import urls
 from courtmart.functions.dates import weekday_date
 from courtmart.functions.text import whole_number
 from courtmart.operators.sequences import SO_FAR
 from courtmart.pages import tables
-from courtmart.pages.fetches import current_pages, parse
-from courtmart.pages.markup import Tables
 
 _WINTER = ("november", "december", "january", "february", "march")
 
@@ -42,12 +41,16 @@ UNUSUAL_SEASONS = {
     ),
 }
 
-_COLUMNS = ("date_text", "visitor", "visitor_pts", "home", "home_pts")
+# The columns of a game, and the usual header of each.
+_COLUMNS = {"date_text": "Date", "visitor": "Visitor.*", "visitor_pts": "PTS", "home": "Home.*", "home_pts": r"PTS\.1"}
 _EXTRA_HEADERS = "Unnamed|Notes|Start|Attend|Arena"
 
 
-def season_schedule(fetches: DataFrame, unusual: Mapping[int, SeasonLayout] = UNUSUAL_SEASONS) -> DataFrame:
-    """Each site's seasons as games numbered from 1, with a `playoffs` flag. Missing months are skipped."""
+def season_schedule(fetches: DataFrame, unusual: Mapping[int, SeasonLayout] = UNUSUAL_SEASONS) -> Extract:
+    """Each site's seasons as games numbered from 1, with a `playoffs` flag.
+
+    Missing months are skipped. A page without the table, or without the five columns of a game, is rejected.
+    """
 
     def layout(setting: Callable[[SeasonLayout], object]) -> Column:
         value = F.lit(setting(SeasonLayout()))
@@ -63,9 +66,9 @@ def season_schedule(fetches: DataFrame, unusual: Mapping[int, SeasonLayout] = UN
     same_game = Window.partitionBy("site", "season", "date_text", "home", "visitor").orderBy("month_no", "row_no")
     sort_date = F.when(playoffs_from.isNotNull(), F.col("game_date"))
     in_order = Window.partitionBy("site", "season").orderBy(sort_date.asc_nulls_last(), "month_no", "row_no")
-    return (
-        _listed_rows(fetches, layout(lambda season: list(season.months)))
-        .repartition("site", "season")
+    listed, rejects = _listed_rows(fetches, layout(lambda season: list(season.months)))
+    games = (
+        listed.repartition("site", "season")
         .withColumn("copy_no", F.row_number().over(same_game))
         .where((F.col("copy_no") == 1) | ~layout(lambda season: season.repeats_games))
         .withColumns(
@@ -77,24 +80,38 @@ def season_schedule(fetches: DataFrame, unusual: Mapping[int, SeasonLayout] = UN
         .where(~is_divider)
         .select("site", "season", "game_no", "playoffs", "game_date", "visitor", "visitor_pts", "home", "home_pts")
     )
+    return Extract(games, rejects)
+
+
+def _game_columns() -> Column:
+    """The positions of a game's columns: what the known extras leave, or else those with the usual headers."""
 
+    def positions(is_wanted: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.transform("headers", lambda header, position: F.when(is_wanted(header), position)))
 
-def _listed_rows(fetches: DataFrame, months: Column) -> DataFrame:
+    def headed(pattern: str) -> Column:
+        return F.get(positions(lambda header: header.rlike(rf"\A{pattern}\z")), 0)
+
+    left = positions(lambda header: ~header.rlike(_EXTRA_HEADERS))
+    return F.when(F.size(left) == len(_COLUMNS), left).otherwise(F.array(*map(headed, _COLUMNS.values())))
+
+
+def _listed_rows(fetches: DataFrame, months: Column) -> Extract:
     """The typed body rows of the pages of each season's `months`, with `month_no` and `row_no`."""
     url = F.col("url")
-    positions = F.transform("headers", lambda header, position: F.when(~header.rlike(_EXTRA_HEADERS), position))
-    found = (
-        tables.each_table(parse(current_pages(fetches, urls.MONTH), tables=Tables("schedule", first=1)))
+    pages = (
+        read_tables(fetches, urls.MONTH, "schedule", first=1)
         .withColumns({"site": urls.site_of(url), "season": urls.MONTH.year(url)})
         .withColumn("month_no", F.array_position(months, urls.MONTH.part(url, "month")))
-        .withColumn("kept", F.array_compact(positions))
-        .where((F.col("month_no") > 0) & (F.size("kept") == len(_COLUMNS)))
+        .where("month_no > 0")
     )
+    found, complete = tables.each_table(pages).withColumn("kept", _game_columns()), F.forall("kept", F.isnotnull)
     cells = (F.get("cells", F.get("kept", position)).alias(name) for position, name in enumerate(_COLUMNS))
-    return tables.body_rows(found).select("site", "season", "month_no", "row_no", *cells).withColumns(
-        {
-            "game_date": weekday_date(F.col("date_text")),
-            "visitor_pts": whole_number(F.col("visitor_pts")),
-            "home_pts": whole_number(F.col("home_pts")),
-        }
-    )
+    rows = tables.body_rows(found.where(complete)).select("site", "season", "month_no", "row_no", *cells)
+    typed = {
+        "game_date": weekday_date(F.col("date_text")),
+        "visitor_pts": whole_number(F.col("visitor_pts")),
+        "home_pts": whole_number(F.col("home_pts")),
+    }
+    unreadable = rejected(found.where(~complete), "wrong_columns", F.array_join("headers", " | "))
+    return Extract(rows.withColumns(typed), without_tables(pages).union(unreadable))

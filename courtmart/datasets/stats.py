@@ -7,7 +7,9 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtmart.functions.arrays import listed
 from courtmart.functions.text import decimal_number, mapped, whole_number, without_commas
+from courtmart.pages.tables import cell
 
 # The formats of per-player statistics. A table's id is its format in lower case, with a prefix for the playoffs.
 FORMATS = ("PER_GAME", "TOTALS", "ADVANCED", "PER_MINUTE", "PER_POSS")
@@ -16,8 +18,9 @@ _PLAYOFF_PREFIX = "playoffs_"
 GROUPS = {"Totals": "TOTALS", "Shooting": "SHOOTING", "Per Game": "PER_GAME", "Advanced": "ADVANCED"}
 
 
-def chosen(wanted: Collection[str], known: Collection[str]) -> list[str]:
+def chosen(wanted: str | Collection[str], known: Collection[str]) -> list[str]:
     """The `wanted` options, or all `known` ones if none is named. Raises ValueError for an unknown one."""
+    wanted = listed(wanted)
     unknown = set(wanted) - set(known)
     if unknown:
         raise ValueError(f"unknown {sorted(unknown)}; choose from {list(known)}")
@@ -76,6 +79,15 @@ def melted(rows: DataFrame, *columns: str) -> DataFrame:
     return entries.select(*columns, F.get("cells", "position").alias("stat_text"))
 
 
+def _typed(text: Column, kind: type) -> Column:
+    return text if kind is str else {int: whole_number, float: decimal_number}[kind](without_commas(text))
+
+
+def value(stat: str, kind: type = str) -> Column:
+    """A body row's stat of this name as `str`, `int` or `float`; null if it is absent or no such number."""
+    return _typed(cell(stat, headers="stats"), kind)
+
+
 def widened(rows: DataFrame, **columns: tuple[str, type]) -> DataFrame:
     """Turn a dataset in long form back into one row per table row, with a typed column for each named stat.
 
@@ -84,8 +96,7 @@ def widened(rows: DataFrame, **columns: tuple[str, type]) -> DataFrame:
     """
 
     def typed(stat: str, kind: type) -> Column:
-        text = F.when(F.col("stat") == stat, F.col("stat_text"))
-        return text if kind is str else {int: whole_number, float: decimal_number}[kind](without_commas(text))
+        return _typed(F.when(F.col("stat") == stat, F.col("stat_text")), kind)
 
     identity = [name for name in rows.columns if name not in ("stat", "stat_text")]
     return rows.groupBy(*identity).agg(*(F.max(typed(*stat)).alias(name) for name, stat in columns.items()))

@@ -22,6 +22,12 @@ _OPPONENT_LABELS = {"TOTALS": "Opponent", "PER_GAME": "Opponent/G", "RANK": "Lg
 _MISC_LABELS = {"TOTALS": "Team", "RANK": "Lg Rank"}
 
 
+def parsed_pages(fetches: DataFrame, formats: Collection[str] = (), playoffs: bool | None = None) -> DataFrame:
+    """Team pages parsed once, to be given in place of `fetches` to several datasets of this module."""
+    ids = f"{ROSTER_TABLE}|team_and_opponent|team_misc|{stats.table_ids(formats, playoffs)}"
+    return read_tables(fetches, urls.TEAM, ids)
+
+
 def _team_pages(fetches: DataFrame, ids: str, first: int | None = 1) -> DataFrame:
     url = F.col("url")
     pages = read_tables(fetches, urls.TEAM, ids, first)

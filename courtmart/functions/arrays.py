@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +24,8 @@ def first_where(array: Column | str, is_wanted: Callable[[Column], Column]) -> C
 def last_where(array: Column | str, is_wanted: Callable[[Column], Column]) -> Column:
     """The last element that passes the test, or null."""
     return F.try_element_at(F.filter(array, is_wanted), F.lit(-1))
+
+
+def listed(values: object) -> list:
+    """An argument that takes one value or several, as a list. A string is one value."""
+    return list(values) if isinstance(values, Collection) and not isinstance(values, str) else [values]

@@ -44,3 +44,14 @@ def is_score(text: Column) -> Column:
 def split_score(text: Column) -> tuple[Column, Column]:
     """The left and right numbers of a score such as `12-9`."""
     return F.substring_index(text, "-", 1).try_cast("int"), F.substring_index(text, "-", -1).try_cast("int")
+
+
+def is_playing_time(text: Column) -> Column:
+    """True for minutes played, with or without seconds, and false for a note such as `Did Not Play`."""
+    return text.rlike(r"\A[0-9]+(?::[0-5][0-9])?\z")
+
+
+def seconds_played(text: Column) -> Column:
+    """`12:05` as 725 and `240` as 14400; null for any other text, and beyond the range of an int."""
+    minutes, seconds = (F.split_part(text, F.lit(":"), F.lit(part)).try_cast("int") for part in (1, 2))
+    return F.when(is_playing_time(text), minutes.cast("bigint") * 60 + F.coalesce(seconds, F.lit(0))).try_cast("int")

@@ -122,9 +122,9 @@ PAGE_KINDS = (
 OTHER = "other"
 
 
-def kind_of(url: Column) -> Column:
-    """The name of the url's kind, or `other`."""
-    return F.coalesce(*(F.when(kind.matches(url), kind.name) for kind in PAGE_KINDS), F.lit(OTHER))
+def kind_of(url: Column, kinds: Sequence[PageKind] = ()) -> Column:
+    """The name of the url's kind, which is looked for among `kinds` if any are given, or `other`."""
+    return F.coalesce(*(F.when(kind.matches(url), kind.name) for kind in kinds or PAGE_KINDS), F.lit(OTHER))
 
 
 def keys_of(url: Column, kind_name: Column) -> dict[str, Column]:

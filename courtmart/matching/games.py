@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.functions import urls
 from courtmart.operators.joins import lookup
 from courtmart.pages.elements import inside, tagged
-from courtmart.pages.fetches import current_pages, current_urls, parse
+from courtmart.pages.fetches import current_pages, current_urls, linked_pages, parse
 from courtmart.pages.markup import Elements
 
 
@@ -29,5 +29,11 @@ def with_game_path(games: DataFrame, fetches: DataFrame) -> DataFrame:
 def with_game_page(games: DataFrame, fetches: DataFrame, kind: urls.PageKind) -> DataFrame:
     """Add `game_path` and the `page_id` of the game's current page of this kind; null if none has landed."""
     url = urls.url_of(F.col("site"), F.replace("game_path", F.lit(urls.BOX.folder), F.lit(kind.folder)))
-    pages = current_urls(fetches.where(F.col("url").contains(kind.folder)))
+    pages = current_urls(linked_pages(fetches, kind))
     return lookup(with_game_path(games, fetches).withColumn("url", url), pages, ["url"]).drop("url")
+
+
+def why_no_page() -> Column:
+    """For a game that `with_game_page` found no page for, the step that failed."""
+    unnamed = F.col("home_team").isNull() | F.col("away_team").isNull()
+    return F.when(unnamed, "unknown_team").when(F.col("game_path").isNull(), "no_link").otherwise("no_page")

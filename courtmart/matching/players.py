@@ -9,6 +9,7 @@ from courtmart.functions import urls
 from courtmart.functions.names import fold, name_words, page_stem
 from courtmart.operators.edit_distance import nearest_entries
 from courtmart.operators.joins import lookup
+from courtmart.operators.winners import first_per_key
 from courtmart.pages.elements import inside, tagged
 from courtmart.pages.fetches import current_pages, parse
 from courtmart.pages.markup import Elements
@@ -39,15 +40,21 @@ def with_player_page(rows: DataFrame, name: str, index: DataFrame, aliases: Data
     heading has the player's first name. A heading that does not even share its first two letters sends the search to
     the next shorter surname; a missing page or heading ends it. Both columns are then null.
 
-    `aliases` (`site`, `name`, `page_path`) overrides the search for players whose page bears a former name.
+    `aliases` (`alias_id`, `site`, `name`, `page_path`) overrides the search for players whose page bears a former
+    name. Accents do not count, the first alias with a path wins, and its page need not have landed.
     """
     names = rows.select("site", name).dropna().distinct()
-    found = _search(names, name, index)
-    if aliases is not None:
-        pages = index.select("site", "page.*").distinct()
-        known = aliases.select("site", F.col("name").alias(name), "page_path").join(pages, ["site", "page_path"])
-        found = found.join(known, ["site", name], "left_anti").unionByName(known)
-    return lookup(rows, found, ["site", name])
+    found = lookup(rows, _search(names, name, index), ["site", name])
+    if aliases is None:
+        return found
+    usable = aliases.dropna().select("alias_id", "site", fold(F.col("name")).alias("folded"), "page_path")
+    pages = index.select("site", "page.*").distinct()
+    known = lookup(first_per_key(usable, ["site", "folded"], ["alias_id"]), pages, ["site", "page_path"])
+    page = F.struct("page_path", "player_page_id")
+    known = known.select("site", "folded", page.alias("alias"))
+    both = lookup(found.withColumn("folded", fold(F.col(name))), known, ["site", "folded"])
+    settled = {column: F.coalesce("alias", page)[column] for column in ("page_path", "player_page_id")}
+    return both.withColumns(settled).drop("folded", "alias")
 
 
 def player_page_index(fetches: DataFrame) -> DataFrame:

@@ -41,11 +41,14 @@ def player_page_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("request_id", "page_path", F.col("player_page_id").alias("page_id"))
 
 
-def player_headshots(spark: SparkSession, data_dir: str, image_base: str = IMAGE_BASE) -> DataFrame:
+def player_headshots(
+    spark: SparkSession, data_dir: str, image_base: str = IMAGE_BASE, use_aliases: bool = False
+) -> DataFrame:
     """The catalogue name, page and portrait address for every typed name."""
     landed = Landed(spark, data_dir)
     catalog, fetches = landed.read("name_catalog"), landed.read("site_pages")
-    found = players.resolve_players(_requests(landed), "typed_name", catalog, fetches)
+    aliases = landed.read("player_aliases") if use_aliases else None
+    found = players.resolve_players(_requests(landed), "typed_name", catalog, fetches, aliases)
     return players.with_headshot(found, image_base).select("request_id", "matched_name", "page_path", "image_url")
 
 

@@ -6,9 +6,9 @@ import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import join_null_safe, lookup
@@ -36,7 +36,7 @@ class NotNull(Rule):
     columns: Sequence[str]
 
     def offenders(self, rows: DataFrame) -> DataFrame:
-        return rows.where(reduce(operator.or_, map(F.isnull, self.columns)))
+        return rows.where(_any_null(self.columns))
 
 
 @dataclass(frozen=True)
@@ -82,10 +82,6 @@ class ForeignKey(Rule):
         complete = rows.dropna(subset=list(self.columns))
         return lookup(complete, self.parent.toDF(*self.columns), self.columns, "left_anti").select(rows.columns)
 
-    def evidence(self, rows: DataFrame) -> DataFrame:
-        used = rows.select(*self.columns).dropna().distinct()
-        return used.join(self.parent.toDF(*self.columns), list(self.columns), "left_anti")
-
 
 def offences(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per broken rule and offending row: the `rule_name`, and the row as JSON in `record`."""
@@ -94,11 +90,34 @@ def offences(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _any_null(columns: Sequence[str]) -> Column:
+    return reduce(operator.or_, map(F.isnull, columns))
+
+
+def _broken_in_one_scan(rows: DataFrame, rules: Sequence[NotNull | ForeignKey]) -> DataFrame:
+    """The `rule_name` of those that are broken. One scan finds the distinct values of all foreign keys and any nulls."""
+    references = [rule for rule in rules if isinstance(rule, ForeignKey)]
+    columns = list(dict.fromkeys(column for rule in references for column in rule.columns))
+
+    def claim(rule: NotNull | ForeignKey) -> Column:
+        is_reference = isinstance(rule, ForeignKey)
+        values = (F.when(F.lit(is_reference and name in rule.columns), F.col(name)).alias(name) for name in columns)
+        return F.struct(F.when(_any_null(rule.columns) != is_reference, rule.name).alias("rule_name"), *values)
+
+    claims = rows.select(F.inline(F.array(*map(claim, rules)))).where("rule_name IS NOT NULL").distinct()
+    known = (rule.parent.toDF(*rule.columns).withColumn("rule_name", F.lit(rule.name)) for rule in references)
+    parents = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), known, claims.limit(0))
+    return join_null_safe(claims, parents, claims.columns, "left_anti").select("rule_name")
+
+
 def enforce(rows: DataFrame, rules: Sequence[Rule]) -> None:
     """Check all rules in one job, and raise ConstraintError naming those that are broken."""
     if not rules:
         return
-    parts = (rule.evidence(rows).select(F.lit(rule.name).alias("rule_name")) for rule in rules)
+    fused = [rule for rule in rules if isinstance(rule, NotNull | ForeignKey)]
+    others = (rule for rule in rules if not isinstance(rule, NotNull | ForeignKey))
+    parts = [rule.evidence(rows).select(F.lit(rule.name).alias("rule_name")) for rule in others]
+    parts += [_broken_in_one_scan(rows, fused)] if fused else []
     broken = reduce(DataFrame.unionByName, parts).agg(F.collect_set("rule_name")).first()[0]
     if broken:
         raise ConstraintError(f"broken rules: {', '.join(sorted(broken))}")

@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtmart.scratch import checkpointed
+
 _LANES = 4096
+_MAX_BROADCAST_FILES = 100_000
+
+
+def _with_starts(rows: DataFrame, part: str, *measures: Column) -> DataFrame:
+    """Add the `_rows` of each row's `part` of the input, and its `_start`: the rows of all parts before it.
+
+    The session already lists all files, so one task can number their parts.
+    """
+    parts = rows.groupBy(part).agg(F.count("*").alias("_rows"), *measures)
+    starts = checkpointed(parts.withColumn("_start", F.sum("_rows").over(Window.orderBy(part)) - F.col("_rows")))
+    return rows.join(F.broadcast(starts) if len(rows.inputFiles()) <= _MAX_BROADCAST_FILES else starts, part, "left")
 
 
 def dense_ids(saved: DataFrame, name: str, after: int = 0) -> DataFrame:
@@ -16,14 +28,22 @@ def dense_ids(saved: DataFrame, name: str, after: int = 0) -> DataFrame:
 
     Saving has fixed their positions, so an id is the row's index in its file plus the rows of the files before it.
     """
-    placed = saved.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    # One row per file, counted from the Parquet footers. The session already holds the longer listing of these
-    # files, so this is safe both to collect and to broadcast.
-    files = placed.groupBy("_file").count().toArrow().sort_by("_file")
-    first_rows = pc.subtract(pc.cumulative_sum(files["count"]), files["count"])
-    starts = saved.sparkSession.createDataFrame(files.append_column("_start", first_rows))
-    number = F.col("_start") + F.col("_index") + (after + 1)
-    return placed.join(F.broadcast(starts), "_file").select(*saved.columns, number.alias(name))
+    placed = _with_starts(saved.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index"), "_file")
+    return placed.select(*saved.columns, (F.col("_start") + F.col("_index") + (after + 1)).alias(name))
+
+
+def scan_ids(scanned: DataFrame, name: str) -> DataFrame:
+    """Number from 1, without gaps or a copy, rows that come from files through filters and projections alone.
+
+    A first pass, which reads only the filters' columns, counts each file split. If Spark should then cut the files
+    differently, the job fails instead of repeating an id.
+    """
+    split = F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length")
+    placed = scanned.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_place"))
+    index = F.col("_place") - F.col("_first")
+    number = F.when(index.between(0, F.col("_rows") - 1), F.col("_start") + index + 1)
+    number = number.otherwise(F.raise_error("the input was split differently between two passes; run the load again"))
+    return _with_starts(placed, "_split", F.min("_place").alias("_first")).select(*scanned.columns, number.alias(name))
 
 
 def keyed_ids(rows: DataFrame, name: str, key: Sequence[str], after: int = 0) -> DataFrame:

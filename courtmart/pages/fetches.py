@@ -1,9 +1,14 @@
-"""Landed page fetches: which copy of a url counts, and reading the markup of those that do."""
+"""Landed page fetches: which copy of a url counts, and reading the markup of those that do.
+
+Wherever `fetches` are asked for, a `snapshot` of them will do as well.
+"""
 
 from __future__ import annotations
 
+import datetime
 import operator
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
@@ -14,13 +19,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from courtmart.functions import urls
+from courtmart.functions.arrays import listed
 from courtmart.operators.winners import last_per_key
 from courtmart.pages import markup
+from courtmart.scratch import checkpointed, stored
 
 # The readers travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
 _PAGES_PER_BATCH = 32
+_MAX_BROADCAST_PAGES = 2_000_000
+# Only a snapshot has this column.
+_KIND = "page_kind"
 
 
 def succeeded() -> Column:
@@ -30,13 +40,22 @@ def succeeded() -> Column:
 
 def fetches_of(fetches: DataFrame, *kinds: urls.PageKind) -> DataFrame:
     """The successful fetches of pages of these kinds; of every url if no kind is given."""
+    if _KIND in fetches.columns:
+        return fetches.where(F.col(_KIND).isin([kind.name for kind in kinds])) if kinds else fetches
     if kinds:
         fetches = fetches.where(reduce(operator.or_, (kind.matches(F.col("url")) for kind in kinds)))
     return fetches.where(succeeded())
 
 
+def linked_pages(fetches: DataFrame, kind: urls.PageKind) -> DataFrame:
+    """The fetches that a link to a page of this kind may lead to."""
+    return fetches_of(fetches, kind) if _KIND in fetches.columns else fetches.where(F.col("url").contains(kind.folder))
+
+
 def current_urls(fetches: DataFrame) -> DataFrame:
     """`page_id` and `url` of each url's latest successful fetch. A later failed fetch hides nothing."""
+    if _KIND in fetches.columns:
+        return fetches.select("page_id", "url")
     copies = fetches_of(fetches).select("page_id", "url", "fetched_at")
     return last_per_key(copies, ["url"], ["fetched_at", "page_id"]).select("page_id", "url")
 
@@ -47,15 +66,54 @@ def spread(pages: DataFrame) -> DataFrame:
 
 
 def pages_with_ids(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add `url` and `html` to rows with distinct values of `page_id`. The join's one shuffle also spreads them."""
-    # The hint keeps the pages from being sorted, or from being broadcast because they compress so well.
-    return fetches.select("page_id", "url", "html").join(chosen.hint("shuffle_hash"), "page_id")
+    """Add `url` and `html` to narrow, checkpointed rows with distinct values of `page_id`.
+
+    If those are few enough to broadcast, all other pages are dropped in the scan, before any HTML moves.
+    """
+    pages = fetches.select("page_id", "url", "html")
+    if chosen.count() > _MAX_BROADCAST_PAGES:
+        # The hint keeps the pages from being sorted, or from being broadcast because they compress so well.
+        return pages.join(chosen.hint("shuffle_hash"), "page_id")
+    pages = pages.join(F.broadcast(chosen), "page_id")
+    return pages if _KIND in fetches.columns else spread(pages)
 
 
 def current_pages(fetches: DataFrame, *kinds: urls.PageKind) -> DataFrame:
     """`page_id`, `url` and `html` of the current page of every url of these kinds."""
     copies = fetches_of(fetches, *kinds)
-    return pages_with_ids(copies, current_urls(copies).select("page_id"))
+    if _KIND in copies.columns:
+        return copies.drop(_KIND)
+    return pages_with_ids(copies, checkpointed(current_urls(copies).select("page_id")))
+
+
+def snapshot(fetches: DataFrame, *kinds: urls.PageKind) -> DataFrame:
+    """The current pages of these kinds, stored by kind, for a job that reads more than one of them.
+
+    The landed HTML is scanned twice in all, and each later step then opens only the files of its own kind.
+    """
+    if _KIND in fetches.columns:
+        return fetches
+    return stored(current_pages(fetches, *kinds).withColumn(_KIND, urls.kind_of(F.col("url"), kinds)), _KIND)
+
+
+@dataclass(frozen=True)
+class Only:
+    """Narrows any dataset to one or several teams, seasons or dates, by url and so before anything is parsed.
+
+    A page whose url names no such thing stays, as a league's ratings do for any team. A game's team is the home team.
+    """
+
+    teams: str | Collection[str] = ()
+    seasons: int | Collection[int] = ()
+    dates: datetime.date | Collection[datetime.date] = ()
+
+    def of(self, fetches: DataFrame) -> DataFrame:
+        url = F.col("url")
+        for key, wanted in {"team": self.teams, "page_year": self.seasons, "page_date": self.dates}.items():
+            if wanted:
+                named = urls.keys_of(url, urls.kind_of(url))[key]
+                fetches = fetches.where(~named.isin(listed(wanted)).eqNullSafe(False))
+        return fetches
 
 
 def parse(pages: DataFrame, **readers: markup.Tables | markup.Elements) -> DataFrame:

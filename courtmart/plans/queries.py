@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from courtmart.datasets.schedules import scheduled_games
 from courtmart.plans import audits, schema, staging, star, transform
 from courtmart.plans.export import export_star
-from courtmart.plans.runs import Mart, rehearse_restart, row_counts
+from courtmart.plans.runs import Mart, load_deliveries, rehearse_restart, row_counts
 from courtmart.plans.schema import GAME, GAME_COLUMNS, SHOT_MEASURES, Layer
 from courtmart.plans.staging import Staging
 from courtmart.plans.transform import Transform, archived_shots
-from courtmart.plans.warehouse import UNMATCHED_SHOTS, Warehouse
+from courtmart.plans.warehouse import Warehouse
 from courtmart.sources.landed import Landed
 from courtmart.sources.team_file import team_records
 from courtmart.storage.database import configured_database
@@ -24,12 +24,13 @@ from courtmart.storage.tables import Area, TableSpec
 SEASON = 2025
 GAMES_PER_RUN = 1315
 BACKLOG_CUTOFF = datetime.date(2019, 1, 1)
+DELIVERY_STARTS = (datetime.date(2018, 6, 1), datetime.date(2019, 6, 1))
 
 GAME_SHOT_TOTALS = TableSpec("game_shot_totals", f"{GAME_COLUMNS}, player_team string, shots bigint, makes bigint")
 _GAME_SHOT_TOTALS_QUERY = """
     SELECT count_if(make_miss = 'MAKE') AS Makes, count(*) AS SHOTS,
            player_team AS Player_Team, away_team AS AWAY_TEAM, home_team, game_date AS Game_Date
-    FROM {staged_shots}
+    FROM delivered_shots
     WHERE %s
     GROUP BY ALL
 """
@@ -51,7 +52,7 @@ def _staging_with_schedule(landed: Landed) -> Staging:
 
 def _stored_clean(name: str, staged: DataFrame) -> DataFrame:
     area = Area.empty(staged.sparkSession)
-    Transform(area).load(name, staged)
+    Transform(area, plain_scans=True).load(name, staged)
     return area.read(name).drop("site", "fetched_at", "loaded_at", "page_id", "row_no", "marker_no", "unreadable")
 
 
@@ -105,7 +106,7 @@ def staging_run(spark: SparkSession, data_dir: str, season: int = SEASON) -> Dat
 
 def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform layer, and report the rows that went into and came out of each table."""
-    staged, layer = _staged(spark, data_dir), Transform(Area.empty(spark))
+    staged, layer = _staged(spark, data_dir), Transform(Area.empty(spark), plain_scans=True)
     layer.run(staged)
     written = row_counts(layer.stored()._asdict(), "rows_written")
     return row_counts(staged._asdict(), "rows_read").join(written, "table_name")
@@ -121,6 +122,11 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, cutoff: datet
     return rehearse_restart(Warehouse(Area.empty(spark)), _staged(spark, data_dir), cutoff)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three deliveries into one warehouse, holding unmatched shots until they match, and list those ever held."""
+    return load_deliveries(Warehouse(Area.empty(spark)), _staged(spark, data_dir), DELIVERY_STARTS)
+
+
 def warehouse_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, publish it to the configured database, and report how each table reads back."""
     with configured_database(spark) as database:
@@ -206,7 +212,7 @@ def materialize_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target, shots = Area.empty(spark).table(GAME_SHOT_TOTALS), Landed(spark, data_dir).read("staged_shots")
     for delivered in (f"loaded_at < TIMESTAMP_NTZ '{BACKLOG_CUTOFF}'", "true", "false"):
-        transform.refresh_from_sql(target, _GAME_SHOT_TOTALS_QUERY % delivered, staged_shots=shots)
+        transform.refresh_from_sql(target, _GAME_SHOT_TOTALS_QUERY % delivered, delivered_shots=shots)
     return target.read()
 
 
@@ -268,7 +274,7 @@ def distinct_shots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the shots that match no game, player, team or clock reading."""
-    return _kept(UNMATCHED_SHOTS, audits.unmatched_shots(_cleaned(spark, data_dir)))
+    return _kept(schema.HELD_SHOTS.name, audits.unmatched_shots(_cleaned(spark, data_dir)))
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

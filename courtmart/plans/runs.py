@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtmart.plans.schema import Layer, LoadCount
+from courtmart.plans.schema import FACT_SHOTS, HELD_SHOTS, Layer, LoadCount
 from courtmart.plans.staging import Staging
 from courtmart.plans.transform import Transform, clean
 from courtmart.plans.warehouse import TABLES, Warehouse
 from courtmart.session import side_by_side
+from courtmart.sources import files
 from courtmart.sources.landed import Landed
 from courtmart.storage.tables import Area
 
@@ -47,7 +48,7 @@ class Mart:
 
     @property
     def transform(self) -> Transform:
-        return Transform(self.area.child("transform"))
+        return Transform(self.area.child("transform"), plain_scans=True)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -62,7 +63,7 @@ class Mart:
         )
 
     def run_transform(self, staged: Layer | None = None) -> list[LoadCount]:
-        """Clean the stored staging tables, or other `staged` ones such as an archive."""
+        """Clean the stored staging tables, or plain scans of other `staged` ones such as an archive."""
         return self._counted(self.transform, staged or self.staging.stored())
 
     def run_warehouse(self) -> list[LoadCount]:
@@ -74,12 +75,31 @@ class Mart:
         self.transform.load("plays", self.staging.area.read("plays"))
         return [staged]
 
+    def run_files(self, feeds_path: str, team_file: str, team_names: DataFrame) -> DataFrame:
+        """Take raw schedule downloads and a team file into the match and team dimensions, and return the report."""
+        spark, staging, transform, warehouse = self.area.spark, self.staging, self.transform, self.warehouse
+
+        def load_matches() -> tuple[LoadCount, int]:
+            staged = staging.load_schedule(files.schedule_feeds(spark, feeds_path), team_names)
+            transform.load("schedule", staging.stored_schedule())
+            return staged, warehouse.load_matches(transform.area.read("schedule"))
+
+        def load_teams() -> tuple[LoadCount, int]:
+            staged = staging.load_teams(files.team_lines(spark, team_file))
+            transform.load("teams", staging.area.read("teams"))
+            return staged, warehouse.load_teams(transform.area.read("teams"))
+
+        (games, matches), (lines, teams) = side_by_side(spark, load_matches, load_teams)
+        loaded = [LoadCount("dim_match", games.rows_written, matches), LoadCount("dim_team", lines.rows_written, teams)]
+        return self.report(staging=[games, lines], warehouse=loaded)
+
     def report(self, **layers: list[LoadCount]) -> DataFrame:
-        """Log and store, as `run_report`, the rows that each table's load read, removed and inserted."""
+        """Log and store, as `run_report`, the rows that each load read, removed and inserted, and what it skipped."""
+        names = ("layer", "table_name", "rows_read", "rows_removed", "rows_inserted", "inputs_skipped")
         lines = [
-            {"layer": layer, "table_name": name, "rows_read": read, "rows_removed": read - kept, "rows_inserted": kept}
+            dict(zip(names, (layer, table, read, read - kept, kept, skipped)))
             for layer, counts in layers.items()
-            for name, read, kept in counts
+            for table, read, kept, skipped in counts
         ]
         for line in lines:
             log.info("%(layer)s.%(table_name)s: read %(rows_read)d, inserted %(rows_inserted)d", line)
@@ -113,3 +133,24 @@ def rehearse_restart(warehouse: Warehouse, staged: Layer, cutoff: datetime.date)
     before = F.lag("rows_after", default=0).over(Window.partitionBy("table_name").orderBy("run_no"))
     rise = (F.col("rows_after") - before).alias("rows_inserted")
     return reduce(DataFrame.union, sizes).select("run_no", "table_name", rise, "rows_after")
+
+
+def load_deliveries(warehouse: Warehouse, staged: Layer, starts: Sequence[datetime.date]) -> DataFrame:
+    """Load what was staged as disjoint deliveries, a new one from each of `starts`, and tell each held shot's fate.
+
+    A shot is held by run `held_run` and matched by `released_run`. Its `outcome` is `held` until then, and afterwards
+    `inserted`, or `duplicate` if another copy is the fact row.
+    """
+    begun = ((F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz")).cast("int") for start in starts)
+    delivery, runs, quarantines = sum(begun, F.lit(1)), len(starts) + 1, []
+    for run_no in range(1, runs + 1):
+        due, teams = delivery == run_no, staged.teams.where(F.lit(run_no == 1))
+        warehouse.run(clean(Layer(staged.schedule.where(due), teams, staged.rosters.where(due), staged.shots.where(due))))
+        quarantines.append(warehouse.read(HELD_SHOTS).withColumn("run_no", F.lit(run_no)))
+
+    stays = reduce(DataFrame.union, quarantines).groupBy("row_id", "game_date", "player")
+    released = F.when(F.max("run_no") < runs, F.max("run_no") + 1)
+    stays = stays.agg(F.min("run_no").alias("held_run"), released.alias("released_run"))
+    outcome = F.when(F.isnull("released_run"), "held").when(F.isnull("fact_id"), "duplicate").otherwise("inserted")
+    facts = warehouse.read(FACT_SHOTS).select("row_id", "fact_id")
+    return stays.join(facts, "row_id", "left").withColumn("outcome", outcome).drop("fact_id")

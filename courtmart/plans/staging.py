@@ -15,9 +15,9 @@ from courtmart.datasets.plays import page_plays, parse_plays
 from courtmart.datasets.schedules import latest_schedule
 from courtmart.datasets.teams import rosters
 from courtmart.functions import urls
-from courtmart.matching.games import with_game_page
+from courtmart.matching.games import why_no_page, with_game_page
 from courtmart.matching.teams import present_clubs
-from courtmart.pages.fetches import fetches_of, pages_with_ids
+from courtmart.pages.fetches import fetches_of, linked_pages, pages_with_ids, snapshot
 from courtmart.plans import schema
 from courtmart.plans.schema import GAME, Layer, LoadCount
 from courtmart.scratch import checkpointed
@@ -48,15 +48,8 @@ def _game_pages(
     """
     games = schedule.groupBy("site", *GAME).agg(F.count("*").alias("listings"))
     located = checkpointed(with_game_page(games, fetches, kind))
-    in_folder = fetches.where(F.col("url").contains(kind.folder))
-    pages = checkpointed(read(pages_with_ids(in_folder, located.where("page_id IS NOT NULL"))))
-
-    why_not_found = (
-        F.when(F.col("home_team").isNull() | F.col("away_team").isNull(), "unknown_team")
-        .when(F.col("game_path").isNull(), "no_link")
-        .otherwise("no_page")
-    )
-    not_found = located.where("page_id IS NULL").select("site", *GAME, why_not_found.alias("reason"))
+    pages = checkpointed(read(pages_with_ids(linked_pages(fetches, kind), located.where("page_id IS NOT NULL"))))
+    not_found = located.where("page_id IS NULL").select("site", *GAME, why_no_page().alias("reason"))
     empty = pages.where(~has_content).select("site", *GAME, F.lit("no_content").alias("reason"))
     per_listing = pages.where(has_content).withColumn("listing_no", F.explode(F.sequence(F.lit(1), "listings")))
     return Extract(per_listing, not_found.union(empty))
@@ -104,33 +97,53 @@ class Staging:
     area: Area
 
     def run(self, landed: Landed, season: int, max_games: int | None = None) -> list[LoadCount]:
-        """Refresh the schedule, teams, rosters and shots. Only the shots wait, for the stored schedule."""
+        """Refresh the schedule, teams, rosters and shots. The landed pages are gone through once for all."""
         fetches, team_names, downloads = map(landed.read, ("site_pages", "team_names", "schedule_feeds"))
-        (schedule, shots), teams, players = side_by_side(
+        url = F.col("url")
+        wanted = fetches.where(~urls.TEAM.matches(url) | (urls.TEAM.year(url) == season))
+        schedule, teams, pages = side_by_side(
             self.area.spark,
-            lambda: (self.load_schedule(downloads, team_names), self.load_shots(fetches, max_games)),
+            lambda: self.load_schedule(downloads, team_names),
             lambda: self.load_teams(landed.read("team_lines")),
-            lambda: self.load_rosters(fetches, team_names, season),
+            lambda: snapshot(wanted, urls.DAY_INDEX, urls.SHOT_CHART, urls.TEAM),
+        )
+        players, shots = side_by_side(
+            self.area.spark,
+            lambda: self.load_rosters(pages, team_names, season),
+            lambda: self.load_shots(pages, max_games),
         )
         return [schedule, teams, players, shots]
 
     def stored(self) -> Layer:
-        """The stored tables as input for the transform layer, in which each site's feed is one schedule load."""
-        layer = Layer.stored_in(self.area)
-        return layer._replace(schedule=layer.schedule.withColumnRenamed("feed_id", "load_id"))
+        """The stored tables as input for the transform layer."""
+        return Layer(self.stored_schedule(), *map(self.area.read, Layer._fields[1:]))
+
+    def stored_schedule(self) -> DataFrame:
+        """The stored schedule, in which each site's feed is one load."""
+        return self.area.read("schedule").withColumnRenamed("feed_id", "load_id")
 
     def load_schedule(self, schedule_feeds: DataFrame, team_names: DataFrame) -> LoadCount:
-        parsed = checkpointed(feeds.parse_feeds(schedule_feeds))
-        games = latest_schedule(parsed, team_names)
-        return self._refresh(schema.STAGED_SCHEDULE, games, feeds.rejected_listings(parsed))
+        """The rows read are all listings of each site's latest usable feed, and unusable feeds are skipped."""
+        parsed, usable = checkpointed(feeds.parse_feeds(schedule_feeds)), F.size("games") > 0
+        latest = F.max_by("listings", F.when(usable, F.struct("fetched_at", "feed_id")))
+        sites = parsed.groupBy("site").agg(latest.alias("read"), F.count_if(~usable).alias("skipped"))
+        games, rejects = latest_schedule(parsed, team_names), feeds.rejected_listings(parsed)
+        (written, _), (read, skipped) = side_by_side(
+            self.area.spark,
+            lambda: self._refresh(schema.STAGED_SCHEDULE, games, rejects),
+            sites.agg(F.sum("read"), F.sum("skipped")).first,
+        )
+        return LoadCount("schedule", read or 0, written, skipped or 0)
 
     def load_teams(self, lines: DataFrame) -> LoadCount:
         """The team file is the whole truth about teams, so even an empty one replaces the table."""
         records, malformed = team_file.team_records(lines), team_file.malformed_lines(lines)
-        return self._refresh(schema.STAGED_TEAMS, records, malformed, even_if_empty=True)
+        written, removed = self._refresh(schema.STAGED_TEAMS, records, malformed, even_if_empty=True)
+        return LoadCount("teams", written + removed, written)
 
     def load_rosters(self, fetches: DataFrame, team_names: DataFrame, season: int) -> LoadCount:
-        return self._refresh(schema.STAGED_ROSTERS, *club_rosters(fetches, team_names, season))
+        written, clubs = self._refresh(schema.STAGED_ROSTERS, *club_rosters(fetches, team_names, season))
+        return LoadCount("rosters", written, written, clubs)
 
     def load_shots(self, fetches: DataFrame, max_games: int | None = None) -> LoadCount:
         """Stage the stored schedule's shots. Unread markers are the rejects; games go to `shot_games_rejects`."""
@@ -139,16 +152,17 @@ class Staging:
         complete = F.col("quarter_no").isNotNull()
         reason = F.lit("unread_tip").alias("reason")
         unread = markers.where(~complete).select("page_id", "marker_no", *GAME, "marker.tip", reason)
-        count, _ = side_by_side(
+        (written, removed), games = side_by_side(
             self.area.spark,
             lambda: self._refresh(schema.STAGED_SHOTS, markers.where(complete), unread),
             lambda: self.area.keep("shot_games_rejects", skipped_games),
         )
-        return count
+        return LoadCount("shots", written + removed, written, games)
 
     def load_plays(self, fetches: DataFrame, max_games: int | None = None) -> LoadCount:
         """Stage the stored schedule's plays."""
-        return self._refresh(schema.STAGED_PLAYS, *scheduled_plays(self._games(max_games), fetches))
+        written, games = self._refresh(schema.STAGED_PLAYS, *scheduled_plays(self._games(max_games), fetches))
+        return LoadCount("plays", written, written, games)
 
     def _games(self, max_games: int | None) -> DataFrame:
         schedule = self.area.table(schema.STAGED_SCHEDULE).read()
@@ -156,11 +170,11 @@ class Staging:
             return schedule
         return schedule.join(first_games(schedule, max_games), list(GAME), "left_semi")
 
-    def _refresh(self, spec: TableSpec, rows: DataFrame, rejects: DataFrame, even_if_empty: bool = False) -> LoadCount:
+    def _refresh(self, spec: TableSpec, rows: DataFrame, rejects: DataFrame, even_if_empty: bool = False) -> list[int]:
         written, rejected = side_by_side(
             self.area.spark,
             lambda: self.area.table(spec).replace(rows, even_if_empty=even_if_empty),
             lambda: self.area.keep(f"{spec.name}_rejects", rejects),
         )
         log.info("staged %d rows into %s and rejected %d inputs", written, spec.name, rejected)
-        return LoadCount(spec.name, written + rejected, written)
+        return [written, rejected]

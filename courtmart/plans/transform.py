@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from courtmart.functions.court import shot_made
 from courtmart.functions.players import clean_experience, clean_nationality, clean_weight
 from courtmart.functions.text import is_present, or_placeholder, strip_to_number
 from courtmart.operators.columns import conform
-from courtmart.operators.ids import dense_ids
+from courtmart.operators.ids import dense_ids, scan_ids
 from courtmart.plans import schema
 from courtmart.plans.schema import Layer
 from courtmart.scratch import Scratch
@@ -115,9 +116,10 @@ def archived_shots(landed: Landed) -> DataFrame:
 
 @dataclass(frozen=True)
 class Transform:
-    """The cleaned tables in an area."""
+    """The cleaned tables in an area. Input that is `plain_scans` of files is numbered without a copy."""
 
     area: Area
+    plain_scans: bool = False
 
     def run(self, staged: Layer) -> dict[str, int]:
         """Refresh the cleaned schedule, teams, rosters and shots, and return the rows written to each."""
@@ -130,6 +132,8 @@ class Transform:
         table, rows = self.area.table(spec), cleaner(staged)
         if spec.id_column is None:
             return table.replace(rows)
+        if self.plain_scans and staged.inputFiles():
+            return table.replace(scan_ids(rows, spec.id_column))
         with Scratch(self.area.spark) as scratch:
             return table.replace(dense_ids(scratch.save(rows), spec.id_column))
 
@@ -140,10 +144,15 @@ class Transform:
 def refresh_from_sql(target: Table, sql: str, args: Mapping[str, object] | None = None, **inputs: DataFrame) -> int:
     """Replace the rows of `target` by the result of a query, and count them.
 
-    The query names its `inputs` as `{name}` and its `args` as `:name`. Result columns are matched to the target's by
-    name, whatever their case and order. A query that fails or returns nothing leaves the stored rows.
+    The text is run as it is. Its `inputs` are temporary views for the length of the call, and its `args` are named as
+    `:name`. Result columns are matched to the target's by name, whatever their case and order. A query that fails or
+    returns nothing leaves the stored rows.
     """
-    result = target.spark.sql(sql, dict(args or {}), **inputs)
+    with ExitStack() as views:
+        for name, rows in inputs.items():
+            rows.createTempView(name)
+            views.callback(target.spark.catalog.dropTempView, name)
+        result = target.spark.sql(sql, dict(args or {}))
     unknown = {name.lower() for name in result.columns} - {name.lower() for name in target.schema.names}
     if unknown:
         raise ValueError(f"table {target.spec.name} has no columns {sorted(unknown)}")

@@ -46,6 +46,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet and scan them from there, for as long as the session needs them."""
+    path = new_folder(rows.sparkSession, "stored")
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """Parquet copies that are needed only until the end of a `with` block.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtmart.functions.arrays import given
 from courtmart.functions.dates import feed_date
 
 # The labels of games that count for no standings.
@@ -13,12 +14,13 @@ EXHIBITION_LABELS = (
 )
 REGULAR_SEASON = "Regular Season"
 
+# Days and games are first taken as JSON text and then read one by one, so that a junk element loses only itself.
+_FEED_SCHEMA = "leagueSchedule struct<gameDates: array<string>>, _corrupt_record string"
+_DAY_SCHEMA = "games array<string>, _corrupt_record string"
 # An absent field and a JSON null mean different things, and only a variant keeps them apart.
-_FEED_SCHEMA = """
-    leagueSchedule struct<gameDates: array<struct<games: array<struct<
-        gameDateEst: string, gameLabel: variant, arenaName: variant, arenaCity: variant, arenaState: variant,
-        homeTeam: struct<teamName: string>, awayTeam: struct<teamName: string>>>>>>,
-    _corrupt_record string
+_GAME_SCHEMA = """
+    gameDateEst string, gameLabel variant, arenaName variant, arenaCity variant, arenaState variant,
+    homeTeam struct<teamName: string>, awayTeam struct<teamName: string>
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -28,10 +30,26 @@ def _text(field: Column) -> Column:
     return F.when(field.isNull(), "").otherwise(field.try_cast("string"))
 
 
+def _listings(day: Column) -> Column:
+    """The text of each game of a day. A day that cannot be read stands as one null listing."""
+
+    def games(read: Column) -> Column:
+        is_sound = day.startswith("{") & read["_corrupt_record"].isNull()
+        return F.when(is_sound, F.coalesce(read["games"], F.array())).otherwise(F.array(F.lit(None)))
+
+    return given(F.from_json(day, _DAY_SCHEMA), games)
+
+
+def _read_game(text: Column, position: Column) -> Column:
+    listed = F.from_json(F.when(text.startswith("{"), text), _GAME_SCHEMA)
+    return given(listed, lambda game: _game(game, position))
+
+
 def _game(listed: Column, position: Column) -> Column:
     label = _text(listed["gameLabel"])
     return F.struct(
         (position + 1).alias("listing_no"),
+        listed.isNull().alias("is_junk"),
         listed["gameDateEst"].alias("date_text"),
         feed_date(listed["gameDateEst"]).alias("game_date"),
         listed["homeTeam"]["teamName"].alias("home_name"),
@@ -44,23 +62,29 @@ def _game(listed: Column, position: Column) -> Column:
 
 
 def parse_feeds(feeds: DataFrame) -> DataFrame:
-    """One row per feed, with `readable`, its dated `games` and its `undated` ones. Exhibition games are left out."""
+    """One row per feed: `readable`, its number of `listings`, and its dated `games` and `undated` listings.
+
+    Exhibition games are counted but left out.
+    """
     text, document = F.col("feed_json"), F.col("document")
     # from_json ignores whatever follows the first value, but only a single value can be the first of two in an array.
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
     # It also salvages what it can from a fault, which may be broken syntax or merely a field of another type.
     is_strict = document["_corrupt_record"].isNull() | F.try_parse_json(text).isNotNull()
-    listed = F.transform(F.flatten(F.array_compact(document["leagueSchedule"]["gameDates"]["games"])), _game)
+    texts = F.flatten(F.transform(document["leagueSchedule"]["gameDates"], _listings))
+    listed = F.transform("texts", _read_game)
     counted = F.filter(listed, lambda game: ~game["game_type"].isin(*EXHIBITION_LABELS).eqNullSafe(True))
     return (
         feeds.withColumn("document", F.from_json(text, _FEED_SCHEMA, _STRICT_JSON))
         .withColumn("readable", is_one_value & is_strict)
-        .withColumn("counted", F.coalesce(F.when(F.col("readable"), counted), F.array()))
+        .withColumn("texts", F.coalesce(F.when(F.col("readable"), texts), F.array()))
+        .withColumn("counted", counted)
         .select(
             "feed_id",
             "site",
             "fetched_at",
             "readable",
+            F.size("texts").alias("listings"),
             F.filter("counted", lambda game: game["game_date"].isNotNull()).alias("games"),
             F.filter("counted", lambda game: game["game_date"].isNull()).alias("undated"),
         )
@@ -73,11 +97,12 @@ def usable_feeds(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_listings(parsed: DataFrame) -> DataFrame:
-    """What had to be skipped, with a `reason`: whole feeds (a null `listing_no`) and games with unreadable dates."""
+    """What had to be skipped, with a `reason`: whole feeds (a null `listing_no`), junk and undated games."""
     feeds = parsed.where(F.size("games") == 0).select(
         "feed_id", "site", F.when(F.col("readable"), "no_games").otherwise("not_json").alias("reason")
     )
+    reason = F.when(F.col("is_junk"), "not_a_game").otherwise("bad_date")
     games = parsed.select("feed_id", "site", F.inline("undated")).select(
-        "feed_id", "site", F.lit("bad_date").alias("reason"), "listing_no", "date_text"
+        "feed_id", "site", reason.alias("reason"), "listing_no", "date_text"
     )
     return feeds.unionByName(games, allowMissingColumns=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtmart.functions.text import captured
 from courtmart.operators.columns import unnested
 
 
@@ -21,7 +22,7 @@ def _unescaped(name: Column) -> Column:
 
 def _path_part(position: int) -> Column:
     """A folder or file name of a file's path, as the file system has it."""
-    return _unescaped(F.element_at(F.split("file", "/"), position))
+    return _unescaped(F.try_element_at(F.split("file", "/"), F.lit(position)))
 
 
 def _download_id() -> Column:
@@ -36,11 +37,20 @@ def team_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def schedule_feeds(spark: SparkSession, path: str) -> DataFrame:
-    """JSON files kept as `<path>/<site>/<any name>`, as `schedule_feeds`."""
+    """JSON files kept as `<path>/<site>/<any name>`, as `schedule_feeds`, dated by when they were written.
+
+    A path may instead say all of that in folders: `site=<site>/fetched_us=<microseconds since 1970>/feed_id=<id>/`.
+    """
+
+    def labelled(position: int, label: str) -> Column:
+        return captured(_path_part(position), rf"(?s)\A{label}=(.*)")
+
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    fetched_at = F.timestamp_add("MICROSECOND", labelled(-3, "fetched_us").try_cast("bigint"), epoch)
     return _files(spark, path).select(
-        _download_id().alias("feed_id"),
-        _path_part(-2).alias("site"),
-        F.col("written_at").alias("fetched_at"),
+        F.coalesce(labelled(-2, "feed_id").try_cast("bigint"), _download_id()).alias("feed_id"),
+        F.coalesce(_unescaped(labelled(-4, "site")), _path_part(-2)).alias("site"),
+        F.coalesce(fetched_at, "written_at").alias("fetched_at"),
         F.col("text").alias("feed_json"),
     )
 

@@ -13,6 +13,7 @@ SCHEMAS = {
     "team_names": "team_name string, name_kind string, team_code string, franchise_codes array<string>",
     "name_catalog": "row_no bigint, full_name string",
     "name_requests": "request_id bigint, site string, typed_name string",
+    "player_aliases": "alias_id bigint, site string, name string, page_path string",
     "staged_schedule": (
         "row_id bigint, load_id bigint, loaded_at timestamp_ntz, home_team string, away_team string, game_date date, "
         "arena string, city string, arena_state string, game_type string"

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from functools import cached_property
 
 from tests.brute_force import names
-from tests.brute_force.documents import Table, parse
+from tests.brute_force.documents import Record, Table, parse
 
 GAME = r"(?P<game>(?P<y>\d{4})(?P<m>\d\d)(?P<d>\d\d)0(?P<team>[A-Z0-9]{3}))\.html"
 PLAYER = r"/players/[a-z]/(?P<slug>[a-z]+\d+)"
@@ -36,6 +36,8 @@ FORMATS = [
     for prefix in ("", "playoffs_")
 ]
 GROUPS = ("Totals", "Shooting", "Per Game", "Advanced")
+EXTRA_HEADERS = "Unnamed|Notes|Start|Attend|Arena"
+GAME_HEADERS = {"Date", "Visitor/Neutral", "PTS", "Home/Neutral", "PTS.1"}
 ISO, WEEKDAY, SPELLED = "%Y-%m-%d", "%a, %b %d, %Y", "%B %d, %Y"
 
 
@@ -56,6 +58,23 @@ def number(text):
     return float(text) if re.fullmatch(r"-?\d*\.?\d+", text or "") else None
 
 
+def typed(read, text):
+    return read(text and text.replace(",", ""))
+
+
+def seconds(text):
+    found = re.fullmatch(r"(\d+)(?::([0-5]\d))?", text or "")
+    return found and whole(str(int(found[1]) * 60 + int(found[2] or 0)))
+
+
+def gathered(rows, stat_at):
+    """Rows in long form as a record of stats for each combination of their other columns."""
+    records = defaultdict(Record)
+    for *identity, text in rows:
+        records[(*identity[:stat_at], *identity[stat_at + 1 :])][identity[stat_at]] = text
+    return records
+
+
 def stats(record, skip, rename=None):
     rename = {header: name for header, name in (rename or {}).items() if name not in record}
     return [(rename.get(header, header), text) for header, text in record.items() if header not in skip]
@@ -404,13 +423,11 @@ class Site:
                 None, (self.page(site, f"/leagues/PRO_{season}_games-{month}.html") for month in months)
             ):
                 for _, record in page.records("schedule"):
-                    row = [
-                        text
-                        for header, text in record.items()
-                        if not re.search("Unnamed|Notes|Start|Attend|Arena", header)
-                    ]
+                    row = [record[header] for header in ("Date", "Visitor/Neutral", "PTS", "Home/Neutral", "PTS.1")]
+                    left = [text for header, text in record.items() if not re.search(EXTRA_HEADERS, header)]
+                    row = left if len(left) == 5 else row
                     repeated = any((row[0], row[1], row[3]) == (seen[0], seen[1], seen[3]) for seen in rows)
-                    if len(row) == 5 and not (season == 1953 and repeated):
+                    if (len(left) == 5 or GAME_HEADERS <= record.keys()) and not (season == 1953 and repeated):
                         rows.append(row)
             if season == 2020:
                 rows.sort(key=lambda row: date_of(row[0], WEEKDAY) or datetime.date.max)
@@ -518,9 +535,59 @@ class Site:
         for page_id, stat_type, playoffs, row_no, stat, _, _, career, label, text in self.player_stats():
             if (stat_type, playoffs, career) == ("PER_GAME", False, False):
                 seasons[page_id].append((page_id, row_no, label, stat, text))
-        for request_id, site, typed in self.requests:
-            if page := self._player_page(site, name := self._matches[typed][1]):
-                yield from ((request_id, name, *row) for row in seasons[page.id])
+        for request_id, name, page in self._requested(".html"):
+            yield from ((request_id, name, *row) for row in seasons[page.id])
+
+    def _requested(self, *endings):
+        listed = self.sql("SELECT site, name, page_path FROM player_aliases ORDER BY alias_id DESC")
+        aliases = {(site, names.fold(name)): path for site, name, path in listed if None not in (site, name, path)}
+        for request_id, site, typed_name in self.requests:
+            page = self._player_page(site, name := self._matches[typed_name][1])
+            path = aliases.get((site, names.fold(name)), page.path if page else "")
+            for ending in endings if path.endswith(".html") else ():
+                if page := self.page(site, path[:-5] + ending):
+                    yield request_id, name, page
+
+    def requested_game_logs(self):
+        games = defaultdict(list)
+        for (page_id, row_no, _, _, *game), stat in gathered(self.game_logs(), 2).items():
+            started, *counts = (typed(whole, stat[name]) for name in ("GS", "FG", "FGA", "TRB", "PTS"))
+            figures = (started, seconds(stat["MP"]), *counts, typed(number, stat["GAME_SCORE"]))
+            games[page_id].append((row_no, (*game, stat["AGE"], stat["SERIES"], *figures)))
+        for request_id, name, page in self._requested("/gamelog/2025", "/gamelog-playoffs"):
+            yield from ((request_id, page.id, row_no, name, *game) for row_no, game in games[page.id])
+
+    def requested_player_splits(self):
+        splits = defaultdict(list)
+        for page_id, row_no, group, stat, _, _, *split in self.player_splits():
+            splits[page_id, group].append((row_no, stat, split))
+        for request_id, name, page in self._requested("/splits/2025"):
+            yield from ((request_id, no, stat, name, page.id, *rest) for no, stat, rest in splits[page.id, "PER_GAME"])
+
+    def box_scores_wide(self):
+        columns = "FG FGA FG% 3P 3PA FT FTA TRB TOV PF PTS TS% eFG% 3PAr FTr".split()
+        for line, stat in gathered(self.box_scores(), 5).items():
+            absence = None if re.fullmatch(r"\d+(:[0-5]\d)?", stat["MP"] or "") else stat["MP"]
+            figures = (typed(number if name[-1] in "%r" else whole, stat[name]) for name in columns)
+            yield *line, seconds(stat["MP"]), absence, *figures
+
+    def team_season_summary(self):
+        misc, own, allowed = (gathered(rows, 2) for rows in (self.team_misc(), self.team_stats(), self.opponent_stats()))
+        ratings, lines, listed = gathered(self.team_ratings(), 2), gathered(self.roster_stats(), 4), list(self.rosters())
+        for page in self.pages("team"):
+            key, label = (page.id, "TOTALS", page.team, page.year), f"{page.year - 1}-{page.year % 100:02d}"
+            rated = next((stat for row, stat in ratings.items() if row[2:] == (page.site, label, page.team)), Record())
+            points = [(row[-1], typed(whole, stat["PTS"])) for row, stat in lines.items() if row[:3] == (*key[:2], False)]
+            points = [(name, total) for name, total in points if name not in (None, "Team Totals") and total is not None]
+            yield (
+                *(page.id, page.site, page.team, page.year),
+                *(typed(whole, misc[key]["W"]), typed(whole, misc[key]["L"]), typed(number, misc[key]["Pace"])),
+                *(misc[key]["ARENA"], typed(whole, misc[key]["ATTENDANCE"])),
+                *(typed(whole, own[key]["PTS"]), typed(whole, allowed[key]["PTS"])),
+                *(typed(number, rated["ORTG"]), typed(number, rated["DRTG"])),
+                len({row[5] for row in listed if row[0] == page.id}),
+                *max(points, key=lambda line: line[1], default=(None, None)),
+            )
 
     def scheduled_box_scores(self):
         boxes = defaultdict(list)
@@ -528,8 +595,8 @@ class Site:
             if (period, stat_type) == ("GAME", "BASIC"):
                 boxes[page_id].append((team, row_no, player, stat, text))
         for *game, path in self.game_page_match():
-            if page := self.page(game[0], path):
-                yield from ((*game, *row) for row in boxes[page.id])
+            if (page := self.page(game[0], path)) and set(game[2:]) <= {row[0] for row in boxes[page.id]}:
+                yield from ((*game, *row) for row in boxes[page.id] if row[0] in game[2:])
 
     def column_layouts(self):
         layouts = defaultdict(lambda: defaultdict(list))

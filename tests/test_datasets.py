@@ -7,7 +7,9 @@ from datetime import date
 import pytest
 
 from courtmart.datasets import all_stars, boxes, charts, league, players, plays, requests, seasons, stats, teams
-from tests.builders import SITE, chart, fetches, marker, roster, table, team_names
+from courtmart.functions import urls
+from courtmart.pages.fetches import Only
+from tests.builders import DAY, SITE, chart, day_index, fetches, marker, roster, table, team_names
 from tests.support import assert_same_rows, frame
 
 
@@ -147,12 +149,16 @@ def test_typed_names_get_their_players_logs(spark, site):
         }
     )
     typed = frame(spark, "name_requests", [(1, SITE, "ivo marik"), (2, SITE, "Nobody Known")])
-    extract = requests.for_players(players.game_logs, typed, frame(spark, "name_catalog", [(1, "Ivo Maric")]), pages)
+    catalog = frame(spark, "name_catalog", [(1, "Ivo Maric")])
+    extract = requests.for_players(players.game_logs, typed, catalog, pages, requests.log_pages(2025))
     assert_same_rows(
         extract.rows.select("request_id", "season", "playoffs", "home_away", "game_result", "stat", "stat_text"),
         [(1, 2025, False, "AWAY", "W (+3)", "AGE", "25"), (1, None, True, "AWAY", "W (+3)", "AGE", "25")],
     )
-    assert extract.rejects.isEmpty()
+    assert_same_rows(extract.rejects.select("request_id", "reason"), [(2, "no_match")])
+
+    earlier = requests.for_players(players.game_logs, typed, catalog, pages, requests.log_pages(2024, playoffs=False))
+    assert_same_rows(earlier.rejects.select("request_id", "reason"), [(1, "no_page"), (2, "no_match")])
 
 
 def test_a_name_that_contains_a_header_word_is_still_a_pick(site):
@@ -167,7 +173,7 @@ def test_a_name_that_contains_a_header_word_is_still_a_pick(site):
 def test_ratings_reject_unknown_names_and_can_be_restricted(spark, site):
     rows = [[1, "Club aaa"], ["Rk", "Team"], [2, "Club BBB"], [3, "Strangers"], ["", "Club AAA"]]
     pages = site({"/leagues/PRO_2000_ratings.html": table("ratings", ["Rk", "Team"], *rows)})
-    extract = league.team_ratings(pages, frame(spark, "team_names", team_names("AAA", "BBB")), teams=["AAA"])
+    extract = league.team_ratings(pages, frame(spark, "team_names", team_names("AAA", "BBB")), teams="AAA")
     assert_same_rows(extract.rows, [(1, 1, "RK", SITE, "1999-00", "AAA", "1")])
     assert_same_rows(extract.rejects.select("reason", "detail"), [("unknown_team", "4: Strangers")])
 
@@ -192,7 +198,7 @@ def test_unusual_seasons_have_their_own_rules(site):
         2021: [(False, date(2020, 12, 1)), (False, date(2021, 1, 1)), (False, date(2021, 1, 1))],
     }
     assert_same_rows(
-        schedule.select("season", "game_no", "playoffs", "game_date"),
+        schedule.rows.select("season", "game_no", "playoffs", "game_date"),
         [(season, number, *game) for season, listed in expected.items() for number, game in enumerate(listed, 1)],
     )
 
@@ -224,3 +230,53 @@ def test_absent_all_stars_join_their_side_with_that_seasons_team(spark, site):
         ],
     )
     assert_same_rows(reasons(extract), [(2, "no_marker_row"), (3, "no_table")])
+
+
+def test_a_month_with_an_unknown_column_keeps_its_games_and_an_unreadable_one_is_rejected(site):
+    headers = ["Date", "Visitor/Neutral", "PTS", "Home/Neutral", "PTS"]
+    months = {
+        "march": table("schedule", ["Date", "Winner"], ["Sat, Mar 1, 2025", "A"]),
+        "april": table("schedule", ["LOG", *headers], ["2:10", "Tue, Apr 1, 2025", "A", 1, "B", 2], ["", "Playoffs"]),
+        "may": table("schedule", headers, ["Thu, May 1, 2025", "B", 3, "A", 4]),
+    }
+    extract = seasons.season_schedule(site({f"/leagues/PRO_2025_games-{m}.html": html for m, html in months.items()}))
+    assert_same_rows(
+        extract.rows.drop("site", "season"),
+        [(1, False, date(2025, 4, 1), "A", 1, "B", 2), (2, True, date(2025, 5, 1), "B", 3, "A", 4)],
+    )
+    assert_same_rows(reasons(extract), [(1, "wrong_columns")])
+
+
+def test_a_game_gets_only_a_box_score_of_both_its_teams(spark, site):
+    def box(*codes):
+        return "".join(table(f"box-{code}-game-basic", ["Starters", "PTS"], [f"Al {code}", 2]) for code in codes)
+
+    pages = {"/boxscores/202501040AAA.html": box("AAA", "CCC"), "/boxscores/202501040DDD.html": box("DDD", "EEE", "XXX")}
+    pages["/boxscores/?month=1&year=2025&day=4"] = day_index(*pages)
+    pairs = [("AAA", "BBB"), ("DDD", "EEE"), ("FFF", "GGG")]
+    games = frame(spark, "site string, game_date date, home_team string, away_team string", [(SITE, DAY, *p) for p in pairs])
+    rows, rejects = requests.for_games(boxes.box_scores, urls.BOX, games, site(pages), "team")
+    assert_same_rows(rows.select("home_team", "player"), [("DDD", "Al DDD"), ("DDD", "Al EEE")])
+    assert_same_rows(rejects.select("home_team", "reason"), [("AAA", "other_teams"), ("FFF", "no_link")])
+
+
+def test_wide_box_scores_tell_minutes_from_absences(site):
+    lines = [["Al", "1,002", "12:05", ".456"], ["Bo", "", "Did Not Play", "x"], ["Cy", 2.5, 240, 1], ["Di", 0, "9" * 12, ""]]
+    pages = site({"/boxscores/202501040AAA.html": table("box-AAA-game-basic", ["Starters", "PTS", "MP", "FG%"], *lines)})
+    assert_same_rows(
+        boxes.wide_box_scores(pages).rows.select("player", "points", "seconds_played", "absence", "fg_pct", "fouls"),
+        [
+            ("Al", 1002, 725, None, 0.456, None),
+            ("Bo", None, None, "Did Not Play", None, None),
+            ("Cy", None, 14400, None, 1.0, None),
+            ("Di", 0, None, None, None, None),
+        ],
+    )
+
+
+def test_a_narrowed_dataset_never_opens_other_pages_and_stores_its_rejects(site, area):
+    pages = {f"/teams/{page}.html": "broken" for page in ("AAA/2024", "BBB/2025", "AAA/2023")}
+    pages["/teams/AAA/2025.html"] = roster("Al Bo")
+    rows = teams.rosters(Only(teams="AAA", seasons=[2024, 2025]).of(site(pages))).quarantined(area, "rosters")
+    assert_same_rows(rows.select("season", "player"), [(2025, "Al Bo")])
+    assert_same_rows(area.read("rosters_rejects").select("page_id", "reason"), [(1, "no_table")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from courtmart import cli
-from courtmart.plans import schema
+from courtmart.plans import audits, schema
 from courtmart.plans.export import export_star
 from courtmart.plans.runs import Mart
 from courtmart.plans.schema import Layer
@@ -90,10 +90,26 @@ def test_everything_that_is_skipped_is_kept_with_its_reason(mart):
     assert_same_rows(mart.warehouse.area.read("unmatched_shots").select("player", "no_player"), [("No Roster", True)])
 
 
-def test_the_report_accounts_for_every_shot(mart):
+def test_the_report_counts_rows_as_rows_and_skipped_inputs_apart(mart):
     assert_same_rows(
-        mart.area.read("run_report").where("table_name LIKE '%shots'"),
-        [("staging", "shots", 5, 1, 4), ("transform", "shots", 4, 0, 4), ("warehouse", "fact_shots", 4, 2, 2)],
+        mart.area.read("run_report"),
+        [
+            ("staging", "schedule", 5, 0, 5, 1),
+            ("staging", "teams", 5, 1, 4, 0),
+            ("staging", "rosters", 3, 0, 3, 3),
+            ("staging", "shots", 5, 1, 4, 4),
+            ("transform", "schedule", 5, 0, 5, 0),
+            ("transform", "teams", 4, 0, 4, 0),
+            ("transform", "rosters", 3, 0, 3, 0),
+            ("transform", "shots", 4, 0, 4, 0),
+            ("warehouse", "dim_team", 4, 2, 2, 0),
+            ("warehouse", "dim_match", 5, 0, 5, 0),
+            ("warehouse", "dim_player", 3, 1, 2, 0),
+            ("warehouse", "dim_shot_zone", 8, 0, 8, 0),
+            ("warehouse", "dim_time", 4, 2, 2, 0),
+            ("warehouse", "fact_shots", 4, 2, 2, 0),
+            ("plays", "plays", 1, 0, 1, 4),
+        ],
     )
     assert_same_rows(mart.transform.area.read("plays").select("play_id", "team", "clock"), [(1, "AAA", 699)])
 
@@ -141,7 +157,7 @@ def test_empty_input_keeps_the_staged_schedule_but_empties_the_teams(spark, land
 def test_a_game_listed_twice_is_staged_twice_and_a_cap_keeps_the_first_games(spark, landed, area):
     twice = feed(listing("ccc", "ddd"), listing("aaa", "bbb"), listing("aaa", "bbb"))
     Staging(area).load_schedule(frame(spark, "schedule_feeds", [(1, SITE, at(0), twice)]), landed.read("team_names"))
-    assert Staging(area).load_shots(landed.read("site_pages"), max_games=1) == ("shots", 10, 8)
+    assert Staging(area).load_shots(landed.read("site_pages"), max_games=1) == ("shots", 10, 8, 0)
     assert area.read("shot_games_rejects").isEmpty()
 
 
@@ -183,3 +199,50 @@ def test_a_later_load_that_is_stopped_and_restarted_keeps_ids_and_lets_unmatched
     assert_same_rows(area.read("refused_loads").select("load_id", "listings"), [(3, 2)])
     assert_same_rows(warehouse.star().shots.select("row_id", "made"), [(5, True), (6, True)])
     assert_same_rows(warehouse.summary().where("table_name = 'fact_shots'"), [("fact_shots", 2, 2, 2)])
+
+
+def delivery(spark, games=(), players=(), shots=()) -> Layer:
+    teams = frame(spark, schema.STAGED_TEAMS.columns, [(1, "Club A", "AAA", None, None)])
+    rosters = frame(spark, "staged_rosters", [{"row_id": no, "player": name} for no, name in enumerate(players)])
+    return clean(Layer(frame(spark, "staged_schedule", games), teams, rosters, frame(spark, "staged_shots", shots)))
+
+
+def test_quarantines_outlast_later_deliveries_and_an_older_load_changes_no_venue(spark, area):
+    warehouse = Warehouse(area)
+    games = [game(load_id=5, arena="New Dome"), game(load_id=6), game(load_id=6)]
+    warehouse.run(delivery(spark, games, shots=[shot(1, player="Late Signing"), shot(2, player="Nobody")]))
+    warehouse.run(delivery(spark, [game(load_id=2, arena="Old Dome")], ["Late Signing"], [shot(3, player="Stranger")]))
+    assert_same_rows(area.read("unmatched_shots").select("row_id", "no_player"), [(2, True), (3, True)])
+    assert_same_rows(warehouse.star().shots.select("row_id", "player"), [(1, "Late Signing")])
+    assert_same_rows(area.read("refused_loads").select("load_id", "reason"), [(6, "repeated_game")])
+    assert_same_rows(area.read("dim_match").select("arena", "last_load_id"), [("New Dome", 5)])
+
+
+def test_the_rows_that_break_a_rule_are_stored(spark, area):
+    audits.check_constraints(delivery(spark, [game(row_id=1, load_id=1, arena="x" * 500)]), area).collect()
+    ((rule, record),) = rows_of(area.read("constraint_violations").select("rule_name", "record"))
+    assert "arena" in rule and "x" * 500 in record
+
+
+def test_a_query_stores_its_rejects_beside_its_result(spark, landed, area):
+    cli.main(["query", "rosters", "--landed", landed.path, "--store", area.path, "--team", "AAA", "--team", "CCC"])
+    results = area.child("results")
+    assert_same_rows(results.read("rosters").select("team", "player"), [("AAA", "Al Bo")])
+    assert_same_rows(results.read("rosters_rejects").select("page_id", "reason"), [(7, "no_table")])
+
+
+def test_raw_files_load_the_dimensions_and_a_second_run_changes_nothing(spark, landed, area, tmp_path):
+    downloads = tmp_path / "feeds" / SITE
+    downloads.mkdir(parents=True)
+    (downloads / "good.json").write_text(feed(listing("aaa", "bbb", arenaName="Dome")).replace(", ", ",\n"))
+    (downloads / "cut.json").write_text("{")
+    (tmp_path / "teams.csv").write_text("Club A;AAA;East;Coast\nbad\nLater A;AAA;;\n")
+    arguments = ["--feeds", str(downloads.parent), "--team-file", str(tmp_path / "teams.csv")]
+    mart, stored = Mart(area), []
+    for _ in range(2):
+        cli.main(["load-files", "--landed", landed.path, "--store", area.path, *arguments])
+        stored.append(contents(mart.warehouse))
+    assert stored[0] == stored[1]
+    assert_same_rows(mart.warehouse.read(schema.DIM_MATCH).select("home_team", "arena"), [("AAA", "Dome")])
+    assert_same_rows(mart.warehouse.read(schema.DIM_TEAM).select("team_name"), [("Club A",)])
+    assert_same_rows(mart.staging.area.read("schedule_rejects").select("reason"), [("not_json",)])

@@ -56,7 +56,8 @@ def test_page_search_ends_where_a_walk_through_the_pages_would(spark):
 
 def test_an_alias_overrides_the_page_search(spark):
     index = page_index(spark, {"/players/o/oldro01.html": "Max New", "/players/n/newma01.html": "Max New"})
-    aliases = frame(spark, "site string, name string, page_path string", [(SITE, "Max New", "/players/o/oldro01.html")])
+    paths = [None, "/players/o/oldro01.html", "/players/n/newma01.html"]
+    aliases = frame(spark, "player_aliases", [(number, SITE, "Máx New", path) for number, path in enumerate(paths)])
     names = frame(spark, "site string, typed string", [(SITE, "Max New"), (SITE, "max new")])
     found = with_player_page(names, "typed", index, aliases)
     assert_same_rows(found.select("typed", "player_page_id"), [("Max New", 1), ("max new", 2)])

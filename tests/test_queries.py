@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql.types import StructType
 
 from courtmart.datasets import queries as datasets
 from courtmart.matching import queries as matching
@@ -22,6 +25,7 @@ STATED_IN_SQL = [
     plans.dim_shot_zone,
     plans.warehouse_run,
     plans.warehouse_incremental_load,
+    plans.quarantine_replay,
     plans.shot_zone,
     plans.distinct_shots,
     plans.unmatched_shots,
@@ -82,6 +86,10 @@ BRUTE_FORCED = [
     datasets.all_star_box_scores,
     datasets.all_star_absentees,
     datasets.requested_player_stats,
+    datasets.requested_game_logs,
+    datasets.requested_player_splits,
+    datasets.box_scores_wide,
+    datasets.team_season_summary,
     datasets.scheduled_box_scores,
     datasets.column_layouts,
     datasets.fetch_health,
@@ -101,23 +109,50 @@ BRUTE_FORCED = [
     streaming.stream_shot_pages,
 ]
 
+# The names and types that readers of each result rely on.
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+
+def checked(query, spark, sample):
+    """A query's result, which must have the promised columns."""
+    result = query(spark, sample.path)
+    assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[query.__name__]).simpleString()
+    return result
+
+
+def some(rows, sample):
+    """Expected rows, of which there must be some unless the tables are empty."""
+    rows = list(rows)
+    assert rows or not sample.sql("FROM site_pages LIMIT 1")
+    return rows
+
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_agrees_with_its_statement(spark, sample, query):
-    result, expected = query(spark, sample.path), sample.database.sql(statement(query.__name__))
+    result, expected = checked(query, spark, sample), sample.database.sql(statement(query.__name__))
     assert result.columns == list(expected.columns)
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result, some(expected.fetchall(), sample))
 
 
 @pytest.mark.parametrize("query", BRUTE_FORCED)
 def test_query_agrees_with_brute_force(spark, sample, query):
-    assert_same_rows(query(spark, sample.path), getattr(sample.site, query.__name__)())
+    assert_same_rows(checked(query, spark, sample), some(getattr(sample.site, query.__name__)(), sample))
+
+
+def test_one_run_stores_every_dataset_as_its_own_query_gives_it(spark, sample, area):
+    report = rows_of(datasets.datasets_run(spark, sample.path, area=area))
+    assert len(report) == 17
+    for name, row_count, sources in report:
+        expected = list(getattr(sample.site, name)())
+        assert_same_rows(area.read(name), expected)
+        assert (row_count, sources) == (len(expected), len({row[: 1 + (name == "season_schedule")] for row in expected}))
+    assert area.read("dataset_rejects").columns == ["page_id", "url", "reason", "detail", "dataset"]
 
 
 @pytest.mark.parametrize("query, id_column", [*NUMBERED_FROM_ONE.items(), *WITH_OPEN_IDS.items()])
 def test_numbered_query_agrees_with_its_statement(spark, sample, query, id_column):
-    result = query(spark, sample.path)
-    assert_same_rows(result.drop(id_column), sample.sql(statement(query.__name__)))
+    result = checked(query, spark, sample)
+    assert_same_rows(result.drop(id_column), some(sample.sql(statement(query.__name__)), sample))
     ids = sorted(number for (number,) in rows_of(result.select(id_column)))
     assert len(set(ids)) == len(ids) and all(number > 0 for number in ids)
     if query in NUMBERED_FROM_ONE:
@@ -132,7 +167,7 @@ def test_fact_agrees_with_its_statement_and_each_id_stands_for_one_key(spark, sa
         "team_id": ["team"],
         "time_id": ["quarter_no", "clock"],
     }
-    fact = plans.fact_shots(spark, sample.path)
+    fact = checked(plans.fact_shots, spark, sample)
     assert_same_rows(fact.drop(*keys), sample.sql(statement("fact_shots")))
     rows = fact.toArrow().to_pylist()
     for id_column, key in keys.items():
@@ -141,7 +176,7 @@ def test_fact_agrees_with_its_statement_and_each_id_stands_for_one_key(spark, sa
 
 
 def test_materialized_table_holds_the_last_result_that_had_rows(spark, sample):
-    assert_same_rows(plans.materialize_query(spark, sample.path), sample.sql(statement("game_shot_totals")))
+    assert_same_rows(checked(plans.materialize_query, spark, sample), sample.sql(statement("game_shot_totals")))
 
 
 def test_staging_run_reports_the_staged_tables(spark, sample):
@@ -152,7 +187,7 @@ def test_staging_run_reports_the_staged_tables(spark, sample):
         "shots": [row[5:6] for row in sample.site.stage_shots()],
     }
     expected = [(name, len(rows), len({code for row in rows for code in row} - {None})) for name, rows in codes.items()]
-    assert_same_rows(plans.staging_run(spark, sample.path), expected)
+    assert_same_rows(checked(plans.staging_run, spark, sample), expected)
 
 
 def test_whole_run_equals_the_warehouse_statements_over_brute_force_staging(spark, sample, tmp_path):
@@ -180,4 +215,4 @@ def test_whole_run_equals_the_warehouse_statements_over_brute_force_staging(spar
         JOIN ({statement("dim_team")}) ON team_abv = team
         """
     )
-    assert_same_rows(plans.end_to_end(spark, sample.path), [(*shots[at][:2], *rest) for at, *rest in expected])
+    assert_same_rows(checked(plans.end_to_end, spark, sample), [(*shots[at][:2], *rest) for at, *rest in expected])

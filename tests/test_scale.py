@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,25 @@ def test_a_page_dataset_filters_in_the_scan_parses_once_and_does_not_shuffle_aft
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     after_parsing, before_parsing = final_plan(datasets.player_totals_wide(spark, small.path)).split("MapInArrow")
     assert "Exchange" not in after_parsing and "StringContains(url,/players)" in before_parsing
+    assert before_parsing.index("Exchange hashpartitioning") < before_parsing.index("BroadcastHashJoin")
+
+
+@pytest.mark.parametrize("query", [plans.staging_run, datasets.box_scores, datasets.scheduled_box_scores])
+def test_a_job_scans_the_landed_html_twice_however_many_kinds_of_page_it_reads(spark, small, settings, query):
+    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.ui.explainMode": "simple"})
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList()
+        return (listed.apply(index) for index in reversed(range(listed.size())))
+
+    spark.range(1).collect()
+    before = next(executions()).executionId()
+    query(spark, small.path).collect()
+    ran = takewhile(lambda execution: execution.executionId() > before, executions())
+    executed = "".join(execution.physicalPlanDescription().split("== Initial Plan ==")[0] for execution in ran)
+    assert len(re.findall(r"FileScan parquet \[[^]]*html.*site_pages", executed)) == 2
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 from urllib.parse import quote
@@ -107,3 +108,12 @@ def test_raw_files_read_as_landed_tables(spark, tmp_path):
     assert_same_rows(read["team_lines"], [(1, "a;b;c;d"), (2, ""), (3, "e;f;g;h")])
     assert_same_rows(read["schedule_feeds"].drop("feed_id"), [(SITE, written, document)])
     assert_same_rows(read["site_pages"].drop("page_id"), [(url, written, 200, "<p>\n")])
+
+
+def test_a_junk_element_of_a_feed_loses_only_itself(spark):
+    days = [7, {"games": ["junk", listing("aaa", "bbb"), None]}, {"games": "none"}, {"games": [listing("bbb", "aaa")]}]
+    texts = [feed(listing("aaa", "aaa")), json.dumps({"leagueSchedule": {"gameDates": days}})]
+    parsed = parse_feeds(frame(spark, "schedule_feeds", [(no, SITE, at(no), text) for no, text in enumerate(texts)]))
+    schedule = latest_schedule(parsed, frame(spark, "team_names", team_names("AAA", "BBB")))
+    assert_same_rows(schedule.select("feed_id", "home_team"), [(1, "AAA"), (1, "BBB")])
+    assert_same_rows(rejected_listings(parsed).select("listing_no", "reason"), [(no, "not_a_game") for no in (1, 2, 4, 5)])

@@ -74,9 +74,10 @@ def test_a_writer_that_missed_another_ones_change_is_refused(spark, area):
 
 def test_sql_refresh_matches_columns_by_name_and_survives_failures(spark, area):
     table, numbers = area.table(PLAIN), spark.range(3)
-    refresh_from_sql(table, "SELECT int(id) AS SIZE, :label AS Name FROM {numbers}", {"label": "n"}, numbers=numbers)
+    query = "SELECT int(id) AS SIZE, :label AS Name FROM numbers WHERE '12:' RLIKE '^[0-9]{2}:'"
+    refresh_from_sql(table, query, {"label": "n"}, numbers=numbers)
     with pytest.raises(PySparkException):
-        refresh_from_sql(table, "SELECT 'x' AS name, 1 DIV (id - 2) AS size FROM {numbers}", numbers=numbers)
+        refresh_from_sql(table, "SELECT 'x' AS name, 1 DIV (id - 2) AS size FROM numbers", numbers=numbers)
     with pytest.raises(ValueError, match="colour"):
         refresh_from_sql(table, "SELECT 'x' AS name, 1 AS colour")
     assert_same_rows(area.read("plain"), [("n", 0), ("n", 1), ("n", 2)])
