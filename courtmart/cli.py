@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a query and store its result and rejects under results/")
     query.add_argument("name", choices=QUERIES, metavar="name")
     for name, kind in (("team", str), ("season", int), ("date", datetime.date.fromisoformat)):
-        query.add_argument(f"--{name}", type=kind, action="append", default=[], help=f"only this {name}; may be repeated")
+        query.add_argument(f"--{name}", type=kind, action="append", default=[], help=f"only this {name}; repeatable")
 
     stream = command("stream", _stream, "keep a warehouse table current as input lands")
     stream.add_argument("name", choices=STREAMS)

@@ -25,13 +25,14 @@ def team_season_summary(
     rejects say for which `dataset`.
     """
     url = F.col("url")
-    fetches = snapshot(Only(teams, seasons).of(fetches), urls.TEAM, urls.RATINGS)
-    pages = team_pages.parsed_pages(fetches, ["TOTALS"], playoffs=False)
+    with snapshot(Only(teams, seasons).of(fetches), urls.TEAM, urls.RATINGS) as current:
+        pages = team_pages.parsed_pages(current, ["TOTALS"], playoffs=False)
+        league_ratings = league.team_ratings(current, team_names, teams)
     parts = {
         "team_misc": team_pages.team_misc(pages, ["TOTALS"]),
         "team_stats": team_pages.team_stats(pages, ["TOTALS"]),
         "opponent_stats": team_pages.opponent_stats(pages, ["TOTALS"]),
-        "team_ratings": league.team_ratings(fetches, team_names, teams),
+        "team_ratings": league_ratings,
         "rosters": team_pages.rosters(pages),
         "roster_stats": team_pages.roster_stats(pages, ["TOTALS"], playoffs=False),
     }
@@ -57,8 +58,8 @@ def team_season_summary(
 
     keys = {"site": urls.site_of(url), "team": urls.TEAM.part(url, "team"), "season": urls.TEAM.year(url)}
     joined = reduce(lambda rows, more: rows.join(more, "page_id", "left"), of_page, pages.withColumns(keys))
-    summary = joined.join(first_per_key(listings, rated, ["row_no"]), rated, "left").select(
-        "page_id", *keys, *record, *venue, "points_for", "points_against", *ratings, "players", "top_scorer", "top_points"
-    )
+    scoring, squad = ("points_for", "points_against"), ("players", "top_scorer", "top_points")
+    summary = joined.join(first_per_key(listings, rated, ["row_no"]), rated, "left")
+    summary = summary.select("page_id", *keys, *record, *venue, *scoring, *ratings, *squad)
     rejects = (part.rejects.withColumn("dataset", F.lit(name)) for name, part in parts.items())
     return Extract(summary.fillna({"players": 0}), reduce(DataFrame.union, rejects))

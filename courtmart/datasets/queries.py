@@ -40,8 +40,8 @@ def _fetches(spark: SparkSession, data_dir: str, only: Only = Only()) -> DataFra
 
 
 def _for_typed_names(landed: Landed, dataset: requests.Dataset, endings: list[str]) -> Extract:
-    typed, catalog, fetches, aliases = map(landed.read, ("name_requests", "name_catalog", "site_pages", "player_aliases"))
-    return requests.for_players(dataset, typed.distinct(), catalog, fetches, endings, aliases)
+    typed, catalog, aliases = map(landed.read, ("name_requests", "name_catalog", "player_aliases"))
+    return requests.for_players(dataset, typed.distinct(), catalog, landed.read("site_pages"), endings, aliases)
 
 
 def page_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,8 @@ def all_star_box_scores(
     only: Only = Only(),
 ) -> DataFrame:
     """The box scores of every all-star game, with the selected players who did not play."""
-    extract = all_stars.box_scores(_fetches(spark, data_dir, only), Landed(spark, data_dir).read("name_catalog"), last_year)
+    catalog = Landed(spark, data_dir).read("name_catalog")
+    extract = all_stars.box_scores(_fetches(spark, data_dir, only), catalog, last_year)
     return extract.quarantined(area, "all_star_box_scores")
 
 

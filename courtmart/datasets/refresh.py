@@ -24,9 +24,22 @@ def refresh_datasets(area: Area, landed: Landed, last_year: int) -> DataFrame:
     The current pages are found once for all. What any dataset skips goes to `dataset_rejects`, and still feeds the
     others. Each table changes as a whole, so a stopped run can simply be started again.
     """
-    pages, team_names = snapshot(landed.read("site_pages")), landed.read("team_names")
-    team_pages = teams.parsed_pages(pages)
-    datasets: dict[str, Callable[[], Extract]] = {
+
+    def refresh(name: str, dataset: Callable[[], Extract]) -> DataFrame:
+        rows, rejects = dataset()
+        area.keep(name, rows)
+        return rejects.withColumn("dataset", F.lit(name))
+
+    with snapshot(landed.read("site_pages")) as pages:
+        datasets = _datasets(pages, landed, last_year)
+        rejects = side_by_side(area.spark, *(partial(refresh, *named) for named in datasets.items()))
+        area.keep(REJECTS, reduce(DataFrame.union, rejects))
+    return reduce(DataFrame.union, (_size(name, area.read(name)) for name in datasets))
+
+
+def _datasets(pages: DataFrame, landed: Landed, last_year: int) -> dict[str, Callable[[], Extract]]:
+    team_pages, team_names = teams.parsed_pages(pages), landed.read("team_names")
+    return {
         "rosters": partial(teams.rosters, team_pages),
         "shot_charts": partial(charts.shot_charts, pages),
         "play_by_play": partial(plays.play_by_play, pages),
@@ -46,14 +59,6 @@ def refresh_datasets(area: Area, landed: Landed, last_year: int) -> DataFrame:
         "standings": partial(league.standings, pages),
     }
 
-    def refresh(name: str) -> DataFrame:
-        rows, rejects = datasets[name]()
-        area.keep(name, rows)
-        return rejects.withColumn("dataset", F.lit(name))
-
-    area.keep(REJECTS, reduce(DataFrame.union, side_by_side(area.spark, *(partial(refresh, name) for name in datasets))))
-    return reduce(DataFrame.union, (_size(name, area.read(name)) for name in datasets))
-
 
 def _size(name: str, rows: DataFrame) -> DataFrame:
     """A source is a page, or a site's season for a dataset that joins pages."""

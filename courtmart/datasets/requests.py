@@ -12,7 +12,7 @@ from courtmart.functions import urls
 from courtmart.matching.games import why_no_page, with_game_page
 from courtmart.matching.players import resolve_players
 from courtmart.operators.joins import lookup, salted_join
-from courtmart.pages.fetches import current_urls, snapshot
+from courtmart.pages.fetches import current_urls, fetches_of, snapshot
 from courtmart.scratch import checkpointed
 
 Dataset = Callable[[DataFrame], Extract]
@@ -43,15 +43,15 @@ def for_players(
     A request has `request_id`, `site` and `typed_name`. The dataset reads those of the player's pages whose path has
     one of the `endings`, such as `log_pages(2025)` for `players.game_logs`. Requests without rows are the rejects.
     """
-    fetches = snapshot(fetches.where(F.col("url").contains(urls.PLAYER.folder)))
-    found = resolve_players(requests, "typed_name", catalog, fetches, aliases)
     path = F.col("page_path")
     stem = F.when(path.endswith(MAIN_PAGE), F.left(path, F.length(path) - len(MAIN_PAGE)))
     addresses = F.array(*(urls.url_of(F.col("site"), F.concat(stem, F.lit(ending))) for ending in endings))
-    asked = checkpointed(lookup(found.withColumn("url", F.explode(addresses)), current_urls(fetches), ["url"]))
+    with snapshot(fetches.where(F.col("url").contains(urls.PLAYER.folder))) as pages:
+        found = resolve_players(requests, "typed_name", catalog, pages, aliases)
+        asked = checkpointed(lookup(found.withColumn("url", F.explode(addresses)), current_urls(pages), ["url"]))
+        wanted = asked.where("page_id IS NOT NULL").select("request_id", "matched_name", "page_id")
+        rows = checkpointed(dataset(pages.join(wanted.select("page_id").distinct(), "page_id", "left_semi")).rows)
 
-    wanted = asked.where("page_id IS NOT NULL").select("request_id", "matched_name", "page_id")
-    rows = dataset(fetches.join(wanted.select("page_id").distinct(), "page_id", "left_semi")).rows
     served = lookup(wanted, rows.select("page_id").distinct(), ["page_id"], "left_semi")
     reason = (
         F.when(F.isnull("matched_name"), "no_match")
@@ -76,10 +76,10 @@ def for_games(
     Games without rows are the rejects.
     """
     # Box scores take their spellings from team pages, so those stay in view.
-    fetches = snapshot(fetches, urls.DAY_INDEX, kind, urls.TEAM)
-    located = checkpointed(with_game_page(games, fetches, kind))
-    unasked = current_urls(fetches.where(kind.matches(F.col("url")))).join(located, "page_id", "left_anti")
-    rows = checkpointed(dataset(fetches.join(unasked.select("page_id"), "page_id", "left_anti")).rows)
+    with snapshot(fetches, urls.DAY_INDEX, kind, urls.TEAM) as pages:
+        located = checkpointed(with_game_page(games, pages, kind))
+        unasked = fetches_of(pages, kind).select("page_id").join(located, "page_id", "left_anti")
+        rows = checkpointed(dataset(pages.join(unasked, "page_id", "left_anti")).rows)
 
     team, sides = F.col(team_column) if team_column else F.lit(""), F.array("home_team", "away_team")
     checked = lookup(located, rows.groupBy("page_id").agg(F.collect_set(team).alias("teams")), ["page_id"])

@@ -10,6 +10,7 @@ from courtmart.functions.arrays import given
 from courtmart.pages.fetches import current_pages, parse
 from courtmart.pages.markup import Tables
 from courtmart.pages.tables import column_of, table_with_id
+from courtmart.scratch import checkpointed
 
 ROSTER_TABLE = "roster"
 
@@ -22,12 +23,13 @@ def roster_names() -> Column:
 def team_rosters(fetches: DataFrame) -> DataFrame:
     """`site`, `team`, `season` and the array of names `roster`, one row per current team page."""
     url = F.col("url")
-    return parse(current_pages(fetches, urls.TEAM), tables=Tables(ROSTER_TABLE, first=1)).select(
+    rosters = parse(current_pages(fetches, urls.TEAM), tables=Tables(ROSTER_TABLE, first=1)).select(
         urls.site_of(url).alias("site"),
         urls.TEAM.part(url, "team").alias("team"),
         urls.TEAM.year(url).alias("season"),
         roster_names().alias("roster"),
     )
+    return checkpointed(rosters)
 
 
 def roster_match(name: Column, roster: Column) -> Column:

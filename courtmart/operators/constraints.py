@@ -95,7 +95,7 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 
 def _broken_in_one_scan(rows: DataFrame, rules: Sequence[NotNull | ForeignKey]) -> DataFrame:
-    """The `rule_name` of those that are broken. One scan finds the distinct values of all foreign keys and any nulls."""
+    """The `rule_name` of each broken one. One scan finds the distinct values of all foreign keys and any nulls."""
     references = [rule for rule in rules if isinstance(rule, ForeignKey)]
     columns = list(dict.fromkeys(column for rule in references for column in rule.columns))
 

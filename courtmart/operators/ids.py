@@ -28,8 +28,9 @@ def dense_ids(saved: DataFrame, name: str, after: int = 0) -> DataFrame:
 
     Saving has fixed their positions, so an id is the row's index in its file plus the rows of the files before it.
     """
-    placed = _with_starts(saved.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index"), "_file")
-    return placed.select(*saved.columns, (F.col("_start") + F.col("_index") + (after + 1)).alias(name))
+    placed = saved.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    number = F.col("_start") + F.col("_index") + (after + 1)
+    return _with_starts(placed, "_file").select(*saved.columns, number.alias(name))
 
 
 def scan_ids(scanned: DataFrame, name: str) -> DataFrame:

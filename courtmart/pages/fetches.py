@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime
 import operator
 from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +23,7 @@ from courtmart.functions import urls
 from courtmart.functions.arrays import listed
 from courtmart.operators.winners import last_per_key
 from courtmart.pages import markup
-from courtmart.scratch import checkpointed, stored
+from courtmart.scratch import Scratch, checkpointed
 
 # The readers travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -86,14 +87,17 @@ def current_pages(fetches: DataFrame, *kinds: urls.PageKind) -> DataFrame:
     return pages_with_ids(copies, checkpointed(current_urls(copies).select("page_id")))
 
 
-def snapshot(fetches: DataFrame, *kinds: urls.PageKind) -> DataFrame:
-    """The current pages of these kinds, stored by kind, for a job that reads more than one of them.
+@contextmanager
+def snapshot(fetches: DataFrame, *kinds: urls.PageKind) -> Iterator[DataFrame]:
+    """The current pages of these kinds, stored by kind for the length of a `with` block that reads several of them.
 
     The landed HTML is scanned twice in all, and each later step then opens only the files of its own kind.
     """
     if _KIND in fetches.columns:
-        return fetches
-    return stored(current_pages(fetches, *kinds).withColumn(_KIND, urls.kind_of(F.col("url"), kinds)), _KIND)
+        yield fetches
+        return
+    with Scratch(fetches.sparkSession) as scratch:
+        yield scratch.save(current_pages(fetches, *kinds).withColumn(_KIND, urls.kind_of(F.col("url"), kinds)), _KIND)
 
 
 @dataclass(frozen=True)

@@ -144,8 +144,8 @@ def load_deliveries(warehouse: Warehouse, staged: Layer, starts: Sequence[dateti
     begun = ((F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz")).cast("int") for start in starts)
     delivery, runs, quarantines = sum(begun, F.lit(1)), len(starts) + 1, []
     for run_no in range(1, runs + 1):
-        due, teams = delivery == run_no, staged.teams.where(F.lit(run_no == 1))
-        warehouse.run(clean(Layer(staged.schedule.where(due), teams, staged.rosters.where(due), staged.shots.where(due))))
+        due = {name: rows.where(delivery == run_no) for name, rows in staged._asdict().items() if name != "teams"}
+        warehouse.run(clean(Layer(teams=staged.teams.where(F.lit(run_no == 1)), **due)))
         quarantines.append(warehouse.read(HELD_SHOTS).withColumn("run_no", F.lit(run_no)))
 
     stays = reduce(DataFrame.union, quarantines).groupBy("row_id", "game_date", "player")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,17 +102,18 @@ class Staging:
         fetches, team_names, downloads = map(landed.read, ("site_pages", "team_names", "schedule_feeds"))
         url = F.col("url")
         wanted = fetches.where(~urls.TEAM.matches(url) | (urls.TEAM.year(url) == season))
-        schedule, teams, pages = side_by_side(
-            self.area.spark,
-            lambda: self.load_schedule(downloads, team_names),
-            lambda: self.load_teams(landed.read("team_lines")),
-            lambda: snapshot(wanted, urls.DAY_INDEX, urls.SHOT_CHART, urls.TEAM),
-        )
-        players, shots = side_by_side(
-            self.area.spark,
-            lambda: self.load_rosters(pages, team_names, season),
-            lambda: self.load_shots(pages, max_games),
-        )
+        with ExitStack() as cleanup:
+            schedule, teams, pages = side_by_side(
+                self.area.spark,
+                lambda: self.load_schedule(downloads, team_names),
+                lambda: self.load_teams(landed.read("team_lines")),
+                lambda: cleanup.enter_context(snapshot(wanted, urls.DAY_INDEX, urls.SHOT_CHART, urls.TEAM)),
+            )
+            players, shots = side_by_side(
+                self.area.spark,
+                lambda: self.load_rosters(pages, team_names, season),
+                lambda: self.load_shots(pages, max_games),
+            )
         return [schedule, teams, players, shots]
 
     def stored(self) -> Layer:

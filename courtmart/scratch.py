@@ -46,13 +46,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write `rows` to the shared folder as Parquet and scan them from there, for as long as the session needs them."""
-    path = new_folder(rows.sparkSession, "stored")
+def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet and scan them from there. The files stay, as results read them."""
+    return _written(rows, new_folder(rows.sparkSession, "stored"))
+
+
 class Scratch:
     """Parquet copies that are needed only until the end of a `with` block.
 
@@ -60,7 +63,6 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
 
     def __enter__(self) -> Scratch:
@@ -69,8 +71,6 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write `rows` and return a scan of the written files."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return _written(rows, f"{self._folder.path}/{uuid.uuid4().hex}", *partition_by)

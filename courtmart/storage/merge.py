@@ -79,8 +79,12 @@ def upsert(
     row are written again. `rows` must pass `rules`, which by default refuse a key that is offered twice.
     """
     rows, check = _with_ids(table, rows), _check(table, rules)
-    if table.is_empty:
-        return table.append(rows, check=check)
+    inserted = table.append(rows, check=check) if table.is_empty else _merge(table, rows, wins, keep, check)
+    table.compact()
+    return inserted
+
+
+def _merge(table: Table, rows: DataFrame, wins: Precedence, keep: Sequence[str], check: Check) -> int:
     key, stored_row, known = table.spec.key, F.col("_stored"), F.col("_stored").isNotNull()
     lasting = filter(None, (table.spec.id_column, *keep))
     kept = {name: F.when(known, stored_row[name]).otherwise(F.col(name)) for name in lasting}
@@ -97,7 +101,6 @@ def upsert(
         if inserted or rewritten:
             untouched = join_null_safe(table.read(rewritten), changes.select(*key), key, "left_anti")
             table.append(untouched.unionByName(changes.drop("_known")), replacing=rewritten)
-    table.compact()
     return inserted
 
 

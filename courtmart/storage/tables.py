@@ -162,6 +162,8 @@ class Table:
         The smaller of its first two buckets stands for a period, since no split would shrink one with a hot key.
         """
         limit = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(_PARTITION_BYTES)))
+        if self._version.number == 1 and filesystem.total_bytes(self.spark, self.path) <= limit:
+            return {}
         counts = {period: self._version.buckets.get(str(period), 1) for period in self._grown}
         probes = {period: [period, period + _BUCKET_STRIDE][:count] for period, count in counts.items()}
         sizes: Counter[int] = Counter()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtmart.datasets.charts import SHOT_COLUMNS, parse_charts, shots_in_row
 from courtmart.functions import urls
-from courtmart.functions.dates import month_of, week_start
+from courtmart.functions.dates import week_start
 from courtmart.operators.joins import join_null_safe
 from courtmart.operators.winners import first_per_key, last_per_key
 from courtmart.pages.fetches import fetches_of, spread

@@ -572,13 +572,14 @@ class Site:
             yield *line, seconds(stat["MP"]), absence, *figures
 
     def team_season_summary(self):
-        misc, own, allowed = (gathered(rows, 2) for rows in (self.team_misc(), self.team_stats(), self.opponent_stats()))
-        ratings, lines, listed = gathered(self.team_ratings(), 2), gathered(self.roster_stats(), 4), list(self.rosters())
+        figures = (self.team_misc(), self.team_stats(), self.opponent_stats(), self.team_ratings())
+        misc, own, allowed, ratings = (gathered(rows, 2) for rows in figures)
+        lines, listed = gathered(self.roster_stats(), 4), list(self.rosters())
         for page in self.pages("team"):
             key, label = (page.id, "TOTALS", page.team, page.year), f"{page.year - 1}-{page.year % 100:02d}"
             rated = next((stat for row, stat in ratings.items() if row[2:] == (page.site, label, page.team)), Record())
-            points = [(row[-1], typed(whole, stat["PTS"])) for row, stat in lines.items() if row[:3] == (*key[:2], False)]
-            points = [(name, total) for name, total in points if name not in (None, "Team Totals") and total is not None]
+            totals = [row for row in lines if row[:3] == (*key[:2], False) and row[-1] not in (None, "Team Totals")]
+            points = [(row[-1], total) for row in totals if (total := typed(whole, lines[row]["PTS"])) is not None]
             yield (
                 *(page.id, page.site, page.team, page.year),
                 *(typed(whole, misc[key]["W"]), typed(whole, misc[key]["L"]), typed(number, misc[key]["Pace"])),

@@ -251,18 +251,21 @@ def test_a_game_gets_only_a_box_score_of_both_its_teams(spark, site):
     def box(*codes):
         return "".join(table(f"box-{code}-game-basic", ["Starters", "PTS"], [f"Al {code}", 2]) for code in codes)
 
-    pages = {"/boxscores/202501040AAA.html": box("AAA", "CCC"), "/boxscores/202501040DDD.html": box("DDD", "EEE", "XXX")}
+    pages = {"/boxscores/202501040AAA.html": box("AAA", "CCC")}
+    pages["/boxscores/202501040DDD.html"] = box("DDD", "EEE", "XXX")
     pages["/boxscores/?month=1&year=2025&day=4"] = day_index(*pages)
-    pairs = [("AAA", "BBB"), ("DDD", "EEE"), ("FFF", "GGG")]
-    games = frame(spark, "site string, game_date date, home_team string, away_team string", [(SITE, DAY, *p) for p in pairs])
+    listed = [(SITE, DAY, "AAA", "BBB"), (SITE, DAY, "DDD", "EEE"), (SITE, DAY, "FFF", "GGG")]
+    games = frame(spark, "site string, game_date date, home_team string, away_team string", listed)
     rows, rejects = requests.for_games(boxes.box_scores, urls.BOX, games, site(pages), "team")
     assert_same_rows(rows.select("home_team", "player"), [("DDD", "Al DDD"), ("DDD", "Al EEE")])
     assert_same_rows(rejects.select("home_team", "reason"), [("AAA", "other_teams"), ("FFF", "no_link")])
 
 
 def test_wide_box_scores_tell_minutes_from_absences(site):
-    lines = [["Al", "1,002", "12:05", ".456"], ["Bo", "", "Did Not Play", "x"], ["Cy", 2.5, 240, 1], ["Di", 0, "9" * 12, ""]]
-    pages = site({"/boxscores/202501040AAA.html": table("box-AAA-game-basic", ["Starters", "PTS", "MP", "FG%"], *lines)})
+    lines = [["Al", "1,002", "12:05", ".456"], ["Bo", "", "Did Not Play", "x"]]
+    lines += [["Cy", 2.5, 240, 1], ["Di", 0, "9" * 12, ""]]
+    box = table("box-AAA-game-basic", ["Starters", "PTS", "MP", "FG%"], *lines)
+    pages = site({"/boxscores/202501040AAA.html": box})
     assert_same_rows(
         boxes.wide_box_scores(pages).rows.select("player", "points", "seconds_played", "absence", "fg_pct", "fouls"),
         [

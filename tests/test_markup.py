@@ -117,7 +117,8 @@ def test_a_numbered_header_that_is_taken_gains_another_suffix():
     assert only_table("<table><thead><th>FG.1<th>FG<th>FG</thead>")["headers"] == ["FG.1", "FG", "FG.1.1"]
 
 
-CELL_CONTENT = ["a", " ", "&amp;", "&nbsp;", "<b>x</b>", "<br>", "<!-- y -->", "<!-- y <i>z</i> -->", "<script><td></script>"]
+CELL_CONTENT = ["a", " ", "&amp;", "&nbsp;", "<b>x</b>", "<br>"]
+CELL_CONTENT += ["<!-- y -->", "<!-- y <i>z</i> -->", "<script><td></script>"]
 CELLS = st.tuples(
     st.sampled_from(["<td>", "<TH>", "<td colspan=2>", "<td title='>'>"]),
     st.lists(st.sampled_from(CELL_CONTENT), max_size=3).map("".join),
@@ -129,4 +130,5 @@ ROWS = st.lists(st.lists(CELLS, max_size=3).map(lambda cells: "<tr>" + "".join(c
 def test_generated_tables_read_as_the_standard_parser_reads_them(head, body):
     markup = f"<table><thead>{head}</thead><tbody>{body}</table>"
     expected, table = documents.Table(next(documents.parse(markup).descendants("table"))), only_table(markup)
-    assert (table["header_groups"], table["headers"], table["rows"]) == (expected.groups, expected.headers, expected.rows)
+    assert (table["header_groups"], table["headers"]) == (expected.groups, expected.headers)
+    assert table["rows"] == expected.rows

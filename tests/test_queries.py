@@ -145,7 +145,8 @@ def test_one_run_stores_every_dataset_as_its_own_query_gives_it(spark, sample, a
     for name, row_count, sources in report:
         expected = list(getattr(sample.site, name)())
         assert_same_rows(area.read(name), expected)
-        assert (row_count, sources) == (len(expected), len({row[: 1 + (name == "season_schedule")] for row in expected}))
+        assert row_count == len(expected)
+        assert sources == len({row[:2] if name == "season_schedule" else row[0] for row in expected})
     assert area.read("dataset_rejects").columns == ["page_id", "url", "reason", "detail", "dataset"]
 
 

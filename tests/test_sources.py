@@ -116,4 +116,5 @@ def test_a_junk_element_of_a_feed_loses_only_itself(spark):
     parsed = parse_feeds(frame(spark, "schedule_feeds", [(no, SITE, at(no), text) for no, text in enumerate(texts)]))
     schedule = latest_schedule(parsed, frame(spark, "team_names", team_names("AAA", "BBB")))
     assert_same_rows(schedule.select("feed_id", "home_team"), [(1, "AAA"), (1, "BBB")])
-    assert_same_rows(rejected_listings(parsed).select("listing_no", "reason"), [(no, "not_a_game") for no in (1, 2, 4, 5)])
+    rejects = rejected_listings(parsed).select("listing_no", "reason")
+    assert_same_rows(rejects, [(no, "not_a_game") for no in (1, 2, 4, 5)])

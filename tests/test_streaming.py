@@ -123,8 +123,9 @@ def test_matches_keep_their_ids_and_ignore_older_and_refused_feeds(spark, area):
 def test_one_row_among_many_leagues_costs_a_bucket_not_a_period(
     spark, area, settings, monkeypatch, kind, row, change, measure, expected
 ):
-    settings({PARTITION_BYTES_SETTING: "6000"})
-    job, games = kind(area), 4000
+    # The limit has to be well above the few kilobytes that even a Parquet file of one row takes.
+    settings({PARTITION_BYTES_SETTING: "30000"})
+    job, games = kind(area), 20_000
     job.merge(frame(spark, job.source, [row(no, home_team=f"T{no}", player_team=f"T{no}") for no in range(games)]))
 
     scan, scanned = Table._scan, []
