@@ -32,7 +32,9 @@ def read_exactly(stream: BinaryIO, declared: str) -> bytes:
     return bytes(block)
 
 
-def read_records(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], columns: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], columns: str
+) -> DataFrame:
     """The records that `parse` finds in each plain or gzipped file, with their `file`, `record_no` and `error`.
 
     Damage ends a file with one row that has only those three, because later lengths cannot be trusted. A task holds

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.llm.batches import members, scrambled, text_slices, unnested
-from courtmart.llm.frames import apply_to_tiles, row_key, small_side, stored
+from courtmart.llm.frames import apply_to_tiles, row_key, small_side
 from courtmart.llm.links import TILE_SUMMARY, node_classes, tile_summary
 from courtmart.llm.shingles import min_hashes, overlaps, shingle_sets
 from courtmart.operators.joins import lookup
 from courtmart.operators.winners import first_per_key
-from courtmart.scratch import Scratch
+from courtmart.scratch import Scratch, stored
 
 _TOKENS = 128
 _LEVELS_PER_SHUFFLE = 2

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtmart.operators.sequences import Sequencing, running_sums
-from courtmart.scratch import new_folder
 
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
@@ -28,13 +27,6 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared checkpoint folder, where they outlive any executor, and scan them from there."""
-    path = new_folder(rows.sparkSession, "corpus")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def small_side(saved: DataFrame) -> DataFrame:
     """Prepare stored rows of bounded width for a join with texts: broadcast if they count few, else shuffled."""
     return F.broadcast(saved) if saved.count() <= _MAX_BROADCAST_ROWS else saved.hint("shuffle_hash")

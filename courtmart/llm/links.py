@@ -11,15 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtmart.llm.frames import stored
 from courtmart.operators.components import connected_components
 from courtmart.operators.joins import lookup
+from courtmart.scratch import stored
 
 TILE_SUMMARY = "node long, links long, root long"
 
 
 def tile_summary(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """For the links between a tile's rows `left` and `right`: each node's linked copies and its least connected node."""
+    """From links between a tile's rows `left` and `right`, each node's linked copies and least connected node."""
     links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
     order = np.argsort(nodes)
     roots = np.argsort(order)
@@ -27,8 +27,7 @@ def tile_summary(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right:
         lower, higher = np.minimum(roots[left], roots[right]), np.maximum(roots[left], roots[right])
         np.minimum.at(roots, order[higher], lower)
         roots = roots[order[roots]]
-    linked = links > 0
-    return pa.table({"node": nodes[linked], "links": links[linked].astype(np.int64), "root": nodes[order[roots]][linked]})
+    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[order[roots]]}).filter(links > 0)
 
 
 def node_classes(nodes: DataFrame, summaries: DataFrame) -> DataFrame:

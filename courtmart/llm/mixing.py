@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtmart.llm.frames import WORD, quotient, row_key, shuffled_positions, small_side, stored, text
+from courtmart.llm.frames import WORD, quotient, row_key, shuffled_positions, small_side, text
 from courtmart.operators.sequences import Sequencing, running_sums
-from courtmart.operators.winners import first_per_key
+from courtmart.scratch import stored
 
 
 class Mix(NamedTuple):
@@ -69,12 +69,12 @@ def mix(
 
 
 def mixed_documents(docs: DataFrame, mixed: Mix) -> DataFrame:
-    """The rows of `docs`, each as often as its mix takes it. One that is taken in part is rounded to whole copies."""
+    """The rows of `docs`, each as often as its mix takes it, rounded to whole copies. Equal rows share alike."""
     identity = F.struct(F.struct("doc_id", "text_hash").alias("key"), "source").alias("identity")
-    wanted = mixed.documents.where("taken > 0").groupBy(identity)
-    copies = wanted.agg(F.round(F.sum(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+    wanted = mixed.documents.where("size > 0").groupBy(identity)
+    copies = wanted.agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
     rows = docs.select(F.struct(row_key().alias("key"), "source").alias("identity"), F.struct("*").alias("row"))
-    chosen = first_per_key(rows, ["identity"], ["identity"]).join(small_side(stored(copies)), "identity")
+    chosen = rows.join(small_side(stored(copies.where("copies > 0"))), "identity")
     return chosen.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.llm.cutting_stock import rounded_plan, size_classes
-from courtmart.llm.frames import quotient, shuffled_positions, stored
+from courtmart.llm.frames import quotient, shuffled_positions
 from courtmart.llm.tokens import ID_BYTES, packed_ids
+from courtmart.scratch import stored
 
 _PLACE_COLUMNS = ["size", "first_rank", "end_rank", "first_sequence", "per_sequence"]
 

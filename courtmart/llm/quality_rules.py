@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.functions.arrays import given
-from courtmart.llm.frames import SPACE, WORD, row_key, small_side, stored, text
+from courtmart.llm.frames import SPACE, WORD, row_key, small_side, text
 from courtmart.operators.winners import top_per_key
+from courtmart.scratch import stored
 
 # The classes of characters. Plain ones (small letters, and white space apart) come before these, and the rest after.
 _PLAIN = rf"a-z{SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}"
@@ -123,7 +124,7 @@ def _with_twins(values: Column, same: Callable[[Column, Column], Column]) -> Col
     """Those of `values` that are the `same` as another. Sorting makes such values neighbours."""
 
     def twinned(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, i: same(value, F.get(ordered, i - 1)) | same(value, F.get(ordered, i + 1)))
+        return F.filter(ordered, lambda one, i: same(one, F.get(ordered, i - 1)) | same(one, F.get(ordered, i + 1)))
 
     return given(F.sort_array(values), twinned)
 

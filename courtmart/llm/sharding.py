@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.llm.batches import members, scrambled
-from courtmart.llm.frames import shuffled_positions, stored
+from courtmart.llm.frames import shuffled_positions
+from courtmart.scratch import stored
 
 _FLOW_COLUMNS = ["arc", "first_rank", "end_rank", "shard", "first_slot"]
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtmart.llm.batches import nested, unnested
-from courtmart.llm.frames import apply_to_tiles, spread, stored
+from courtmart.llm.frames import apply_to_tiles, spread
 from courtmart.llm.links import TILE_SUMMARY, node_classes, tile_summary
 from courtmart.llm.quantiser import Quantiser, unit_rows
 from courtmart.operators.joins import lookup
-from courtmart.scratch import Scratch
+from courtmart.scratch import Scratch, stored
 
 _TILE = ["list_no", "width", "entry_slice", "query_slice"]
 _ROWS_PER_STEP = 1024

@@ -16,7 +16,9 @@ from courtmart.scratch import Scratch
 Weights = dict[str, np.ndarray]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, scratch: Scratch) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, scratch: Scratch
+) -> DataFrame:
     """A repeatable sample of whole texts: `draw` (a random order), `text` and `label`.
 
     `labels` has `doc_id` and `label`. Rows whose label is not 0 or 1 or whose id names no document are ignored, and

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from courtmart.llm.arc import read_arc, split_http
 from courtmart.llm.archive_files import read_exactly, read_records, write_records
-from courtmart.llm.frames import small_side, stored
+from courtmart.llm.frames import small_side
 from courtmart.operators.joins import lookup
-from courtmart.scratch import Scratch
+from courtmart.scratch import Scratch, stored
 
 # Values that the WARC 1.1 standard prescribes.
 VERSION_LINE = "WARC/1.1\r\n"
@@ -146,10 +146,11 @@ def with_originals(records: DataFrame, **facts: Column) -> DataFrame:
     The original is the record that stores the payload: the one that a revisit refers to, or else the record itself.
     """
     header = F.col("headers")
+    holder = F.when(header["warc-type"] == "revisit", header["warc-refers-to"]).otherwise(header["warc-record-id"])
     captures = stored(
         records.where(header["warc-type"].isin("response", "resource", "revisit")).select(
             header["warc-type"].alias("record_type"),
-            header[F.when(header["warc-type"] == "revisit", "warc-refers-to").otherwise("warc-record-id")].alias("holder"),
+            holder.alias("holder"),
             F.struct(*(fact.alias(name) for name, fact in facts.items())).alias("facts"),
         )
     )

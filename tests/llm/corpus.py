@@ -13,7 +13,7 @@ from tests.support import frame
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that operators add or use inside, and names that need quoting.
-CLASHING = "key row size position length count rank score kept node digest shard slot identity copies carried a.b".split()
+CLASHING = "key row size position length count rank score kept node digest shard slot identity copies a.b".split()
 _COMMON = "the of and to a in is that it for".split()
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo lo er st an".split()
 
@@ -21,7 +21,9 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo lo er st an".split()
 def prose(seed: int, words: int = 80) -> str:
     """One line of ten-word sentences."""
     draw = random.Random(seed)
-    drawn = [draw.choice(_COMMON) if draw.random() < 0.3 else "".join(draw.choices(_SYLLABLES, k=3)) for _ in range(words)]
+    drawn = [
+        draw.choice(_COMMON) if draw.random() < 0.3 else "".join(draw.choices(_SYLLABLES, k=3)) for _ in range(words)
+    ]
     return " ".join(" ".join(drawn[start : start + 10]).capitalize() + "." for start in range(0, words, 10))
 
 

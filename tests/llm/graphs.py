@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 
 def linked_classes(count: int, links: Iterable[tuple[int, int]]) -> list[tuple]:
-    """For each of `count` rows: its number, its links, the least row that it is connected to, and whether that is it."""
+    """For each of `count` rows: its number, its links, the least connected row, and whether that is it."""
     labels, degrees = list(range(count)), Counter()
     for a, b in links:
         degrees.update((a, b))

@@ -70,8 +70,8 @@ def test_damage_is_reported_by_its_place(converted):
 
 
 def test_the_files_are_plain_gzipped_warc_with_true_digests_and_unique_ids(converted):
-    ids = []
-    for content in filter(None, (gzip.decompress(file.read_bytes()) for file in Path(converted.path).glob("*.warc.gz"))):
+    ids, files = [], Path(converted.path).glob("*.warc.gz")
+    for content in filter(None, (gzip.decompress(file.read_bytes()) for file in files)):
         info, *captures = parse_warc(io.BytesIO(content))
         assert info["headers"]["warc-type"] == "warcinfo" and content.endswith(b"\r\n\r\n")
         for capture in captures:
@@ -89,6 +89,7 @@ def test_a_record_of_over_sixteen_megabytes_is_written_whole(spark, tmp_path):
 
 def test_each_version_block_governs_the_records_after_it():
     joined = opening(2) + record("http://a.example/", HEAD, 2) + opening(1) + record("http://a.example/", HEAD)
-    assert [(found["version"], found.get("status")) for found in parse_arc(io.BytesIO(joined))] == [(2, "200"), (1, None)]
+    captures = parse_arc(io.BytesIO(joined))
+    assert [(found["version"], found.get("status")) for found in captures] == [(2, "200"), (1, None)]
     with pytest.raises(ValueError, match="version block"):
         list(parse_arc(io.BytesIO(record("http://a.example/", HEAD))))

@@ -43,7 +43,8 @@ def toxicity_model(spark):
 @pytest.fixture(scope="module")
 def quality_model(spark):
     texts = [prose(seed, 320) + " " + (prose(-seed, 64).upper() if seed % 3 == 0 else "") for seed in range(90)]
-    return attention.fit(documents(spark, texts), labels_of(spark, [int(seed % 3 > 0) for seed in range(90)]), steps=300)
+    labels = labels_of(spark, [int(seed % 3 > 0) for seed in range(90)])
+    return attention.fit(documents(spark, texts), labels, steps=300)
 
 
 @pytest.mark.parametrize("query, label", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
@@ -99,8 +100,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(toxicity_model, stretch):
 
 
 def test_disguised_insults_count_even_at_the_end_of_a_text(spark, toxicity_model):
-    endings = ["", "idiot loser", "1d10t l.o.s.e.r"]
-    clean, plain, disguised = scores_of(toxicity_model, documents(spark, [f"{prose(700, 300)} {end}" for end in endings]))
+    texts = [f"{prose(700, 300)} {ending}" for ending in ("", "idiot loser", "1d10t l.o.s.e.r")]
+    clean, plain, disguised = scores_of(toxicity_model, documents(spark, texts))
     assert clean < 0.5 < plain == pytest.approx(disguised)
 
 

@@ -36,7 +36,8 @@ def fills(packed) -> dict[int, int]:
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
-    tokenizer, encode = Tokenizer.from_file(tokenizer_file(name)), encoder(Path(tokenizer_file(name)).read_text("utf-8"))
+    definition = Path(tokenizer_file(name)).read_text("utf-8")
+    tokenizer, encode = Tokenizer.from_str(definition), encoder(definition)
     fragments = [*" \n\t\v\x1c\x85 ́'.,!?-7ΣİßéaZ", "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
     @settings(max_examples=1000, deadline=None)
@@ -86,7 +87,7 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark):
 
 def test_little_is_padded_although_one_length_is_a_third_of_all(spark):
     lengths = [700] * 3000 + np.random.default_rng(1).integers(1, 3000, 6000).tolist()
-    pieces = frame(spark, "doc_id long, start long, length long", [(no, 0, length) for no, length in enumerate(lengths)])
+    pieces = frame(spark, "doc_id long, length long, start long", enumerate(lengths))
     filled = fills(pack(pieces, max_classes=128))
     assert max(filled.values()) <= 4096 and sum(filled.values()) == sum(lengths) > 0.985 * 4096 * len(filled)
     with pytest.raises(ValueError, match="no length"):

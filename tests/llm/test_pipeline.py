@@ -31,8 +31,8 @@ def test_each_stage_removes_what_it_is_for_even_when_nothing_is_broadcast(spark,
     results = stage_results(spark, frame(spark, COLUMNS, rows))
     assert ids(results["quality_rules"]) == Counter(range(32))
     assert ids(results["near_duplicates"]) == ids(results["repeated_lines"]) == Counter(range(30))
-    changed = [(doc.doc_id, doc.text, doc.n_chars) for doc in results["repeated_lines"] if doc.text != texts[doc.doc_id]]
-    assert changed == [(4, f"{prose(4, 200)}\n", len(prose(4, 200)) + 1)]
+    changed = [doc for doc in results["repeated_lines"] if doc.text != texts[doc.doc_id]]
+    assert changed == [row(4, f"{prose(4, 200)}\n", source="b")]
     assert Counter(doc.source for doc in results["source_mix"]) == {"a": 10, "b": 20}
     assert ids(results["packing"]) == ids(results["source_mix"])
 

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows
 def loads(rows) -> Counter:
     """The rows of each shard, whose slots must have no gap."""
     counts = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert {(row.shard, row.slot) for row in rows} == {(shard, n) for shard in counts for n in range(counts[shard])}
     return counts
 
 
