@@ -14,10 +14,16 @@ from courtmart.llm.frames import SPACE, WORD, row_key, small_side, text
 from courtmart.operators.winners import top_per_key
 from courtmart.scratch import stored
 
-# The classes of characters. Plain ones (small letters, and white space apart) come before these, and the rest after.
-_PLAIN = rf"a-z{SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}"
-_MARKED_CLASSES = {"stop": ".,", "upper": r"\p{Lu}\p{Lt}", "digit": r"\p{N}", "symbol": "#*$%&|<>"}
-CHARACTER_CLASSES = ["space", "lower", *_MARKED_CLASSES, "other"]
+CHARACTER_CLASSES = ["space", "lower", "stop", "upper", "digit", "symbol", "other"]
+# What is counted to get them, in order. The first takes most of a text and is cheap to match.
+_PATTERNS = {
+    "plain": f"a-z{SPACE}",
+    "stop": ".,",
+    "upper": r"\p{Lu}\p{Lt}",
+    "lower": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    "digit": r"\p{N}",
+    "symbol": "#*$%&|<>",
+}
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -72,15 +78,15 @@ def _verdicts(docs: DataFrame, rules: Rules, trusted: DataFrame | None) -> DataF
     return _compared(profiles, references, rules).withColumn("kept", kept)
 
 
-def _words() -> Column:
-    """The matches of `WORD`. Splitting at one fixed character is faster than matching a pattern."""
-    return F.array_remove(F.split(F.regexp_replace(text(), r"[\x09-\x0D]", " "), " "), "")
+def _fields() -> Column:
+    """The text cut at every white space: its words, and some empty fields. This is faster than matching `WORD`."""
+    return F.split(F.regexp_replace(text(), r"[\x09-\x0D]", " "), " ")
 
 
 def _vocabularies(docs: DataFrame, rules: Rules) -> DataFrame:
     """Per language, the words found in most documents, so that no one text can vote a word in by repeating it."""
-    found = docs.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(_words())).alias("word"))
-    counted = found.groupBy("lang", "word").count()
+    found = docs.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(_fields())).alias("word"))
+    counted = found.where("word != ''").groupBy("lang", "word").count()
     commonest = top_per_key(counted, ["lang"], [F.desc("count"), "word"], rules.common_words)
     vocabulary = F.sort_array(F.collect_list("word")).alias("vocabulary")
     return commonest.groupBy("lang").agg(vocabulary, F.max(F.octet_length("word")).alias("longest"))
@@ -92,11 +98,13 @@ def _profiles(docs: DataFrame, vocabularies: DataFrame, rules: Rules) -> DataFra
     def on_words(words: Column) -> Column:
         return F.struct(
             F.size(words).alias("n_words"),
-            F.length(F.concat_ws("", words)).alias("word_chars"),
             _repeated_words(words).alias("n_repeat_words"),
             _common_word_counts(words).alias("words"),
         )
 
+    def on_fields(fields: Column) -> Column:
+        return F.struct((F.size(fields) - 1).alias("spaces"), given(F.array_remove(fields, ""), on_words).alias("of"))
+
     lines = F.filter(F.split(text(), "\n"), lambda line: line.rlike(WORD))
     measured = (
         docs.select("doc_id", "text", "lang")
@@ -105,26 +113,30 @@ def _profiles(docs: DataFrame, vocabularies: DataFrame, rules: Rules) -> DataFra
             row_key().alias("key"),
             "lang",
             given(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))).alias("n_dup_lines"),
-            _class_counts(text(), [_PLAIN, *_MARKED_CLASSES.values()]).alias("classes"),
-            F.inline_outer(F.transform(F.array(_words()), on_words)),
+            _class_counts(text(), list(_PATTERNS.values())).alias("classes"),
+            F.inline_outer(F.transform(F.array(_fields()), on_fields)),
         )
+        .select("*", "of.*")
     )
-    spaces = _total(F.col("classes")).cast("int") - F.col("word_chars")
-    characters = F.concat(F.array(spaces, F.col("classes")[0] - spaces), F.slice("classes", 2, len(CHARACTER_CLASSES)))
+    counts = {name: F.col("classes")[at] for at, name in enumerate([*_PATTERNS, "other"])}
+    counts |= {"space": F.col("spaces"), "lower": counts["lower"] + counts["plain"] - F.col("spaces")}
+    characters = F.array(*(counts[name] for name in CHARACTER_CLASSES))
+    word_chars = _total(F.col("classes")) - F.col("spaces")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (
-        measured.withColumn("characters", characters)
-        .withColumn("n_symbols", F.col("characters")[CHARACTER_CLASSES.index("symbol")])
+        measured.withColumns({"characters": characters, "n_symbols": counts["symbol"], "word_chars": word_chars})
         .select("key", "lang", "characters", "words", *(F.col(name).cast("long") for name in BASE_MEASURES))
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
     )
 
 
 def _with_twins(values: Column, same: Callable[[Column, Column], Column]) -> Column:
-    """Those of `values` that are the `same` as another. Sorting makes such values neighbours."""
+    """Those of `values` that are the `same` as another, some of them twice. Sorting makes such values neighbours."""
 
     def twinned(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, i: same(one, F.get(ordered, i - 1)) | same(one, F.get(ordered, i + 1)))
+        places = F.sequence(F.lit(1), F.greatest(F.size(ordered), F.lit(1)))
+        seconds = F.filter(places, lambda i: same(F.try_element_at(ordered, i), F.get(ordered, i)))
+        return F.flatten(F.transform(seconds, lambda i: F.array(ordered[i - 1], ordered[i])))
 
     return given(F.sort_array(values), twinned)
 
@@ -136,15 +148,18 @@ def _repeated_words(words: Column) -> Column:
     """
 
     def window(at: Column) -> list[Column]:
-        return [words[at + step] for step in range(3)]
-
-    openings = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    numbers = F.transform(openings, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
-    alike = _with_twins(numbers, lambda a, b: F.shiftright(a, 32) == F.shiftright(b, 32))
-    suspects = F.transform(alike, lambda number: number.bitwiseAND(0x7FFFFFFF).cast("int"))
-    spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at")))
-    repeated = _with_twins(spelled, lambda a, b: a["words"] == b["words"])["at"]
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))))
+        return [words[at], words[at + 1], words[at + 2]]
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+    openings = F.when(F.size(words) > 2, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    numbers = F.transform(openings, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at))
+    alike = F.array_distinct(_with_twins(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    repeated = _with_twins(F.transform(alike, spelled), lambda a, b: a["words"] == b["words"])["at"]
+    covered = F.transform(F.array_distinct(repeated), lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _class_counts(remaining: Column, classes: list[str]) -> Column:
