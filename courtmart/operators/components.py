@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from courtmart.scratch import Scratch, checkpointed
 
+# A hub takes the place of its first neighbour, so under the same order it absorbs all the others in the next step.
+_STEPS_PER_ORDER = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the undirected edges `(a, b)` with a `component`. A loop alone gives no node.
 
-    Each step merges every node into the first of its neighbourhood, in an order that is hashed anew for the step.
-    The graph then shrinks by a constant share per step even if it is one long chain (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). Steps are plain aggregates and joins, so hubs do no harm.
+    Each step merges every node into the first of its neighbourhood, in a hashed order. The graph shrinks by a constant
+    share with each new order, even if it is one long chain (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). Steps are plain aggregates and joins, so hubs do no harm.
     """
     with Scratch(edges.sparkSession) as scratch:
         both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = scratch.save(edges.where("a != b").select(F.inline(both_ways)))
         merges: list[DataFrame] = []
         while not merges or not edges.isEmpty():
-            merges.append(scratch.save(_first_neighbours(edges, step=len(merges))))
+            merges.append(scratch.save(_first_neighbours(edges, order=len(merges) // _STEPS_PER_ORDER)))
             edges = scratch.save(_contracted(edges, merges[-1]))
 
         labels = merges.pop()
@@ -30,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return checkpointed(labels)
 
 
-def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(F.lit(order), node).alias("rank"), F.col(node).alias("node"))
 
     first = F.min(F.least(ranked("a"), ranked("b")))
     return edges.groupBy(F.col("a").alias("node")).agg(first["node"].alias("component"))
