@@ -27,6 +27,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def row_hash() -> Column:
+    """A hash of all columns, whatever their types, to order rows that nothing else tells apart."""
+    return F.xxhash64(F.struct("*").cast("string"))
+
+
 def small_side(saved: DataFrame) -> DataFrame:
     """Prepare stored rows of bounded width for a join with texts: broadcast if they count few, else shuffled."""
     return F.broadcast(saved) if saved.count() <= _MAX_BROADCAST_ROWS else saved.hint("shuffle_hash")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.llm.cutting_stock import rounded_plan, size_classes
-from courtmart.llm.frames import quotient, shuffled_positions
+from courtmart.llm.frames import quotient, row_hash, shuffled_positions
 from courtmart.llm.tokens import ID_BYTES, packed_ids
 from courtmart.scratch import stored
 
@@ -18,7 +18,7 @@ _PLACE_COLUMNS = ["size", "first_rank", "end_rank", "first_sequence", "per_seque
 def pack(pieces: DataFrame, capacity: int = 4096, max_classes: int = 256, gap: float = 5e-4) -> DataFrame:
     """Add to each piece its `sequence_id`, gapless from 0, and its `offset` in that sequence.
 
-    Pieces have `doc_id`, `start` and a `length` from 1 to `capacity`, as `tokens.token_pieces` makes them; any other
+    Pieces have a `doc_id` and a `length` from 1 to `capacity`, as `tokens.token_pieces` makes them; any other
     length is refused. Further columns are carried along, except that the two added ones are replaced. No piece is cut
     again, and each of repeated pieces gets its own place. An empty table gives no rows.
 
@@ -26,7 +26,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, max_classes: int = 256, gap: f
     that need at most `gap` more sequences than the best fractional plan. The pieces of each size are then ranked in a
     repeatable random order, and a piece's rank says which sequence of which pattern it fills.
     """
-    saved = stored(pieces.select("doc_id", "start", "length", F.struct("*").alias("piece")))
+    saved = stored(pieces.select("doc_id", "length", row_hash().alias("tie"), F.struct("*").alias("piece")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(saved.groupBy(fitting).count().collect())
     if None in histogram:
@@ -40,7 +40,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, max_classes: int = 256, gap: f
     places = spark.createDataFrame(_places(sizes, rounded_plan(sizes, demands, capacity, gap)))
 
     sized = saved.join(F.broadcast(classes), "length")
-    ranked = shuffled_positions(sized, "size", ["doc_id", "start", "length"], F.lit(1))
+    ranked = shuffled_positions(sized, "size", ["doc_id", "tie"], F.lit(1))
     placed = ranked.join(F.broadcast(places), "size").where("first_rank <= position AND position < end_rank")
     sequence = F.col("first_sequence") + quotient(F.col("position") - F.col("first_rank"), F.col("per_sequence"))
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "position")

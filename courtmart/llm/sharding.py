@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.llm.batches import members, scrambled
-from courtmart.llm.frames import shuffled_positions
+from courtmart.llm.frames import row_hash, shuffled_positions
 from courtmart.scratch import stored
 
 _FLOW_COLUMNS = ["arc", "first_rank", "end_rank", "shard", "first_slot"]
@@ -35,7 +35,7 @@ def assign_shards(
     together unless their shard fills up, so even a key with most of the rows cannot upset the balance. Adding a shard
     moves little more than that shard's share.
 
-    Reruns agree, as far as `doc_id` and `key` tell rows apart. Each of repeated rows gets a slot, and an empty table
+    Reruns agree. Rows need a `doc_id`, which may be null; each of repeated rows gets a slot, and an empty table
     gives no rows. Only one count per virtual node leaves the cluster.
     """
     if shards < 1 or slack < 0:
@@ -46,11 +46,11 @@ def assign_shards(
     def next_node(hashes: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(positions, hashes.to_numpy()) % len(positions))
 
-    hashed = rows.select("doc_id", F.xxhash64(key).alias("hash"), F.struct("*").alias("row"))
+    hashed = rows.select("doc_id", F.xxhash64(key).alias("hash"), row_hash().alias("tie"), F.struct("*").alias("row"))
     saved = stored(hashed.withColumn("arc", next_node("hash")))
     flows = _flows(dict(saved.groupBy("arc").count().collect()), owners.tolist(), shards, slack)
 
-    ranked = shuffled_positions(saved, "arc", ["doc_id", "hash"], F.lit(1))
+    ranked = shuffled_positions(saved, "arc", ["doc_id", "tie"], F.lit(1))
     # Each flow empties an arc or fills a shard, which bounds their number by the size of the ring.
     placed = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(flows)), "arc")
     placed = placed.where("first_rank <= position AND position < end_rank")
