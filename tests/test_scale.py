@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,21 +98,22 @@ def test_a_page_dataset_filters_in_the_scan_parses_once_and_does_not_shuffle_aft
 
 
 @pytest.mark.parametrize("query", [plans.staging_run, datasets.box_scores, datasets.scheduled_box_scores])
-def test_a_job_scans_the_landed_html_twice_however_many_kinds_of_page_it_reads(spark, small, settings, query):
-    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.ui.explainMode": "simple"})
-    history = spark._jsparkSession.sharedState().statusStore()
+def test_a_job_scans_the_landed_html_twice_however_many_kinds_it_reads(spark, small, settings, monkeypatch, query):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    frames, planned = type(spark.range(0)), []
+
+    def recorded(action):
+        def run(rows):
+            planned.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
 
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = history.executionsList()
-        return (listed.apply(index) for index in reversed(range(listed.size())))
+        return run
 
-    spark.range(1).collect()
-    before = next(executions()).executionId()
+    for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frames, name, recorded(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(recorded(frames.write.fget)))
     query(spark, small.path).collect()
-    ran = takewhile(lambda execution: execution.executionId() > before, executions())
-    executed = "".join(execution.physicalPlanDescription().split("== Initial Plan ==")[0] for execution in ran)
-    assert len(re.findall(r"FileScan parquet \[[^]]*html.*site_pages", executed)) == 2
+    assert len(re.findall(r"FileScan parquet \[[^]]*html.*site_pages", "\n".join(planned))) == 2
 
 
 @pytest.mark.parametrize(
