@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import operator
 import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from courtmart.operators.winners import first_per_key
 LINES = r"[^\n]*\n|[^\n]+"
 PARAGRAPHS = r"(?s).+?(?:\n\s*\n|\Z)"
 _SENTENCE = re.compile(r"[^.!?。！？]*+[.!?。！？]++\s*+|[^.!?。！？]++")
+_SPACED_WORD = re.compile(r"\s*+\S++\s*+")
 _LINE_BREAK = re.compile(r"\r?\n")
 
 _CUT = "text string, removed array<struct<start: long, end: long>>"
@@ -41,13 +43,15 @@ class Units:
     """How a text is cut into the units that are hashed. Sizes are characters after normalising.
 
     A unit is a whole block (`LINES` or `PARAGRAPHS`) of at least `min_chars`; shorter ones recur by chance. A passage
-    that was pasted into the middle of a block changes that block's digest, so its sentences are units too. They are
-    removed only in runs of `min_passage_chars`, which leaves stock phrases alone.
+    that was pasted into the middle of a block changes that block's digest, so its sentences are units too. For the
+    same reason, a sentence of over `max_part_words` is cut into parts, at places that its words choose. Sentences and
+    parts are removed only in runs of `min_passage_chars`, which leaves stock phrases alone.
     """
 
     blocks: str = LINES
     min_chars: int = 20
     min_passage_chars: int = 80
+    max_part_words: int = 16
 
     def digests(self, text: str) -> list[bytes]:
         """The 128-bit digest of each unit, in the order that numbers them."""
@@ -66,18 +70,34 @@ class Units:
         return _merged(spans)
 
     def _split(self, text: str) -> list[tuple[_Unit, list[_Unit]]]:
-        """Each block with its sentences. A sentence that is too short to stand alone joins the next one."""
+        """Each block with its sentences or their parts. One that is too short to stand alone joins the next."""
         blocks = []
         for block in re.finditer(self.blocks, text):
             parts, pending, start = [], [], block.start()
-            for sentence in _SENTENCE.finditer(text, *block.span()):
-                pending.append(_normalised(sentence[0]))
-                if len(pending[-1]) >= self.min_chars or sentence.end() == block.end():
-                    parts.append(_Unit(start, sentence.end(), " ".join(pending)))
-                    pending, start = [], sentence.end()
+            ends = [end for sentence in _SENTENCE.finditer(text, *block.span()) for end in self._part_ends(sentence)]
+            for begin, end in pairwise([start, *ends]):
+                pending.append(_normalised(text[begin:end]))
+                if len(pending[-1]) >= self.min_chars or end == block.end():
+                    parts.append(_Unit(start, end, " ".join(pending)))
+                    pending, start = [], end
             blocks.append((_Unit(*block.span(), " ".join(part.normal for part in parts)), parts))
         return blocks
 
+    def _part_ends(self, sentence: re.Match[str]) -> Iterator[int]:
+        """Each part ends between those two words within its reach that hash lowest, the last such if there are ties.
+
+        Two copies of a passage therefore soon fall into the same parts, whatever comes before them.
+        """
+        words = sentence[0].split()
+        if len(words) > self.max_part_words:
+            normal = unicodedata.normalize("NFKC", "\n".join(words)).casefold().encode().split(b"\n")
+            gaps = list(map(xxhash.xxh3_64_intdigest, map(operator.add, normal, normal[1:])))
+            ends, gap = list(accumulate(map(len, _SPACED_WORD.findall(sentence[0])))), -1
+            while gap + self.max_part_words < len(gaps):
+                gap = min(range(gap + self.max_part_words, gap, -1), key=gaps.__getitem__)
+                yield sentence.start() + ends[gap]
+        yield sentence.end()
+
     def _hashed(self, blocks: list[tuple[_Unit, list[_Unit]]]) -> list[_Unit]:
         units = (unit for block, parts in blocks for unit in ([block, *parts] if len(parts) > 1 else [block]))
         return [unit for unit in units if len(unit.normal) >= self.min_chars]

@@ -38,6 +38,27 @@ def test_a_passage_inside_a_line_goes_but_a_stock_phrase_stays(spark):
     assert_same_rows(left, [(texts[0],), (f"{prose(4)} {next_line}",)])
 
 
+def unpunctuated(seed: int, words: int) -> str:
+    draw = random.Random(seed)
+    return " ".join(f"w{seed}é{draw.randrange(1000)}" for _ in range(words))
+
+
+def test_a_passage_inside_one_long_sentence_is_cut_and_its_surroundings_stay(spark):
+    passage = unpunctuated(0, 80)
+    hosts = [(unpunctuated(seed, seed), unpunctuated(100 + seed, 40 - seed)) for seed in range(1, 40)]
+    texts = [f"{head} {passage.upper() if no % 2 else passage} {tail}" for no, (head, tail) in enumerate(hosts)]
+    first, *later = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert first.text == texts[0]
+    for row, (head, tail) in zip(later, hosts[1:], strict=True):
+        assert row.text.startswith(head) and row.text.endswith(tail)
+        assert row.removed_chars > len(passage) / 2
+
+
+def test_a_very_long_run_of_one_word_is_cut_to_its_beginning(spark):
+    left = remove_repeats(documents(spark, ["echoes " * 100_000])).first().text
+    assert 0 < len(left.split()) <= 2 * Units().max_part_words
+
+
 def test_paragraphs_match_however_they_are_wrapped_and_rank_decides_which_stays(spark):
     docs = documents(spark, ["one paragraph\nin two lines", "Intro\n\none paragraph in\ntwo lines", "Other\n\nwords"])
     left = without_repeats(docs, Units(PARAGRAPHS), rank=-F.col("doc_id"))
