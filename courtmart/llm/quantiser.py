@@ -6,8 +6,9 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from courtmart.llm.batches import members, starts
+from courtmart.llm.batches import members, nested, starts
 
 _CODES = 256
 _ROWS_PER_STEP = 1024
@@ -28,13 +29,27 @@ def unit_rows(values: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
     return matrix
 
 
-def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """The numbers of the `count` centres nearest to each point, nearest first."""
-    found, half_norms = [], (centres**2).sum(axis=1) / 2
-    for start in range(0, len(points), _ROWS_PER_STEP):
-        remoteness = half_norms - points[start : start + _ROWS_PER_STEP] @ centres.T
-        found.append(remoteness.argmin(axis=1)[:, None] if count == 1 else remoteness.argsort(axis=1)[:, :count].copy())
-    return np.concatenate(found)
+def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Half the squared distance from each point (rows) to each centre, less what is the same for all centres."""
+    return (centres**2).sum(axis=1) / 2 - points @ centres.T
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre nearest to each point."""
+    steps = np.split(points, range(_ROWS_PER_STEP, len(points), _ROWS_PER_STEP))
+    return np.concatenate([_remoteness(step, centres).argmin(axis=1) for step in steps])
+
+
+def _border_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each point would have to move for each centre to be as near as its nearest."""
+    remoteness = _remoteness(points, centres)
+    own = centres[remoteness.argmin(axis=1)]
+    squared_spacing = 2 * _remoteness(own, centres) + (own**2).sum(axis=1, keepdims=True)
+    return (remoteness - remoteness.min(axis=1, keepdims=True)) / np.sqrt(np.maximum(squared_spacing, 1e-24))
+
+
+def _directions(points: np.ndarray) -> np.ndarray:
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
@@ -42,7 +57,7 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     points = points[: count * _POINTS_PER_CENTRE]
     centres = points[:count].copy()
     for _ in range(_LLOYD_STEPS):
-        homes = nearest(points, centres)[:, 0]
+        homes = _nearest(points, centres)
         sums, sizes = np.zeros_like(centres), np.bincount(homes, minlength=len(centres))
         np.add.at(sums, homes, points)
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
@@ -51,20 +66,24 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Quantiser:
-    """The `centroids` of the lists, a codebook for each subspace of the residuals, and how many lists to probe."""
+    """The `centroids` of the lists, and a codebook for each subspace of the residuals.
+
+    A vector probes every list whose border with its own is within `margin`, so one in the middle of a list probes
+    no other.
+    """
 
     centroids: np.ndarray
     codebooks: list[np.ndarray]
-    probes: int
+    margin: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, subspaces: int, threshold: float, recall: float) -> Quantiser:
         """Fit unit vectors that come in random order, with enough probes for `recall` at the cosine `threshold`."""
-        centroids = _k_means(sample, lists)
-        residuals = sample - centroids[nearest(sample, centroids)[:, 0]]
+        centroids = _far_apart(_k_means(sample, lists), threshold)
+        residuals = sample - centroids[_nearest(sample, centroids)]
         parts = np.array_split(residuals, min(subspaces, sample.shape[1]), axis=1)
-        probes = _sufficient_probes(sample[-_CALIBRATION_PAIRS:], centroids, threshold, recall)
-        return cls(centroids, [_k_means(part, _CODES) for part in parts], probes)
+        margin = _sufficient_margin(sample[-_CALIBRATION_PAIRS:], centroids, threshold, recall)
+        return cls(centroids, [_k_means(part, _CODES) for part in parts], margin)
 
     @property
     def width(self) -> int:
@@ -73,12 +92,14 @@ class Quantiser:
     def _subspaces(self, residuals: np.ndarray) -> zip:
         return zip(np.array_split(residuals, len(self.codebooks), axis=1), self.codebooks)
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, vectors: np.ndarray) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """Each vector's lists to probe (its own first), its code, and its distance from what the code stands for."""
-        lists = nearest(vectors, self.centroids, self.probes)
+        gaps = _border_gaps(vectors, self.centroids)
+        rows, probed = np.nonzero(gaps <= self.margin)
+        lists = nested(probed[np.lexsort((gaps[rows, probed], rows))], np.bincount(rows))
         codes, squared_error = [], np.zeros(len(vectors))
-        for part, codebook in self._subspaces(vectors - self.centroids[lists[:, 0]]):
-            codes.append(nearest(part, codebook)[:, 0])
+        for part, codebook in self._subspaces(vectors - self.centroids[gaps.argmin(axis=1)]):
+            codes.append(_nearest(part, codebook))
             squared_error += ((part - codebook[codes[-1]]) ** 2).sum(axis=1)
         return lists, np.stack(codes, axis=1).astype(np.uint8), np.sqrt(squared_error)
 
@@ -93,12 +114,17 @@ class Quantiser:
         return total + (residuals**2).sum(axis=1)
 
 
-def _sufficient_probes(sample: np.ndarray, centroids: np.ndarray, threshold: float, recall: float) -> int:
+def _far_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """Drop each centroid that is a near duplicate of an earlier one, since their vectors would all probe both."""
+    directions = _directions(centroids)
+    return centroids[[not (directions[:at] @ each >= threshold).any() for at, each in enumerate(directions)]]
+
+
+def _sufficient_margin(sample: np.ndarray, centroids: np.ndarray, threshold: float, recall: float) -> float:
     """Turn each sampled vector towards another until it is at the threshold, and see how far the two must probe."""
     others = np.roll(sample, 1, axis=0)
-    sideways = others - (others * sample).sum(axis=1, keepdims=True) * sample
-    sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-12)
+    sideways = _directions(others - (others * sample).sum(axis=1, keepdims=True) * sample)
     turned = threshold * sample + math.sqrt(1 - threshold**2) * sideways
-    ours, theirs = (nearest(points, centroids, len(centroids)) for points in (sample, turned))
-    needed = np.minimum((ours == theirs[:, :1]).argmax(axis=1), (theirs == ours[:, :1]).argmax(axis=1)) + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    ours, theirs, pairs = _border_gaps(sample, centroids), _border_gaps(turned, centroids), np.arange(len(sample))
+    needed = np.minimum(ours[pairs, theirs.argmin(axis=1)], theirs[pairs, ours.argmin(axis=1)])
+    return float(np.quantile(needed, recall, method="higher"))

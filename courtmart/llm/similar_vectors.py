@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtmart.llm.batches import nested, unnested
+from courtmart.llm.batches import members, unnested
 from courtmart.llm.frames import apply_to_tiles, spread
 from courtmart.llm.links import TILE_SUMMARY, node_classes, tile_summary
 from courtmart.llm.quantiser import Quantiser, unit_rows
@@ -132,7 +132,7 @@ def _encoded(nodes: DataFrame, fitted: Broadcast[dict]) -> DataFrame:
         quantiser = Quantiser(**fitted.value)
         for batch in _steps(batches):
             lists, codes, errors = quantiser.encode(unit_rows(*unnested(batch["embedding"]), quantiser.width))
-            columns = [nested(lists, np.full(len(lists), lists.shape[1])), pa.array(map(bytes, codes)), errors]
+            columns = [lists, pa.array(map(bytes, codes)), errors]
             yield pa.record_batch(batch.columns + columns, batch.schema.names + added.names)
 
     return nodes.mapInArrow(encode, StructType(nodes.schema.fields + added.fields))
@@ -184,7 +184,8 @@ def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.T
 
     # A pair in which each probes the other's list is met twice, and counts where the lesser node is the query.
     probed = np.zeros((len(entries), len(quantiser.centroids)), bool)
-    np.put_along_axis(probed, unnested(lists)[0].reshape(len(entries), -1), True, axis=1)
+    list_nos, probes = unnested(lists)
+    probed[members(probes)[0], list_nos] = True
     shortlist &= (nodes[queries] < nodes[entries, None]) | ~probed[:, homes[queries]]
 
     rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from courtmart.llm.quantiser import Quantiser
 from courtmart.llm.similar_vectors import VectorIndex, measured_recall, near_duplicate_vectors
 from tests.llm.graphs import linked_classes
 from tests.support import assert_same_rows, frame
@@ -37,6 +38,18 @@ def test_pairs_around_the_threshold_are_found_and_none_below_it(spark):
     assert measured_recall(vectors, found, 0.95, queries=3000) == pytest.approx(links.sum() / true_links.sum())
 
 
+def test_few_lists_are_probed_yet_all_of_a_crowd_meet_each_other():
+    random = np.random.default_rng(3)
+    points, in_crowd = random.normal(size=(9000, 64)), random.random(9000) < 1 / 3
+    points[in_crowd] = random.normal(size=64) + 0.1 * points[in_crowd]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    lists = Quantiser.fit(points, 95, 4, 0.95, 0.999).encode(points)[0]
+    crowd = lists.filter(in_crowd).to_pylist()
+    homes = {probed[0] for probed in crowd}
+    assert all(homes <= set(probed) for probed in crowd)
+    assert len(lists.flatten()) < 4 * len(points)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [*enumerate(odd), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [2.0, 2.0, 0.1])]
