@@ -73,16 +73,22 @@ def upsert(
     rows: DataFrame,
     wins: Precedence = always,
     *,
+    first_by: Sequence[str] = (),
     keep: Sequence[str] = (),
     rules: Sequence[Rule] | None = None,
 ) -> int:
     """Insert new keys, overwrite the stored rows that lose to `wins`, and return the number inserted.
 
     An overwritten row keeps its id and its `keep` columns, and nothing is deleted. Only partitions with such a
-    row are written again. `rows` must pass `rules`, which by default refuse a key that is offered twice.
+    row are written again. `rows` must pass `rules`, which by default refuse a key that is offered twice. With
+    `first_by`, only the first row of each key in that order is offered.
     """
+    rows, arranged = _firsts(table, _placed(table, rows), first_by) if first_by else (rows, False)
     rows, check = _with_ids(table, rows), _check(table, rules)
-    inserted = table.append(rows, check=check) if table.is_empty else _merge(table, rows, wins, keep, check)
+    if table.is_empty:
+        inserted = table.append(rows, check=check, arranged=arranged)
+    else:
+        inserted = _merge(table, rows, wins, keep, check)
     table.compact()
     return inserted
 

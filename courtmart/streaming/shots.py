@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.datasets.charts import SHOT_COLUMNS, parse_charts, shots_in_row
 from courtmart.functions import urls
 from courtmart.functions.dates import week_start
-from courtmart.operators.joins import join_null_safe
-from courtmart.operators.winners import first_per_key, last_per_key
+from courtmart.operators.columns import conform
+from courtmart.operators.joins import sieved
+from courtmart.operators.winners import is_first, last_per_key, per_key_in_bulk
 from courtmart.pages.fetches import fetches_of, spread
 from courtmart.plans.schema import (
     FACT_SHOTS,
@@ -99,12 +100,11 @@ class FactFeed(StreamJob):
     def merge(self, batch: DataFrame) -> None:
         warehouse, shots = Warehouse(self.area), clean_shots(batch)
         warehouse.load_times(shots)
-        rules = warehouse.fact_rules()
+        fact, rules = self.area.table(FACT_SHOTS), warehouse.fact_rules()
         with warehouse.keyed(shots) as (matched, unmatched):
-            facts = first_per_key(matched, FACT_SHOTS.key, SHOT_ARRIVAL)
             side_by_side(
                 self.area.spark,
-                lambda: upsert(self.area.table(FACT_SHOTS), facts, earlier(*SHOT_ARRIVAL), rules=rules),
+                lambda: upsert(fact, matched, earlier(*SHOT_ARRIVAL), first_by=SHOT_ARRIVAL, rules=rules),
                 lambda: insert_if_absent(self.area.table(UNMATCHED), unmatched, rules=()),
             )
 
@@ -128,10 +128,13 @@ class WeeklyShooting(StreamJob):
         shots = shots.withColumn("week_start", week_start(F.col("game_date")))
         seen, games, weeks = map(self.area.table, (SEEN_SHOTS, GAME_TOTALS, WEEKLY_TOTALS))
         # Each team's first copy is remembered, so a team that loses a shot to an earlier copy is recounted too.
-        upsert(seen, first_per_key(shots, SEEN_SHOTS.key, arrival), earlier(*arrival), rules=())
+        upsert(seen, shots, earlier(*arrival), first_by=arrival, rules=())
 
-        counts = F.row_number().over(Window.partitionBy(*SHOT_KEY).orderBy(*arrival)) == 1
-        copies = _stored_with(seen, shots, GAME).withColumns({"counts": counts, "made": counts & F.col("made")})
+        def marked(copies: DataFrame, shot: Sequence[str]) -> DataFrame:
+            return copies.withColumn("counts", is_first(shot, arrival))
+
+        copies = per_key_in_bulk(_stored_with(seen, shots, GAME), SHOT_KEY, marked, related=GAME)
+        copies = copies.withColumn("made", F.col("counts") & F.col("made"))
         by_game = copies.where("player_team IS NOT NULL").groupBy(*GAME, *_TEAM_WEEK)
         recounted = checkpointed(by_game.agg(F.count_if("counts").alias("attempts"), makes(), points()))
         upsert(games, recounted, rules=())
@@ -144,5 +147,9 @@ class WeeklyShooting(StreamJob):
 
 
 def _stored_with(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share `keys`, which decide their partition, with any of `rows`."""
-    return join_null_safe(table.read(table.partitions_of(rows)), rows.select(*keys).distinct(), keys, "left_semi")
+    """Whole stored groups by `keys`, which decide their partition, among them all that have any of `rows`."""
+    digest = F.xxhash64(*keys)
+    groups = conform(rows, table.schema).select(digest.alias("digest"), table.partition().alias("partition"))
+    groups = checkpointed(groups.distinct())
+    partitions = groups.agg(F.collect_set("partition")).first()[0]
+    return sieved(groups.select("digest"), digest, table.read(partitions))[0]

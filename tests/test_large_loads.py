@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -13,6 +14,7 @@ from courtmart.plans.transform import clean_schedule, clean_shots
 from courtmart.plans.warehouse import Warehouse
 from courtmart.storage import merge
 from courtmart.storage.tables import TableSpec
+from courtmart.streaming.shots import WeeklyShooting
 from tests.builders import game, shot
 from tests.support import assert_same_rows, frame
 
@@ -77,3 +79,22 @@ def test_ids_are_those_of_a_left_join_with_many_keys_or_equal_hashes(spark, monk
     expected = [(1, 1, 10), (1, 1, 10), (1, 2, None), (1, None, None)]
     rows = frame(spark, "a int, b int", [row[:2] for row in expected])
     assert_same_rows(joins.lookup_id(rows, table, ["a", "b"], "id"), expected)
+
+
+def test_a_first_batch_shuffles_its_shots_once_to_store_and_once_to_count_them(spark, area, settings, planned):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = WeeklyShooting(area)
+    job.merge(frame(spark, "staged_shots", [shot(1), shot(2), shot(3, player_team="BBB"), shot(4, x="1 ft")]))
+    storing, counting = (re.findall(r"\bExchange (\w+)", plan) for plan in planned if "row_number" in plan)
+    assert storing == ["rangepartitioning"]
+    # The shuffle by hash carries each game's totals.
+    assert counting == ["hashpartitioning", "rangepartitioning"]
+    assert_same_rows(job.result().drop("week_start"), [("AAA", 2, 2, 4)])
+
+
+def test_a_batch_with_too_many_games_to_broadcast_gives_the_same_totals(spark, area, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_DIGESTS", 0)
+    job = WeeklyShooting(area)
+    for batch in ([shot(2), shot(3, away_team="CCC")], [shot(1, player_team="BBB", make_miss="MISS")]):
+        job.merge(frame(spark, "staged_shots", batch))
+    assert_same_rows(job.result().drop("week_start"), [("AAA", 1, 1, 2), ("BBB", 1, 0, 0)])
