@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from courtmart.operators import joins
+from courtmart.operators import constraints, joins
 from courtmart.plans.schema import by_month
 from courtmart.plans.transform import clean_schedule, clean_shots
 from courtmart.plans.warehouse import Warehouse
@@ -16,7 +16,7 @@ from courtmart.storage import merge
 from courtmart.storage.tables import TableSpec
 from courtmart.streaming.shots import WeeklyShooting
 from tests.builders import game, shot
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 JANUARY, MARCH = date(2025, 1, 9), date(2025, 3, 9)
 SPOTS = TableSpec(
@@ -98,3 +98,17 @@ def test_a_batch_with_too_many_games_to_broadcast_gives_the_same_totals(spark, a
     for batch in ([shot(2), shot(3, away_team="CCC")], [shot(1, player_team="BBB", make_miss="MISS")]):
         job.merge(frame(spark, "staged_shots", batch))
     assert_same_rows(job.result().drop("week_start"), [("AAA", 1, 1, 2), ("BBB", 1, 0, 0)])
+
+
+def test_unique_keys_are_shuffled_as_hashes_and_equal_hashes_alone_break_no_rule(spark, monkeypatch):
+    rule, rows = constraints.Unique("once", ["a", "b"]), frame(spark, "a int, b int", [(1, None), (None, 1), (1, 2)])
+    assert "xxhash64" in final_plan(rule.suspects(rows.repartition(2))) and rule.suspects(rows).isEmpty()
+    monkeypatch.setattr(constraints, "digest_of", lambda _: F.xxhash64("a"))
+    constraints.enforce(rows, [rule])
+    with pytest.raises(constraints.ConstraintError, match="once"):
+        constraints.enforce(rows.union(rows), [rule])
+
+
+def test_the_working_copy_of_a_delivery_is_packed_tightly(spark, area):
+    with Warehouse(area).keyed(clean_shots(frame(spark, "staged_shots", [shot(1)]))) as (_, held):
+        assert {file.split(".")[-2] for file in held.inputFiles()} == {"zstd"}
