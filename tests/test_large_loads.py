@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from courtmart.operators import constraints, joins
+from courtmart.operators import constraints, joins, winners
 from courtmart.plans.schema import by_month
 from courtmart.plans.transform import clean_schedule, clean_shots
 from courtmart.plans.warehouse import Warehouse
@@ -112,3 +112,16 @@ def test_unique_keys_are_shuffled_as_hashes_and_equal_hashes_alone_break_no_rule
 def test_the_working_copy_of_a_delivery_is_packed_tightly(spark, area):
     with Warehouse(area).keyed(clean_shots(frame(spark, "staged_shots", [shot(1)]))) as (_, held):
         assert {file.split(".")[-2] for file in held.inputFiles()} == {"zstd"}
+
+
+@pytest.mark.parametrize("keys", [5_000, 20_000])
+def test_counting_copies_takes_more_tasks_for_more_rows_and_thins_a_crowded_key(spark, monkeypatch, keys):
+    monkeypatch.setattr(winners, "MAX_TASK_ROWS", 1000)
+    rows = spark.range(3 * keys).withColumn("key", F.when(F.col("id") < 2 * keys, F.col("id") % keys))
+    counted = winners.first_with_count(rows, ["key"], ["id"], "copies")
+    assert_same_rows(counted, [(None, 2 * keys, keys), *((key, key, 2) for key in range(keys))])
+    assert counted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 500
+    assert "Aggregate" in final_plan(counted).partition("Exchange")[2]
+
+    uncrowded = winners.first_with_count(rows.where("key IS NOT NULL"), ["key"], ["id"], "copies")
+    assert not re.search("Sort|Aggregate|Exchange", final_plan(uncrowded).partition("Exchange")[2])
